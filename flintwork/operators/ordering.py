@@ -9,7 +9,8 @@ from flintwork.operators.skew import HeavyKeys
 from flintwork.session import shuffle_partitions
 from flintwork.storage import materialize
 
-PIECES_PER_BLOCK = 1024
+# A block of text pieces spans 2 ** BLOCK_BITS positions.
+BLOCK_BITS = 10
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int = 20) -> DataFrame:
@@ -59,23 +60,25 @@ def concat_in_order(
 ) -> DataFrame:
     """Join each group's text pieces in the order of the integer column ``position``.
 
-    Returns the group's keys, ``text``, ``n_pieces`` and ``last_position``. Repeats of one position and piece
-    count once. A null piece is counted but adds no text.
+    Returns the group's keys, ``text``, ``n_pieces``, and ``n_missing``: the positions from 0 to the last
+    that have no piece. Repeats of one position and piece count once. A null piece counts but adds no text.
 
     Pieces are first joined within blocks of neighbouring positions, which spreads the sorting and
-    de-duplication of a long text over many tasks. The last step only lines up finished blocks.
+    de-duplication of a long text over many tasks. The last step only lines up finished blocks, and so
+    holds no more than the one text that it returns.
     """
     pieces = F.sort_array(F.collect_set(F.named_struct(F.lit("at"), position, F.lit("text"), piece)))
     blocks = (
-        rows.groupBy(*group, F.call_function("div", position, F.lit(PIECES_PER_BLOCK)).alias("_block"))
-        .agg(pieces.alias("_pieces"), F.max(position).alias("last_position"))
+        rows.groupBy(*group, F.shiftright(position, BLOCK_BITS).alias("_block"))
+        .agg(pieces.alias("_pieces"), F.max(position).alias("_last"))
         .withColumns({"text": _joined(F.col("_pieces"), separator), "n_pieces": F.size("_pieces")})
     )
     lined_up = F.sort_array(F.collect_list(F.struct("_block", "text")))
+    n_from_zero = F.sum(F.when(F.col("_block") >= 0, F.col("n_pieces")))
     return blocks.groupBy(*group).agg(
         F.concat_ws(separator, lined_up["text"]).alias("text"),
         F.sum("n_pieces").alias("n_pieces"),
-        F.max("last_position").alias("last_position"),
+        F.zeroifnull(F.max("_last") - n_from_zero + 1).alias("n_missing"),
     )
 
 

@@ -51,11 +51,12 @@ def flat_map(
     inputs: Sequence[str],
     outputs: str,
     keep: Sequence[str] = (),
+    batch_size: int = ROWS_PER_BATCH,
 ) -> DataFrame:
     """One row for each item of ``function(*inputs)``, after the columns in ``keep``.
 
     ``outputs`` declares the new columns. Items are tuples, or plain values if there is one column. They are
-    passed on in bounded batches as they come, so one row may give any number of them.
+    passed on ``batch_size`` at a time as they come, so one row may give any number of them.
     """
     declared = StructType.fromDDL(outputs)
     arrow_schema = to_arrow_schema(declared)
@@ -64,7 +65,7 @@ def flat_map(
         for batch in batches:
             calls = enumerate(_tuples(batch, inputs))
             produced = ((row, item) for row, arguments in calls for item in function(*arguments))
-            for portion in batched(produced, ROWS_PER_BATCH):
+            for portion in batched(produced, batch_size):
                 origins, items = zip(*portion)
                 kept = [batch[name].take(pa.array(origins)) for name in keep]
                 yield pa.record_batch(kept + _arrays(items, arrow_schema.types), [*keep, *arrow_schema.names])
