@@ -7,6 +7,7 @@ from flintwork.operators.conversion import hosted_model, prompts, replies, selec
 from flintwork.operators.conversion.catalog import build_catalog, count_tags, list_catalogs, with_tags_as_text
 from flintwork.operators.conversion.hosted_model import HostedModel
 from flintwork.operators.conversion.workflow import Conversion, Wording
+from flintwork.plans.inputs import read_catalog
 from flintwork.sources.folders import read_library_folders
 from flintwork.sources.parquet import replace_parquet
 from flintwork.sources.tables import read_table
@@ -36,13 +37,13 @@ def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An index of all tags: how many snippets and libraries use each."""
-    return count_tags(_catalog(spark, data_dir))
+    return count_tags(read_catalog(spark, data_dir))
 
 
 def selection_prompts(spark: SparkSession, data_dir: str, template: str = prompts.SELECTION_TEMPLATE) -> DataFrame:
     """For each request, the prompt that asks a model to choose from its library's listing."""
     requests = selection.with_text(read_table(spark, data_dir, "requests"))
-    listings = list_catalogs(_catalog(spark, data_dir))
+    listings = list_catalogs(read_catalog(spark, data_dir))
     return prompts.with_selection_prompt(requests, listings, template).select("request_id", "prompt")
 
 
@@ -120,7 +121,7 @@ def model_snippet_choice(
 ) -> DataFrame:
     """Have a hosted model choose snippets for every request. Its answers are kept under ``output``."""
     requests, folder = read_table(spark, data_dir, "requests"), output_path(spark, output, "answers")
-    answers = hosted_model.ask_for_selections(requests, _catalog(spark, data_dir), model, folder)
+    answers = hosted_model.ask_for_selections(requests, read_catalog(spark, data_dir), model, folder)
     return _one_row_per_name(selection.parse_selections(answers, keep=["error"]))
 
 
@@ -130,24 +131,20 @@ def model_code_generation(
     """Have a hosted model write code for every request, from the recorded selections."""
     requests, recorded = read_table(spark, data_dir, "requests"), read_table(spark, data_dir, "model_replies")
     folder = output_path(spark, output, "answers")
-    return hosted_model.generate_code(requests, _catalog(spark, data_dir), recorded, model, folder)
+    return hosted_model.generate_code(requests, read_catalog(spark, data_dir), recorded, model, folder)
 
 
 def model_conversion(spark: SparkSession, data_dir: str, model: HostedModel, output: str | None = None) -> DataFrame:
     """The whole conversion with a hosted model: it chooses snippets for every request, then writes the code."""
-    requests, catalog = read_table(spark, data_dir, "requests"), materialize(_catalog(spark, data_dir))
+    requests, catalog = read_table(spark, data_dir, "requests"), materialize(read_catalog(spark, data_dir))
     folder = output_path(spark, output, "answers")
     selections = hosted_model.ask_for_selections(requests, catalog, model, folder)
     return hosted_model.generate_code(requests, catalog, selections, model, folder)
 
 
-def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_catalog(read_table(spark, data_dir, "snippet_files"))
-
-
 def _conversion(spark: SparkSession, data_dir: str, wording: Wording = Wording()) -> Conversion:
     requests, recorded = read_table(spark, data_dir, "requests"), read_table(spark, data_dir, "model_replies")
-    return Conversion(requests, _catalog(spark, data_dir), recorded, wording)
+    return Conversion(requests, read_catalog(spark, data_dir), recorded, wording)
 
 
 def _one_row_per_name(selections: DataFrame) -> DataFrame:
