@@ -22,15 +22,20 @@ def with_text(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("request") != "")
 
 
+def selection_replies(replies: DataFrame) -> DataFrame:
+    """The replies that carry a selection, repeated deliveries included."""
+    return replies.where((F.col("stage") == "selection") & (F.col("seq") == 0))
+
+
 def parse_selections(replies: DataFrame, key: str = SELECTION_KEY, keep: Sequence[str] = ()) -> DataFrame:
-    """Per selection reply: ``request_id``, ``parsed``, the array ``names``, and ``keep``. Also for streams.
+    """Per selection reply: ``request_id``, ``parsed``, the array ``names``, and ``keep``.
 
     A reply is ``parsed`` if, without fences, it is exactly one JSON object. Any reply that does not hold an
     array under ``key`` selects nothing. Repeated deliveries count once.
     """
     reply = F.col("_reply")
     return (
-        replies.where((F.col("stage") == "selection") & (F.col("seq") == 0))
+        selection_replies(replies)
         .select("request_id", "content", *keep)
         .dropDuplicates(["request_id"])
         .withColumn("_reply", strict_json.parse(strip(F.regexp_replace("content", JSON_FENCE, "$1"))))

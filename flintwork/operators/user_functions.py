@@ -81,10 +81,10 @@ def reduce_by_key(
 
     The function takes and returns tuples of the value columns, or plain values if there is one column.
     Each task folds its own rows first, so a key sends at most one row per task through the shuffle however
-    heavy it is. Both folds stream over rows that Spark has sorted, and hold one running value at a time.
+    heavy it is.
     """
-    partial = _fold_runs(rows.select(*keys, *values).sortWithinPartitions(*keys), function, keys, values)
-    return _fold_runs(partial.repartition(*keys).sortWithinPartitions(*keys), function, keys, values)
+    partial = reduce_within_partitions(rows, function, keys, values)
+    return reduce_within_partitions(partial.repartition(*keys), function, keys, values)
 
 
 def reduce_all(rows: DataFrame, function: Callable[[Any, Any], Any], values: Sequence[str]) -> DataFrame:
@@ -92,17 +92,21 @@ def reduce_all(rows: DataFrame, function: Callable[[Any, Any], Any], values: Seq
 
     The results of the tasks are folded as a tree, so that the last task gets only a few of them.
     """
-    partial = _fold_runs(rows.select(*values), function, [], values)
+    partial = reduce_within_partitions(rows, function, [], values)
     if not is_small(rows):
         branches = math.isqrt(shuffle_partitions(rows.sparkSession))
-        partial = _fold_runs(partial.repartition(branches), function, [], values)
-    return _fold_runs(partial.repartition(1), function, [], values)
+        partial = reduce_within_partitions(partial.repartition(branches), function, [], values)
+    return reduce_within_partitions(partial.repartition(1), function, [], values)
 
 
-def _fold_runs(
+def reduce_within_partitions(
     rows: DataFrame, function: Callable[[Any, Any], Any], keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    """Within each partition, fold every run of neighbouring rows with equal keys into one row."""
+    """Fold each key's rows into one row per partition, without a shuffle.
+
+    Spark sorts the partition, spilling if need be, so Python holds only one running value at a time.
+    """
+    rows = rows.select(*keys, *values).sortWithinPartitions(*keys) if keys else rows.select(*values)
     schema = rows.schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
     key_types, value_types = arrow_schema.types[: len(keys)], arrow_schema.types[len(keys) :]

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -25,6 +25,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def scheme(self) -> str:
+        return self._file_system.getUri().getScheme()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
@@ -39,6 +43,19 @@ class Folder:
         entries = self._file_system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def write(self, writer: DataFrameWriter) -> None:
+        """Save Parquet here, with the marker that ``is_written`` looks for even if the cluster omits it."""
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
+        writer.options(**options).parquet(self.path)
+
+    def is_written(self) -> bool:
+        """Whether a write to this folder has finished."""
+        return (self / "_SUCCESS").exists()
+
+    def remove(self) -> None:
+        """Delete the folder. Only for folders that the caller itself made in this run."""
+        self._file_system.delete(self._location, True)
+
     def move_to(self, target: "Folder") -> None:
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
