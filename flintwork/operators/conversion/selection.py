@@ -48,6 +48,12 @@ def parse_selections(replies: DataFrame, key: str = SELECTION_KEY, keep: Sequenc
     )
 
 
+def one_row_per_name(selections: DataFrame) -> DataFrame:
+    """Replace ``names`` by ``pos`` and ``name``, which are null in the one row of an empty selection."""
+    others = selections.drop("request_id", "names").columns
+    return selections.select("request_id", F.posexplode_outer("names").alias("pos", "name"), *others)
+
+
 def chosen_names(requests: DataFrame, selections: DataFrame) -> DataFrame:
     """Each request once per distinct ``name`` that it selected, with ``n_mentions`` but without its text."""
     mentions = selections.select("request_id", F.explode_outer("names").alias("name")).dropna()

@@ -1,17 +1,16 @@
-"""Jobs that turn ``requests`` into code, from ``snippet_files`` and ``model_replies`` or a live model."""
+"""Jobs that turn ``requests`` into code, from ``snippet_files`` and the recorded ``model_replies``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flintwork.operators.conversion import hosted_model, prompts, replies, selection
+from flintwork.operators.conversion import prompts, replies, selection
 from flintwork.operators.conversion.catalog import build_catalog, count_tags, list_catalogs, with_tags_as_text
-from flintwork.operators.conversion.hosted_model import HostedModel
 from flintwork.operators.conversion.workflow import Conversion, Wording
 from flintwork.plans.inputs import read_catalog
 from flintwork.sources.folders import read_library_folders
 from flintwork.sources.parquet import replace_parquet
 from flintwork.sources.tables import read_table
-from flintwork.storage import materialize, output_path
+from flintwork.storage import output_path
 
 
 def snippet_catalog(
@@ -49,7 +48,7 @@ def selection_prompts(spark: SparkSession, data_dir: str, template: str = prompt
 
 def selection_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snippet names in each selection reply; a reply without any gives one row that says if it parsed."""
-    return _one_row_per_name(selection.parse_selections(read_table(spark, data_dir, "model_replies")))
+    return selection.one_row_per_name(selection.parse_selections(read_table(spark, data_dir, "model_replies")))
 
 
 def selected_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,37 +115,6 @@ def workflow_messages(spark: SparkSession, data_dir: str, wording: Wording = Wor
     return _conversion(spark, data_dir, wording).messages()
 
 
-def model_snippet_choice(
-    spark: SparkSession, data_dir: str, model: HostedModel, output: str | None = None
-) -> DataFrame:
-    """Have a hosted model choose snippets for every request. Its answers are kept under ``output``."""
-    requests, folder = read_table(spark, data_dir, "requests"), output_path(spark, output, "answers")
-    answers = hosted_model.ask_for_selections(requests, read_catalog(spark, data_dir), model, folder)
-    return _one_row_per_name(selection.parse_selections(answers, keep=["error"]))
-
-
-def model_code_generation(
-    spark: SparkSession, data_dir: str, model: HostedModel, output: str | None = None
-) -> DataFrame:
-    """Have a hosted model write code for every request, from the recorded selections."""
-    requests, recorded = read_table(spark, data_dir, "requests"), read_table(spark, data_dir, "model_replies")
-    folder = output_path(spark, output, "answers")
-    return hosted_model.generate_code(requests, read_catalog(spark, data_dir), recorded, model, folder)
-
-
-def model_conversion(spark: SparkSession, data_dir: str, model: HostedModel, output: str | None = None) -> DataFrame:
-    """The whole conversion with a hosted model: it chooses snippets for every request, then writes the code."""
-    requests, catalog = read_table(spark, data_dir, "requests"), materialize(read_catalog(spark, data_dir))
-    folder = output_path(spark, output, "answers")
-    selections = hosted_model.ask_for_selections(requests, catalog, model, folder)
-    return hosted_model.generate_code(requests, catalog, selections, model, folder)
-
-
 def _conversion(spark: SparkSession, data_dir: str, wording: Wording = Wording()) -> Conversion:
     requests, recorded = read_table(spark, data_dir, "requests"), read_table(spark, data_dir, "model_replies")
     return Conversion(requests, read_catalog(spark, data_dir), recorded, wording)
-
-
-def _one_row_per_name(selections: DataFrame) -> DataFrame:
-    others = selections.drop("request_id", "names").columns
-    return selections.select("request_id", F.posexplode_outer("names").alias("pos", "name"), *others)

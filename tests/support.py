@@ -6,8 +6,15 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from flintwork.sources.tables import SCHEMAS
+
+FILES_PER_TABLE = 3
 SPARK_TYPE_OF = {
     "BIGINT": "bigint",
     "INTEGER": "int",
@@ -19,6 +26,31 @@ SPARK_TYPE_OF = {
 }
 
 
+def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
+    declared = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(declared.names, row, strict=True)) for row in rows], declared)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def write_tables(folder: Path, **tables: list[tuple]) -> str:
+    """Save each list of rows as the input table of that name, dealt out over several files."""
+    for name, rows in tables.items():
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True)
+        for part in range(FILES_PER_TABLE):
+            pq.write_table(arrow_table(rows[part::FILES_PER_TABLE], SCHEMAS[name]), table / f"{part}.parquet")
+    return str(folder)
+
+
+def stored_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
+    """Some columns of an input table, read without Spark."""
+    table = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
+    return list(zip(*[column.to_pylist() for column in table.columns]))
+
+
 def assert_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
     """Both hold the same rows equally often, in any order. Doubles may differ in their last digits."""
     if isinstance(actual, DataFrame):
