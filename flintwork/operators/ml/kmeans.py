@@ -33,6 +33,8 @@ class Training:
             tol=self.tolerance,
             featuresCol=features,
             predictionCol="cluster",
+            # The block solver fails when there are fewer distinct vectors than clusters.
+            solver="row",
         )
 
 

@@ -2,6 +2,7 @@
 
 Prefer column expressions wherever they can say the same. These operators are for logic that they cannot.
 Rows reach Python as Arrow batches and functions see plain Python values, so 64-bit integers stay exact.
+Unlike scalar UDFs, which Spark may repeat or reorder, each function runs once per row that reaches it.
 """
 
 import math
@@ -26,7 +27,7 @@ ROWS_PER_BATCH = 10_000
 def map_values(rows: DataFrame, function: Callable[..., Any], inputs: Sequence[str], output: str) -> DataFrame:
     """Add the column that ``output`` declares, such as ``"length int"``, as ``function(*inputs)``.
 
-    Nulls are passed as ``None``. The function runs once per row, even if a filter on its result follows.
+    Nulls are passed as ``None``.
     """
     (field,) = StructType.fromDDL(output)
     arrow_field = to_arrow_schema(StructType([field])).field(0)
@@ -41,8 +42,13 @@ def map_values(rows: DataFrame, function: Callable[..., Any], inputs: Sequence[s
 
 def filter_rows(rows: DataFrame, predicate: Callable[..., Any], inputs: Sequence[str]) -> DataFrame:
     """Keep the rows for which ``predicate(*inputs)`` is truthy. Nulls are passed as ``None``."""
-    holds = F.udf(lambda *arguments: bool(predicate(*arguments)), "boolean", useArrow=True)
-    return rows.where(holds(*inputs))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            holds = [bool(predicate(*arguments)) for arguments in _tuples(batch, inputs)]
+            yield batch.filter(pa.array(holds, pa.bool_()))
+
+    return rows.mapInArrow(apply, rows.schema)
 
 
 def flat_map(

@@ -33,11 +33,9 @@ def read_csv_folder(spark: SparkSession, path: str, columns: Sequence[str] | Non
     columns = columns or spark.read.csv(path, **dialect).columns
     schema = StructType([StructField(name, StringType()) for name in [*columns, MALFORMED]])
     records = spark.read.csv(path, schema, columnNameOfCorruptRecord=MALFORMED, **dialect)
-    return records.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        *columns,
-        F.col(MALFORMED).isNull().alias("well_formed"),
-    )
+    # Spark reports the name as part of a URI, in which a plus sign is not an encoded space.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return records.select(file_name.alias("file_name"), *columns, F.col(MALFORMED).isNull().alias("well_formed"))
 
 
 def parse_csv_files(files: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 import os
 
+import hypothesis
 import pytest
 
 from flintwork.operators import skew
@@ -7,12 +8,27 @@ from flintwork.session import build_session
 from tests import awkward_tables
 from tests.support import settings, write_tables
 
+# One example is a whole table and costs a Spark job, so there are few of them and they are large.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    phases=[hypothesis.Phase.generate],
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """One session for all tests, in a zone with daylight saving and an odd offset, which must not matter."""
+    """One session for all tests. Failed tasks get a second attempt, as on a cluster.
+
+    Its zone has daylight saving and an odd offset, neither of which may change a result.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

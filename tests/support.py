@@ -1,14 +1,16 @@
 """Helpers for comparing a job's result with rows that were worked out another way."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from hypothesis import strategies as st
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -35,6 +37,25 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string"):
+    """A column function's result for each of ``values``."""
+    rows = frame(spark, enumerate(values), f"i bigint, value {kind}").repartition(1).sortWithinPartitions("i")
+    return [result for (result,) in rows.select(function(F.col("value"))).collect()]
+
+
+def many(strategy: st.SearchStrategy, count: int = 60) -> st.SearchStrategy:
+    return st.lists(strategy, min_size=count, max_size=count)
+
+
+def texts_from(pieces: Sequence[str], most: int = 10) -> st.SearchStrategy:
+    return st.lists(st.sampled_from(pieces), max_size=most).map("".join)
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Save each list of rows as the input table of that name, dealt out over several files."""
     for name, rows in tables.items():
@@ -94,8 +115,8 @@ def settings(spark: SparkSession, values: dict[str, str]):
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value for value in row if isinstance(value, float)]
+    numbers = [value for value in row if isinstance(value, float) and not math.isnan(value)]
+    return [repr(value) for value in row if not isinstance(value, float) or math.isnan(value)], numbers
 
 
 def _same(found, wanted) -> bool:
