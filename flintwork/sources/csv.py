@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from flintwork.functions.numbers import parse_integer
+from flintwork.functions.text import or_empty
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
@@ -35,7 +36,9 @@ def read_csv_folder(spark: SparkSession, path: str, columns: Sequence[str] | Non
     records = spark.read.csv(path, schema, columnNameOfCorruptRecord=MALFORMED, **dialect)
     # Spark reports the name as part of a URI, in which a plus sign is not an encoded space.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return records.select(file_name.alias("file_name"), *columns, F.col(MALFORMED).isNull().alias("well_formed"))
+    # Spark refuses a scan that reads nothing but the malformed text, so the flag reads a field as well.
+    well_formed = F.concat(MALFORMED, or_empty(columns[0])).isNull()
+    return records.select(file_name.alias("file_name"), *columns, well_formed.alias("well_formed"))
 
 
 def parse_csv_files(files: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -31,7 +31,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """Read a table's own files as a stream, in no particular order."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    """Read a table's own files as a stream, in no particular order. Fails if the table is missing."""
+    schema = read_table(spark, data_dir, name).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a glob that matches a file or a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
