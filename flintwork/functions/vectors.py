@@ -8,17 +8,20 @@ from pyspark.sql.types import StructField, StructType
 SPARSE = 0
 
 
-def sparse_vector(size: int, positions: Column, values: Column) -> Column:
-    """A sparse vector from ascending zero-based ``positions`` and their ``values``.
-
-    Spark has a built-in for dense vectors only and no cast to the vector type, but its JSON reader accepts
-    that type. Doubles pass through JSON unchanged.
-    """
-    stored = F.struct(
-        F.lit(SPARSE).alias("type"),
+def sparse_layout(size: int, positions: Column, values: Column) -> Column:
+    """The struct in which Spark stores a sparse vector, from ascending zero-based ``positions``."""
+    return F.struct(
+        F.lit(SPARSE).cast("tinyint").alias("type"),
         F.lit(size).alias("size"),
         positions.alias("indices"),
         values.alias("values"),
     )
+
+
+def to_vector(layout: Column) -> Column:
+    """Give such a struct the vector type.
+
+    Spark has no cast for this, but its JSON reader accepts the type. Doubles pass through JSON unchanged.
+    """
     schema = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), schema)["vector"]
+    return F.from_json(F.to_json(F.struct(layout.alias("vector"))), schema)["vector"]

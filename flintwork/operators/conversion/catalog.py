@@ -7,7 +7,7 @@ from flintwork.functions.text import fill_template, normalize_newlines, split_li
 from flintwork.operators.ordering import concat_in_order, with_offset
 
 # The formats of a section marker (capturing its name and its tags) and of an entry's line in a listing.
-MARKER = r"(?d)# --- snippet: (.*), tags: (.*) ---"
+MARKER = r"# --- snippet: ([^\r\n]*), tags: ([^\r\n]*) ---"
 LISTING_LINE = "- {name}: (Tags: {tags})"
 TAG_SEPARATOR = ", "
 
@@ -16,12 +16,12 @@ def build_catalog(files: DataFrame, suffix: str = ".py", marker: str = MARKER) -
     """Split whole files (``library_id``, ``file_name``, ``content``) into one entry per marker.
 
     Only a library's top-level files with ``suffix`` are used. An entry has ``library_id``, ``pos``,
-    ``file_name``, ``name``, the array ``tags``, and ``body``: the stripped text up to the next marker. ``pos``
-    counts a library's entries from 0, by file name and then by place in the file.
+    ``file_name``, ``name``, the array ``tags``, and ``body``: the stripped text up to the next marker, with
+    LF for every line break. ``pos`` counts a library's entries from 0, by file name and place in the file.
 
     Files, not entries, are numbered, and bodies are cut out only if a later step reads them.
     """
-    name, text = F.col("file_name"), normalize_newlines("content")
+    name, text = F.col("file_name"), F.col("content")
     sections = files.where(name.endswith(suffix) & ~name.contains("/")).select(
         "library_id",
         "file_name",
@@ -35,7 +35,7 @@ def build_catalog(files: DataFrame, suffix: str = ".py", marker: str = MARKER) -
         "file_name",
         F.regexp_extract("marker", marker, 1).alias("name"),
         split_list(F.regexp_extract("marker", marker, 2)).alias("tags"),
-        strip(F.get("between", F.col("place") + 1)).alias("body"),
+        normalize_newlines(strip(F.get("between", F.col("place") + 1))).alias("body"),
     )
 
 

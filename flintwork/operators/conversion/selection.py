@@ -9,6 +9,7 @@ from flintwork.functions import strict_json
 from flintwork.functions.text import strip
 from flintwork.operators.ordering import with_position
 from flintwork.operators.skew import lookup_join, many_to_many_join
+from flintwork.sizing import reusable
 
 # The key under which a reply lists its names, and the Markdown fence that models like to put around JSON.
 SELECTION_KEY = "selected_snippets"
@@ -91,7 +92,8 @@ def order_selected_first(requests: DataFrame, chosen: DataFrame, catalog: DataFr
     ranked by name once. A request then carries the spans of ranks that it chose, at most one per name in
     its reply, and an entry's place follows from how many chosen ranks lie below its own.
     """
-    ranked = with_position(catalog.select("library_id", "pos", "name"), ["library_id"], ["name", "pos"], "rank")
+    entries = catalog.select("library_id", "pos", "name")
+    ranked = reusable(with_position(entries, ["library_id"], ["name", "pos"], "rank"))
     spans = ranked.groupBy(*ENTRY_NAME).agg(F.min("rank").alias("start"), F.count("*").alias("length"))
     per_request = (
         lookup_join(chosen, spans, ENTRY_NAME)

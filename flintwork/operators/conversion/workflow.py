@@ -13,6 +13,7 @@ from flintwork.operators.conversion.catalog import list_catalogs
 from flintwork.operators.conversion.replies import code_chunks, reassemble, with_clean_code
 from flintwork.operators.ordering import concat_in_order, with_position
 from flintwork.operators.skew import lookup_join
+from flintwork.sizing import reusable
 
 
 @dataclass(frozen=True)
@@ -44,11 +45,11 @@ class Conversion:
 
     @cached_property
     def selections(self) -> DataFrame:
-        return selection.parse_selections(self.replies)
+        return reusable(selection.parse_selections(self.replies))
 
     @cached_property
     def chosen(self) -> DataFrame:
-        return selection.chosen_names(self.requests, self.selections)
+        return reusable(selection.chosen_names(self.requests, self.selections))
 
     @cached_property
     def selected(self) -> DataFrame:
@@ -87,8 +88,8 @@ class Conversion:
 
         n_steps = len(self._steps()) - F.when(F.col("parsed"), 1).otherwise(0)
         starts = self.requests.join(self.selections, "request_id", "left").select("request_id", n_steps.alias("start"))
-        chunks = with_position(code_chunks(self.replies).dropna().distinct(), ["request_id"], ["seq"], "number")
-        code = lookup_join(chunks, starts, ["request_id"]).select(
+        chunks = lookup_join(code_chunks(self.replies).dropna(), starts, ["request_id"]).distinct()
+        code = with_position(reusable(chunks), ["request_id"], ["seq"], "number").select(
             "request_id",
             (F.col("start") + F.col("number")).alias("seq"),
             _message("code", F.col("content")).alias("content"),

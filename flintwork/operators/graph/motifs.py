@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flintwork.operators.graph.property_graph import COPIES, ENDS, PropertyGraph
-from flintwork.operators.skew import lookup_join, many_to_many_join, repeat_rows
+from flintwork.operators.skew import HeavyKeys, lookup_join, many_to_many_join, repeat_rows
+from flintwork.sizing import reusable
 from flintwork.storage import materialize
 
 # The names of an edge's source, of the edge itself and of its target.
@@ -29,20 +30,22 @@ def find(graph: PropertyGraph, motif: Sequence[MotifEdge]) -> DataFrame:
     if not motif or len({*vertex_names, *edge_names}) < len(vertex_names) + len(edge_names):
         raise ValueError("a motif needs at least one edge, and a name of its own for each edge")
 
-    distinct = graph.raw_edges.groupBy(*graph.raw_edges.columns).agg(F.count("*").alias(COPIES))
+    distinct = reusable(graph.raw_edges.groupBy(*graph.raw_edges.columns).agg(F.count("*").alias(COPIES)))
     first, *rest = _connected_order(motif)
     matches = _bind(distinct, first)
     for edge in rest:
         step = _bind(distinct, edge).withColumnRenamed(COPIES, "_more")
         shared = [name for name in vertex_names if name in matches.columns and name in step.columns]
         joined = many_to_many_join(matches, step, shared)
-        matches = joined.withColumn(COPIES, F.col(COPIES) * F.col("_more")).drop("_more")
+        matches = reusable(joined.withColumn(COPIES, F.col(COPIES) * F.col("_more")).drop("_more"))
 
     # Resolving the vertices also drops the matches that use an edge with an unknown end.
+    resolved = matches
     for name in vertex_names:
         vertices = graph.vertices.select(F.col("id").alias(name), F.struct("*").alias("_vertex"))
-        matches = lookup_join(matches, vertices, [name]).withColumn(name, F.col("_vertex")).drop("_vertex")
-    return repeat_rows(matches, COPIES).select(*dict.fromkeys(name for edge in motif for name in edge))
+        joined = lookup_join(resolved, vertices, [name], heavy=HeavyKeys.find(matches, [name]))
+        resolved = joined.withColumn(name, F.col("_vertex")).drop("_vertex")
+    return repeat_rows(resolved, COPIES).select(*dict.fromkeys(name for edge in motif for name in edge))
 
 
 def one_way_edges(graph: PropertyGraph) -> DataFrame:
@@ -79,7 +82,8 @@ def three_cycles(graph: PropertyGraph) -> DataFrame:
     closing = links.drop("rises").toDF("b_id", "c_id", "bc")
     cycles = lookup_join(rising.join(falling, "a_id"), closing, ["b_id", "c_id"])
 
-    rotations = F.array(_triple("a_id", "b_id", "c_id"), _triple("b_id", "c_id", "a_id"), _triple("c_id", "a_id", "b_id"))
+    a, b, c = F.col("a_id"), F.col("b_id"), F.col("c_id")
+    rotations = F.array(_triple(a, b, c), _triple(b, c, a), _triple(c, a, b))
     rotated = cycles.select(F.inline(rotations), (F.col("ab") * F.col("bc") * F.col("ca")).alias(COPIES))
     copies = F.col(COPIES)
     loops = links.where(F.col("src") == F.col("dst")).select("src", "src", "src", copies * copies * copies)
@@ -96,8 +100,8 @@ def _with_direction(graph: PropertyGraph) -> DataFrame:
     return links.select(*ENDS, COPIES, rises.alias("rises"))
 
 
-def _triple(a: str, b: str, c: str) -> Column:
-    return F.struct(F.col(a).alias("a_id"), F.col(b).alias("b_id"), F.col(c).alias("c_id"))
+def _triple(a: Column, b: Column, c: Column) -> Column:
+    return F.struct(a.alias("a_id"), b.alias("b_id"), c.alias("c_id"))
 
 
 def _bind(distinct_edges: DataFrame, edge: MotifEdge) -> DataFrame:

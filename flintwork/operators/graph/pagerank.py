@@ -4,7 +4,7 @@ Every rank starts at 1. An iteration sets it to ``reset + (1 - reset) * inflow``
 of ``rank / out_degree`` over the incoming edges. Vertices without outgoing edges pass nothing on. At the
 end, ranks are scaled to add up to the number of vertices.
 
-The links are weighted, partitioned by source and sorted once, and never move again. An iteration shuffles
+The edges are weighted, partitioned by source and sorted once, and never move again. An iteration shuffles
 only the partial sums per target, which then lie exactly where the next iteration needs them.
 """
 
@@ -13,21 +13,21 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flintwork.operators.graph.property_graph import COPIES, PropertyGraph
+from flintwork.operators.graph.property_graph import PropertyGraph
 from flintwork.operators.skew import HeavyKeys
 from flintwork.session import shuffle_partitions
-from flintwork.storage import checkpoint, persisted
+from flintwork.storage import checkpoint, materialize, persisted
 
 ITERATIONS_PER_CHECKPOINT = 5
 
 
 def edge_weights(graph: PropertyGraph) -> DataFrame:
     """The edges with a ``weight``: the share of its source's rank that each one carries."""
-    weighted = graph.attach(graph.edges, "src", graph.out_degrees())
-    return weighted.select(*graph.edges.columns, (1 / F.col("out_degree")).alias("weight"))
+    weighted = graph.attach(graph.with_known(graph.raw_edges, "dst"), "src", graph.out_degrees())
+    return weighted.select(*graph.raw_edges.drop("weight").columns, (1 / F.col("out_degree")).alias("weight"))
 
 
 def pagerank(graph: PropertyGraph, reset: float = 0.15, iterations: int = 10) -> DataFrame:
@@ -58,9 +58,9 @@ def converged_pagerank(graph: PropertyGraph, reset: float = 0.15, tolerance: flo
 
 @dataclass(frozen=True)
 class _Walk:
-    """Cached links that carry ranks forward. Rank tables omit vertices without inflow, which have ``reset``."""
+    """Cached edges that carry ranks forward. Rank tables omit vertices without inflow, which have ``reset``."""
 
-    links: DataFrame
+    edges: DataFrame
     hubs: HeavyKeys
     reset: float
 
@@ -76,20 +76,20 @@ class _Walk:
 
     def _with_source_rank(self, ranks: DataFrame | None) -> DataFrame:
         if ranks is None:
-            return self.links.withColumn("rank", F.lit(1.0))
+            return self.edges.withColumn("rank", F.lit(1.0))
         sources = self.hubs.replicate(ranks.withColumnRenamed("id", "src"), ["src"])
-        return self.links.join(sources.hint("merge"), self.hubs.join_keys(["src"]), "left")
+        return self.edges.join(sources.hint("merge"), self.hubs.join_keys(["src"]), "left")
 
 
 @contextmanager
 def _walk(graph: PropertyGraph, reset: float) -> Iterator[_Walk]:
     if not 0 < reset < 1:
         raise ValueError("the reset probability must lie between 0 and 1")
-    weight = (F.col(COPIES) / F.col("out_degree")).alias("weight")
-    links = graph.attach(graph.links, "src", graph.out_degrees()).select("src", "dst", weight)
+    # Saved, so that a lost part of the cache is rebuilt without the joins, and iterations have short plans.
+    edges = materialize(edge_weights(graph).select("src", "dst", "weight"))
     hubs = graph.hubs("src")
     keys = hubs.join_keys(["src"])
-    placed = hubs.scatter(links, ["src"]).repartition(shuffle_partitions(links.sparkSession), *keys)
+    placed = hubs.scatter(edges, ["src"]).repartition(shuffle_partitions(edges.sparkSession), *keys)
     with persisted(placed.sortWithinPartitions(*keys)) as cached:
         # Spark relies on the layout of a cached table only once it is filled.
         cached.count()

@@ -6,7 +6,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flintwork.operators.skew import HeavyKeys, is_small, lookup_join
+from flintwork.operators.skew import HeavyKeys, lookup_join
+from flintwork.sizing import is_small, reusable
 
 ENDS = ("src", "dst")
 COPIES = "_copies"
@@ -33,12 +34,12 @@ class PropertyGraph:
     @cached_property
     def edges(self) -> DataFrame:
         """The edges whose ends are both vertices."""
-        return self._between_vertices(self.raw_edges)
+        return self.with_known(self.raw_edges, "dst", "src")
 
     @cached_property
     def links(self) -> DataFrame:
         """The distinct ``src`` and ``dst`` of the edges, with their number in column ``COPIES``."""
-        return self._between_vertices(self.raw_edges.groupBy(*ENDS).agg(F.count("*").alias(COPIES)))
+        return reusable(self.edges.groupBy(*ENDS).agg(F.count("*").alias(COPIES)))
 
     def where_edges(self, condition: Column) -> "PropertyGraph":
         """The graph with the same vertices and only the edges that meet ``condition``."""
@@ -55,6 +56,13 @@ class PropertyGraph:
         hubs = None if is_small(per_vertex) else self.hubs(end)
         return lookup_join(edges, per_vertex.withColumnRenamed("id", end), [end], how, hubs)
 
+    def with_known(self, edges: DataFrame, *ends: str) -> DataFrame:
+        """Those of ``edges`` that have a vertex at each of the given ends."""
+        kept = edges
+        for end in ends:
+            kept = self.attach(kept, end, self.vertices.select("id"), "left_semi")
+        return kept.select(*edges.columns)
+
     def triplets(self) -> DataFrame:
         """One row per edge, with the structs ``source``, ``edge`` and ``target``."""
         rows = self.raw_edges.select(*ENDS, F.struct("*").alias("edge"))
@@ -63,8 +71,12 @@ class PropertyGraph:
         return rows.select("source", "edge", "target")
 
     def out_degrees(self) -> DataFrame:
-        """``id`` and ``out_degree`` of every vertex that an edge starts from."""
-        return self.links.groupBy(F.col("src").alias("id")).agg(F.sum(COPIES).alias("out_degree"))
+        """``id`` and ``out_degree`` of every vertex that an edge starts from.
+
+        Unknown sources are dropped after counting, when each is a single row.
+        """
+        sources = self.with_known(self.raw_edges, "dst").groupBy(F.col("src").alias("id"))
+        return sources.agg(F.count("*").alias("out_degree")).join(self.vertices.select("id"), "id")
 
     def degrees(self, source_means: Sequence[str] = ()) -> DataFrame:
         """``in_degree`` and ``out_degree`` of every vertex.
@@ -73,8 +85,7 @@ class PropertyGraph:
         the incoming edges. Each edge sends one row to either end, and one aggregation adds them all up.
         """
         edges = self.attach(self.raw_edges.select(*ENDS), "src", self.vertices.select("id", *source_means))
-        edges = self.attach(edges, "dst", self.vertices.select("id"), "left_semi")
-        ends = edges.select(F.posexplode(F.array(*ENDS)).alias("_end", "id"), *source_means)
+        ends = self.with_known(edges, "dst").select(F.posexplode(F.array(*ENDS)).alias("_end", "id"), *source_means)
         incoming = F.col("_end") == ENDS.index("dst")
         return (
             ends.unionByName(self.vertices.select("id"), allowMissingColumns=True)
@@ -124,9 +135,3 @@ class PropertyGraph:
             F.count_if(no_way_out & ~F.col("has_incoming")).alias("n_isolated"),
             F.count_if(no_way_out & F.col("has_incoming")).alias("n_sinks"),
         )
-
-    def _between_vertices(self, edges: DataFrame) -> DataFrame:
-        kept = edges
-        for end in reversed(ENDS):
-            kept = self.attach(kept, end, self.vertices.select("id"), "left_semi")
-        return kept.select(*edges.columns)

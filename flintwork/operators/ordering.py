@@ -40,11 +40,10 @@ def with_offset(
         return rows.withColumn(name, _total_before(weight, group, order))
 
     keys, size = [*group, *order], F.col("_weight")
-    ranges = materialize(
-        rows.select(*keys, weight.alias("_weight"))
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys)
-        .withColumn("_range", F.spark_partition_id())
-    )
+    weights = materialize(rows.select(*keys, weight.alias("_weight")))
+    # Range bounds come from a sample, so the ranges are saved before two branches depend on them.
+    in_ranges = weights.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys)
+    ranges = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
     starts = (
         ranges.groupBy(*group, "_range")
         .agg(F.sum(size).alias("_weight"))

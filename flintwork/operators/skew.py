@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flintwork.session import shuffle_partitions
+from flintwork.sizing import is_small
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
@@ -20,13 +21,6 @@ SHARDS_PER_PARTITION = 2
 SHARD = "_shard"
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the data behind ``rows`` is within the session's limit for a broadcast. Runs no job."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) <= limit
-
-
 @dataclass(frozen=True)
 class HeavyKeys:
     """The keys that would overload a shuffle partition: their hashes, and into how many shards to cut each.

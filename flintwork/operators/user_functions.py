@@ -8,18 +8,17 @@ Unlike scalar UDFs, which Spark may repeat or reorder, each function runs once p
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import batched, groupby, repeat
+from itertools import batched, groupby, pairwise, repeat
 from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flintwork.operators.skew import is_small
 from flintwork.session import shuffle_partitions
+from flintwork.sizing import is_small
 
 ROWS_PER_BATCH = 10_000
 
@@ -140,6 +139,9 @@ def _to_python(column: pa.Array) -> list:
     is_clock_time = pa.types.is_timestamp(kind) and kind.tz is None
     if pa.types.is_string(kind) or is_clock_time or (pa.types.is_integer(kind) and not column.null_count):
         return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_list(kind) and not column.null_count:
+        elements = _to_python(column.values)
+        return [elements[start:end] for start, end in pairwise(_to_python(column.offsets))]
     return column.to_pylist()
 
 

@@ -93,7 +93,7 @@ def kmeans_from_given_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     if not start:
         return empty_table(spark, "cluster int, centre1 double, centre2 double, n_rows bigint")
     final = centres.refine(points, POINT_FEATURES, start)
-    places = from_tuples(spark, [(centre.cluster, *centre.point) for centre in final], ["cluster", "centre1", "centre2"])
+    places = from_tuples(spark, [(at.cluster, *at.point) for at in final], ["cluster", "centre1", "centre2"])
     sizes = centres.assign(points, POINT_FEATURES, final).groupBy("cluster").count()
     return places.join(sizes, "cluster", "left").select(
         F.col("cluster").cast("int"), "centre1", "centre2", F.zeroifnull("count").alias("n_rows")

@@ -1,12 +1,12 @@
 """Jobs that turn ``requests`` into code, from ``snippet_files`` and the recorded ``model_replies``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flintwork.operators.conversion import prompts, replies, selection
 from flintwork.operators.conversion.catalog import build_catalog, count_tags, list_catalogs, with_tags_as_text
 from flintwork.operators.conversion.workflow import Conversion, Wording
 from flintwork.plans.inputs import read_catalog
+from flintwork.sizing import reusable
 from flintwork.sources.folders import read_library_folders
 from flintwork.sources.parquet import replace_parquet
 from flintwork.sources.tables import read_table
@@ -53,7 +53,8 @@ def selection_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selected_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog entries that each request's selected names stand for."""
-    return with_tags_as_text(_conversion(spark, data_dir).selected).select("request_id", "pos", "name", "tags")
+    selected = _conversion(spark, data_dir, "tags").selected
+    return with_tags_as_text(selected).select("request_id", "pos", "name", "tags")
 
 
 def unknown_selected_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def snippet_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unused_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snippets that no request has selected."""
-    conversion = _conversion(spark, data_dir)
+    conversion = _conversion(spark, data_dir, "file_name")
     unused = selection.unused_entries(conversion.chosen, conversion.catalog)
     return unused.select("library_id", "pos", "file_name", "name")
 
@@ -86,7 +87,7 @@ def generation_prompts(
     spark: SparkSession, data_dir: str, template: str = prompts.GENERATION_TEMPLATE
 ) -> DataFrame:
     """For each request, the prompt that asks a model for code, with the bodies of the selected snippets."""
-    return _conversion(spark, data_dir, Wording(generation_template=template)).generation_prompts()
+    return _conversion(spark, data_dir, "body", wording=Wording(generation_template=template)).generation_prompts()
 
 
 def reply_reassembly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +113,11 @@ def conversion_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workflow_messages(spark: SparkSession, data_dir: str, wording: Wording = Wording()) -> DataFrame:
     """The whole conversion from recorded replies, as each request's ordered log of messages."""
-    return _conversion(spark, data_dir, wording).messages()
+    return _conversion(spark, data_dir, "tags", "body", wording=wording).messages()
 
 
-def _conversion(spark: SparkSession, data_dir: str, wording: Wording = Wording()) -> Conversion:
+def _conversion(spark: SparkSession, data_dir: str, *columns: str, wording: Wording = Wording()) -> Conversion:
+    """A conversion whose catalog holds, beyond each entry's place and name, only the given ``columns``."""
     requests, recorded = read_table(spark, data_dir, "requests"), read_table(spark, data_dir, "model_replies")
-    return Conversion(requests, read_catalog(spark, data_dir), recorded, wording)
+    catalog = reusable(read_catalog(spark, data_dir).select("library_id", "pos", "name", *columns))
+    return Conversion(requests, catalog, recorded, wording)

@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from flintwork.functions.numbers import parse_integer, widen
 from flintwork.operators.skew import lookup_join
+from flintwork.sizing import on_all_cores
 from flintwork.sources.csv import parse_csv_files, read_csv_folder, split_by_schema
 from flintwork.sources.parquet import replace_parquet
 from flintwork.sources.tables import read_table
@@ -87,7 +88,7 @@ def csv_typed_load(spark: SparkSession, data_dir: str, output: str | None = None
     """
     output = output_path(spark, output, "typed-load")
     files = read_table(spark, data_dir, "csv_files")
-    with persisted(parse_csv_files(files, EXPORT_SCHEMA.names)) as records:
+    with persisted(parse_csv_files(on_all_cores(files), EXPORT_SCHEMA.names)) as records:
         fitting, others = split_by_schema(records, EXPORT_SCHEMA)
         loaded = replace_parquet(fitting, f"{output}/loaded")
         rejected = replace_parquet(others, f"{output}/quarantine")
@@ -109,7 +110,7 @@ def csv_typed_load(spark: SparkSession, data_dir: str, output: str | None = None
 def _records(spark: SparkSession, data_dir: str, csv_folder: str | None) -> DataFrame:
     if csv_folder is not None:
         return read_csv_folder(spark, csv_folder, EXPORT_SCHEMA.names)
-    return parse_csv_files(read_table(spark, data_dir, "csv_files"), EXPORT_SCHEMA.names)
+    return parse_csv_files(on_all_cores(read_table(spark, data_dir, "csv_files")), EXPORT_SCHEMA.names)
 
 
 def _adults(records: DataFrame, older_than: int) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintwork.operators.ml.scaling import assemble_and_scale, scale_sparse
+from flintwork.plans.inputs import libsvm_examples
+from flintwork.sizing import on_all_cores, reusable
 from flintwork.sources import libsvm
 from flintwork.sources.literals import empty_table
 from flintwork.sources.parquet import replace_parquet
@@ -17,23 +19,25 @@ from flintwork.storage import output_path
 def libsvm_scan(spark: SparkSession, data_dir: str, size: int | None = None) -> DataFrame:
     """The labels and sparse vectors of the valid LIBSVM lines, with one row per written entry.
 
-    The vector ``size`` is found from the data, in a pass of its own, unless it is given.
+    The vector ``size`` is found from the data unless it is given, which saves a pass.
     """
-    examples = libsvm.valid_lines(read_table(spark, data_dir, "libsvm_lines"), size)
-    found_size = examples.agg(libsvm.greatest_index()).scalar() if size is None else F.lit(size)
+    examples, found_size = libsvm_examples(spark, data_dir, size), F.lit(size)
+    if size is None:
+        examples = reusable(examples)
+        found_size = examples.agg(libsvm.greatest_index()).scalar()
     entries = libsvm.entries(examples, ["line_id", "label"])
     return entries.select("line_id", "position", "label", "value", found_size.alias("size"))
 
 
 def libsvm_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the LIBSVM lines that would stop a training job, each with its reason."""
-    invalid = libsvm.invalid_lines(read_table(spark, data_dir, "libsvm_lines"))
+    invalid = libsvm.invalid_lines(on_all_cores(read_table(spark, data_dir, "libsvm_lines")))
     return replace_parquet(invalid, output_path(spark, output, "quarantine"))
 
 
 def libsvm_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale the sparse vectors to unit standard deviation without centring, so that they stay sparse."""
-    examples = libsvm.valid_lines(read_table(spark, data_dir, "libsvm_lines"))
+    examples = reusable(libsvm_examples(spark, data_dir))
     return scale_sparse(libsvm.entries(examples, ["line_id"])).select("line_id", "position", "scaled")
 
 

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from flintwork.operators.conversion.catalog import build_catalog
 from flintwork.operators.ml.logistic import BINARY_CLASSES
 from flintwork.operators.ml.scaling import finite_rows
+from flintwork.sizing import on_all_cores
 from flintwork.sources import libsvm
 from flintwork.sources.tables import read_table
 from flintwork.storage import materialize
 
 POINT_FEATURES = ("feature1", "feature2")
+# Spark ML broadcasts models as dense vectors. At this size, one takes 128 MB.
+MAX_MODEL_FEATURES = 2**24
 
 
 @dataclass(frozen=True)
@@ -27,10 +30,17 @@ class LibsvmVectors:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "LibsvmVectors":
         """Keep the vectors in shared storage, so that neither training nor a lost executor parses again."""
-        examples = libsvm.valid_lines(read_table(spark, data_dir, "libsvm_lines"))
+        examples = materialize(libsvm_examples(spark, data_dir))
         binary = F.count_if(F.col("label").isin(*BINARY_CLASSES))
         size, n_lines, n_binary = examples.agg(libsvm.greatest_index(), F.count("*"), binary).first()
-        return cls(materialize(libsvm.with_features(examples, size)), size, n_lines, n_binary)
+        if size > MAX_MODEL_FEATURES:
+            raise ValueError(f"index {size} is too great for a model; renumber or hash the features first")
+        return cls(libsvm.materialize_features(examples, size), size, n_lines, n_binary)
+
+
+def libsvm_examples(spark: SparkSession, data_dir: str, size: int | None = None) -> DataFrame:
+    """The valid lines of ``libsvm_lines``. Parsing costs far more than reading Parquet, so do it once."""
+    return libsvm.valid_lines(on_all_cores(read_table(spark, data_dir, "libsvm_lines")), size)
 
 
 def usable_points(spark: SparkSession, data_dir: str) -> DataFrame:

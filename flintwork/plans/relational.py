@@ -108,7 +108,6 @@ def numbers_doubled_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 def numbers_even(spark: SparkSession, data_dir: str) -> DataFrame:
     """The even numbers, repeats included.
 
-    Fetch them with ``toLocalIterator()``, which holds one partition at a time, or with ``collect()`` when
-    they are known to be few.
+    ``sources.literals.fetch_values`` hands them to the caller without holding them all in memory.
     """
     return read_table(spark, data_dir, "numbers").where(is_even("value"))

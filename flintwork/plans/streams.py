@@ -1,6 +1,6 @@
 """The streaming jobs run over stored tables, and their batch counterparts.
 
-Each function here feeds a whole table to a job of ``flintwork.streaming`` and returns what that job saved.
+These functions feed a whole table to a job of ``flintwork.streaming`` and return what that job saved.
 To run the same job on live data, give its ``run`` method a live stream instead.
 """
 
@@ -22,8 +22,10 @@ from flintwork.storage import Folder, materialize, output_path
 from flintwork.streaming import conversion, scoring, windows
 from flintwork.streaming import word_counts as counting
 from flintwork.streaming.replay import hourly, interleaved, replay
+from flintwork.streaming.sources import socket_lines
 
-DELIVERIES = 3
+# Into how many deliveries a replay cuts a table, for jobs that publish running totals and for the others.
+UPDATES, HALVES = 3, 2
 
 Longest = tuple[int, str]
 
@@ -41,7 +43,8 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_vocabulary_approx(spark: SparkSession, data_dir: str, window: str = "5 minutes") -> DataFrame:
     """Estimate the distinct words per window of arrival time, to size the state of the word count streams."""
     lines = _lines(spark, data_dir, "arrived_at", "value")
-    return estimate_vocabulary(lines.withColumn("window_start", F.window("arrived_at", window)["start"]), ["window_start"])
+    windowed = lines.withColumn("window_start", F.window("arrived_at", window)["start"])
+    return estimate_vocabulary(windowed, ["window_start"])
 
 
 def window_count_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -64,13 +67,13 @@ def stream_running_word_counts(
 ) -> DataFrame:
     """Keep a running count of every word, and publish the whole table after each batch."""
     job = counting.RunningWordCounts(spark, _folder(spark, output), preview_rows=preview_rows)
-    return replay(_lines(spark, data_dir, "value"), job, interleaved(DELIVERIES))
+    return replay(_lines(spark, data_dir, "value"), job, interleaved(UPDATES))
 
 
 def stream_word_counts_to_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep running word counts in Parquet across stops and restarts, writing only the words that changed."""
     job = counting.UpsertedWordCounts(spark, _folder(spark, output))
-    return replay(_lines(spark, data_dir, "value"), job, interleaved(DELIVERIES))
+    return replay(_lines(spark, data_dir, "value"), job, interleaved(UPDATES))
 
 
 def stream_sliding_word_counts(
@@ -84,12 +87,23 @@ def stream_sliding_word_counts(
     return replay(_lines(spark, data_dir, "arrived_at", "value"), job, hourly("arrived_at"))
 
 
+def stream_socket_word_counts(
+    spark: SparkSession, host: str, port: int, running: bool = False, seconds: int | None = None
+) -> None:
+    """Print the word counts of lines from a live socket every second, afresh or as ``running`` totals."""
+    if running:
+        job = counting.RunningWordCounts(spark, _folder(spark, None), preview_rows=20)
+    else:
+        job = counting.PerBatchWordCounts(spark, _folder(spark, None), preview_rows=10)
+    job.run(socket_lines(spark, host, port), seconds=seconds)
+
+
 def stream_frequent_words_approx(
     spark: SparkSession, data_dir: str, output: str | None = None, support: float = 0.001
 ) -> DataFrame:
     """Track the frequent words approximately, with a state that does not grow with the vocabulary."""
     job = counting.FrequentWords(spark, _folder(spark, output), support)
-    return replay(_lines(spark, data_dir, "value"), job, interleaved(DELIVERIES))
+    return replay(_lines(spark, data_dir, "value"), job, interleaved(UPDATES))
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -131,8 +145,10 @@ def stream_logistic_scoring(spark: SparkSession, data_dir: str, output: str | No
         vectors = LibsvmVectors.load(spark, data_dir)
         if not vectors.n_lines:
             return empty_table(spark, job.schema)
+        if not vectors.n_binary:
+            raise ValueError("no line is labelled 0 or 1, so there is nothing to train on")
         fit_binary(vectors.rows).save(job.model_path)
-    return replay(read_table(spark, data_dir, "libsvm_lines"), job, interleaved(DELIVERIES))
+    return replay(read_table(spark, data_dir, "libsvm_lines"), job, interleaved(HALVES))
 
 
 def stream_cluster_sizes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -141,39 +157,39 @@ def stream_cluster_sizes(spark: SparkSession, data_dir: str, output: str | None
     scaling = ColumnScaling.fit(points, POINT_FEATURES)
     centres = collect_centres(group_centres(scaling.apply(points), POINT_FEATURES, "label"))
     job = scoring.ClusterSizes(spark, _folder(spark, output), scaling, centres)
-    return replay(read_table(spark, data_dir, "feature_rows").select(*POINT_FEATURES), job, interleaved(DELIVERIES))
+    return replay(read_table(spark, data_dir, "feature_rows").select(*POINT_FEATURES), job, interleaved(UPDATES))
 
 
 def stream_selection_prompts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build selection prompts for requests as they arrive, from catalogs that are listed once."""
     listings = materialize(list_catalogs(read_catalog(spark, data_dir)))
     job = conversion.SelectionPrompts(spark, _folder(spark, output), listings)
-    return replay(read_table(spark, data_dir, "requests"), job, interleaved(DELIVERIES))
+    return replay(read_table(spark, data_dir, "requests"), job, interleaved(HALVES))
 
 
 def stream_generation_prompts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build each request's generation prompt exactly once, as soon as its selection reply arrives."""
     requests, catalog = read_table(spark, data_dir, "requests"), materialize(read_catalog(spark, data_dir))
     job = conversion.GenerationPrompts(spark, _folder(spark, output), requests, catalog)
-    return replay(read_table(spark, data_dir, "model_replies"), job, interleaved(DELIVERIES))
+    return replay(read_table(spark, data_dir, "model_replies"), job, interleaved(HALVES))
 
 
 def stream_message_routing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Route arriving messages by their prefix into one Parquet folder per kind."""
     job = conversion.MessageRouting(spark, _folder(spark, output))
-    return replay(read_table(spark, data_dir, "run_messages"), job, interleaved(DELIVERIES))
+    return replay(read_table(spark, data_dir, "run_messages"), job, interleaved(HALVES))
 
 
 def stream_run_code(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each run's code up to date while its chunks arrive out of order, twice or after a restart."""
     job = conversion.RunCode(spark, _folder(spark, output))
-    return replay(read_table(spark, data_dir, "run_messages"), job, interleaved(DELIVERIES))
+    return replay(read_table(spark, data_dir, "run_messages"), job, interleaved(UPDATES))
 
 
 def stream_run_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each run's phase, prompts and selection size up to date while its messages arrive."""
     job = conversion.RunStatus(spark, _folder(spark, output))
-    return replay(read_table(spark, data_dir, "run_messages"), job, interleaved(DELIVERIES))
+    return replay(read_table(spark, data_dir, "run_messages"), job, interleaved(UPDATES))
 
 
 def _lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

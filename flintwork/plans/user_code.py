@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintwork.operators.user_functions import filter_rows, flat_map, map_values, reduce_all, reduce_by_key
+from flintwork.sizing import on_all_cores
 from flintwork.sources.tables import read_table
 
 CHECKSUM_MODULUS = 1_000_000_007
@@ -51,7 +52,7 @@ def user_map_filter(
     ``column`` declares the function's result. The predicate gets the number and that result.
     """
     numbers = read_table(spark, data_dir, "numbers").where(F.col("value").isNotNull())
-    mapped = map_values(numbers, function, ["value"], column)
+    mapped = map_values(on_all_cores(numbers), function, ["value"], column)
     return filter_rows(mapped, predicate, mapped.columns)
 
 
@@ -62,7 +63,8 @@ def user_flat_map(
     columns: str = "pos int, token string, char_offset int",
 ) -> DataFrame:
     """Turn every line into zero or more rows; by default, its tokens with their offsets."""
-    return flat_map(read_table(spark, data_dir, "stream_lines"), function, ["value"], columns, ["line_id"])
+    lines = on_all_cores(read_table(spark, data_dir, "stream_lines"))
+    return flat_map(lines, function, ["value"], columns, ["line_id"])
 
 
 def user_reduce_global(
@@ -93,5 +95,5 @@ def user_reduce_by_key(
         .where(F.col("src").isNotNull())
         .select("dst", F.lit(1).cast("bigint").alias("n_edges"), F.array("src").alias("sources"))
     )
-    folded = reduce_by_key(links, function, ["dst"], ["n_edges", "sources"])
+    folded = reduce_by_key(on_all_cores(links), function, ["dst"], ["n_edges", "sources"])
     return folded.select("dst", "n_edges", F.concat_ws(",", "sources").alias("first_sources"))

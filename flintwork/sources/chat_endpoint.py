@@ -20,10 +20,9 @@ class ChatEndpoint:
     timeout_seconds: float = 120.0
 
     def __call__(self, prompt: str) -> str | None:
-        headers = {"Content-Type": "application/json"}
-        if self.key_variable is not None:
-            headers["Authorization"] = f"Bearer {os.environ[self.key_variable]}"
         body = json.dumps({"model": self.model, "messages": [{"role": "user", "content": prompt}]})
-        request = urllib.request.Request(self.url, body.encode(), headers)
+        request = urllib.request.Request(self.url, body.encode(), {"Content-Type": "application/json"})
+        if self.key_variable is not None:
+            request.add_unredirected_header("Authorization", f"Bearer {os.environ[self.key_variable]}")
         with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
             return json.load(response)["choices"][0]["message"]["content"]

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from flintwork.functions.evaluation import computed_once
 from flintwork.functions.numbers import parse_integer
 from flintwork.functions.text import or_empty
 
@@ -58,7 +59,7 @@ def parse_csv_files(files: DataFrame, columns: Sequence[str] | None = None) -> D
     records = headed.select(
         "file_name", "_content", places.alias("_places"), F.size("_header").alias("_width")
     ).select("*", F.posexplode(F.regexp_extract_all("_content", F.lit(RECORD), 0)).alias("_number", "_record"))
-    split = records.where(F.col("_number") > 0).withColumn("_fields", _fields(F.col("_record")))
+    split = records.where(F.col("_number") > 0).select("*", computed_once(_fields=_fields(F.col("_record"))))
     return split.select(
         "file_name",
         *[_unquote(F.get("_fields", F.col("_places")[i])).alias(name) for i, name in enumerate(columns)],

@@ -6,11 +6,15 @@ what is wrong with each line, keeps the other columns, and works on streams.
 
 from collections.abc import Sequence
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from flintwork.functions.evaluation import computed_once
 from flintwork.functions.numbers import is_finite
-from flintwork.functions.vectors import sparse_vector
+from flintwork.functions.vectors import sparse_layout, to_vector
+from flintwork.storage import materialize
 
 MAX_INDEX = 2**31 - 1
 NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
@@ -57,24 +61,32 @@ def entries(examples: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def with_features(examples: DataFrame, size: int) -> DataFrame:
-    """Replace ``indices`` and ``values`` by a sparse vector ``features`` of their first ``size`` positions.
+    """Replace ``indices`` and ``values`` by a sparse vector ``features`` of their first ``size`` positions."""
+    return _with_vector_layout(examples, size).withColumn("features", to_vector(F.col("features")))
 
-    Spark ML refuses vectors without positions, so they get at least one.
-    """
+
+def materialize_features(examples: DataFrame, size: int) -> DataFrame:
+    """The same as ``with_features``, saved in shared storage. Parquet gives the vectors without conversion."""
+    schema = StructType([*examples.drop("indices", "values").schema, StructField("features", VectorUDT())])
+    return materialize(_with_vector_layout(examples, size), schema)
+
+
+def _with_vector_layout(examples: DataFrame, size: int) -> DataFrame:
     positions = F.transform(F.filter("indices", lambda index: index <= size), lambda index: index - 1)
-    features = sparse_vector(max(size, 1), F.col("indices"), F.slice("values", 1, F.size("indices")))
-    return examples.withColumn("indices", positions).withColumn("features", features).drop("indices", "values")
+    # Spark ML refuses vectors without positions, so they get at least one.
+    layout = sparse_layout(max(size, 1), F.col("indices"), F.slice("values", 1, F.size("indices")))
+    return examples.withColumn("indices", positions).withColumn("features", layout).drop("indices", "values")
 
 
 def _parse(lines: DataFrame, size: int | None) -> DataFrame:
     """All lines but null, empty and comment ones, with their parts and a ``reason`` that is null if valid."""
     text = F.trim("line")
     first = F.substring_index(text, " ", 1)
-    parts = F.struct(
-        F.when(first.rlike(LABEL), first.try_cast("double")).alias("label"),
-        F.regexp_extract_all(text, F.lit(" ([0-9]++):"), 1).try_cast("array<int>").alias("indices"),
-        F.regexp_extract_all(text, F.lit(":([^ ]++)"), 1).try_cast("array<double>").alias("values"),
-        text.rlike(ONLY_PAIRS_AFTER_LABEL).alias("_only_pairs"),
+    parts = computed_once(
+        label=F.when(first.rlike(LABEL), first.try_cast("double")),
+        indices=F.regexp_extract_all(text, F.lit(" ([0-9]++):"), 1).try_cast("array<int>"),
+        values=F.regexp_extract_all(text, F.lit(":([^ ]++)"), 1).try_cast("array<double>"),
+        _only_pairs=text.rlike(ONLY_PAIRS_AFTER_LABEL),
     )
     indices = F.col("indices")
     overflowed = (F.size(indices) > 0) & F.get(F.sort_array(indices), 0).isNull()
@@ -85,6 +97,5 @@ def _parse(lines: DataFrame, size: int | None) -> DataFrame:
         .when(overflowed | out_of_range, "index")
         .when(indices != F.sort_array(F.array_distinct(indices)), "order")
     )
-    # Filters are not pushed through a generator, so the patterns run once per line and not once per check.
-    parsed = lines.where((text != "") & ~text.startswith("#")).select("*", F.inline(F.array(parts)))
+    parsed = lines.where((text != "") & ~text.startswith("#")).select("*", parts)
     return parsed.withColumn("reason", reason).drop("_only_pairs")

@@ -4,7 +4,7 @@ They are handed to Spark as Arrow tables, which become part of the plan. Spark t
 broadcasts them in joins on its own, and starts no Python worker to read them.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -29,6 +29,11 @@ def from_values(spark: SparkSession, values: Iterable[Any], name: str = "value")
     return spark.createDataFrame(pa.table({name: list(values)}))
 
 
+def fetch_values(rows: DataFrame, name: str = "value") -> Iterator[Any]:
+    """The way back: one column as plain values, fetched a partition at a time as the caller iterates."""
+    return (value for (value,) in rows.select(name).toLocalIterator())
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table with the given columns and no rows."""
     return spark.createDataFrame([], schema).limit(0)

@@ -75,11 +75,12 @@ class BatchTable:
         """The table as it is, or as it was ``before`` a batch; ``None`` if nothing had been written."""
         snapshot = self._batch_ids(self.snapshots, before)[-1:]
         changes = [i for i in self._batch_ids(self.changes, before) if not snapshot or i > snapshot[0]]
-        parts = [self._read(parent, ids) for parent, ids in ((self.snapshots, snapshot), (self.changes, changes)) if ids]
-        if not parts:
-            return None
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return self.merge(rows) if self.merge is not None and changes else rows.drop(BATCH_ID)
+        if not changes:
+            return self._read(self.snapshots, snapshot).drop(BATCH_ID) if snapshot else None
+        rows = self._read(self.changes, changes)
+        if snapshot:
+            rows = rows.unionByName(self._read(self.snapshots, snapshot))
+        return rows.drop(BATCH_ID) if self.merge is None else self.merge(rows)
 
     def _write(self, rows: DataFrame, parent: Folder, batch_id: int) -> DataFrame:
         folder = parent / f"{BATCH_ID}={batch_id}"

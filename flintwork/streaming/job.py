@@ -20,6 +20,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # On a plain file system the default manager starts several processes for every checkpoint file.
 PLAIN_FILE_SETTINGS = {
@@ -52,9 +54,11 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = "1 second") -> StreamingQuery:
         """Start a batch every ``interval``; without one, process what is there and then stop."""
+        checkpoint, output = self._subfolder("checkpoint"), self._subfolder("output")
+        if output.exists() and not checkpoint.exists():
+            raise FileExistsError(f"{output.path} has no checkpoint, so new batches would be mixed into old ones")
         writer = self._writer(self.transform(stream)).outputMode(self.output_mode)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        checkpoint = self._subfolder("checkpoint")
         settings = {**STATE_SETTINGS, **(PLAIN_FILE_SETTINGS if checkpoint.scheme == "file" else {}), **self.settings}
         with default_settings(self.spark, settings):
             return writer.option("checkpointLocation", checkpoint.path).start()

@@ -116,8 +116,10 @@ class SlidingSums(TableJob):
         return add_up([*BOUNDS, *self.by])
 
     def save(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        measures = [F.count("*").alias("n_events"), F.sum(F.when(is_finite("value"), F.col("value"))).alias("total_value")]
-        return self.table.append(aggregate_windows(batch, self.time, measures, self.window, self.slide, self.by), batch_id)
+        finite = F.when(is_finite("value"), F.col("value"))
+        measures = [F.count("*").alias("n_events"), F.sum(finite).alias("total_value")]
+        sums = aggregate_windows(batch, self.time, measures, self.window, self.slide, self.by)
+        return self.table.append(sums, batch_id)
 
 
 @dataclass

@@ -44,12 +44,14 @@ def exact_weights(vectors, labels):
 def exact_class_probabilities(points, labels, classes):
     """The probabilities at the multinomial objective's minimum, by many small gradient steps."""
     training = np.isin(labels, classes)
-    design = np.c_[np.ones(len(points)), (points - points[training].mean(axis=0)) / points[training].std(axis=0, ddof=1)]
+    standardised = (points - points[training].mean(axis=0)) / points[training].std(axis=0, ddof=1)
+    design = np.c_[np.ones(len(points)), standardised]
     wanted, weights = labels[training, None] == np.array(classes), np.zeros((3, len(classes)))
     for _ in range(3000):
         chances = np.exp(design @ weights)
         chances /= chances.sum(axis=1, keepdims=True)
-        weights -= design[training].T @ (chances[training] - wanted) / training.sum() + PENALTY * weights * [[0], [1], [1]]
+        weights[1:] -= PENALTY * weights[1:]
+        weights -= design[training].T @ (chances[training] - wanted) / training.sum()
     return chances
 
 
@@ -57,7 +59,8 @@ def test_scores_are_close_to_those_of_the_exact_minimum(spark, data_dir):
     vectors, labels = binary_training_set(data_dir)
     result = classification.libsvm_logistic(spark, data_dir).toPandas().sort_values("line_id")
     assert result.label.tolist() == labels.tolist()
-    assert result.probability.to_numpy() == pytest.approx(sigmoid(margins(exact_weights(vectors, labels), vectors)), abs=0.03)
+    expected = sigmoid(margins(exact_weights(vectors, labels), vectors))
+    assert result.probability.to_numpy() == pytest.approx(expected, abs=0.03)
     assert result.probability.to_numpy() == pytest.approx(sigmoid(result.margin.to_numpy()))
     assert (result.prediction == (result.probability > 0.5)).all()
 
@@ -74,7 +77,8 @@ def test_exported_weights_nearly_minimise_the_objective(spark, data_dir):
 def test_confusion_counts(spark, sample_dir):
     vectors, labels = binary_training_set(sample_dir)
     predicted = margins(exact_weights(vectors, labels), vectors) > 0
-    counts = {(row.label, row.prediction): row.n_lines for row in classification.libsvm_logistic_confusion(spark, sample_dir).collect()}
+    result = classification.libsvm_logistic_confusion(spark, sample_dir)
+    counts = {(row.label, row.prediction): row.n_lines for row in result.collect()}
     expected = {(a, b): ((labels == a) & (predicted == b)).sum() for a in (0, 1) for b in (0, 1)}
     assert counts == pytest.approx(expected, abs=0.01 * len(labels))
     assert [counts[label, 0] + counts[label, 1] for label in (0, 1)] == [(labels == label).sum() for label in (0, 1)]
@@ -104,7 +108,13 @@ def test_a_single_class_is_always_predicted(spark, tmp_path, label):
 @pytest.mark.parametrize("pairs", ["", " 1:3"], ids=["no features", "a constant feature"])
 def test_lines_that_are_all_alike_score_the_share_of_their_class(spark, tmp_path, pairs):
     tables = write_tables(tmp_path, libsvm_lines=[(i, f"{label}{pairs}") for i, label in enumerate([1, 1, 1, 0])])
-    assert [row.probability for row in classification.libsvm_logistic(spark, tables).collect()] == pytest.approx([0.75] * 4)
+    scored = classification.libsvm_logistic(spark, tables)
+    assert [row.probability for row in scored.collect()] == pytest.approx([0.75] * 4)
+
+
+def test_an_index_too_great_for_a_model_is_reported(spark, tmp_path):
+    with pytest.raises(ValueError, match="2147483647"):
+        classification.libsvm_logistic(spark, write_tables(tmp_path, libsvm_lines=[(1, "1 2147483647:1")]))
 
 
 def test_three_classes(spark, data_dir):

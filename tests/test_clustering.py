@@ -53,7 +53,8 @@ def test_libsvm_clusters_and_their_silhouette(spark, data_dir):
     result = clustering.libsvm_kmeans(spark, data_dir).toPandas().sort_values("line_id")
     assert result.label.tolist() == labels.tolist()
     assert_good_clusters(vectors, result.cluster.to_numpy(), 2, 1.25)
-    assert result.silhouette.unique() == pytest.approx([pairwise_silhouettes(vectors, result.cluster.to_numpy()).mean()])
+    expected = pairwise_silhouettes(vectors, result.cluster.to_numpy()).mean()
+    assert result.silhouette.unique() == pytest.approx([expected])
 
 
 def test_exported_centres_count_their_nearest_lines(spark, data_dir):
@@ -93,7 +94,8 @@ def test_equal_vectors_form_one_cluster_without_a_silhouette(spark, tmp_path, li
 
 
 def test_embedding_clusters(spark, data_dir):
-    stored = {i: np.array(vector or [], dtype=float) for i, vector in stored_rows(data_dir, "embeddings", "vec_id", "embedding")}
+    rows = stored_rows(data_dir, "embeddings", "vec_id", "embedding")
+    stored = {i: np.array(vector or [], dtype=float) for i, vector in rows}
     usable = {i: vector for i, vector in sorted(stored.items()) if np.isfinite(vector).sum() == len(vector) == 64}
     result = clustering.embedding_kmeans(spark, data_dir).toPandas().sort_values("vec_id")
     assert result.vec_id.tolist() == list(usable)
@@ -154,7 +156,8 @@ def test_more_centres_than_one_pass_holds(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(centres, "UNROLLED_CENTRES", 1)
     assignment = clustering.nearest_centre_assignment(spark, awkward_dir)
     assert_matches_sql(assignment, clustering_sql.NEAREST_CENTRE_ASSIGNMENT, awkward_dir)
-    assert_matches_sql(clustering.silhouette_by_label(spark, awkward_dir), clustering_sql.SILHOUETTE_BY_LABEL, awkward_dir)
+    silhouettes = clustering.silhouette_by_label(spark, awkward_dir)
+    assert_matches_sql(silhouettes, clustering_sql.SILHOUETTE_BY_LABEL, awkward_dir)
 
 
 def test_constant_features_and_single_rows_scale_to_zero(spark, tmp_path):

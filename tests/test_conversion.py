@@ -47,8 +47,8 @@ def test_listings_do_not_cut_out_bodies(spark, sample_dir):
 def test_which_selections_parse(spark, awkward_dir):
     rows = conversion.selection_parse(spark, awkward_dir).where("request_id < 100").orderBy("pos").collect()
     assert {row.request_id for row in rows if row.parsed} == set(range(9))
-    names = {i: [row.name for row in rows if row.request_id == i] for i in range(2, 7)}
-    assert names == {2: [awkward_tables.ODD_NAME, "\b\f\n\r\x01/"], 3: ["7", "Join"], 4: [None], 5: [" Pad "], 6: [None]}
+    names = [[row.name for row in rows if row.request_id == i] for i in range(2, 7)]
+    assert names == [[awkward_tables.ODD_NAME, "\b\f\n\r\x01/"], ["7", "Join"], [None], [" Pad "], [None]]
 
 
 def test_code_cleaning(spark):

@@ -7,13 +7,15 @@ from hypothesis import strategies as st
 
 from flintwork.plans import csv_exports
 from flintwork.sources.csv import parse_csv_files, read_csv_folder
+from flintwork.sources.tables import read_table
 from tests.support import assert_rows, frame, many, physical_plan, stored_rows
 
 FILES = "file_name string, content string"
 RECORDS = st.lists(st.lists(st.text('a ,"\\\n\r#\N{GRINNING FACE}', max_size=5), min_size=1, max_size=4), max_size=4)
+QUOTINGS = st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
 
 
-@given(many(st.tuples(RECORDS, st.sampled_from(["\n", "\r\n"]), st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])), 20))
+@given(many(st.tuples(RECORDS, st.sampled_from(["\n", "\r\n"]), QUOTINGS), 20))
 def test_whatever_is_written_is_read_back(spark, files):
     contents, expected = [], []
     for number, (records, line_end, quoting) in enumerate(files):
@@ -27,7 +29,8 @@ def test_whatever_is_written_is_read_back(spark, files):
 
 def test_columns_are_found_by_name_in_each_header(spark):
     files = frame(spark, [("1", "\N{BYTE ORDER MARK}x,y\n1,2"), ("2", '\n"y",w,x\n3,4,5'), ("3", "y\n6")], FILES)
-    assert_rows(parse_csv_files(files, ["x", "y"]), [("1", "1", "2", True), ("2", "5", "3", True), ("3", None, "6", True)])
+    expected = [("1", "1", "2", True), ("2", "5", "3", True), ("3", None, "6", True)]
+    assert_rows(parse_csv_files(files, ["x", "y"]), expected)
 
 
 def test_broken_quoting_stays_within_its_record(spark):
@@ -36,7 +39,7 @@ def test_broken_quoting_stays_within_its_record(spark):
 
 
 def test_parsing_needs_no_shuffle(spark, sample_dir):
-    assert "Exchange" not in physical_plan(csv_exports.csv_scan(spark, sample_dir, preview_rows=0))
+    assert "Exchange" not in physical_plan(parse_csv_files(read_table(spark, sample_dir, "csv_files")))
 
 
 def test_real_files_read_like_the_table(spark, sample_dir, tmp_path):
@@ -44,7 +47,8 @@ def test_real_files_read_like_the_table(spark, sample_dir, tmp_path):
     for name, content in files:
         (tmp_path / name).write_bytes(content.encode())
     with_lf = frame(spark, [(name, content.replace("\r\n", "\n")) for name, content in files], FILES)
-    assert_rows(read_csv_folder(spark, str(tmp_path), csv_exports.EXPORT_SCHEMA.names), parse_csv_files(with_lf).collect())
+    records = read_csv_folder(spark, str(tmp_path), csv_exports.EXPORT_SCHEMA.names)
+    assert_rows(records, parse_csv_files(with_lf).collect())
     from_folder = csv_exports.csv_adults_by_city(spark, sample_dir, csv_folder=str(tmp_path))
     assert_rows(from_folder, csv_exports.csv_adults_by_city(spark, sample_dir).collect())
 

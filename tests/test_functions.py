@@ -12,7 +12,7 @@ from flintwork.functions import strict_json
 from flintwork.functions.clock import to_clock_time, to_instant
 from flintwork.functions.numbers import is_finite, parse_integer
 from flintwork.functions.text import WHITE_SPACE, fill_template, split_list, split_words, strip
-from flintwork.functions.vectors import sparse_vector
+from flintwork.functions.vectors import sparse_layout, to_vector
 from tests.support import evaluate, many, texts_from
 
 SPACED_TEXT = st.text(WHITE_SPACE + "  ,,,ab\N{ZERO WIDTH SPACE}\N{GRINNING FACE}\0", max_size=12)
@@ -103,5 +103,5 @@ def test_ascii_arrays(spark, arrays):
 
 @given(many(st.floats(allow_nan=False, allow_infinity=False)))
 def test_sparse_vectors_keep_every_bit(spark, values):
-    vectors = evaluate(spark, lambda value: sparse_vector(5, F.lit([3]), F.array(value)), values, "double")
+    vectors = evaluate(spark, lambda x: to_vector(sparse_layout(5, F.lit([3]), F.array(x))), values, "double")
     assert [list(vector.toArray()) for vector in vectors] == [[0, 0, 0, value, 0] for value in values]

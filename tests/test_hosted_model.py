@@ -71,8 +71,10 @@ def test_whole_conversion(spark, tmp_path):
         model_replies=[(2, "selection", 0, at(0), '{"selected_snippets": ["Sum", "Sort"]}')],
     )
     hosted = HostedModel(model)
-    assert_rows(live_model.model_snippet_choice(spark, tables, hosted), [(1, 0, "Sum", True, None), (2, None, None, False, None)])
-    assert_rows(live_model.model_code_generation(spark, tables, hosted), [(1, 0, "pass", None), (2, 2, "total()", None)])
+    choices = live_model.model_snippet_choice(spark, tables, hosted)
+    assert_rows(choices, [(1, 0, "Sum", True, None), (2, None, None, False, None)])
+    from_recorded_choices = live_model.model_code_generation(spark, tables, hosted)
+    assert_rows(from_recorded_choices, [(1, 0, "pass", None), (2, 2, "total()", None)])
     assert_rows(live_model.model_conversion(spark, tables, hosted), [(1, 1, "total()", None), (2, 0, "pass", None)])
 
 

@@ -1,6 +1,7 @@
 from decimal import Decimal
 
 from flintwork.plans import relational
+from flintwork.sources.literals import fetch_values
 from tests.support import assert_rows, physical_plan, write_tables
 
 
@@ -10,7 +11,7 @@ def test_sums_pass_64_bits_exactly(spark, tmp_path):
 
 
 def test_even_numbers_can_be_fetched_one_partition_at_a_time(spark, awkward_dir):
-    fetched = sorted(row.value for row in relational.numbers_even(spark, awkward_dir).toLocalIterator())
+    fetched = sorted(fetch_values(relational.numbers_even(spark, awkward_dir)))
     assert fetched == [-(2**63), -18, 0, 18, 18, 1_000_000_006, 2**63 - 2]
 
 

@@ -3,7 +3,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flintwork.operators.ordering import BLOCK_BITS, concat_in_order, with_offset
-from flintwork.operators.skew import SHARD, HeavyKeys, is_small, lookup_join, many_to_many_join, repeat_rows
+from flintwork.operators.skew import SHARD, HeavyKeys, lookup_join, many_to_many_join, repeat_rows
+from flintwork.sizing import is_small
 from tests.support import assert_rows, frame, largest_partition_share, physical_plan
 
 FAIR_SHARE = 0.3
@@ -68,7 +69,7 @@ def test_copies_of_one_row_are_written_by_many_tasks(spark):
 
 
 def test_offsets_within_a_heavy_group(spark, as_if_large):
-    rows = spark.range(6400).select("id", F.least(F.col("id") % 9, F.lit(4)).alias("key"), F.md5(F.bin("id")).alias("at"))
+    rows = spark.range(6400).selectExpr("id", "least(id % 9, 4) AS key", "md5(bin(id)) AS at")
     weight = F.col("id") % 3
     offsets = with_offset(rows, ["key"], ["at"], weight, "offset")
     expected = rows.withColumn("offset", F.sum(weight).over(Window.partitionBy("key").orderBy("at")) - weight)

@@ -17,7 +17,7 @@ from flintwork.streaming.lines import SavedLines
 from flintwork.streaming.replay import replay
 from flintwork.streaming.sources import directory_lines, socket_lines, with_arrival_time
 from tests.awkward_tables import at
-from tests.support import arrow_table, assert_rows, frame, stored_rows
+from tests.support import arrow_table, assert_rows, frame, settings, stored_rows
 
 
 class Inbox:
@@ -105,6 +105,22 @@ def test_a_socket_feeds_the_same_jobs(spark, tmp_path):
     assert counts.columns == ["window_start", "window_end", "word", "n"]
 
 
+def test_output_without_its_checkpoint_is_left_alone(spark, tmp_path):
+    (tmp_path / "output").mkdir()
+    with pytest.raises(FileExistsError):
+        SavedLines(spark, str(tmp_path)).drain(Inbox(spark, tmp_path, "value string").stream)
+
+
+@pytest.mark.parametrize("running", [False, True])
+def test_socket_counts_are_printed(spark, tmp_path, monkeypatch, capsys, running):
+    # A folder stands in for the connection, so that the test opens no port.
+    inbox = Inbox(spark, tmp_path, "value string, arrived_at timestamp_ntz")
+    inbox.drop([("kettle kettle", at(0))])
+    monkeypatch.setattr(streams, "socket_lines", lambda *_: inbox.stream)
+    streams.stream_socket_word_counts(spark, "localhost", 9999, running, seconds=8)
+    assert "|kettle|  2|" in capsys.readouterr().out
+
+
 def test_any_stream_can_be_printed(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "value string")
     inbox.drop([("a",), ("b",), ("a",)])
@@ -125,7 +141,8 @@ def test_a_second_that_is_cut_by_a_trigger_is_counted_whole(spark, tmp_path):
 
 def test_windows_are_written_once_when_they_close(spark, tmp_path):
     inbox, written = Inbox(spark, tmp_path, "event_time timestamp_ntz"), []
-    for minutes, closed in [([1, 4, 5], {}), ([14, 2], {}), ([21], {0: 3, 5: 1}), ([3, 12], {}), ([40], {10: 2, 20: 1})]:
+    steps = [([1, 4, 5], {}), ([14, 2], {}), ([21], {0: 3, 5: 1}), ([3, 12], {}), ([40], {10: 2, 20: 1})]
+    for minutes, closed in steps:
         inbox.drop([(at(minute),) for minute in minutes])
         job = windows.WindowCounts(spark, str(tmp_path / "job"))
         job.drain(inbox.stream)
@@ -137,7 +154,8 @@ def test_late_lines_are_those_dropped_also_when_batches_follow_directly(spark, t
     inbox = Inbox(spark, tmp_path, "line_id bigint, event_time timestamp_ntz")
     for rows in [(1, at(1)), (2, at(15, 7))], [(3, at(4)), (4, at(5)), (5, None)], [(6, at(60))]:
         inbox.drop(rows)
-    counts, late = windows.WindowCounts(spark, str(tmp_path / "counts")), windows.LateLines(spark, str(tmp_path / "late"))
+    counts = windows.WindowCounts(spark, str(tmp_path / "counts"))
+    late = windows.LateLines(spark, str(tmp_path / "late"))
     counts.drain(inbox.stream)
     late.drain(inbox.stream)
     assert_rows(counts.result(), [(at(start), at(start + 5), 1) for start in (0, 5, 15)])
@@ -163,7 +181,9 @@ def test_ended_windows_leave_the_state(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "arrived_at timestamp_ntz, value string")
     for minute in range(4):
         inbox.drop([(at(minute), "word")])
-    query = word_counts.SlidingWordCounts(spark, str(tmp_path / "job"), lateness="0 seconds").start(inbox.stream, None)
+    job = word_counts.SlidingWordCounts(spark, str(tmp_path / "job"), lateness="0 seconds")
+    with settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+        query = job.start(inbox.stream, interval=None)
     query.awaitTermination()
     assert [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress] == [3, 6, 6, 6]
 
@@ -220,7 +240,9 @@ def test_a_backfill_replaces_the_saved_counts(spark, sample_dir, awkward_dir, tm
     assert_rows(streams.window_count_backfill(spark, awkward_dir, str(tmp_path)), expected)
 
 
-@pytest.mark.parametrize("merge, expected", [(keep_latest, [(None, 7), ("odd", 6)]), (add_up, [(None, 16), ("odd", 12)])])
+@pytest.mark.parametrize(
+    "merge, expected", [(keep_latest, [(None, 7), ("odd", 6)]), (add_up, [(None, 16), ("odd", 12)])]
+)
 def test_compaction_keeps_the_table_and_removes_only_this_runs_folders(spark, tmp_path, merge, expected):
     def change(batch_id):
         return frame(spark, [("odd" if batch_id % 2 else None, batch_id + 1)], "key string, n bigint")
