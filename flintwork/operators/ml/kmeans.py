@@ -1,13 +1,14 @@
 """K-means on a vector column with Spark ML, and measures of its results."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.stat import Summarizer
@@ -15,27 +16,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintwork.operators.ml.scaling import assemble_and_scale
+from flintwork.sizing import is_small
 
 
 @dataclass(frozen=True)
 class Training:
-    """How k-means is trained. It starts from parallel k-means++ and stops once no centre moves far."""
+    """How k-means is trained: from parallel k-means++, until no centre moves more than ``tolerance``.
+
+    One start can end far from the best clustering, above all when there are outliers. So the best of several
+    ``starts`` is kept, with seeds counted up from ``seed``. Training time grows in proportion.
+    """
 
     seed: int = 1
     iterations: int = 20
     tolerance: float = 1e-4
+    starts: int = 4
+
+
+class BestKMeans(Estimator):
+    """Fits a plain ``KMeansModel`` that adds ``cluster``. Fewer distinct vectors than k give fewer centres."""
+
+    def __init__(self, k: int, training: Training = Training(), features: str = "features"):
+        super().__init__()
+        self.k, self.training, self.features = k, training, features
+
+    def _fit(self, dataset: DataFrame) -> KMeansModel:
+        seeds = range(self.training.seed, self.training.seed + self.training.starts)
+        return min(_for_each(seeds, self._fit_once, dataset), key=lambda model: model.summary.trainingCost)
 
-    def estimator(self, k: int, features: str = "features") -> KMeans:
-        return KMeans(
-            k=k,
-            seed=self.seed,
-            maxIter=self.iterations,
-            tol=self.tolerance,
-            featuresCol=features,
+    def _fit_once(self, points: DataFrame, seed: int) -> KMeansModel:
+        estimator = KMeans(
+            k=self.k,
+            seed=seed,
+            maxIter=self.training.iterations,
+            tol=self.training.tolerance,
+            featuresCol=self.features,
             predictionCol="cluster",
             # The block solver fails when there are fewer distinct vectors than clusters.
             solver="row",
         )
+        model = estimator.fit(points)
+        if len(model.clusterCenters()) < self.k:
+            # A few far outliers can use up the default two sampling steps. Each further step finds new points.
+            model = estimator.setInitSteps(2 * self.k).fit(points)
+        return model
 
 
 @dataclass(frozen=True)
@@ -48,21 +72,11 @@ class Candidate:
     silhouette: float | None
 
 
-def fit_kmeans(points: DataFrame, k: int, training: Training = Training()) -> KMeansModel:
-    """Cluster the vectors in ``features``. The model has fewer centres if there are fewer distinct vectors."""
-    estimator = training.estimator(k)
-    model = estimator.fit(points)
-    if len(model.clusterCenters()) < k:
-        # A few far outliers can use up the default two sampling steps. Each further step finds new points.
-        model = estimator.setInitSteps(2 * k).fit(points)
-    return model
-
-
 def fit_scaled_kmeans(
     rows: DataFrame, features: Sequence[str], k: int, training: Training = Training()
 ) -> PipelineModel:
     """One model that assembles numeric columns, scales them and clusters the scaled points."""
-    return Pipeline(stages=[*assemble_and_scale(features).getStages(), training.estimator(k, "scaled")]).fit(rows)
+    return Pipeline(stages=[*assemble_and_scale(features).getStages(), BestKMeans(k, training, "scaled")]).fit(rows)
 
 
 def silhouette(model: KMeansModel) -> float | None:
@@ -87,18 +101,16 @@ def cost(model: KMeansModel) -> float:
 
 
 def compare_cluster_counts(points: DataFrame, ks: Iterable[int], training: Training = Training()) -> list[Candidate]:
-    """Train and score a model for each k side by side, best silhouette first and the smaller k on ties.
+    """Train and score a model for each k: best silhouette first, and the smaller k on ties.
 
-    A k above the number of distinct vectors is left out. Cache ``points``, so that all fits share one copy.
+    A k above the number of distinct vectors is left out.
     """
 
-    def attempt(k: int) -> Candidate | None:
-        model = fit_kmeans(points, k, training)
+    def attempt(rows: DataFrame, k: int) -> Candidate | None:
+        model = BestKMeans(k, training).fit(rows)
         return Candidate(k, model, cost(model), silhouette(model)) if len(model.clusterCenters()) == k else None
 
-    with ThreadPoolExecutor() as pool:
-        attempts = [pool.submit(inheritable_thread_target(points.sparkSession)(attempt), k) for k in ks]
-    candidates = filter(None, (future.result() for future in attempts))
+    candidates = filter(None, _for_each(ks, attempt, points))
     return sorted(candidates, key=lambda found: (found.silhouette is None, -(found.silhouette or 0), found.k))
 
 
@@ -108,3 +120,12 @@ def centre_table(spark: SparkSession, model: KMeansModel, size: int) -> DataFram
     clusters, positions = np.indices(centres.shape, dtype=np.int32)
     columns = {"cluster": clusters.ravel(), "position": positions.ravel(), "centre": centres.ravel()}
     return spark.createDataFrame(pa.table(columns))
+
+
+def _for_each(choices: Iterable[int], fit: Callable[[DataFrame, int], Any], points: DataFrame) -> list:
+    """Fit once per choice. Small fits run side by side; a large one needs all cores and cache for itself."""
+    if not is_small(points):
+        return [fit(points, choice) for choice in choices]
+    with ThreadPoolExecutor() as pool:
+        fits = [pool.submit(inheritable_thread_target(points.sparkSession)(fit), points, one) for one in choices]
+    return [future.result() for future in fits]

@@ -9,38 +9,40 @@ from pyspark.sql import functions as F
 
 from flintwork.functions.numbers import is_finite
 from flintwork.operators.ml import centres, kmeans
+from flintwork.operators.ml.kmeans import BestKMeans, Training
 from flintwork.operators.ml.scaling import ColumnScaling
 from flintwork.plans.inputs import POINT_FEATURES, LibsvmVectors, usable_points
 from flintwork.sources.literals import empty_table, from_tuples
 from flintwork.sources.tables import read_table
-from flintwork.storage import persisted
 
 
-def libsvm_kmeans(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+def libsvm_kmeans(spark: SparkSession, data_dir: str, k: int = 2, starts: int = Training.starts) -> DataFrame:
     """Cluster the LIBSVM lines by k-means, assign every line, and score the result by its silhouette."""
     vectors = LibsvmVectors.load(spark, data_dir)
     if not vectors.n_lines:
         return empty_table(spark, "line_id bigint, label double, cluster int, silhouette double")
-    model = kmeans.fit_kmeans(vectors.rows, k)
+    model = BestKMeans(k, Training(starts=starts)).fit(vectors.rows)
     score = F.lit(kmeans.silhouette(model)).cast("double").alias("silhouette")
     return model.transform(vectors.rows).select("line_id", "label", "cluster", score)
 
 
-def libsvm_kmeans_centres(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+def libsvm_kmeans_centres(spark: SparkSession, data_dir: str, k: int = 2, starts: int = Training.starts) -> DataFrame:
     """Cluster the LIBSVM lines by k-means and export the model: its centres and its clusters' sizes."""
     vectors = LibsvmVectors.load(spark, data_dir)
     if not vectors.n_lines:
         return empty_table(spark, "cluster int, position int, centre double, n_lines bigint")
-    model = kmeans.fit_kmeans(vectors.rows, k)
+    model = BestKMeans(k, Training(starts=starts)).fit(vectors.rows)
     sizes = F.lit(model.summary.clusterSizes).cast("array<bigint>")
     return kmeans.centre_table(spark, model, vectors.size).withColumn("n_lines", sizes[F.col("cluster")])
 
 
-def libsvm_kmeans_choose_k(spark: SparkSession, data_dir: str, ks: Sequence[int] = (2, 3, 4, 5, 6)) -> DataFrame:
+def libsvm_kmeans_choose_k(
+    spark: SparkSession, data_dir: str, ks: Sequence[int] = (2, 3, 4, 5, 6), starts: int = 2
+) -> DataFrame:
     """Train k-means for several numbers of clusters, and mark the one with the best silhouette as chosen."""
     vectors = LibsvmVectors.load(spark, data_dir)
-    with persisted(vectors.rows.select("features")) as points:
-        candidates = kmeans.compare_cluster_counts(points, [k for k in ks if k <= vectors.n_lines])
+    possible = [k for k in ks if k <= vectors.n_lines]
+    candidates = kmeans.compare_cluster_counts(vectors.rows, possible, Training(starts=starts))
     reports = [
         kmeans.centre_table(spark, found.model, vectors.size).select(
             F.lit(found.k), "*", F.lit(found.cost), F.lit(found.silhouette), F.lit(found is candidates[0])
@@ -51,7 +53,9 @@ def libsvm_kmeans_choose_k(spark: SparkSession, data_dir: str, ks: Sequence[int]
     return reduce(lambda whole, report: whole.union(report), reports, empty_table(spark, schema))
 
 
-def embedding_kmeans(spark: SparkSession, data_dir: str, k: int = 10, dimensions: int = 64) -> DataFrame:
+def embedding_kmeans(
+    spark: SparkSession, data_dir: str, k: int = 10, starts: int = Training.starts, dimensions: int = 64
+) -> DataFrame:
     """Cluster the dense embeddings that are complete and finite."""
     complete = F.array_size("embedding") == dimensions
     points = (
@@ -61,10 +65,12 @@ def embedding_kmeans(spark: SparkSession, data_dir: str, k: int = 10, dimensions
     )
     if points.isEmpty():
         return empty_table(spark, "vec_id bigint, cluster int")
-    return kmeans.fit_kmeans(points, k).transform(points).select("vec_id", "cluster")
+    return BestKMeans(k, Training(starts=starts)).fit(points).transform(points).select("vec_id", "cluster")
 
 
-def scaled_kmeans(spark: SparkSession, data_dir: str, k: int = 2, model_path: str | None = None) -> DataFrame:
+def scaled_kmeans(
+    spark: SparkSession, data_dir: str, k: int = 2, starts: int = Training.starts, model_path: str | None = None
+) -> DataFrame:
     """Assemble, scale and cluster the measurements in one fit, so that their units do not decide the result.
 
     With ``model_path`` the fitted model is saved there, to be loaded with ``PipelineModel.load``.
@@ -72,7 +78,7 @@ def scaled_kmeans(spark: SparkSession, data_dir: str, k: int = 2, model_path: st
     points = usable_points(spark, data_dir)
     if points.isEmpty():
         return empty_table(spark, "row_id bigint, scaled1 double, scaled2 double, cluster int")
-    model = kmeans.fit_scaled_kmeans(points, POINT_FEATURES, k)
+    model = kmeans.fit_scaled_kmeans(points, POINT_FEATURES, k, Training(starts=starts))
     if model_path is not None:
         model.save(model_path)
     scaled = vector_to_array("scaled")

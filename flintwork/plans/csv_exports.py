@@ -9,11 +9,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from flintwork.functions.numbers import parse_integer, widen
 from flintwork.operators.skew import lookup_join
-from flintwork.sizing import on_all_cores
+from flintwork.sizing import on_all_cores, reusable
 from flintwork.sources.csv import parse_csv_files, read_csv_folder, split_by_schema
 from flintwork.sources.parquet import replace_parquet
 from flintwork.sources.tables import read_table
-from flintwork.storage import output_path, persisted
+from flintwork.storage import output_path
 
 EXPORT_SCHEMA = StructType(
     [
@@ -88,10 +88,10 @@ def csv_typed_load(spark: SparkSession, data_dir: str, output: str | None = None
     """
     output = output_path(spark, output, "typed-load")
     files = read_table(spark, data_dir, "csv_files")
-    with persisted(parse_csv_files(on_all_cores(files), EXPORT_SCHEMA.names)) as records:
-        fitting, others = split_by_schema(records, EXPORT_SCHEMA)
-        loaded = replace_parquet(fitting, f"{output}/loaded")
-        rejected = replace_parquet(others, f"{output}/quarantine")
+    records = reusable(parse_csv_files(on_all_cores(files), EXPORT_SCHEMA.names))
+    fitting, others = split_by_schema(records, EXPORT_SCHEMA)
+    loaded = replace_parquet(fitting, f"{output}/loaded")
+    rejected = replace_parquet(others, f"{output}/quarantine")
 
     was_loaded = F.col("was_loaded")
     return (

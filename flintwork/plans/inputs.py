@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flintwork.operators.conversion.catalog import build_catalog
 from flintwork.operators.ml.logistic import BINARY_CLASSES
 from flintwork.operators.ml.scaling import finite_rows
-from flintwork.sizing import on_all_cores
+from flintwork.sizing import for_many_passes, on_all_cores
 from flintwork.sources import libsvm
 from flintwork.sources.tables import read_table
 from flintwork.storage import materialize
@@ -35,7 +35,7 @@ class LibsvmVectors:
         size, n_lines, n_binary = examples.agg(libsvm.greatest_index(), F.count("*"), binary).first()
         if size > MAX_MODEL_FEATURES:
             raise ValueError(f"index {size} is too great for a model; renumber or hash the features first")
-        return cls(libsvm.materialize_features(examples, size), size, n_lines, n_binary)
+        return cls(for_many_passes(libsvm.materialize_features(examples, size)), size, n_lines, n_binary)
 
 
 def libsvm_examples(spark: SparkSession, data_dir: str, size: int | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from flintwork.sources.tables import read_table, stream_table
 from flintwork.storage import Folder, materialize, output_path
 from flintwork.streaming import conversion, scoring, windows
 from flintwork.streaming import word_counts as counting
-from flintwork.streaming.replay import hourly, interleaved, replay
+from flintwork.streaming.replay import hourly, in_time_order, interleaved, replay
 from flintwork.streaming.sources import socket_lines
 
 # Into how many deliveries a replay cuts a table, for jobs that publish running totals and for the others.
@@ -84,7 +84,8 @@ def stream_sliding_word_counts(
     Lines are replayed in the order in which they arrived, so none is late and ended windows can be evicted.
     """
     job = counting.SlidingWordCounts(spark, _folder(spark, output), lateness="0 seconds", preview_rows=preview_rows)
-    return replay(_lines(spark, data_dir, "arrived_at", "value"), job, hourly("arrived_at"))
+    lines = _lines(spark, data_dir, "arrived_at", "value")
+    return replay(lines, job, in_time_order(lines, "arrived_at", UPDATES))
 
 
 def stream_socket_word_counts(
@@ -134,7 +135,8 @@ def stream_user_reduce_window(
     """Fold each sender's lines over a sliding window; by default, into their number and the longest one."""
     values = {"n_lines": F.lit(1).cast("bigint"), "longest": F.col("value")}
     job = windows.SlidingReduce(spark, _folder(spark, output), function, "arrived_at", ["sender"], values)
-    return replay(_lines(spark, data_dir, "arrived_at", "sender", "value"), job, hourly("arrived_at"))
+    lines = _lines(spark, data_dir, "arrived_at", "sender", "value")
+    return replay(lines, job, in_time_order(lines, "arrived_at", UPDATES))
 
 
 def stream_logistic_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,12 +7,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list["Folder"]] = ContextVar("made_in_scope")
+
 
 class Folder:
     """A path on any file system that the session can reach."""
@@ -56,6 +59,7 @@ class Folder:
     def remove(self) -> None:
         """Delete the folder. Only for folders that the caller itself made in this run."""
         self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
     def move_to(self, target: "Folder") -> None:
         if not self._file_system.rename(self._location, target._location):
@@ -63,12 +67,26 @@ class Folder:
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Folder":
-        """Make a new, empty folder in shared storage. It is removed when the application ends."""
+        """Make a new folder in shared storage. It lasts until its ``scratch_scope`` or the application ends."""
         folder = cls(spark, f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}").create()
         folder._file_system.deleteOnExit(folder._location)
+        _made_in_scope.get([]).append(folder)
         return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of a block, remove the scratch folders that were made inside it."""
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext

@@ -85,7 +85,8 @@ class BatchTable:
     def _write(self, rows: DataFrame, parent: Folder, batch_id: int) -> DataFrame:
         folder = parent / f"{BATCH_ID}={batch_id}"
         folder.write(rows.write.mode("overwrite"))
-        self._written[folder.path] = batch_id, folder
+        if self.merge is not None or parent is self.snapshots:
+            self._written[folder.path] = batch_id, folder
         self._schema = StructType(list(rows.schema)).add(BATCH_ID, LongType())
         return self._read(parent, [batch_id]).drop(BATCH_ID)
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from flintwork.session import default_settings
-from flintwork.storage import Folder
+from flintwork.storage import Folder, scratch_scope
 from flintwork.streaming.batch_table import BatchTable, Merge
 
 # State lives on the executors' disks rather than their heaps, and only its changes are uploaded per batch.
@@ -85,14 +85,17 @@ class StreamJob(ABC):
 
 @dataclass
 class FileSinkJob(StreamJob):
-    """Appends final rows to Parquet through Spark's file sink, whose log hides unfinished batches."""
+    """Appends final rows to Parquet through Spark's file sink, whose log hides unfinished batches.
+
+    As it is, it saves any stream that allows appending. A declared ``schema`` makes an empty output readable.
+    """
 
     partition_by: ClassVar[Sequence[str]] = ()
-    schema: ClassVar[str]
+    schema: ClassVar[str | None] = None
 
     def result(self) -> DataFrame:
-        saved = self.spark.read.schema(self.schema).parquet(self._subfolder("output").path)
-        return saved.select(*StructType.fromDDL(self.schema).names)
+        saved = self.spark.read.load(self._subfolder("output").path, "parquet", self.schema)
+        return saved if self.schema is None else saved.select(*StructType.fromDDL(self.schema).names)
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         writer = rows.writeStream.format("parquet").option("path", self._subfolder("output").path)
@@ -130,7 +133,8 @@ class TableJob(StreamJob):
         return rows.writeStream.foreachBatch(self._handle)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        saved = self.save(batch, batch_id)
+        with scratch_scope():
+            saved = self.save(batch, batch_id)
         if self.preview_rows:
             print(f"Batch {batch_id}")
             saved.show(self.preview_rows)

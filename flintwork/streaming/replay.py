@@ -12,7 +12,13 @@ SECONDS_PER_HOUR = 3600
 
 def hourly(clock_time: str) -> Column:
     """One delivery per clock hour, oldest first."""
-    return F.floor(F.unix_seconds(to_instant(F.col(clock_time))) / SECONDS_PER_HOUR)
+    return F.floor(_seconds(clock_time) / SECONDS_PER_HOUR)
+
+
+def in_time_order(rows: DataFrame, clock_time: str, deliveries: int) -> Column:
+    """Deliveries that cover equal spans of the time of ``rows``, oldest first."""
+    first, last = rows.agg(F.min(_seconds(clock_time)), F.max(_seconds(clock_time))).fillna(0).first()
+    return F.floor((_seconds(clock_time) - first) * deliveries / (last - first + 1))
 
 
 def interleaved(deliveries: int) -> Column:
@@ -42,3 +48,7 @@ def replay(rows: DataFrame, job: StreamJob, delivery: Column) -> DataFrame:
         (waiting / name).move_to(inbox / name)
         job.drain(stream)
     return job.result()
+
+
+def _seconds(clock_time: str) -> Column:
+    return F.unix_seconds(to_instant(F.col(clock_time)))

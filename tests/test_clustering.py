@@ -113,6 +113,15 @@ def test_scaled_points_are_clustered_by_a_reusable_model(spark, data_dir, tmp_pa
     assert [row.cluster for row in again.collect()] == result.cluster.tolist()[:50]
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_few_far_outliers_do_not_trap_the_clustering(spark, tmp_path, seed):
+    points = np.random.default_rng(seed).normal(5, 2, (2000, 2))
+    points[:3] = 150
+    tables = write_tables(tmp_path, feature_rows=[(i, *point, None) for i, point in enumerate(points)])
+    result = clustering.scaled_kmeans(spark, tables).toPandas().sort_values("row_id")
+    assert sorted(result.cluster.value_counts()) == [3, 1997]
+
+
 def test_refinement_follows_lloyd_exactly(spark, data_dir):
     points, labels = point_matrix(data_dir)
     points, known = points / points.std(axis=0, ddof=1), ~np.isnan(labels)

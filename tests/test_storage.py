@@ -3,7 +3,16 @@ from types import SimpleNamespace
 import pytest
 
 from flintwork.session import default_settings
-from flintwork.storage import SHARED_FOLDER_SETTING, checkpoint, materialize, persisted, shared_root
+from flintwork.sizing import is_small, on_all_cores, reusable
+from flintwork.storage import (
+    SHARED_FOLDER_SETTING,
+    Folder,
+    checkpoint,
+    materialize,
+    persisted,
+    scratch_scope,
+    shared_root,
+)
 from tests.support import assert_rows
 
 
@@ -15,6 +24,26 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    before = Folder.scratch(spark, "before")
+    with scratch_scope():
+        inside = Folder.scratch(spark, "inside")
+    after = Folder.scratch(spark, "after")
+    assert [folder.exists() for folder in (before, inside, after)] == [True, False, True]
+
+
+def test_only_large_results_are_saved_for_reuse(spark):
+    small, large = spark.range(1000), spark.range(3_000_000).limit(2)
+    assert reusable(small) is small
+    assert reusable(large).inputFiles() and is_small(reusable(large))
+
+
+def test_only_inputs_that_would_idle_the_cores_are_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    tiny, middling, large = (spark.range(0, n * cores, 1, 1) for n in (10, 10_000, 10_000_000))
+    assert [on_all_cores(rows) is rows for rows in (tiny, middling, large)] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

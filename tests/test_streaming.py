@@ -9,10 +9,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from flintwork.plans import streams
-from flintwork.storage import Folder
+from flintwork.plans.inputs import read_catalog
+from flintwork.sources.tables import read_table, stream_table
+from flintwork.storage import Folder, shared_root
 from flintwork.streaming import windows, word_counts
 from flintwork.streaming.batch_table import BatchTable, add_up, keep_latest
-from flintwork.streaming.job import print_stream
+from flintwork.streaming.conversion import GenerationPrompts
+from flintwork.streaming.job import FileSinkJob, print_stream
 from flintwork.streaming.lines import SavedLines
 from flintwork.streaming.replay import replay
 from flintwork.streaming.sources import directory_lines, socket_lines, with_arrival_time
@@ -121,6 +124,22 @@ def test_socket_counts_are_printed(spark, tmp_path, monkeypatch, capsys, running
     assert "|kettle|  2|" in capsys.readouterr().out
 
 
+def test_any_stream_can_be_appended_to_plain_parquet(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "n int")
+    for n in (1, 2):
+        inbox.drop([(n,)])
+        FileSinkJob(spark, str(tmp_path / "job")).drain(inbox.stream.selectExpr("n * 10 AS n"))
+    assert_rows(FileSinkJob(spark, str(tmp_path / "job")).result(), [(10,), (20,)])
+
+
+def test_batches_leave_no_scratch_folders_behind(spark, awkward_dir, tmp_path):
+    shared = Folder(spark, shared_root(spark))
+    before = shared.subfolders()
+    requests, catalog = read_table(spark, awkward_dir, "requests"), read_catalog(spark, awkward_dir)
+    GenerationPrompts(spark, str(tmp_path), requests, catalog).drain(stream_table(spark, awkward_dir, "model_replies"))
+    assert shared.subfolders() == before
+
+
 def test_any_stream_can_be_printed(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "value string")
     inbox.drop([("a",), ("b",), ("a",)])
