@@ -5,7 +5,8 @@ of ``rank / out_degree`` over the incoming edges. Vertices without outgoing edge
 end, ranks are scaled to add up to the number of vertices.
 
 The edges are weighted, partitioned by source and sorted once, and never move again. An iteration shuffles
-only the partial sums per target, which then lie exactly where the next iteration needs them.
+only the partial sums per target, which then lie exactly where the next iteration needs them. If some sources
+have too many edges for one partition, those edges are sharded and the sums are routed to them in a second step.
 """
 
 import math

@@ -9,7 +9,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flintwork.session import shuffle_partitions
@@ -62,18 +62,21 @@ class HeavyKeys:
         """
         if not self:
             return rows
-        return rows.withColumn(shard, F.spark_partition_id() % self._shard_count(keys))
+        return self._with_shard_count(rows, keys, shard).withColumn(shard, F.spark_partition_id() % F.col(shard))
 
     def replicate(self, rows: DataFrame, keys: Sequence[str], shard: str = SHARD) -> DataFrame:
         """Repeat each row once for every shard of its key."""
         if not self:
             return rows
-        return rows.withColumn(shard, F.explode(F.sequence(F.lit(0), self._shard_count(keys) - 1)))
-
-    def _shard_count(self, keys: Sequence[str]) -> Column:
-        key = F.xxhash64(*keys)
-        counts = F.map_from_arrays(F.lit(list(self.shards)), F.lit(list(self.shards.values())))
-        return F.when(key.isin(*self.shards), counts[key]).otherwise(1)
+        every_shard = F.explode(F.sequence(F.lit(0), F.col(shard) - 1))
+        return self._with_shard_count(rows, keys, shard).withColumn(shard, every_shard)
+
+    def _with_shard_count(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        # Written as SQL, because thousands of literals would each take a call into the JVM.
+        hashes = ", ".join(f"{key}L" for key in self.shards)
+        counts = ", ".join(f"{key}L, {count}" for key, count in self.shards.items())
+        count = F.expr(f"if({name} IN ({hashes}), map({counts})[{name}], 1)")
+        return rows.withColumn(name, F.xxhash64(*keys)).withColumn(name, count)
 
 
 def lookup_join(

@@ -76,16 +76,19 @@ def inline_lookup_join(
     """Score the links of people at milestone ages, with lookup tables written in code.
 
     ``bonds`` names a bond for each relationship of interest, and ``points`` says what each bond is worth.
-    Links are counted per source before they meet the people table, so a busy source joins as a few rows.
+    The three tables are as small as these arguments, so they are broadcast. Links are counted per source
+    before they meet the people table, so a busy source joins as a few rows.
     """
-    chosen = read_table(spark, data_dir, "people").join(from_values(spark, ages, "age"), "age", "left_semi")
+    bond_table = F.broadcast(from_rows(spark, bonds))
+    point_table = F.broadcast(from_tuples(spark, points, ["bond", "points"]))
+    age_table = F.broadcast(from_values(spark, ages, "age"))
     return (
         read_table(spark, data_dir, "edges")
-        .join(from_rows(spark, bonds), "relationship")
+        .join(bond_table, "relationship")
         .groupBy(F.col("src").alias("id"), "bond")
         .count()
-        .join(chosen, "id")
-        .join(from_tuples(spark, points, ["bond", "points"]), "bond")
+        .join(read_table(spark, data_dir, "people").join(age_table, "age", "left_semi"), "id")
+        .join(point_table, "bond")
         .groupBy("age", "bond")
         .agg(F.sum("count").alias("n_edges"), F.sum(F.col("count") * F.col("points")).alias("points"))
     )

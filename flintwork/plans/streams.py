@@ -21,11 +21,12 @@ from flintwork.sources.tables import read_table, stream_table
 from flintwork.storage import Folder, materialize, output_path
 from flintwork.streaming import conversion, scoring, windows
 from flintwork.streaming import word_counts as counting
-from flintwork.streaming.replay import hourly, in_time_order, interleaved, replay
+from flintwork.streaming.replay import hourly, in_time_order, interleaved, replay, replay_table
 from flintwork.streaming.sources import socket_lines
 
-# Into how many deliveries a replay cuts a table, for jobs that publish running totals and for the others.
-UPDATES, HALVES = 3, 2
+# Into how many batches a replay cuts a table at least: for jobs that update results, and those that append.
+UPDATING_BATCHES, APPENDING_BATCHES = 3, 2
+MESSAGE_COLUMNS = ("run_id", "seq", "content")
 
 Longest = tuple[int, str]
 
@@ -67,13 +68,13 @@ def stream_running_word_counts(
 ) -> DataFrame:
     """Keep a running count of every word, and publish the whole table after each batch."""
     job = counting.RunningWordCounts(spark, _folder(spark, output), preview_rows=preview_rows)
-    return replay(_lines(spark, data_dir, "value"), job, interleaved(UPDATES))
+    return replay_table(job, data_dir, "stream_lines", ["value"], UPDATING_BATCHES)
 
 
 def stream_word_counts_to_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep running word counts in Parquet across stops and restarts, writing only the words that changed."""
     job = counting.UpsertedWordCounts(spark, _folder(spark, output))
-    return replay(_lines(spark, data_dir, "value"), job, interleaved(UPDATES))
+    return replay(_lines(spark, data_dir, "value"), job, interleaved(UPDATING_BATCHES))
 
 
 def stream_sliding_word_counts(
@@ -85,7 +86,7 @@ def stream_sliding_word_counts(
     """
     job = counting.SlidingWordCounts(spark, _folder(spark, output), lateness="0 seconds", preview_rows=preview_rows)
     lines = _lines(spark, data_dir, "arrived_at", "value")
-    return replay(lines, job, in_time_order(lines, "arrived_at", UPDATES))
+    return replay(lines, job, in_time_order(lines, "arrived_at", UPDATING_BATCHES))
 
 
 def stream_socket_word_counts(
@@ -104,7 +105,7 @@ def stream_frequent_words_approx(
 ) -> DataFrame:
     """Track the frequent words approximately, with a state that does not grow with the vocabulary."""
     job = counting.FrequentWords(spark, _folder(spark, output), support)
-    return replay(_lines(spark, data_dir, "value"), job, interleaved(UPDATES))
+    return replay_table(job, data_dir, "stream_lines", ["value"], UPDATING_BATCHES)
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -136,7 +137,7 @@ def stream_user_reduce_window(
     values = {"n_lines": F.lit(1).cast("bigint"), "longest": F.col("value")}
     job = windows.SlidingReduce(spark, _folder(spark, output), function, "arrived_at", ["sender"], values)
     lines = _lines(spark, data_dir, "arrived_at", "sender", "value")
-    return replay(lines, job, in_time_order(lines, "arrived_at", UPDATES))
+    return replay(lines, job, in_time_order(lines, "arrived_at", UPDATING_BATCHES))
 
 
 def stream_logistic_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -150,7 +151,7 @@ def stream_logistic_scoring(spark: SparkSession, data_dir: str, output: str | No
         if not vectors.n_binary:
             raise ValueError("no line is labelled 0 or 1, so there is nothing to train on")
         fit_binary(vectors.rows).save(job.model_path)
-    return replay(read_table(spark, data_dir, "libsvm_lines"), job, interleaved(HALVES))
+    return replay_table(job, data_dir, "libsvm_lines", ["line_id", "line"], APPENDING_BATCHES)
 
 
 def stream_cluster_sizes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -159,39 +160,39 @@ def stream_cluster_sizes(spark: SparkSession, data_dir: str, output: str | None
     scaling = ColumnScaling.fit(points, POINT_FEATURES)
     centres = collect_centres(group_centres(scaling.apply(points), POINT_FEATURES, "label"))
     job = scoring.ClusterSizes(spark, _folder(spark, output), scaling, centres)
-    return replay(read_table(spark, data_dir, "feature_rows").select(*POINT_FEATURES), job, interleaved(UPDATES))
+    return replay_table(job, data_dir, "feature_rows", POINT_FEATURES, UPDATING_BATCHES)
 
 
 def stream_selection_prompts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build selection prompts for requests as they arrive, from catalogs that are listed once."""
     listings = materialize(list_catalogs(read_catalog(spark, data_dir)))
     job = conversion.SelectionPrompts(spark, _folder(spark, output), listings)
-    return replay(read_table(spark, data_dir, "requests"), job, interleaved(HALVES))
+    return replay_table(job, data_dir, "requests", ["request_id", "library_id", "request"], APPENDING_BATCHES)
 
 
 def stream_generation_prompts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build each request's generation prompt exactly once, as soon as its selection reply arrives."""
     requests, catalog = read_table(spark, data_dir, "requests"), materialize(read_catalog(spark, data_dir))
     job = conversion.GenerationPrompts(spark, _folder(spark, output), requests, catalog)
-    return replay(read_table(spark, data_dir, "model_replies"), job, interleaved(HALVES))
+    return replay_table(job, data_dir, "model_replies", ["request_id", "stage", "seq", "content"], APPENDING_BATCHES)
 
 
 def stream_message_routing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Route arriving messages by their prefix into one Parquet folder per kind."""
     job = conversion.MessageRouting(spark, _folder(spark, output))
-    return replay(read_table(spark, data_dir, "run_messages"), job, interleaved(HALVES))
+    return replay_table(job, data_dir, "run_messages", MESSAGE_COLUMNS, APPENDING_BATCHES)
 
 
 def stream_run_code(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each run's code up to date while its chunks arrive out of order, twice or after a restart."""
     job = conversion.RunCode(spark, _folder(spark, output))
-    return replay(read_table(spark, data_dir, "run_messages"), job, interleaved(UPDATES))
+    return replay_table(job, data_dir, "run_messages", MESSAGE_COLUMNS, UPDATING_BATCHES)
 
 
 def stream_run_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each run's phase, prompts and selection size up to date while its messages arrive."""
     job = conversion.RunStatus(spark, _folder(spark, output))
-    return replay(read_table(spark, data_dir, "run_messages"), job, interleaved(UPDATES))
+    return replay_table(job, data_dir, "run_messages", MESSAGE_COLUMNS, UPDATING_BATCHES)
 
 
 def _lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. Any other session works as well."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -13,10 +14,13 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A session's settings are shared by all its threads.
+_changing_settings = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -34,11 +38,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, apply those of ``settings`` that the session has not set itself."""
-    missing = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in missing.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+    with _changing_settings:
+        missing = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+        for key, value in missing.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+MAX_FILES_PER_BATCH = 1000
+
 # Timestamps are UTC clock times.
 SCHEMAS = {
     "people": "id string, name string, age bigint, height bigint",
@@ -30,7 +32,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """Read a table's own files as a stream, in no particular order. Fails if the table is missing."""
     schema = read_table(spark, data_dir, name).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)

@@ -1,9 +1,13 @@
 """Running a streaming job over stored rows, to backfill its output or to see what it would have done."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flintwork.functions.clock import to_instant
+from flintwork.sizing import is_small
+from flintwork.sources.tables import MAX_FILES_PER_BATCH, read_table, stream_table
 from flintwork.storage import Folder
 from flintwork.streaming.job import StreamJob
 
@@ -26,6 +30,20 @@ def interleaved(deliveries: int) -> Column:
     return F.monotonically_increasing_id() % deliveries
 
 
+def replay_table(job: StreamJob, data_dir: str, name: str, columns: Sequence[str], batches: int) -> DataFrame:
+    """Feed a whole table to a job that takes rows in any order, in ``batches`` or more batches.
+
+    A large table is streamed from its own files. Only one that is small, or has too few files to make the
+    batches, is first copied into deliveries.
+    """
+    rows = read_table(job.spark, data_dir, name).select(*columns)
+    files_per_batch = min(len(rows.inputFiles()) // batches, MAX_FILES_PER_BATCH)
+    if is_small(rows) or not files_per_batch:
+        return replay(rows, job, interleaved(batches))
+    job.drain(stream_table(job.spark, data_dir, name, files_per_batch).select(*columns))
+    return job.result()
+
+
 def replay(rows: DataFrame, job: StreamJob, delivery: Column) -> DataFrame:
     """Feed all ``rows``, unchanged, to ``job`` and return its result.
 

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with DuckDB, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -9,6 +11,8 @@ from flintwork.cli import JOB_MODULES, JOBS, jobs_of
 from flintwork.plans import conversion, social_graph
 from tests.support import assert_matches_sql, physical_plan
 
+JOBS_AT_ONCE = 6
+
 STATEMENTS = {
     name: statement
     for module in JOB_MODULES
@@ -28,22 +32,41 @@ WITH_SALTED_STEPS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_result(spark, data_dir, name):
+def assert_job_matches_sql(spark, data_dir, name):
     result = JOBS[name](spark, data_dir)
     assert_matches_sql(result, STATEMENTS[name], data_dir)
     plan = physical_plan(result)
     assert not [slow for slow in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if slow in plan]
 
 
+@cache
+def outcomes(spark, data_dir, test_name, job_names):
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return {name: pool.submit(assert_job_matches_sql, spark, data_dir, name) for name in job_names}
+
+
+@pytest.fixture
+def compare(spark, request):
+    """Tiny jobs leave most cores idle, so the first case of a test runs all its selected jobs side by side."""
+    test_name = request.node.originalname
+    cases = [item for item in request.session.items if item.function is request.function]
+    job_names = tuple(dict.fromkeys(case.callspec.params["name"] for case in cases))
+    return lambda data_dir, name: outcomes(spark, data_dir, test_name, job_names)[name].result()
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_result(compare, data_dir, name):
+    compare(data_dir, name)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_result_of_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+def test_result_of_empty_tables(compare, empty_dir, name):
+    compare(empty_dir, name)
 
 
 @pytest.mark.parametrize("name", [name for name in STATEMENTS if name in WITH_SALTED_STEPS])
-def test_result_with_heavy_keys_salted(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+def test_result_with_heavy_keys_salted(compare, awkward_dir, as_if_large, name):
+    compare(awkward_dir, name)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])

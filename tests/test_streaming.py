@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from flintwork.plans import streams
+from flintwork.plans import streams, streams_sql
 from flintwork.plans.inputs import read_catalog
 from flintwork.sources.tables import read_table, stream_table
 from flintwork.storage import Folder, shared_root
@@ -20,7 +21,7 @@ from flintwork.streaming.lines import SavedLines
 from flintwork.streaming.replay import replay
 from flintwork.streaming.sources import directory_lines, socket_lines, with_arrival_time
 from tests.awkward_tables import at
-from tests.support import arrow_table, assert_rows, frame, settings, stored_rows
+from tests.support import arrow_table, assert_matches_sql, assert_rows, frame, settings, stored_rows
 
 
 class Inbox:
@@ -116,11 +117,12 @@ def test_output_without_its_checkpoint_is_left_alone(spark, tmp_path):
 
 @pytest.mark.parametrize("running", [False, True])
 def test_socket_counts_are_printed(spark, tmp_path, monkeypatch, capsys, running):
-    # A folder stands in for the connection, so that the test opens no port.
+    # A folder stands in for the connection, so that the test opens no port, and the wait ends with its lines.
     inbox = Inbox(spark, tmp_path, "value string, arrived_at timestamp_ntz")
     inbox.drop([("kettle kettle", at(0))])
     monkeypatch.setattr(streams, "socket_lines", lambda *_: inbox.stream)
-    streams.stream_socket_word_counts(spark, "localhost", 9999, running, seconds=8)
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", lambda query, seconds: query.processAllAvailable())
+    streams.stream_socket_word_counts(spark, "localhost", 9999, running)
     assert "|kettle|  2|" in capsys.readouterr().out
 
 
@@ -221,6 +223,14 @@ def test_a_crashed_replay_carries_on_without_losing_or_doubling(spark, tmp_path,
         assert {row[0]: row[1] for row in result.collect()} == {"a": 3, "b": 1, "c": 1}
 
 
+def test_a_large_table_is_streamed_from_its_own_files(spark, awkward_dir, as_if_large, tmp_path):
+    for _ in range(2):
+        result = streams.stream_run_code(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(result, streams_sql.STREAM_RUN_CODE, awkward_dir)
+    assert Folder(spark, tmp_path).subfolders() == ["checkpoint", "output"]
+    assert len(Folder(spark, tmp_path / "output" / "changes").subfolders()) == 3
+
+
 def assert_frequent_words(result, lines, support):
     true = Counter(word for line in lines if line is not None for word in line.split(" "))
     rows, margin = result.collect(), true.total() * support / 2
