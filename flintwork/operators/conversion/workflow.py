@@ -88,8 +88,9 @@ class Conversion:
 
         n_steps = len(self._steps()) - F.when(F.col("parsed"), 1).otherwise(0)
         starts = self.requests.join(self.selections, "request_id", "left").select("request_id", n_steps.alias("start"))
-        chunks = lookup_join(code_chunks(self.replies).dropna(), starts, ["request_id"]).distinct()
-        code = with_position(reusable(chunks), ["request_id"], ["seq"], "number").select(
+        chunks = reusable(code_chunks(self.replies).dropna().distinct())
+        numbered = with_position(chunks, ["request_id"], ["seq"], "number")
+        code = lookup_join(numbered, starts, ["request_id"]).select(
             "request_id",
             (F.col("start") + F.col("number")).alias("seq"),
             _message("code", F.col("content")).alias("content"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flintwork.operators.graph.property_graph import PropertyGraph
 from flintwork.operators.skew import HeavyKeys
-from flintwork.session import shuffle_partitions
+from flintwork.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from flintwork.storage import checkpoint, materialize, persisted
 
 ITERATIONS_PER_CHECKPOINT = 5
@@ -73,7 +73,9 @@ class _Walk:
                 .groupBy(F.col("dst").alias("id"))
                 .agg((self.reset + (1 - self.reset) * inflow).alias("rank"))
             )
-        return checkpoint(ranks)
+        spark = self.edges.sparkSession
+        with default_settings(spark, {SHUFFLE_PARTITIONS: shuffle_partitions(spark)}):
+            return checkpoint(ranks)
 
     def _with_source_rank(self, ranks: DataFrame | None) -> DataFrame:
         if ranks is None:

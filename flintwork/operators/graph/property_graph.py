@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flintwork.operators.skew import HeavyKeys, lookup_join
-from flintwork.sizing import is_small, reusable
+from flintwork.sizing import reusable
 
 ENDS = ("src", "dst")
 COPIES = "_copies"
@@ -53,8 +53,7 @@ class PropertyGraph:
 
     def attach(self, edges: DataFrame, end: str, per_vertex: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table with one row per ``id`` to one end of some of the graph's edges, splitting hubs."""
-        hubs = None if is_small(per_vertex) else self.hubs(end)
-        return lookup_join(edges, per_vertex.withColumnRenamed("id", end), [end], how, hubs)
+        return lookup_join(edges, per_vertex.withColumnRenamed("id", end), [end], how, self.hubs(end))
 
     def with_known(self, edges: DataFrame, *ends: str) -> DataFrame:
         """Those of ``edges`` that have a vertex at each of the given ends."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flintwork.session import shuffle_partitions
-from flintwork.sizing import is_small
+from flintwork.sizing import is_small, will_broadcast
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
@@ -84,13 +84,13 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
-    A small table is left for Spark to broadcast. Otherwise the heavy keys of ``rows`` are salted; pass
+    A table within Spark's size limit is broadcast. Otherwise the heavy keys of ``rows`` are salted; pass
     ``heavy`` if they are already known.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return replicated rows of the table")
     _require_same_types(rows, table, on)
-    if is_small(table):
+    if is_small(rows) or will_broadcast(table):
         return rows.join(table, list(on), how)
     heavy = HeavyKeys.find(rows, on) if heavy is None else heavy
     return heavy.scatter(rows, on).join(heavy.replicate(table, on), heavy.join_keys(on), how).drop(SHARD)
@@ -99,7 +99,7 @@ def lookup_join(
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner equi-join in which either side, or both, may have heavy keys."""
     _require_same_types(left, right, on)
-    if is_small(left) or is_small(right):
+    if (is_small(left) and is_small(right)) or will_broadcast(left) or will_broadcast(right):
         return left.join(right, list(on))
     on_left, on_right = HeavyKeys.find(left, on), HeavyKeys.find(right, on)
     left_shard, right_shard = f"{SHARD}_left", f"{SHARD}_right"

@@ -2,10 +2,12 @@
 
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -27,23 +29,34 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("flintwork").config(map={**SETTINGS, **(settings or {})})
     if master is not None:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions(spark))
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The session's number of shuffle partitions; one per core if a local session has not chosen any.
+
+    Spark's default of 200 suits a cluster. On one machine it makes streams and iterations ten times slower.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """For the length of a block, apply those of ``settings`` that the session has not set itself."""
-    with _changing_settings:
+    with ExitStack() as undo:
+        undo.enter_context(_changing_settings)
         missing = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
         for key, value in missing.items():
             spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key in missing:
-                spark.conf.unset(key)
+            undo.callback(spark.conf.unset, key)
+        if not missing:
+            undo.close()
+        yield

@@ -21,6 +21,12 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
+def will_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of ``rows`` is within that limit, so that it plans a broadcast join."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare ``rows`` to be read several times: large ones are saved, small ones are cheaper to recompute."""
     return rows if is_small(rows) else materialize(rows)

@@ -12,7 +12,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from flintwork.functions.evaluation import computed_once
 from flintwork.functions.numbers import parse_integer
@@ -38,8 +38,8 @@ def read_csv_folder(spark: SparkSession, path: str, columns: Sequence[str] | Non
     # Spark reports the name as part of a URI, in which a plus sign is not an encoded space.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     # Spark refuses a scan that reads nothing but the malformed text, so the flag reads a field as well.
-    well_formed = F.concat(MALFORMED, or_empty(columns[0])).isNull()
-    return records.select(file_name.alias("file_name"), *columns, well_formed.alias("well_formed"))
+    well_formed = F.concat(MALFORMED, or_empty(_column(columns[0]))).isNull()
+    return records.select(file_name.alias("file_name"), *map(_column, columns), well_formed.alias("well_formed"))
 
 
 def parse_csv_files(files: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -73,14 +73,19 @@ def split_by_schema(records: DataFrame, schema: StructType) -> tuple[DataFrame,
     A record fits if it is well formed and each of its fields is null or readable as the declared type.
     """
     typed = {field.name: _read_as(field) for field in schema}
-    readable = [F.col(name).isNull() | value.isNotNull() for name, value in typed.items()]
+    readable = [_column(name).isNull() | value.isNotNull() for name, value in typed.items()]
     fits = reduce(and_, readable, F.col("well_formed"))
     return records.where(fits).withColumns(typed).drop("well_formed"), records.where(~fits)
 
 
+def _column(name: str) -> Column:
+    """Headers may hold dots and backticks, which Spark would take for syntax."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _read_as(field: StructField) -> Column:
-    is_integer = field.dataType.typeName() in ("byte", "short", "integer", "long")
-    return (parse_integer(field.name) if is_integer else F.col(field.name)).try_cast(field.dataType)
+    text = _column(field.name)
+    return (parse_integer(text) if isinstance(field.dataType, IntegralType) else text).try_cast(field.dataType)
 
 
 def _fields(record: Column) -> Column:

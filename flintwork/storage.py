@@ -12,6 +12,8 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from flintwork.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list["Folder"]] = ContextVar("made_in_scope")
@@ -25,6 +27,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made_here = False
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -51,13 +54,16 @@ class Folder:
         """Save Parquet here, with the marker that ``is_written`` looks for even if the cluster omits it."""
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
         writer.options(**options).parquet(self.path)
+        self._made_here = True
 
     def is_written(self) -> bool:
         """Whether a write to this folder has finished."""
         return (self / "_SUCCESS").exists()
 
     def remove(self) -> None:
-        """Delete the folder. Only for folders that the caller itself made in this run."""
+        """Delete a folder that this very object made, as scratch space or by ``write``."""
+        if not self._made_here:
+            raise PermissionError(f"{self.path} was not made in this run")
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
 
@@ -69,6 +75,7 @@ class Folder:
     def scratch(cls, spark: SparkSession, purpose: str) -> "Folder":
         """Make a new folder in shared storage. It lasts until its ``scratch_scope`` or the application ends."""
         folder = cls(spark, f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}").create()
+        folder._made_here = True
         folder._file_system.deleteOnExit(folder._location)
         _made_in_scope.get([]).append(folder)
         return folder
@@ -92,7 +99,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="flintwork-")
     if context.getCheckpointDir() is None:

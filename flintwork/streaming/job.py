@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from flintwork.session import default_settings
+from flintwork.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from flintwork.storage import Folder, scratch_scope
 from flintwork.streaming.batch_table import BatchTable, Merge
 
@@ -59,7 +59,9 @@ class StreamJob(ABC):
             raise FileExistsError(f"{output.path} has no checkpoint, so new batches would be mixed into old ones")
         writer = self._writer(self.transform(stream)).outputMode(self.output_mode)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        settings = {**STATE_SETTINGS, **(PLAIN_FILE_SETTINGS if checkpoint.scheme == "file" else {}), **self.settings}
+        settings = {SHUFFLE_PARTITIONS: shuffle_partitions(self.spark), **STATE_SETTINGS, **self.settings}
+        if checkpoint.scheme == "file":
+            settings |= PLAIN_FILE_SETTINGS
         with default_settings(self.spark, settings):
             return writer.option("checkpointLocation", checkpoint.path).start()
 

@@ -1,12 +1,14 @@
 import csv
 import io
+from datetime import date
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql.types import StructType
 
 from flintwork.plans import csv_exports
-from flintwork.sources.csv import parse_csv_files, read_csv_folder
+from flintwork.sources.csv import parse_csv_files, read_csv_folder, split_by_schema
 from flintwork.sources.tables import read_table
 from tests.support import assert_rows, frame, many, physical_plan, stored_rows
 
@@ -62,6 +64,14 @@ def test_folder_columns_come_from_the_header(spark, tmp_path):
     assert records.where("well_formed").count() == 1
 
 
+def test_any_header_and_any_declared_type(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("no.,day\n7,2025-02-28\n300,2025-02-28\n8,2025-02-30\n")
+    schema = StructType.fromDDL("`no.` tinyint, day date")
+    fitting, others = split_by_schema(read_csv_folder(spark, str(tmp_path)), schema)
+    assert_rows(fitting, [("a.csv", 7, date(2025, 2, 28))])
+    assert others.count() == 2
+
+
 def test_folder_with_another_header_fails(spark, tmp_path):
     (tmp_path / "a.csv").write_text("y,x\n1,2\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):

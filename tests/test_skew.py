@@ -32,6 +32,12 @@ def test_small_tables_are_joined_without_salt(spark):
     assert "BroadcastHashJoin" in plan and SHARD not in plan
 
 
+def test_a_table_that_grows_out_of_small_inputs_is_still_salted(spark):
+    grown = keys(spark).join(keys(spark).toDF("key", "again"), "key")
+    assert is_small(grown)
+    assert SHARD in physical_plan(lookup_join(skewed(spark, 0, 3_000_000), grown, ["key"]))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("heavy_key", [0, 2, None], ids=["matched", "unmatched", "null"])
 def test_salted_lookup_equals_the_plain_join(spark, as_if_large, how, heavy_key):

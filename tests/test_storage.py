@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from flintwork.session import default_settings
+from flintwork.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from flintwork.sizing import is_small, on_all_cores, reusable
 from flintwork.storage import (
     SHARED_FOLDER_SETTING,
@@ -32,6 +32,18 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     assert [folder.exists() for folder in (before, inside, after)] == [True, False, True]
 
 
+def test_a_folder_that_was_only_named_cannot_be_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        Folder(spark, tmp_path).remove()
+    assert tmp_path.exists()
+
+
+def test_a_local_session_that_has_not_chosen_shuffles_once_per_core(spark):
+    undecided = spark.newSession()
+    undecided.conf.unset(SHUFFLE_PARTITIONS)
+    assert shuffle_partitions(undecided) == spark.sparkContext.defaultParallelism
+
+
 def test_only_large_results_are_saved_for_reuse(spark):
     small, large = spark.range(1000), spark.range(3_000_000).limit(2)
     assert reusable(small) is small
