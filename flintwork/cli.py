@@ -79,18 +79,17 @@ JOBS = {name: job for module in JOB_MODULES for name, job in jobs_of(module).ite
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        _list_jobs()
+        print("\n\n".join(map(_describe, JOB_MODULES)))
     else:
         options.action(build_session(options.master), options)
 
 
-def _list_jobs() -> None:
-    for module in JOB_MODULES:
-        print(_summary(module))
-        for name, job in jobs_of(module).items():
-            parameters = ", ".join(list(inspect.signature(job).parameters)[2:])
-            print(f"  {name}({parameters})\n      {_summary(job)}")
-        print()
+def _describe(module: ModuleType) -> str:
+    lines = [_summary(module)]
+    for name, job in jobs_of(module).items():
+        parameters = ", ".join(list(inspect.signature(job).parameters)[2:])
+        lines += [f"  {name}({parameters})", f"      {_summary(job)}"]
+    return "\n".join(lines)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:

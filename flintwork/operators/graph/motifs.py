@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flintwork.operators.graph.property_graph import COPIES, ENDS, PropertyGraph
+from flintwork.operators.graph.property_graph import COPIES, ENDS, PropertyGraph, count_copies
 from flintwork.operators.skew import HeavyKeys, lookup_join, many_to_many_join, repeat_rows
 from flintwork.sizing import reusable
 from flintwork.storage import materialize
@@ -30,7 +30,7 @@ def find(graph: PropertyGraph, motif: Sequence[MotifEdge]) -> DataFrame:
     if not motif or len({*vertex_names, *edge_names}) < len(vertex_names) + len(edge_names):
         raise ValueError("a motif needs at least one edge, and a name of its own for each edge")
 
-    distinct = reusable(graph.raw_edges.groupBy(*graph.raw_edges.columns).agg(F.count("*").alias(COPIES)))
+    distinct = reusable(count_copies(graph.raw_edges))
     first, *rest = _connected_order(motif)
     matches = _bind(distinct, first)
     for edge in rest:
@@ -73,7 +73,7 @@ def three_cycles(graph: PropertyGraph) -> DataFrame:
     """``a_id``, ``b_id`` and ``c_id`` for every match of edges from a to b, b to c and c to a.
 
     Each cycle is looked for once, from its vertex of lowest degree, and then written in all rotations. A
-    vertex has at most ``sqrt(2 * links)`` neighbours of higher degree, so the paths through a hub, which
+    vertex has at most ``sqrt(2 * edges)`` neighbours of higher degree, so the paths through a hub, which
     would be quadratic in its degree, are never formed.
     """
     links = materialize(_with_direction(graph))
@@ -91,9 +91,13 @@ def three_cycles(graph: PropertyGraph) -> DataFrame:
 
 
 def _with_direction(graph: PropertyGraph) -> DataFrame:
-    """The links, with whether each ``rises`` in the order of vertices by degree and id. Loops rise."""
-    degrees = graph.links.select(F.explode(F.array(*ENDS)).alias("id")).groupBy("id").count()
-    links = graph.links
+    """The links, with whether each ``rises`` in the order of vertices by degree and id. Loops rise.
+
+    Only vertices get a degree, so attaching the degrees also drops the edges with an unknown end.
+    """
+    ends = graph.raw_edges.select(F.explode(F.array(*ENDS)).alias("id"))
+    degrees = ends.groupBy("id").count().join(graph.vertices.select("id"), "id")
+    links = count_copies(graph.raw_edges.select(*ENDS))
     for end in ENDS:
         links = graph.attach(links, end, degrees.withColumnRenamed("count", f"{end}_degree"))
     rises = F.struct("src_degree", "src") <= F.struct("dst_degree", "dst")

@@ -13,6 +13,11 @@ ENDS = ("src", "dst")
 COPIES = "_copies"
 
 
+def count_copies(edges: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of occurrences in column ``COPIES``."""
+    return edges.groupBy(*edges.columns).agg(F.count("*").alias(COPIES))
+
+
 class PropertyGraph:
     """Vertices with a unique ``id``, and edges from ``src`` to ``dst``. Other columns are attributes.
 
@@ -39,7 +44,7 @@ class PropertyGraph:
     @cached_property
     def links(self) -> DataFrame:
         """The distinct ``src`` and ``dst`` of the edges, with their number in column ``COPIES``."""
-        return reusable(self.edges.groupBy(*ENDS).agg(F.count("*").alias(COPIES)))
+        return reusable(count_copies(self.edges.select(*ENDS)))
 
     def where_edges(self, condition: Column) -> "PropertyGraph":
         """The graph with the same vertices and only the edges that meet ``condition``."""
@@ -101,7 +106,7 @@ class PropertyGraph:
 
         Edge counts ride along with their source vertex, so that edges and vertices are tallied in one pass.
         """
-        pairs = self.raw_edges.groupBy(*ENDS).agg(F.count("*").alias(COPIES))
+        pairs = count_copies(self.raw_edges.select(*ENDS))
         for end in ENDS:
             pairs = self.attach(pairs, end, self.vertices.select("id", F.lit(True).alias(f"{end}_known")), "left")
 

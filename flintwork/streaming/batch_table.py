@@ -21,8 +21,8 @@ def keep_latest(keys: Sequence[str]) -> Merge:
     """Changes are upserts: a key's row from the latest batch counts."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*rows.drop(*keys, BATCH_ID).columns), BATCH_ID)
-        return rows.groupBy(*keys).agg(latest.alias("_latest")).select(*keys, "_latest.*")
+        values = rows.drop(*keys, BATCH_ID).columns
+        return rows.groupBy(*keys).agg(*[F.max_by(name, BATCH_ID).alias(name) for name in values])
 
     return merge
 
@@ -31,7 +31,8 @@ def add_up(keys: Sequence[str]) -> Merge:
     """Changes are increments: a key's rows from all batches are summed."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.drop(*keys, BATCH_ID).columns])
+        values = rows.drop(*keys, BATCH_ID).columns
+        return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in values])
 
     return merge
 
@@ -39,7 +40,8 @@ def add_up(keys: Sequence[str]) -> Merge:
 class BatchTable:
     """A table that grows by batches. ``merge`` makes one current table of them; without it all rows count.
 
-    Every ``compact_every`` batches the merged table is saved as a snapshot, which keeps reading cheap.
+    With a ``merge``, each batch must hold a key at most once, and every ``compact_every`` batches the merged
+    table is saved as a snapshot, which keeps reading cheap.
     """
 
     def __init__(self, folder: Folder, merge: Merge | None = None, compact_every: int = 100):
@@ -80,7 +82,7 @@ class BatchTable:
         rows = self._read(self.changes, changes)
         if snapshot:
             rows = rows.unionByName(self._read(self.snapshots, snapshot))
-        return rows.drop(BATCH_ID) if self.merge is None else self.merge(rows)
+        return self.merge(rows) if self.merge is not None and len(snapshot + changes) > 1 else rows.drop(BATCH_ID)
 
     def _write(self, rows: DataFrame, parent: Folder, batch_id: int) -> DataFrame:
         folder = parent / f"{BATCH_ID}={batch_id}"
