@@ -1,16 +1,15 @@
 """Points in plain numeric columns, measured against given centres.
 
-A centre is a row of ``cluster``, ``point``, ``n_rows`` and ``spread`` (the mean squared distance of its points
-from it). Centres become part of the plan, so points are never shuffled or joined to meet them. At most
-``CENTRES_PER_PASS`` do so at a time; more than that take further passes over the points.
+A centre is a ``cluster`` number and a ``point``. Centres become part of the plan, so points are never shuffled or
+joined to meet them. At most ``CENTRES_PER_PASS`` do so at a time; more take further passes over the points.
 """
 
 import json
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from flintwork.storage import materialize, persisted
@@ -21,8 +20,25 @@ CENTRES_PER_PASS = 10_000
 UNROLLED_CENTRES = 8
 
 
-def group_centres(points: DataFrame, features: Sequence[str], group: str) -> DataFrame:
-    """The centre of each non-null value of the integer column ``group``."""
+class Centres:
+    """A table of centres, computed once: held in memory if one pass takes them all, else in shared storage."""
+
+    def __init__(self, table: DataFrame):
+        head = table.limit(CENTRES_PER_PASS + 1).toArrow()
+        if head.num_rows <= CENTRES_PER_PASS:
+            self.table, self._held = table.sparkSession.createDataFrame(head), head.to_pylist()
+        else:
+            self.table, self._held = materialize(table), None
+
+    def __iter__(self) -> Iterator[dict]:
+        return map(Row.asDict, self.table.toLocalIterator()) if self._held is None else iter(self._held)
+
+
+def group_centres(points: DataFrame, features: Sequence[str], group: str) -> Centres:
+    """The centre of each non-null value of the integer column ``group``, with its ``n_rows`` and ``spread``.
+
+    The spread is the mean squared distance of the group's points from their centre.
+    """
 
     def varies(name: str) -> Column:
         return F.min(name) < F.max(name)
@@ -30,22 +46,14 @@ def group_centres(points: DataFrame, features: Sequence[str], group: str) -> Dat
     # Equal values are taken as they are, so that equal points lie at exactly their centre.
     means = [F.when(varies(name), F.avg(name)).otherwise(F.min(name)) for name in features]
     spread = sum(F.when(varies(name), F.var_pop(name)).otherwise(0.0) for name in features)
-    return (
+    return Centres(
         points.where(F.col(group).isNotNull())
         .groupBy(F.col(group).alias("cluster"))
         .agg(F.array(*means).alias("point"), F.count("*").alias("n_rows"), spread.alias("spread"))
     )
 
 
-def collect_centres(centres: DataFrame) -> list[Row]:
-    """Centres as an in-memory model, for work that needs all of them at once."""
-    found = centres.orderBy("cluster").take(CENTRES_PER_PASS + 1)
-    if len(found) > CENTRES_PER_PASS:
-        raise ValueError(f"a model holds at most {CENTRES_PER_PASS} centres")
-    return found
-
-
-def assign(points: DataFrame, features: Sequence[str], centres: Iterable[Row]) -> DataFrame:
+def assign(points: DataFrame, features: Sequence[str], centres: Centres) -> DataFrame:
     """Add the nearest centre's ``cluster``, the lowest on ties, and ``sq_distance``. No centres, no rows."""
 
     def candidate(centre: Column) -> Column:
@@ -56,20 +64,27 @@ def assign(points: DataFrame, features: Sequence[str], centres: Iterable[Row]) -
 
 
 def refine(
-    points: DataFrame, features: Sequence[str], centres: Sequence[Row], iterations: int = 20, tolerance: float = 1e-4
-) -> list[Row]:
+    points: DataFrame, features: Sequence[str], centres: Centres, iterations: int = 20, tolerance: float = 1e-4
+) -> DataFrame:
     """Lloyd's k-means from given centres, so that the result does not depend on how the data is laid out.
 
-    Stops once no centre moves more than ``tolerance``. A centre without points stays where it is.
+    Stops once no centre moves more than ``tolerance``. A centre without points stays where it is. Returns
+    each ``cluster`` with its final ``point`` and the number ``n_rows`` of points nearest to that.
     """
+    # The centres ride along with the points, so that one aggregation also covers those without any.
+    previous, n_rows = F.any_value("point", ignoreNulls=True), F.count(features[0])
+    moved = F.when(n_rows > 0, F.array(*map(F.avg, features))).otherwise(previous)
+
+    def by_cluster(rows: DataFrame, current: Centres) -> GroupedData:
+        assigned = assign(rows.select(*features), features, current)
+        return assigned.unionByName(current.table, allowMissingColumns=True).groupBy("cluster")
+
     with persisted(points.select(*features)) as cached:
         for _ in range(iterations):
-            means = group_centres(assign(cached, features, centres), features, "cluster").collect()
-            by_cluster = {mean.cluster: mean for mean in means}
-            before, centres = centres, [by_cluster.get(centre.cluster, centre) for centre in centres]
-            if all(math.dist(old.point, new.point) <= tolerance for old, new in zip(before, centres)):
+            centres = Centres(by_cluster(cached, centres).agg(moved.alias("point"), previous.alias("previous")))
+            if all(math.dist(centre["point"], centre["previous"]) <= tolerance for centre in centres):
                 break
-    return list(centres)
+    return by_cluster(points, centres).agg(previous.alias("point"), n_rows.alias("n_rows"))
 
 
 def silhouette_by_group(points: DataFrame, features: Sequence[str], group: str) -> DataFrame:
@@ -90,7 +105,7 @@ def silhouette_by_group(points: DataFrame, features: Sequence[str], group: str)
         return F.when(centre["cluster"] != F.col(group), mean_distance(centre))
 
     grouped = points.select(group, *features).where(F.col(group).isNotNull())
-    centres = group_centres(grouped, features, group).toLocalIterator()
+    centres = group_centres(grouped, features, group)
     own, other = F.col("_own"), F.col("_other")
     score = (
         F.when(other.isNull(), None)
@@ -107,7 +122,7 @@ def silhouette_by_group(points: DataFrame, features: Sequence[str], group: str)
 
 
 def _least_over_centres(
-    points: DataFrame, centres: Iterable[Row], scores: Mapping[str, Callable[[Column], Column]]
+    points: DataFrame, centres: Centres, scores: Mapping[str, Callable[[Column], Column]]
 ) -> DataFrame:
     """Add a column for each score: its least non-null value over all centres."""
     pages = batched(centres, CENTRES_PER_PASS)
@@ -119,8 +134,8 @@ def _least_over_centres(
     return points if first else points.where(F.lit(False))
 
 
-def _least_in_page(page: Sequence[Row], score: Callable[[Column], Column]) -> Column:
-    table = F.from_json(F.lit(json.dumps([centre.asDict() for centre in page])), f"array<{CENTRE_TYPE}>")
+def _least_in_page(page: Sequence[dict], score: Callable[[Column], Column]) -> Column:
+    table = F.from_json(F.lit(json.dumps(page)), f"array<{CENTRE_TYPE}>")
     if 0 < len(page) <= UNROLLED_CENTRES:
         return F.array_min(F.array(*[score(table[i]) for i in range(len(page))]))
     return F.array_min(F.transform(table, score))

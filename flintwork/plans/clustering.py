@@ -12,7 +12,7 @@ from flintwork.operators.ml import centres, kmeans
 from flintwork.operators.ml.kmeans import BestKMeans, Training
 from flintwork.operators.ml.scaling import ColumnScaling
 from flintwork.plans.inputs import POINT_FEATURES, LibsvmVectors, usable_points
-from flintwork.sources.literals import empty_table, from_tuples
+from flintwork.sources.literals import empty_table
 from flintwork.sources.tables import read_table
 
 
@@ -88,22 +88,15 @@ def scaled_kmeans(
 def nearest_centre_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every scaled point, labelled or not, to the nearest of the labels' mean points."""
     points = _scaled_points(spark, data_dir)
-    label_centres = centres.group_centres(points, POINT_FEATURES, "label").toLocalIterator()
+    label_centres = centres.group_centres(points, POINT_FEATURES, "label")
     return centres.assign(points, POINT_FEATURES, label_centres).select("row_id", "cluster", "sq_distance")
 
 
 def kmeans_from_given_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine the labels' mean points by k-means, which gives the same clusters on any layout of the data."""
     points = _scaled_points(spark, data_dir)
-    start = centres.collect_centres(centres.group_centres(points, POINT_FEATURES, "label"))
-    if not start:
-        return empty_table(spark, "cluster int, centre1 double, centre2 double, n_rows bigint")
-    final = centres.refine(points, POINT_FEATURES, start)
-    places = from_tuples(spark, [(at.cluster, *at.point) for at in final], ["cluster", "centre1", "centre2"])
-    sizes = centres.assign(points, POINT_FEATURES, final).groupBy("cluster").count()
-    return places.join(sizes, "cluster", "left").select(
-        F.col("cluster").cast("int"), "centre1", "centre2", F.zeroifnull("count").alias("n_rows")
-    )
+    final = centres.refine(points, POINT_FEATURES, centres.group_centres(points, POINT_FEATURES, "label"))
+    return final.select("cluster", F.col("point")[0].alias("centre1"), F.col("point")[1].alias("centre2"), "n_rows")
 
 
 def silhouette_by_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from flintwork.functions.numbers import parse_integer, widen
 from flintwork.operators.skew import lookup_join
 from flintwork.sizing import on_all_cores, reusable
-from flintwork.sources.csv import parse_csv_files, read_csv_folder, split_by_schema
+from flintwork.sources.csv import list_csv_folder, parse_csv_files, read_csv_folder, split_by_schema
 from flintwork.sources.parquet import replace_parquet
 from flintwork.sources.tables import read_table
 from flintwork.storage import output_path
@@ -81,15 +81,16 @@ def csv_adults_by_city(
     return replace_parquet(report, output_path(spark, output, "adults-by-city"))
 
 
-def csv_typed_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def csv_typed_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, csv_folder: str | None = None
+) -> DataFrame:
     """Load the exports into a typed table, quarantine what breaks the schema, and account for every file.
 
     Replaces ``loaded`` and ``quarantine`` under ``output``. The counts are taken from what was saved.
     """
     output = output_path(spark, output, "typed-load")
-    files = read_table(spark, data_dir, "csv_files")
-    records = reusable(parse_csv_files(on_all_cores(files), EXPORT_SCHEMA.names))
-    fitting, others = split_by_schema(records, EXPORT_SCHEMA)
+    files = read_table(spark, data_dir, "csv_files") if csv_folder is None else list_csv_folder(spark, csv_folder)
+    fitting, others = split_by_schema(reusable(_records(spark, data_dir, csv_folder)), EXPORT_SCHEMA)
     loaded = replace_parquet(fitting, f"{output}/loaded")
     rejected = replace_parquet(others, f"{output}/quarantine")
 

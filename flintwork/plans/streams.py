@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintwork.operators.conversion.catalog import list_catalogs
-from flintwork.operators.ml.centres import collect_centres, group_centres
+from flintwork.operators.ml.centres import group_centres
 from flintwork.operators.ml.logistic import fit_binary
 from flintwork.operators.ml.scaling import ColumnScaling
 from flintwork.operators.words import count_words, estimate_vocabulary
@@ -158,7 +158,7 @@ def stream_cluster_sizes(spark: SparkSession, data_dir: str, output: str | None
     """Fit a scaling and the labels' centres once, then keep each cluster's size and spread as points arrive."""
     points = usable_points(spark, data_dir)
     scaling = ColumnScaling.fit(points, POINT_FEATURES)
-    centres = collect_centres(group_centres(scaling.apply(points), POINT_FEATURES, "label"))
+    centres = group_centres(scaling.apply(points), POINT_FEATURES, "label")
     job = scoring.ClusterSizes(spark, _folder(spark, output), scaling, centres)
     return replay_table(job, data_dir, "feature_rows", POINT_FEATURES, UPDATING_BATCHES)
 

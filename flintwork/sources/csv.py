@@ -9,6 +9,7 @@ fewer fields than the header. Missing fields are null and surplus ones are dropp
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from flintwork.functions.evaluation import computed_once
 from flintwork.functions.numbers import parse_integer
 from flintwork.functions.text import or_empty
+from flintwork.sources.literals import from_values
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
@@ -42,6 +44,12 @@ def read_csv_folder(spark: SparkSession, path: str, columns: Sequence[str] | Non
     return records.select(file_name.alias("file_name"), *map(_column, columns), well_formed.alias("well_formed"))
 
 
+def list_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of every file in Spark's listing of a folder, also of those without records."""
+    names = [unquote(uri.rpartition("/")[2]) for uri in spark.read.text(path).inputFiles()]
+    return from_values(spark, names, "file_name")
+
+
 def parse_csv_files(files: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Split a table of ``file_name`` and ``content`` into records, without a shuffle.
 

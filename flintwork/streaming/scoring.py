@@ -1,13 +1,12 @@
 """Applying fitted models to arriving rows."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flintwork.operators.ml.centres import assign
+from flintwork.operators.ml.centres import Centres, assign
 from flintwork.operators.ml.logistic import score_binary
 from flintwork.operators.ml.scaling import ColumnScaling, finite_rows
 from flintwork.sources import libsvm
@@ -33,16 +32,21 @@ class LogisticScoring(FileSinkJob):
 
 @dataclass
 class ClusterSizes(TableJob):
-    """Assigns finite points to fixed centres, and publishes each cluster's running size and spread."""
+    """Assigns finite points to fixed centres, and publishes each cluster's running size and spread.
 
-    scaling: ColumnScaling
-    centres: Sequence[Row]
+    The published table is all the state there is: each batch adds its own points to the totals in it.
+    """
 
-    output_mode = "complete"
+    scaling: ColumnScaling
+    centres: Centres
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def save(self, batch: DataFrame, batch_id: int) -> DataFrame:
         features = list(self.scaling.deviations)
-        assigned = assign(self.scaling.apply(finite_rows(stream, features)), features, self.centres)
-        return assigned.groupBy("cluster").agg(
-            F.count("*").alias("n_rows"), F.avg("sq_distance").alias("mean_sq_distance")
-        )
+        assigned = assign(self.scaling.apply(finite_rows(batch, features)), features, self.centres)
+        groups = assigned.select("cluster", F.lit(1).alias("n_rows"), F.col("sq_distance").alias("mean_sq_distance"))
+        published = self.table.read(before=batch_id)
+        if published is not None:
+            groups = groups.unionByName(published)
+        mean = F.sum(F.col("n_rows") * F.col("mean_sq_distance")) / F.sum("n_rows")
+        totals = groups.groupBy("cluster").agg(F.sum("n_rows").alias("n_rows"), mean.alias("mean_sq_distance"))
+        return self.table.replace(totals, batch_id)

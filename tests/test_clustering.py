@@ -3,7 +3,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from flintwork.operators.ml import centres
-from flintwork.plans import clustering, clustering_sql, features
+from flintwork.plans import clustering, clustering_sql, features, streams, streams_sql
 from tests.support import assert_matches_sql, assert_rows, frame, stored_rows, write_tables
 from tests.training_data import libsvm_matrix, point_matrix
 
@@ -122,7 +122,7 @@ def test_a_few_far_outliers_do_not_trap_the_clustering(spark, tmp_path, seed):
     assert sorted(result.cluster.value_counts()) == [3, 1997]
 
 
-def test_refinement_follows_lloyd_exactly(spark, data_dir):
+def lloyd_from_label_means(data_dir):
     points, labels = point_matrix(data_dir)
     points, known = points / points.std(axis=0, ddof=1), ~np.isnan(labels)
     means = cluster_means(points[known], labels[known])
@@ -133,8 +133,11 @@ def test_refinement_follows_lloyd_exactly(spark, data_dir):
         if np.linalg.norm(means - before, axis=1).max() <= 1e-4:
             break
     sizes = np.bincount(squared_distances(points, means).argmin(axis=1), minlength=len(means))
-    expected = zip(np.unique(labels[known]).astype(int).tolist(), *means.T.tolist(), sizes.tolist())
-    assert_rows(clustering.kmeans_from_given_centres(spark, data_dir), expected)
+    return zip(np.unique(labels[known]).astype(int).tolist(), *means.T.tolist(), sizes.tolist())
+
+
+def test_refinement_follows_lloyd_exactly(spark, data_dir):
+    assert_rows(clustering.kmeans_from_given_centres(spark, data_dir), lloyd_from_label_means(data_dir))
 
 
 def test_equal_points_tie_to_the_lowest_centre_and_score_zero(spark, tmp_path):
@@ -167,6 +170,8 @@ def test_more_centres_than_one_pass_holds(spark, awkward_dir, monkeypatch):
     assert_matches_sql(assignment, clustering_sql.NEAREST_CENTRE_ASSIGNMENT, awkward_dir)
     silhouettes = clustering.silhouette_by_label(spark, awkward_dir)
     assert_matches_sql(silhouettes, clustering_sql.SILHOUETTE_BY_LABEL, awkward_dir)
+    assert_matches_sql(streams.stream_cluster_sizes(spark, awkward_dir), streams_sql.STREAM_CLUSTER_SIZES, awkward_dir)
+    assert_rows(clustering.kmeans_from_given_centres(spark, awkward_dir), lloyd_from_label_means(awkward_dir))
 
 
 def test_constant_features_and_single_rows_scale_to_zero(spark, tmp_path):

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from flintwork.plans import csv_exports
-from flintwork.sources.csv import parse_csv_files, read_csv_folder, split_by_schema
+from flintwork.sources.csv import list_csv_folder, parse_csv_files, read_csv_folder, split_by_schema
 from flintwork.sources.tables import read_table
 from tests.support import assert_rows, frame, many, physical_plan, stored_rows
 
@@ -51,8 +51,8 @@ def test_real_files_read_like_the_table(spark, sample_dir, tmp_path):
     with_lf = frame(spark, [(name, content.replace("\r\n", "\n")) for name, content in files], FILES)
     records = read_csv_folder(spark, str(tmp_path), csv_exports.EXPORT_SCHEMA.names)
     assert_rows(records, parse_csv_files(with_lf).collect())
-    from_folder = csv_exports.csv_adults_by_city(spark, sample_dir, csv_folder=str(tmp_path))
-    assert_rows(from_folder, csv_exports.csv_adults_by_city(spark, sample_dir).collect())
+    for job in csv_exports.csv_adults_by_city, csv_exports.csv_typed_load:
+        assert_rows(job(spark, sample_dir, csv_folder=str(tmp_path)), job(spark, sample_dir).collect())
 
 
 def test_folder_columns_come_from_the_header(spark, tmp_path):
@@ -60,6 +60,7 @@ def test_folder_columns_come_from_the_header(spark, tmp_path):
     records = read_csv_folder(spark, str(tmp_path))
     assert records.columns == ["file_name", "x", "y", "well_formed"]
     assert_rows(records.select("file_name").distinct(), [("a b+c.csv",)])
+    assert_rows(list_csv_folder(spark, str(tmp_path)), [("a b+c.csv",)])
     assert_rows(records.select("x", "well_formed"), [("1", True), ("3", False), ("4", False)])
     assert records.where("well_formed").count() == 1
 
