@@ -46,15 +46,17 @@ def route(messages: DataFrame) -> DataFrame:
 
 def final_code(messages: DataFrame) -> DataFrame:
     """``n_chunks`` and the clean ``code`` of every run. A run without chunks has empty code."""
-    joined = concat_in_order(run_chunks(messages), ["run_id"], "seq", "chunk")
-    runs = messages.select("run_id").distinct().join(joined, "run_id", "left").fillna({"text": "", "n_pieces": 0})
+    runs = concat_in_order(as_chunks(messages), ["run_id"], "seq", "chunk")
     return with_clean_code(runs, "text").select("run_id", F.col("n_pieces").alias("n_chunks"), "code")
 
 
-def run_chunks(messages: DataFrame) -> DataFrame:
-    """``run_id``, ``seq`` and ``chunk`` of the code messages. The prefix test reaches the scan."""
+def as_chunks(messages: DataFrame) -> DataFrame:
+    """``run_id``, ``seq`` and ``chunk``. The last two are null for messages that carry no code."""
     content = F.col("content")
-    return messages.where(content.startswith("code:")).select("run_id", "seq", text_after(content, ":").alias("chunk"))
+    is_code = content.startswith("code:")
+    return messages.select(
+        "run_id", F.when(is_code, F.col("seq")).alias("seq"), F.when(is_code, text_after(content, ":")).alias("chunk")
+    )
 
 
 def latest_status(messages: DataFrame) -> DataFrame:

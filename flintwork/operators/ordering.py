@@ -60,24 +60,37 @@ def concat_in_order(
     """Join each group's text pieces in the order of the integer column ``position``.
 
     Returns the group's keys, ``text``, ``n_pieces``, and ``n_missing``: the positions from 0 to the last
-    that have no piece. Repeats of one position and piece count once. A null piece counts but adds no text.
+    that have no piece. Repeats of one position and piece count once. A null piece counts but adds no text,
+    and a row without a position only makes its group appear.
 
     Pieces are first joined within blocks of neighbouring positions, which spreads the sorting and
     de-duplication of a long text over many tasks. The last step only lines up finished blocks, and so
     holds no more than the one text that it returns.
     """
-    pieces = F.sort_array(F.collect_set(F.named_struct(F.lit("at"), position, F.lit("text"), piece)))
-    blocks = (
-        rows.groupBy(*group, F.shiftright(position, BLOCK_BITS).alias("_block"))
-        .agg(pieces.alias("_pieces"), F.max(position).alias("_last"))
+    return line_up(text_blocks(rows, group, position, piece, separator), group, separator)
+
+
+def text_blocks(
+    rows: DataFrame, group: Sequence[str], position: str, piece: Column | str, separator: str = ""
+) -> DataFrame:
+    """The first step of ``concat_in_order``, also for streams. Rows without a position go to ``block`` 0."""
+    placed = F.when(F.col(position).isNotNull(), F.named_struct(F.lit("at"), position, F.lit("text"), piece))
+    return (
+        rows.groupBy(*group, F.zeroifnull(F.shiftright(position, BLOCK_BITS)).alias("block"))
+        .agg(F.sort_array(F.collect_set(placed)).alias("_pieces"), F.max(position).alias("last"))
         .withColumns({"text": _joined(F.col("_pieces"), separator), "n_pieces": F.size("_pieces")})
+        .drop("_pieces")
     )
-    lined_up = F.sort_array(F.collect_list(F.struct("_block", "text")))
-    n_from_zero = F.sum(F.when(F.col("_block") >= 0, F.col("n_pieces")))
+
+
+def line_up(blocks: DataFrame, group: Sequence[str], separator: str = "") -> DataFrame:
+    """The last step of ``concat_in_order``."""
+    in_order = F.sort_array(F.collect_list(F.struct("block", "text")))
+    n_from_zero = F.sum(F.when(F.col("last") >= 0, F.col("n_pieces")))
     return blocks.groupBy(*group).agg(
-        F.concat_ws(separator, lined_up["text"]).alias("text"),
+        F.concat_ws(separator, in_order["text"]).alias("text"),
         F.sum("n_pieces").alias("n_pieces"),
-        F.zeroifnull(F.max("_last") - n_from_zero + 1).alias("n_missing"),
+        F.zeroifnull(F.max("last") - n_from_zero + 1).alias("n_missing"),
     )
 
 

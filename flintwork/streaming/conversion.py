@@ -1,6 +1,7 @@
 """The steps of a conversion for requests, replies and messages as they arrive. None is ever too late."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from flintwork.operators.conversion import messages, prompts, selection
 from flintwork.operators.conversion.replies import with_clean_code
 from flintwork.operators.conversion.workflow import Conversion, Wording
+from flintwork.operators.ordering import line_up, text_blocks
 from flintwork.storage import materialize
-from flintwork.streaming.batch_table import Merge, keep_latest
+from flintwork.streaming.batch_table import BatchTable, Merge, keep_latest
 from flintwork.streaming.job import FileSinkJob, TableJob
 
 
@@ -82,22 +84,28 @@ class _PerRun(TableJob):
 class RunCode(_PerRun):
     """Keeps each run's ``raw`` text and clean ``code`` current while chunks arrive in any order, or twice.
 
-    A run's state is its distinct chunks, which is the text of the row that it publishes.
+    The state holds chunks in blocks of bounded size, so a very long run is spread over many tasks. Most runs
+    fit their first block. Only the further blocks of the others are also kept in a table, from which a batch
+    reads those that it did not change itself.
     """
 
+    @cached_property
+    def further_blocks(self) -> BatchTable:
+        return BatchTable(self._subfolder("blocks"), keep_latest(["run_id", "block"]))
+
     def transform(self, stream: DataFrame) -> DataFrame:
-        chunks = F.sort_array(F.collect_set(F.struct("seq", "chunk")))
-        runs = (
-            messages.run_chunks(stream)
-            .groupBy("run_id")
-            .agg(chunks.alias("chunks"))
-            .select(
-                "run_id",
-                F.size("chunks").cast("bigint").alias("n_chunks"),
-                F.array_join("chunks.chunk", "").alias("raw"),
-            )
+        # A second row without a position makes every changed run pass on its first block.
+        twice = messages.as_chunks(stream).dropna().withColumn("seq", F.explode(F.array("seq", F.lit(None))))
+        return text_blocks(twice, ["run_id"], "seq", "chunk")
+
+    def save(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        changed, is_first = materialize(batch), F.col("block") == 0
+        self.further_blocks.append(changed.where(~is_first), batch_id)
+        further = self.further_blocks.read().join(changed.where(is_first), "run_id", "left_semi")
+        runs = line_up(changed.where(is_first).unionByName(further), ["run_id"]).select(
+            "run_id", F.col("n_pieces").alias("n_chunks"), F.col("text").alias("raw")
         )
-        return with_clean_code(runs, "raw").select(*runs.columns, "code")
+        return self.table.append(with_clean_code(runs, "raw").select(*runs.columns, "code"), batch_id)
 
 
 class RunStatus(_PerRun):

@@ -283,6 +283,8 @@ RUNS = [
     *[[None if chunk is None else f"code:{chunk}" for chunk in chunks] for chunks in ANSWERS],
 ]
 _MESSAGES = [(run, 3 * seq, at(-seq), text) for run, texts in enumerate(RUNS) for seq, text in enumerate(texts)]
+_MESSAGES += [(100, seq, at(0), f"code:{seq};") for seq in range(-7, 3000, 7)]
+_MESSAGES += [(101, seq, at(0), f"code:{seq};") for seq in (SMALLEST, 5000, LARGEST)]
 
 ROWS = {
     "people": PEOPLE,

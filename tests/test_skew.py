@@ -86,6 +86,7 @@ def test_offsets_within_a_heavy_group(spark, as_if_large):
 def test_concatenation_across_blocks(spark):
     block = 2**BLOCK_BITS
     pieces = [(9 * block, "d"), (-1, "a"), (0, ""), (0, ""), (block - 1, "b"), (block, None), (2 * block, "c")]
-    rows = frame(spark, [*[("x", *piece) for piece in pieces], (None, 2, None)], "key string, at bigint, piece string")
+    others = [(None, 2, None), ("no position", None, "unused")]
+    rows = frame(spark, [*[("x", *piece) for piece in pieces], *others], "key string, at bigint, piece string")
     joined = concat_in_order(rows, ["key"], "at", "piece", "|")
-    assert_rows(joined, [("x", "a||b|c|d", 6, 9 * block + 1 - 5), (None, "", 1, 2)])
+    assert_rows(joined, [("x", "a||b|c|d", 6, 9 * block + 1 - 5), (None, "", 1, 2), ("no position", "", 0, 0)])

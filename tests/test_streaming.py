@@ -15,7 +15,7 @@ from flintwork.sources.tables import read_table, stream_table
 from flintwork.storage import Folder, shared_root
 from flintwork.streaming import windows, word_counts
 from flintwork.streaming.batch_table import BatchTable, add_up, keep_latest
-from flintwork.streaming.conversion import GenerationPrompts
+from flintwork.streaming.conversion import GenerationPrompts, RunCode
 from flintwork.streaming.job import FileSinkJob, print_stream
 from flintwork.streaming.lines import SavedLines
 from flintwork.streaming.replay import replay
@@ -223,11 +223,33 @@ def test_a_crashed_replay_carries_on_without_losing_or_doubling(spark, tmp_path,
         assert {row[0]: row[1] for row in result.collect()} == {"a": 3, "b": 1, "c": 1}
 
 
+def test_a_long_run_stays_whole_whichever_block_changes(spark, tmp_path):
+    # A made-up run whose chunks lie in three blocks. Each delivery changes one of them, or repeats a chunk.
+    chunks = [(5000, "c"), (0, "a"), (9000, "e"), (5001, "d"), (5000, "c"), (1, "b")]
+    log = [(number, 7, seq, f"code:{text}") for number, (seq, text) in enumerate(chunks)]
+    rows = frame(spark, log, "number int, run_id bigint, seq bigint, content string")
+    crashing = failing_once(RunCode, after_saving=True)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        replay(rows, crashing(spark, str(tmp_path)), F.col("number"))
+    assert_rows(replay(rows, crashing(spark, str(tmp_path)), F.col("number")), [(7, 5, "abcde", "abcde")])
+
+
+def test_a_reply_gives_one_prompt_despite_repeats_and_a_crash(spark, awkward_dir, tmp_path):
+    # Made-up replies: request 1 is answered in all three deliveries, and request 2 in the last two.
+    replies = [(number, request, "selection", 0, "{}") for request in (1, 2) for number in range(request - 1, 3)]
+    rows = frame(spark, replies, "number int, request_id bigint, stage string, seq bigint, content string")
+    arguments = spark, str(tmp_path), read_table(spark, awkward_dir, "requests"), read_catalog(spark, awkward_dir)
+    crashing = failing_once(GenerationPrompts, after_saving=True)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        replay(rows, crashing(*arguments), F.col("number"))
+    assert_rows(replay(rows, crashing(*arguments), F.col("number")).select("request_id"), [(1,), (2,)])
+
+
 def test_a_large_table_is_streamed_from_its_own_files(spark, awkward_dir, as_if_large, tmp_path):
     for _ in range(2):
         result = streams.stream_run_code(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(result, streams_sql.STREAM_RUN_CODE, awkward_dir)
-    assert Folder(spark, tmp_path).subfolders() == ["checkpoint", "output"]
+    assert Folder(spark, tmp_path).subfolders() == ["blocks", "checkpoint", "output"]
     assert len(Folder(spark, tmp_path / "output" / "changes").subfolders()) == 3
 
 
