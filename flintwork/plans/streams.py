@@ -21,7 +21,7 @@ from flintwork.sources.tables import read_table, stream_table
 from flintwork.storage import Folder, materialize, output_path
 from flintwork.streaming import conversion, scoring, windows
 from flintwork.streaming import word_counts as counting
-from flintwork.streaming.replay import hourly, in_time_order, interleaved, replay, replay_table
+from flintwork.streaming.replay import delivery_count, hourly, in_time_order, interleaved, replay, replay_table
 from flintwork.streaming.sources import socket_lines
 
 # Into how many batches a replay cuts a table at least: for jobs that update results, and those that append.
@@ -74,7 +74,8 @@ def stream_running_word_counts(
 def stream_word_counts_to_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep running word counts in Parquet across stops and restarts, writing only the words that changed."""
     job = counting.UpsertedWordCounts(spark, _folder(spark, output))
-    return replay(_lines(spark, data_dir, "value"), job, interleaved(UPDATING_BATCHES))
+    lines = _lines(spark, data_dir, "value")
+    return replay(lines, job, interleaved(delivery_count(lines, UPDATING_BATCHES)))
 
 
 def stream_sliding_word_counts(
@@ -86,7 +87,7 @@ def stream_sliding_word_counts(
     """
     job = counting.SlidingWordCounts(spark, _folder(spark, output), lateness="0 seconds", preview_rows=preview_rows)
     lines = _lines(spark, data_dir, "arrived_at", "value")
-    return replay(lines, job, in_time_order(lines, "arrived_at", UPDATING_BATCHES))
+    return replay(lines, job, in_time_order(lines, "arrived_at", delivery_count(lines, UPDATING_BATCHES)))
 
 
 def stream_socket_word_counts(
@@ -137,7 +138,7 @@ def stream_user_reduce_window(
     values = {"n_lines": F.lit(1).cast("bigint"), "longest": F.col("value")}
     job = windows.SlidingReduce(spark, _folder(spark, output), function, "arrived_at", ["sender"], values)
     lines = _lines(spark, data_dir, "arrived_at", "sender", "value")
-    return replay(lines, job, in_time_order(lines, "arrived_at", UPDATING_BATCHES))
+    return replay(lines, job, in_time_order(lines, "arrived_at", delivery_count(lines, UPDATING_BATCHES)))
 
 
 def stream_logistic_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

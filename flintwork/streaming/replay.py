@@ -1,5 +1,6 @@
 """Running a streaming job over stored rows, to backfill its output or to see what it would have done."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,11 @@ from flintwork.streaming.job import StreamJob
 SECONDS_PER_HOUR = 3600
 
 
+def delivery_count(rows: DataFrame, at_least: int) -> int:
+    """Enough deliveries that each holds about ``MAX_FILES_PER_BATCH`` files' worth of ``rows`` at most."""
+    return max(at_least, math.ceil(len(rows.inputFiles()) / MAX_FILES_PER_BATCH))
+
+
 def hourly(clock_time: str) -> Column:
     """One delivery per clock hour, oldest first."""
     return F.floor(_seconds(clock_time) / SECONDS_PER_HOUR)
