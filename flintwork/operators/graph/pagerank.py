@@ -4,9 +4,10 @@ Every rank starts at 1. An iteration sets it to ``reset + (1 - reset) * inflow``
 of ``rank / out_degree`` over the incoming edges. Vertices without outgoing edges pass nothing on. At the
 end, ranks are scaled to add up to the number of vertices.
 
-The edges are weighted, partitioned by source and sorted once, and never move again. An iteration shuffles
-only the partial sums per target, which then lie exactly where the next iteration needs them. If some sources
-have too many edges for one partition, those edges are sharded and the sums are routed to them in a second step.
+Vertices are numbered first, because integers sort, hash and shuffle much faster than arbitrary ids. The edges
+are then weighted, partitioned by source and sorted once, and never move again. An iteration shuffles only the
+partial sums per target, which then lie exactly where the next iteration needs them. If some sources have too many
+edges for one partition, those edges are sharded and the sums are routed to them in a second step.
 """
 
 import math
@@ -17,12 +18,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flintwork.operators.graph.property_graph import PropertyGraph
+from flintwork.operators.graph.property_graph import ENDS, PropertyGraph
 from flintwork.operators.skew import HeavyKeys
 from flintwork.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from flintwork.storage import checkpoint, materialize, persisted
 
 ITERATIONS_PER_CHECKPOINT = 5
+NUMBER = "_number"
 
 
 def edge_weights(graph: PropertyGraph) -> DataFrame:
@@ -39,7 +41,7 @@ def pagerank(graph: PropertyGraph, reset: float = 0.15, iterations: int = 10) ->
         ranks = None
         for done in range(0, iterations, ITERATIONS_PER_CHECKPOINT):
             ranks = walk.advance(ranks, min(ITERATIONS_PER_CHECKPOINT, iterations - done))
-    return _scaled(graph, ranks, reset)
+    return walk.ranked_vertices(ranks)
 
 
 def converged_pagerank(graph: PropertyGraph, reset: float = 0.15, tolerance: float = 0.01) -> DataFrame:
@@ -54,13 +56,17 @@ def converged_pagerank(graph: PropertyGraph, reset: float = 0.15, tolerance: flo
             earlier, ranks = ranks, walk.advance(ranks, ITERATIONS_PER_CHECKPOINT)
             if _error_bound(earlier, ranks, reset, allowed) <= allowed:
                 break
-    return _scaled(graph, ranks, reset)
+    return walk.ranked_vertices(ranks)
 
 
 @dataclass(frozen=True)
 class _Walk:
-    """Cached edges that carry ranks forward. Rank tables omit vertices without inflow, which have ``reset``."""
+    """Numbered vertices, and cached edges between those numbers that carry ranks forward.
 
+    Rank tables omit the vertices without inflow, whose rank is ``reset``.
+    """
+
+    vertices: DataFrame
     edges: DataFrame
     hubs: HeavyKeys
     reset: float
@@ -73,9 +79,14 @@ class _Walk:
                 .groupBy(F.col("dst").alias("id"))
                 .agg((self.reset + (1 - self.reset) * inflow).alias("rank"))
             )
-        spark = self.edges.sparkSession
-        with default_settings(spark, {SHUFFLE_PARTITIONS: shuffle_partitions(spark)}):
-            return checkpoint(ranks)
+        return checkpoint(ranks)
+
+    def ranked_vertices(self, ranks: DataFrame) -> DataFrame:
+        n_vertices = self.vertices.agg(F.count("*")).scalar()
+        above_reset = ranks.agg(F.zeroifnull(F.sum(F.col("rank") - self.reset))).scalar()
+        scaled = F.coalesce("_rank", F.lit(self.reset)) * n_vertices / (self.reset * n_vertices + above_reset)
+        joined = self.vertices.join(ranks.toDF(NUMBER, "_rank"), NUMBER, "left")
+        return joined.withColumn("pagerank", scaled).drop(NUMBER, "_rank")
 
     def _with_source_rank(self, ranks: DataFrame | None) -> DataFrame:
         if ranks is None:
@@ -88,15 +99,30 @@ class _Walk:
 def _walk(graph: PropertyGraph, reset: float) -> Iterator[_Walk]:
     if not 0 < reset < 1:
         raise ValueError("the reset probability must lie between 0 and 1")
-    # Saved, so that a lost part of the cache is rebuilt without the joins, and iterations have short plans.
-    edges = materialize(edge_weights(graph).select("src", "dst", "weight"))
-    hubs = graph.hubs("src")
+    spark = graph.vertices.sparkSession
+    partitions = shuffle_partitions(spark)
+    vertices, edges = _numbered(graph)
+    hubs = HeavyKeys.find(edges, ["src"])
     keys = hubs.join_keys(["src"])
-    placed = hubs.scatter(edges, ["src"]).repartition(shuffle_partitions(edges.sparkSession), *keys)
-    with persisted(placed.sortWithinPartitions(*keys)) as cached:
+    placed = hubs.scatter(edges, ["src"]).repartition(partitions, *keys)
+    weights = hubs.replicate(edges.groupBy("src").agg((1 / F.count("*")).alias("weight")), ["src"])
+    weighted = placed.join(weights.hint("merge"), keys)
+    with default_settings(spark, {SHUFFLE_PARTITIONS: partitions}), persisted(weighted) as cached:
         # Spark relies on the layout of a cached table only once it is filled.
         cached.count()
-        yield _Walk(cached, hubs, reset)
+        yield _Walk(vertices, cached, hubs, reset)
+
+
+def _numbered(graph: PropertyGraph) -> tuple[DataFrame, DataFrame]:
+    """The vertices with a number each, and the edges between the numbers.
+
+    Both are saved, so that a lost executor neither changes the numbering nor repeats the joins.
+    """
+    vertices = materialize(graph.vertices.withColumn(NUMBER, F.monotonically_increasing_id()))
+    edges = graph.raw_edges.select(*ENDS)
+    for end in ENDS:
+        edges = graph.attach(edges, end, vertices.select("id", NUMBER)).drop(end).withColumnRenamed(NUMBER, end)
+    return vertices, materialize(edges)
 
 
 def _error_bound(earlier: DataFrame, later: DataFrame, reset: float, allowed: float) -> float:
@@ -119,11 +145,3 @@ def _error_bound(earlier: DataFrame, later: DataFrame, reset: float, allowed: fl
     steps = max(0, math.ceil(math.log(allowed / 10 / whole_tail, decay)))
     head, tail = steps * relative, whole_tail * decay**steps
     return (head + tail) / (1 - head) if head < 1 else math.inf
-
-
-def _scaled(graph: PropertyGraph, ranks: DataFrame, reset: float) -> DataFrame:
-    n_vertices = graph.vertices.agg(F.count("*")).scalar()
-    above_reset = ranks.agg(F.zeroifnull(F.sum(F.col("rank") - reset))).scalar()
-    factor = n_vertices / (reset * n_vertices + above_reset)
-    joined = graph.vertices.join(ranks.withColumnRenamed("rank", "_rank"), "id", "left")
-    return joined.select(*graph.vertices.columns, (F.coalesce("_rank", F.lit(reset)) * factor).alias("pagerank"))
