@@ -1,3 +1,5 @@
+"""The files in these tests are made up, including the broken ones."""
+
 import csv
 import io
 from datetime import date

@@ -1,3 +1,5 @@
+"""The files and lines in these tests are made up, including the broken ones."""
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.ml.functions import vector_to_array

@@ -1,3 +1,5 @@
+"""All lines, replies and messages in these tests are made up, including the broken ones."""
+
 import operator
 import time
 from collections import Counter, defaultdict
@@ -9,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flintwork.operators.ml.logistic import fit_binary
 from flintwork.plans import streams, streams_sql
-from flintwork.plans.inputs import read_catalog
+from flintwork.plans.inputs import LibsvmVectors, read_catalog
 from flintwork.sources.tables import read_table, stream_table
 from flintwork.storage import Folder, shared_root
 from flintwork.streaming import windows, word_counts
@@ -19,6 +22,7 @@ from flintwork.streaming.conversion import GenerationPrompts, RunCode
 from flintwork.streaming.job import FileSinkJob, print_stream
 from flintwork.streaming.lines import SavedLines
 from flintwork.streaming.replay import replay
+from flintwork.streaming.scoring import LogisticScoring
 from flintwork.streaming.sources import directory_lines, socket_lines, with_arrival_time
 from tests.awkward_tables import at
 from tests.support import arrow_table, assert_matches_sql, assert_rows, frame, settings, stored_rows
@@ -223,6 +227,17 @@ def test_a_crashed_replay_carries_on_without_losing_or_doubling(spark, tmp_path,
         assert {row[0]: row[1] for row in result.collect()} == {"a": 3, "b": 1, "c": 1}
 
 
+def test_a_restarted_scorer_scores_alike_and_ignores_unseen_features(spark, awkward_dir, tmp_path):
+    inbox, model_path = Inbox(spark, tmp_path, "line_id bigint, line string"), str(tmp_path / "model")
+    fit_binary(LibsvmVectors.load(spark, awkward_dir).rows).save(model_path)
+    for lines in [(1, "0 1:2"), (2, "broken")], [(3, "7 1:2 2147483647:9")]:
+        inbox.drop(lines)
+        job = LogisticScoring(spark, str(tmp_path / "job"), model_path)
+        job.drain(inbox.stream)
+    first, second = job.result().orderBy("line_id").collect()
+    assert (first.line_id, second.line_id) == (1, 3) and first.probability == second.probability
+
+
 def test_a_long_run_stays_whole_whichever_block_changes(spark, tmp_path):
     # A made-up run whose chunks lie in three blocks. Each delivery changes one of them, or repeats a chunk.
     chunks = [(5000, "c"), (0, "a"), (9000, "e"), (5001, "d"), (5000, "c"), (1, "b")]
