@@ -8,8 +8,10 @@ here. The sample decides only where rows are processed, never which rows are ret
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flintwork.session import shuffle_partitions
@@ -18,6 +20,9 @@ from flintwork.sizing import is_small, will_broadcast
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 SHARDS_PER_PARTITION = 2
+CELLS_PER_SHARD = 4
+# One task writes this many rows in less time than it takes to deal them out to others.
+ROWS_PER_TASK = 100_000
 SHARD = "_shard"
 
 
@@ -33,11 +38,16 @@ class HeavyKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HeavyKeys":
-        """Look for heavy keys in one pass over the key columns. Small inputs have none."""
+        """Look for heavy keys in a sample of the key columns. Small inputs have none."""
         if is_small(rows):
             return cls({})
-        sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, seed=1)
-        counts = sample.groupBy("hash").count()
+        return cls.count(rows.select(*keys).sample(SAMPLE_FRACTION, seed=1), keys)
+
+    @classmethod
+    def count(cls, rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> "HeavyKeys":
+        """Find the heavy keys of all ``rows``, each of which stands for one row or for ``weight`` of them."""
+        size = F.count("*") if weight is None else F.sum(weight)
+        counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(size.alias("count"))
         all_shards = SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
         heavy = (
@@ -54,15 +64,21 @@ class HeavyKeys:
         """The columns on which a scattered and a replicated side are joined."""
         return [*keys, shard] if self else list(keys)
 
-    def scatter(self, rows: DataFrame, keys: Sequence[str], shard: str = SHARD) -> DataFrame:
-        """Give each row one of its key's shards.
+    def holds(self, keys: Sequence[str]) -> Column:
+        """Whether a row's key is one of the heavy ones."""
+        names = ", ".join(f"`{key}`" for key in keys)
+        return F.expr(f"xxhash64({names}) IN ({self._hashes})") if self else F.lit(False)
+
+    def scatter(self, rows: DataFrame, keys: Sequence[str], shard: str = SHARD, by: Column | None = None) -> DataFrame:
+        """Give each row one of its key's shards, chosen by the integer ``by``.
 
-        The shard follows from the partition that the row is in. Unlike a hash of the row, that separates
-        exact copies; unlike a random number, it comes out the same when a lost task is run again.
+        By default that is the partition which the row is in. It separates exact copies and comes out the same
+        when a lost task is run again, but leaves a partition's rows together: enough where each has few matches.
         """
         if not self:
             return rows
-        return self._with_shard_count(rows, keys, shard).withColumn(shard, F.spark_partition_id() % F.col(shard))
+        chosen = F.pmod(F.spark_partition_id() if by is None else by, F.col(shard)).cast("int")
+        return self._with_shard_count(rows, keys, shard).withColumn(shard, chosen)
 
     def replicate(self, rows: DataFrame, keys: Sequence[str], shard: str = SHARD) -> DataFrame:
         """Repeat each row once for every shard of its key."""
@@ -71,11 +87,14 @@ class HeavyKeys:
         every_shard = F.explode(F.sequence(F.lit(0), F.col(shard) - 1))
         return self._with_shard_count(rows, keys, shard).withColumn(shard, every_shard)
 
-    def _with_shard_count(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    @property
+    def _hashes(self) -> str:
         # Written as SQL, because thousands of literals would each take a call into the JVM.
-        hashes = ", ".join(f"{key}L" for key in self.shards)
+        return ", ".join(f"{key}L" for key in self.shards)
+
+    def _with_shard_count(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         counts = ", ".join(f"{key}L, {count}" for key, count in self.shards.items())
-        count = F.expr(f"if({name} IN ({hashes}), map({counts})[{name}], 1)")
+        count = F.expr(f"if({name} IN ({self._hashes}), map({counts})[{name}], 1)")
         return rows.withColumn(name, F.xxhash64(*keys)).withColumn(name, count)
 
 
@@ -97,28 +116,69 @@ def lookup_join(
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner equi-join in which either side, or both, may have heavy keys."""
+    """An inner equi-join in which either side, or both, may have heavy keys, stored in any order.
+
+    A key is heavy by the rows that it reads and writes, which even tiny inputs can make enormous. Its pairs
+    are cut into a grid by a hash of each side's rows. Exact copies, which no hash separates, are joined once
+    and repeated afterwards.
+    """
     _require_same_types(left, right, on)
-    if (is_small(left) and is_small(right)) or will_broadcast(left) or will_broadcast(right):
+    down, across = _grids(left, right, on)
+    if not down:
         return left.join(right, list(on))
-    on_left, on_right = HeavyKeys.find(left, on), HeavyKeys.find(right, on)
-    left_shard, right_shard = f"{SHARD}_left", f"{SHARD}_right"
-    left = on_right.replicate(on_left.scatter(left, on, left_shard), on, right_shard)
-    right = on_left.replicate(on_right.scatter(right, on, right_shard), on, left_shard)
-    keys = on_right.join_keys(on_left.join_keys(on, left_shard), right_shard)
-    return left.join(right, keys).drop(left_shard, right_shard)
+    is_heavy = down.holds(on)
+    light = left.where(~is_heavy).join(right.where(~is_heavy), list(on))
+
+    def dealt(side: DataFrame, cuts: HeavyKeys, name: str) -> DataFrame:
+        distinct = side.where(is_heavy).groupBy(*side.columns).agg(F.count("*").alias(f"{name}_copies"))
+        return cuts.scatter(distinct, on, name, by=_row_hash(side.columns))
+
+    cell, partitions = [*on, "_down", "_across"], shuffle_partitions(left.sparkSession)
+    rows = across.replicate(dealt(left, down, "_down"), on, "_across").repartition(partitions, *cell)
+    columns = down.replicate(dealt(right, across, "_across"), on, "_down").repartition(partitions, *cell)
+    copies = F.col("_down_copies") * F.col("_across_copies")
+    pairs = rows.join(columns, cell).select(*light.columns, copies.alias("_times"))
+    return light.union(repeat_rows(pairs, "_times", in_place=1))
 
 
-def repeat_rows(rows: DataFrame, times: str, per_task: int = 100_000) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, in_place: int = 1000) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, and drop that column.
 
-    Large counts are cut into portions and shuffled first, so no task writes all copies of one row.
+    Up to ``in_place`` copies are written where the row is. Larger counts are cut into portions and shuffled
+    first, so no task writes all copies of one row. ``rows`` are read once for either kind.
     """
-    total, done = F.col(times), F.col("_done")
-    portions = rows.where(total > 0).withColumn("_done", F.explode(F.sequence(F.lit(0), total - 1, F.lit(per_task))))
-    spread = portions.repartition(shuffle_partitions(rows.sparkSession), *portions.columns)
-    copies = F.array_repeat(F.lit(True), F.least(total - done, F.lit(per_task)).cast("int"))
-    return spread.withColumn("_copy", F.explode(copies)).drop(times, "_done", "_copy")
+    total, done, portion = F.col(times), F.col("_done"), F.lit(ROWS_PER_TASK)
+    portions = rows.where(total > in_place).withColumn("_done", F.explode(F.sequence(F.lit(0), total - 1, portion)))
+    spread = portions.repartition(shuffle_partitions(rows.sparkSession), _row_hash(portions.columns))
+    many = spread.withColumn(times, F.least(total - done, portion)).drop("_done")
+    copies = F.explode(F.array_repeat(F.lit(True), total.cast("int")))
+    return rows.where(total <= in_place).union(many).withColumn("_copy", copies).drop(times, "_copy")
+
+
+def _grids(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[HeavyKeys, HeavyKeys]:
+    """The heavy keys of a join, with the number of pieces to cut their left and their right rows into."""
+    key, joinable = F.xxhash64(*on).alias("hash"), reduce(and_, (F.isnotnull(name) for name in on))
+    sides = [side.where(joinable).select(key, F.lit(i).alias("side")) for i, side in enumerate((left, right))]
+    n_left, n_right = (F.count_if(F.col("side") == i).cast("double") for i in range(2))
+    keys = sides[0].union(sides[1]).groupBy("hash")
+    keys = keys.agg(((n_left + 1) / (n_right + 1)).alias("ratio"), (n_left * n_right + n_left + n_right).alias("work"))
+    large = keys.where(F.col("work") > ROWS_PER_TASK)
+    if large.isEmpty():
+        return HeavyKeys({}), HeavyKeys({})
+    share = F.col("work") / keys.agg(F.sum("work")).scalar()
+    cells = F.ceil(share * SHARDS_PER_PARTITION * shuffle_partitions(left.sparkSession))
+    down, across = {}, {}
+    for heavy in large.select("hash", "ratio", cells.alias("cells")).where(F.col("cells") > 1).collect():
+        # Several cells for each partition even out the chance with which they are hashed to partitions.
+        pieces = CELLS_PER_SHARD * heavy.cells
+        down[heavy.hash] = min(pieces, math.ceil(math.sqrt(pieces * heavy.ratio)))
+        across[heavy.hash] = math.ceil(pieces / down[heavy.hash])
+    return HeavyKeys(down), HeavyKeys(across)
+
+
+def _row_hash(columns: Sequence[str]) -> Column:
+    """Taken of the row as text, because not every type can be hashed."""
+    return F.xxhash64(F.struct(*columns).cast("string"))
 
 
 def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:

@@ -45,6 +45,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -68,6 +70,7 @@ def as_if_large(spark, monkeypatch):
     """Send small tables down the paths meant for large ones: no broadcasts, and common keys are salted."""
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "MIN_SAMPLED_ROWS", 1)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
     no_shortcuts = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from flintwork.operators.ordering import BLOCK_BITS, concat_in_order, with_offset
 from flintwork.operators.skew import SHARD, HeavyKeys, lookup_join, many_to_many_join, repeat_rows
 from flintwork.sizing import is_small
-from tests.support import assert_rows, frame, largest_partition_share, physical_plan
+from tests.support import assert_rows, frame, largest_partition_share, physical_plan, settings
 
 FAIR_SHARE = 0.3
 
@@ -67,9 +67,28 @@ def test_joins_that_salting_would_falsify_are_refused(spark):
         lookup_join(keys(spark), keys(spark).select(F.col("key").cast("int")), ["key"])
 
 
-def test_copies_of_one_row_are_written_by_many_tasks(spark):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"], ids=["shuffled", "broadcastable"])
+@pytest.mark.parametrize("variants", [(2000, 2000), (1, 2000), (1, 1)], ids=["distinct", "left copies", "all copies"])
+def test_a_heavy_key_that_is_stored_together_is_split(spark, broadcast_limit, variants):
+    def sorted_by_key(name, distinct):
+        rows = spark.range(0, 64_000, 1, 32)
+        return rows.select(F.greatest("id", F.lit(1999)).alias("key"), (F.col("id") % distinct).alias(name))
+
+    left, right = sorted_by_key("a", variants[0]), sorted_by_key("b", variants[1])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        joined, totals = many_to_many_join(left, right, ["key"]), (F.count("*"), F.sum(F.hash("key", "a", "b")))
+        assert_rows(joined.agg(*totals), left.join(right, "key").agg(*totals).collect())
+        assert largest_partition_share(joined) < FAIR_SHARE
+
+
+def test_rows_with_few_copies_are_not_moved(spark):
+    rows = spark.range(0, 80, 1, 4).select(F.spark_partition_id().alias("was_in"), (F.col("id") % 5).alias("n"))
+    assert repeat_rows(rows, "n").where(F.col("was_in") == F.spark_partition_id()).count() == 160
+
+
+def test_copies_of_one_row_are_written_by_many_tasks(spark, as_if_large):
     counts = [("many", 100_001), ("once", 1), ("portion", 100), ("never", 0)]
-    repeated = repeat_rows(frame(spark, counts, "name string, n bigint"), "n", per_task=100)
+    repeated = repeat_rows(frame(spark, counts, "name string, n bigint"), "n")
     assert_rows(repeated.groupBy("name").count(), counts[:3])
     assert largest_partition_share(repeated) < FAIR_SHARE
 
