@@ -117,8 +117,9 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> tuple[DataFrame, li
 
     stretches = F.coalesce(*[F.when(F.col("own_span") == span, winnow(F.col("words"), span)) for span in spans])
     starts = items.select("*", F.inline(stretches)).withColumn("start", F.explode(F.sequence("first", "last")))
+    whole = starts.where(F.col("start") + F.col("length") <= F.size("words"))
     passage = _passage(F.col("start"), F.col("length")).alias("passage")
-    return materialize(starts.select("fingerprint", passage, "length", "item_id").distinct()), spans
+    return materialize(whole.select("fingerprint", passage, "length", "item_id").distinct()), spans
 
 
 def _sieve(wanted: DataFrame) -> DataFrame:
