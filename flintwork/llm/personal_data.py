@@ -45,7 +45,7 @@ class SpanClassifier:
     reliabilities: Mapping[str, Mapping[str, float]]
 
     def accepted(self, proposed: Column, threshold: float) -> Column:
-        """Of an array of candidates, the base spans and those scored above ``threshold``, in order."""
+        """Of an array of candidates, in order: the base spans, and the widest that score above ``threshold``."""
         weights = self.weights
 
         @F.arrow_udf("array<double>")
@@ -60,7 +60,8 @@ class SpanClassifier:
             return span.dropFields("votes", "features").withField("score", F.when(span.base, 1.0).otherwise(score))
 
         judged = F.zip_with(proposed, scores(proposed.getField("features")), scored)
-        return spans.in_order(F.filter(judged, lambda span: span.base | (span.score > threshold)), KINDS)
+        likely = F.filter(judged, lambda span: span.base | (span.score > threshold))
+        return spans.in_order(spans.without_covered(likely), KINDS)
 
 
 def find_personal_data(docs: DataFrame, model: SpanClassifier | None = None, threshold: float = 0.5) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flintwork.functions.evaluation import computed_once
 from flintwork.llm import spans
-from flintwork.llm.columns import let, positions, running, text_of, unused_name
+from flintwork.llm.columns import let, positions, text_of, unused_name
 from flintwork.sizing import on_all_cores
 
 
@@ -59,7 +59,7 @@ ENTROPY_KIND = "entropy"
 CHARACTER_CLASSES = (
     CharacterClass("hexadecimal", string.hexdigits, 20, 3.0),
     CharacterClass("base32", string.ascii_uppercase + "234567", 16, 3.4),
-    CharacterClass("base64", string.ascii_letters + string.digits + "+/_-", 20, 3.8),
+    CharacterClass("base64", string.ascii_letters + string.digits + "+/_-", 20, 3.6),
 )
 
 # Runs that are not secret although they may look random.
@@ -69,7 +69,8 @@ ALLOW_LIST = (
     r"(?i)example|sample|dummy|placeholder|changeme|x{8}",  # stand-ins in documentation
     r"(?i)abcdefgh|01234567|12345678|qwertyui",  # alphabets and keyboard rows
     r"^[0-9+/_-]*+$",  # numbers
-    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|[+/_-][A-Za-z]?[0-9]*+(?![A-Za-z])|[+/_-])++[0-9]{0,4}$",  # words, paths
+    # words, identifiers and paths
+    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z])|[+/_-][A-Za-z]?[0-9]*+(?![A-Za-z])|[+/_-])++[0-9]{0,4}$",
 )
 
 
@@ -115,7 +116,7 @@ def find_secrets(
         base = [_base_findings(whole, pattern) for pattern in BASE_PATTERNS]
         return F.concat(*base, *[_entropy_findings(whole, each, allow_list) for each in classes])
 
-    return spans.in_order(_without_covered(let(text, find)), (*BASE_KINDS, ENTROPY_KIND))
+    return spans.in_order(spans.without_covered(let(text, find), "secret_start"), (*BASE_KINDS, ENTROPY_KIND))
 
 
 def peak_entropy(run: Column, characters: CharacterClass) -> Column:
@@ -181,16 +182,3 @@ def _finding(kind: str, match: Column, secret_start: Column, bits: Column) -> Co
         F.lit(kind != ENTROPY_KIND).alias("base"),
         bits.alias("bits"),
     )
-
-
-def _without_covered(findings: Column) -> Column:
-    """Sorted by start with the longest first, a secret is covered if an earlier one reaches as far."""
-    keyed = F.transform(findings, lambda own: F.struct(own.secret_start, -own.end, ~own.base, own.alias("finding")))
-
-    def sift(ordered: Column) -> Column:
-        def uncovered(reach: Column) -> Column:
-            return F.filter(ordered, lambda own, i: own.base | (i == 0) | (own.end > F.get(reach, i - 1)))
-
-        return let(running(ordered.end, F.greatest), uncovered)
-
-    return let(F.sort_array(keyed).getField("finding"), sift)

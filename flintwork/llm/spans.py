@@ -40,6 +40,20 @@ def in_order(spans: Column, kinds: Sequence[str]) -> Column:
     return F.sort_array(keyed).getField("span")
 
 
+def without_covered(spans: Column, start: str = "start") -> Column:
+    """Leave out the spans that lie within another, unless their flag ``base`` is set. ``start`` names that field."""
+    # Sorted by start with the longest first, a span is covered if an earlier one reaches as far.
+    keyed = F.transform(spans, lambda span: F.struct(span[start], -span.end, ~span.base, span.alias("span")))
+
+    def sift(ordered: Column) -> Column:
+        def uncovered(reach: Column) -> Column:
+            return F.filter(ordered, lambda span, i: span.base | (i == 0) | (span.end > F.get(reach, i - 1)))
+
+        return let(running(ordered.end, F.greatest), uncovered)
+
+    return let(F.sort_array(keyed).getField("span"), sift)
+
+
 def listing(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
