@@ -13,13 +13,19 @@ from pyspark.sql.types import StringType, StructField, StructType
 STRING_MARK = "s"
 END = "end"
 STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+# The reader refuses numbers of over 1,000 digits. Only their syntax matters here, so long runs of digits are cut.
+STRING_OR_LONG_DIGITS = r'(?s)("(?:[^"\\]++|\\.)*+"?)|([0-9]{20})[0-9]++'
 ESCAPE_OR_PLAIN_RUN = r"\\u[0-9A-F]{4}|\\.|[^\\]+"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse(text: Column | str) -> Column:
-    """The marked form of ``text`` if it is exactly one JSON value, otherwise null."""
-    marked = F.regexp_replace(text, STRING_TOKEN, f'"{STRING_MARK}$1')
+    """The marked form of ``text`` if it is exactly one JSON value, otherwise null.
+
+    Spark's reader follows arrays and objects to a depth of 999. Anything deeper counts as no JSON.
+    """
+    shortened = F.regexp_replace(text, STRING_OR_LONG_DIGITS, "$1$2")
+    marked = F.regexp_replace(shortened, STRING_TOKEN, f'"{STRING_MARK}$1')
     items = F.from_json(F.concat(F.lit("["), marked, F.lit(f',"{END}"]')), "array<string>", STRICT)
 
     def only_value(parsed: Column) -> Column:

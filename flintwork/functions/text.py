@@ -25,7 +25,9 @@ def split_words(line: Column | str) -> Column:
 
 def split_list(text: Column | str) -> Column:
     """The comma-separated items of ``text``, each stripped. Empty items are kept."""
-    return F.split(F.regexp_replace(strip(text), f"{ANY_WHITE_SPACE},{ANY_WHITE_SPACE}", ","), ",")
+    # A run of white space is tried only from its start, or each of its positions would scan the rest.
+    separator = f"(?:(?<![{WHITE_SPACE}]){ANY_WHITE_SPACE})?,{ANY_WHITE_SPACE}"
+    return F.split(strip(text), separator)
 
 
 def normalize_newlines(text: Column | str) -> Column:

@@ -6,8 +6,15 @@ from pyspark.sql import functions as F
 from flintwork.functions.text import fill_template, normalize_newlines, split_list, strip
 from flintwork.operators.ordering import concat_in_order, with_offset
 
-# The formats of a section marker (capturing its name and its tags) and of an entry's line in a listing.
-MARKER = r"# --- snippet: ([^\r\n]*), tags: ([^\r\n]*) ---"
+# A section marker: "# --- snippet: NAME, tags: TAGS ---" within one line, with the longest name and tags that fit.
+MARKER = (
+    # Only a line's first opening is tried, and each ", tags: " is ruled out by the text up to the next one. That
+    # keeps matching linear on lines of near misses.
+    r"(?<![^\r\n])(?>([^\r\n]*?)# --- snippet: )"
+    r"([^\r\n]*), tags: (?=(?:(?! ---)[^\r\n](?<!, tags: ))*+ ---)"
+    r"([^\r\n]*) ---"
+)
+# The format of an entry's line in a listing.
 LISTING_LINE = "- {name}: (Tags: {tags})"
 TAG_SEPARATOR = ", "
 
@@ -19,6 +26,8 @@ def build_catalog(files: DataFrame, suffix: str = ".py", marker: str = MARKER) -
     ``file_name``, ``name``, the array ``tags``, and ``body``: the stripped text up to the next marker, with
     LF for every line break. ``pos`` counts a library's entries from 0, by file name and place in the file.
 
+    ``marker`` captures three groups: any leading text that belongs to the section before, the name and the tags.
+
     Files, not entries, are numbered, and bodies are cut out only if a later step reads them.
     """
     name, text = F.col("file_name"), F.col("content")
@@ -29,13 +38,15 @@ def build_catalog(files: DataFrame, suffix: str = ".py", marker: str = MARKER) -
         F.split(text, marker).alias("between"),
     )
     numbered = with_offset(sections, ["library_id"], ["file_name"], F.zeroifnull(F.array_size("markers")), "first")
+    following = F.col("place") + 1
+    lead = F.regexp_extract(F.get("markers", following), marker, 1)
     return numbered.select("*", F.posexplode("markers").alias("place", "marker")).select(
         "library_id",
         (F.col("first") + F.col("place")).cast("int").alias("pos"),
         "file_name",
-        F.regexp_extract("marker", marker, 1).alias("name"),
-        split_list(F.regexp_extract("marker", marker, 2)).alias("tags"),
-        normalize_newlines(strip(F.get("between", F.col("place") + 1))).alias("body"),
+        F.regexp_extract("marker", marker, 2).alias("name"),
+        split_list(F.regexp_extract("marker", marker, 3)).alias("tags"),
+        normalize_newlines(strip(F.concat_ws("", F.get("between", following), lead))).alias("body"),
     )
 
 

@@ -13,7 +13,8 @@ from flintwork.sizing import reusable
 
 # The key under which a reply lists its names, and the Markdown fence that models like to put around JSON.
 SELECTION_KEY = "selected_snippets"
-JSON_FENCE = "(?s)```json\n(.*?)\n```"
+# A fence that is never closed takes the rest of the text, so that no later one searches it again.
+JSON_FENCE = "(?s)```json\n(.*?)\n```|(```json\n.*)"
 
 ENTRY_NAME = ["library_id", "name"]
 
@@ -39,7 +40,7 @@ def parse_selections(replies: DataFrame, key: str = SELECTION_KEY, keep: Sequenc
         selection_replies(replies)
         .select("request_id", "content", *keep)
         .dropDuplicates(["request_id"])
-        .withColumn("_reply", strict_json.parse(strip(F.regexp_replace("content", JSON_FENCE, "$1"))))
+        .withColumn("_reply", strict_json.parse(strip(F.regexp_replace("content", JSON_FENCE, "$1$2"))))
         .select(
             "request_id",
             strict_json.is_object(reply).alias("parsed"),

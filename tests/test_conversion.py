@@ -1,11 +1,16 @@
 """The requests, replies and messages in these tests are made up."""
 
+import re
+import time
+
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from flintwork.operators.conversion import messages
 from flintwork.operators.conversion.catalog import build_catalog
 from flintwork.operators.conversion.replies import with_clean_code, with_syntax_check
+from flintwork.operators.conversion.selection import parse_selections
 from flintwork.operators.conversion.workflow import Wording
 from flintwork.plans import conversion
 from tests import awkward_tables
@@ -34,9 +39,57 @@ def test_a_marker_takes_the_longest_name_and_tags(spark):
     assert_rows(build_catalog(files).select("name", "tags", "body"), [("A, tags: B", ["c --- d"], "rest")])
 
 
+@given(many(texts_from(["# --- snippet: ", ", tags: ", ", tags:", " ---", "---", "x", "\n", "\r"], 14), 200))
+def test_markers_are_those_of_the_plain_greedy_pattern(spark, texts):
+    expected = []
+    for number, text in enumerate(texts):
+        parts = re.split(r"# --- snippet: ([^\r\n]*), tags: ([^\r\n]*) ---", text)
+        bodies = [re.sub("\r\n?", "\n", body.strip()) for body in parts[3::3]]
+        expected += [(number, *entry) for entry in zip(parts[1::3], bodies)]
+    catalog = build_catalog(frame(spark, [(number, "a.py", text) for number, text in enumerate(texts)], FILES))
+    assert_rows(catalog.select("library_id", "name", "body"), expected)
+
+
+def parsed(spark, content):
+    reply = frame(spark, [(1, "selection", 0, content)], "request_id bigint, stage string, seq bigint, content string")
+    return parse_selections(reply).select("parsed", "names").first()
+
+
+@pytest.mark.parametrize(
+    "start, piece, end, entries",
+    [
+        ("# --- snippet: ", ", tags: ", "", 0),
+        ("", "# --- snippet: ", "", 0),
+        (marker("a", "b"), ", tags: ", "", 1),
+        ("# --- snippet: a, tags: b", " ", "c ---", 1),
+    ],
+)
+def test_long_near_misses_of_a_marker_take_linear_time(spark, start, piece, end, entries):
+    files = frame(spark, [(1, "a.py", start + piece * (2_000_000 // len(piece)) + end)], FILES)
+    started = time.monotonic()
+    assert len(build_catalog(files).collect()) == entries
+    assert time.monotonic() - started < 20
+
+
+def test_unclosed_fences_take_linear_time(spark):
+    started = time.monotonic()
+    assert parsed(spark, f"{FENCE}json\nx" * 250_000) == (False, [])
+    assert time.monotonic() - started < 20
+
+
+@pytest.mark.parametrize(
+    "other, valid",
+    [("1" * 1100, True), ("0" * 1100, False), ("[" * 998 + "]" * 998, True), ("[" * 999 + "]" * 999, False)],
+    ids=["long number", "leading zeros", "deepest nesting", "too deep"],
+)
+def test_extreme_json_values(spark, other, valid):
+    name = "7" * 30
+    assert parsed(spark, f'{{"other": {other}, "selected_snippets": ["{name}"]}}') == (valid, [name] * valid)
+
+
 def test_other_markers_and_suffixes(spark):
     files = frame(spark, [(1, "a.sql", "-- @top [x]\nSELECT 1"), (1, "b.py", "-- @no [x]")], FILES)
-    assert_rows(build_catalog(files, ".sql", r"-- @(\w+) \[(.*)\]"), [(1, 0, "a.sql", "top", ["x"], "SELECT 1")])
+    assert_rows(build_catalog(files, ".sql", r"()-- @(\w+) \[(.*)\]"), [(1, 0, "a.sql", "top", ["x"], "SELECT 1")])
 
 
 def test_listings_do_not_cut_out_bodies(spark, sample_dir):
