@@ -1,6 +1,7 @@
 """Jobs over CSV exports of people.
 
-The exports come from the table ``csv_files``, or from real files if ``csv_folder`` is given.
+The exports come from the table ``csv_files``, or from real files if ``csv_folder`` is given. Files that are
+too large to be held whole need ``large_files``, at the price that a CRLF inside quotes becomes LF.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,13 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from flintwork.functions.numbers import parse_integer, widen
 from flintwork.operators.skew import lookup_join
 from flintwork.sizing import on_all_cores, reusable
-from flintwork.sources.csv import list_csv_folder, parse_csv_files, read_csv_folder, split_by_schema
+from flintwork.sources.csv import (
+    list_csv_folder,
+    parse_csv_files,
+    read_csv_folder,
+    read_large_csv_files,
+    split_by_schema,
+)
 from flintwork.sources.parquet import replace_parquet
 from flintwork.sources.tables import read_table
 from flintwork.storage import output_path
@@ -26,10 +33,10 @@ EXPORT_SCHEMA = StructType(
 
 
 def csv_scan(
-    spark: SparkSession, data_dir: str, csv_folder: str | None = None, preview_rows: int = 5
+    spark: SparkSession, data_dir: str, csv_folder: str | None = None, preview_rows: int = 5, large_files: bool = False
 ) -> DataFrame:
     """All records of the exports as text columns, after printing a few as a preview."""
-    records = _records(spark, data_dir, csv_folder).drop("well_formed")
+    records = _records(spark, data_dir, csv_folder, large_files).drop("well_formed")
     if preview_rows:
         records.show(preview_rows)
     return records
@@ -41,9 +48,10 @@ def csv_adults_overwrite(
     output: str | None = None,
     csv_folder: str | None = None,
     older_than: int = 21,
+    large_files: bool = False,
 ) -> DataFrame:
     """Replace the saved table of adults by the name and age of everyone over 21 in the exports."""
-    adults = _adults(_records(spark, data_dir, csv_folder), older_than).select("name", "age")
+    adults = _adults(_records(spark, data_dir, csv_folder, large_files), older_than).select("name", "age")
     return replace_parquet(adults, output_path(spark, output, "adults"))
 
 
@@ -53,6 +61,7 @@ def csv_adults_by_city(
     output: str | None = None,
     csv_folder: str | None = None,
     older_than: int = 21,
+    large_files: bool = False,
 ) -> DataFrame:
     """Save the number and mean height of the exports' adults per city.
 
@@ -61,7 +70,7 @@ def csv_adults_by_city(
     """
     height = parse_integer("height")
     per_name = (
-        _adults(_records(spark, data_dir, csv_folder), older_than)
+        _adults(_records(spark, data_dir, csv_folder, large_files), older_than)
         .groupBy("name")
         .agg(F.count("*").alias("n"), F.count(height).alias("n_heights"), F.sum(widen(height)).alias("heights"))
     )
@@ -82,7 +91,11 @@ def csv_adults_by_city(
 
 
 def csv_typed_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, csv_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    csv_folder: str | None = None,
+    large_files: bool = False,
 ) -> DataFrame:
     """Load the exports into a typed table, quarantine what breaks the schema, and account for every file.
 
@@ -90,7 +103,7 @@ def csv_typed_load(
     """
     output = output_path(spark, output, "typed-load")
     files = read_table(spark, data_dir, "csv_files") if csv_folder is None else list_csv_folder(spark, csv_folder)
-    fitting, others = split_by_schema(reusable(_records(spark, data_dir, csv_folder)), EXPORT_SCHEMA)
+    fitting, others = split_by_schema(reusable(_records(spark, data_dir, csv_folder, large_files)), EXPORT_SCHEMA)
     loaded = replace_parquet(fitting, f"{output}/loaded")
     rejected = replace_parquet(others, f"{output}/quarantine")
 
@@ -108,9 +121,10 @@ def csv_typed_load(
     )
 
 
-def _records(spark: SparkSession, data_dir: str, csv_folder: str | None) -> DataFrame:
+def _records(spark: SparkSession, data_dir: str, csv_folder: str | None, large_files: bool) -> DataFrame:
     if csv_folder is not None:
-        return read_csv_folder(spark, csv_folder, EXPORT_SCHEMA.names)
+        read = read_large_csv_files if large_files else read_csv_folder
+        return read(spark, csv_folder, EXPORT_SCHEMA.names)
     return parse_csv_files(on_all_cores(read_table(spark, data_dir, "csv_files")), EXPORT_SCHEMA.names)
 
 

@@ -1,7 +1,7 @@
 """CSV files with a header, from a folder or from a table that holds one whole file per row.
 
 The dialect is RFC 4180: a field in double quotes may hold commas, line breaks and doubled quotes, and a
-backslash is plain text. Empty lines are skipped and empty fields are null. Both readers return
+backslash is plain text. Empty lines are skipped and empty fields are null. All readers return
 ``file_name``, one text column per field, and ``well_formed``, which is false when a record has more or
 fewer fields than the header. Missing fields are null and surplus ones are dropped.
 """
@@ -28,20 +28,23 @@ MALFORMED = "_malformed"
 
 
 def read_csv_folder(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a folder of CSV files. Files are streamed, so they may be of any size.
+    """Read a folder of CSV files exactly as ``parse_csv_files`` reads a table of them. A task holds a whole file."""
+    files = spark.read.text(path, wholetext=True).select(_file_name(), F.col("value").alias("content"))
+    return parse_csv_files(files, columns)
 
-    ``columns`` defaults to the header of one file. A file with another header fails the job. Line breaks
-    inside quoted fields come out as LF.
+
+def read_large_csv_files(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read a folder of CSV files of any size with Spark's own reader, which turns a quoted CRLF into LF.
+
+    ``columns`` defaults to the header of one file. A file with another header fails the job.
     """
     dialect = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
     columns = columns or spark.read.csv(path, **dialect).columns
     schema = StructType([StructField(name, StringType()) for name in [*columns, MALFORMED]])
     records = spark.read.csv(path, schema, columnNameOfCorruptRecord=MALFORMED, **dialect)
-    # Spark reports the name as part of a URI, in which a plus sign is not an encoded space.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     # Spark refuses a scan that reads nothing but the malformed text, so the flag reads a field as well.
     well_formed = F.concat(MALFORMED, or_empty(_column(columns[0]))).isNull()
-    return records.select(file_name.alias("file_name"), *map(_column, columns), well_formed.alias("well_formed"))
+    return records.select(_file_name(), *map(_column, columns), well_formed.alias("well_formed"))
 
 
 def list_csv_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -86,6 +89,11 @@ def split_by_schema(records: DataFrame, schema: StructType) -> tuple[DataFrame,
     return records.where(fits).withColumns(typed).drop("well_formed"), records.where(~fits)
 
 
+def _file_name() -> Column:
+    """Spark reports the name as part of a URI, in which a plus sign is not an encoded space."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def _column(name: str) -> Column:
     """Headers may hold dots and backticks, which Spark would take for syntax."""
     return F.col("`" + name.replace("`", "``") + "`")

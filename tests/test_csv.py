@@ -10,7 +10,13 @@ from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from flintwork.plans import csv_exports
-from flintwork.sources.csv import list_csv_folder, parse_csv_files, read_csv_folder, split_by_schema
+from flintwork.sources.csv import (
+    list_csv_folder,
+    parse_csv_files,
+    read_csv_folder,
+    read_large_csv_files,
+    split_by_schema,
+)
 from flintwork.sources.tables import read_table
 from tests.support import assert_rows, frame, many, physical_plan, stored_rows
 
@@ -50,16 +56,23 @@ def test_real_files_read_like_the_table(spark, sample_dir, tmp_path):
     files = stored_rows(sample_dir, "csv_files", "file_name", "content")
     for name, content in files:
         (tmp_path / name).write_bytes(content.encode())
-    with_lf = frame(spark, [(name, content.replace("\r\n", "\n")) for name, content in files], FILES)
     records = read_csv_folder(spark, str(tmp_path), csv_exports.EXPORT_SCHEMA.names)
-    assert_rows(records, parse_csv_files(with_lf).collect())
+    assert_rows(records, parse_csv_files(frame(spark, files, FILES)).collect())
     for job in csv_exports.csv_adults_by_city, csv_exports.csv_typed_load:
-        assert_rows(job(spark, sample_dir, csv_folder=str(tmp_path)), job(spark, sample_dir).collect())
+        expected = job(spark, sample_dir).collect()
+        for large_files in (False, True):
+            assert_rows(job(spark, sample_dir, csv_folder=str(tmp_path), large_files=large_files), expected)
 
 
-def test_folder_columns_come_from_the_header(spark, tmp_path):
+def test_quoted_line_breaks_in_real_files_survive(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'x,y\r\n"a\r\nb","c\r"\r\n')
+    assert_rows(read_csv_folder(spark, str(tmp_path)).select("x", "y"), [("a\r\nb", "c\r")])
+
+
+@pytest.mark.parametrize("read", [read_csv_folder, read_large_csv_files])
+def test_folder_columns_come_from_the_header(spark, tmp_path, read):
     (tmp_path / "a b+c.csv").write_text("x,y\n1,2\n3\n4,5,6\n")
-    records = read_csv_folder(spark, str(tmp_path))
+    records = read(spark, str(tmp_path))
     assert records.columns == ["file_name", "x", "y", "well_formed"]
     assert_rows(records.select("file_name").distinct(), [("a b+c.csv",)])
     assert_rows(list_csv_folder(spark, str(tmp_path)), [("a b+c.csv",)])
@@ -75,10 +88,11 @@ def test_any_header_and_any_declared_type(spark, tmp_path):
     assert others.count() == 2
 
 
-def test_folder_with_another_header_fails(spark, tmp_path):
+def test_columns_are_found_by_name_but_large_files_must_share_one_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("y,x\n1,2\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv_folder(spark, str(tmp_path), ["x", "y"]).collect()
+        read_large_csv_files(spark, str(tmp_path), ["x", "y"]).collect()
+    assert_rows(read_csv_folder(spark, str(tmp_path), ["x", "y"]), [("a.csv", "2", "1", True)])
 
 
 def test_scan_prints_a_preview(spark, sample_dir, capsys):
