@@ -1,131 +1,232 @@
-"""K-means on a vector column with Spark ML, and measures of its results."""
+"""K-means on a vector column, with the same result however the rows are partitioned, and its silhouette.
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+Spark ML draws its start per partition and cannot be given one, and a single draw can miss far outliers. Here the
+start is the clustering of a small weighted sample. Rows enter it by a seeded hash of their id, and the likelier
+the worse the centres so far serve them. Lloyd's rounds over all rows then refine that start once. Several numbers
+of clusters share every pass, and tasks exchange only sums per cluster.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from pyspark.ml.param import Param, Params
+from pyspark.ml.param.shared import HasFeaturesCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flintwork.operators.ml.points import Points
 from flintwork.operators.ml.scaling import assemble_and_scale
-from flintwork.sizing import is_small
+
+SAMPLE_ROWS, SAMPLE_ROWS_PER_CLUSTER = 2048, 40
+# The sample is drawn again for as long as that halves the cost, which outliers of several magnitudes can do.
+MAX_SAMPLES = 8
+ATTEMPTS_ON_SAMPLE = 4
 
 
 @dataclass(frozen=True)
 class Training:
-    """How k-means is trained: from parallel k-means++, until no centre moves more than ``tolerance``.
-
-    One start can end far from the best clustering, above all when there are outliers. So the best of several
-    ``starts`` is kept, with seeds counted up from ``seed``. Training time grows in proportion.
-    """
+    """Rounds end after ``iterations``, or when moving the centres saves less than ``tolerance`` of the cost."""
 
     seed: int = 1
     iterations: int = 20
     tolerance: float = 1e-4
-    starts: int = 4
 
 
-class BestKMeans(Estimator):
-    """Fits a plain ``KMeansModel`` that adds ``cluster``. Fewer distinct vectors than k give fewer centres."""
+@dataclass(frozen=True)
+class Clustering:
+    """Centres, and for the points nearest to each: their number, their mean and their summed squared distance."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+    costs: np.ndarray
+
+    @classmethod
+    def of(cls, centres: np.ndarray, totals: np.ndarray) -> "Clustering":
+        sizes, costs, sums = totals[:, :1], totals[:, 1], totals[:, 2:]
+        return cls(centres, sizes[:, 0], np.nan_to_num(np.divide(sums, sizes, centres.copy(), where=sizes > 0)), costs)
+
+    @property
+    def cost(self) -> float:
+        return float(self.costs.sum())
+
+    @property
+    def savings(self) -> np.ndarray:
+        """What moving each centre to its mean would take off the cost."""
+        return self.sizes * ((self.means - self.centres) ** 2).sum(axis=1)
+
+    def is_settled(self, training: Training) -> bool:
+        return self.cost == 0 or self.savings.sum() <= training.tolerance * self.cost
+
+
+def fit(
+    rows: DataFrame, key: str, ks: Sequence[int], training: Training = Training(), features: str = "features"
+) -> list[Clustering]:
+    """One clustering of at least one row for each k. Fewer distinct vectors than k give fewer centres."""
+    size, guide = max(SAMPLE_ROWS, SAMPLE_ROWS_PER_CLUSTER * max(ks)), None
+    for _ in range(MAX_SAMPLES):
+        sample, weights = _sample(rows, key, features, size, training.seed, guide)
+        found = _measure(rows, features, [_cluster_sample(sample, weights, k, training) for k in ks])
+        finest = found[int(np.argmax(ks))]
+        if sample.count < size or finest.cost == 0 or (guide is not None and 2 * finest.cost > guide.cost):
+            break
+        guide = finest
+    for _ in range(training.iterations):
+        moving = [i for i, each in enumerate(found) if not each.is_settled(training)]
+        if not moving:
+            break
+        for i, moved in zip(moving, _measure(rows, features, [found[i].means for i in moving])):
+            found[i] = moved
+    return found
+
+
+def nearest(features: str, centres: np.ndarray) -> Column:
+    """The number of the centre nearest to a vector, the lowest on ties."""
+
+    @F.arrow_udf("int")
+    def clusters(vectors: pa.Array) -> pa.Array:
+        return pa.array(Points.of(vectors).squared_distances(centres).argmin(axis=0), pa.int32())
+
+    return clusters(F.unwrap_udt(features))
+
+
+def silhouettes(rows: DataFrame, found: Sequence[Clustering], features: str = "features") -> list[float | None]:
+    """The mean squared-Euclidean silhouette of each clustering of ``rows``; ``None`` if they share one cluster.
+
+    The mean squared distance to a cluster's points is that to their mean plus their spread, so no pair is formed.
+    """
+
+    def summed(points: Points, each: Clustering) -> np.ndarray:
+        own, every = points.squared_distances(each.centres).argmin(axis=0), np.arange(points.count)
+        spreads = np.maximum(each.costs - each.savings, 0) / np.maximum(each.sizes, 1)
+        to_cluster = points.squared_distances(each.means) + spreads[:, None]
+        inside = to_cluster[own, every] * each.sizes[own] / np.maximum(each.sizes[own] - 1, 1)
+        to_cluster[own, every] = to_cluster[each.sizes == 0] = np.inf
+        outside = to_cluster.min(axis=0)
+        scored = (each.sizes[own] > 1) & (inside != outside)
+        return ((outside - inside)[scored] / np.maximum(inside, outside)[scored]).sum()
 
-    def __init__(self, k: int, training: Training = Training(), features: str = "features"):
-        super().__init__()
-        self.k, self.training, self.features = k, training, features
-
-    def _fit(self, dataset: DataFrame) -> KMeansModel:
-        seeds = range(self.training.seed, self.training.seed + self.training.starts)
-        return min(_for_each(seeds, self._fit_once, dataset), key=lambda model: model.summary.trainingCost)
-
-    def _fit_once(self, points: DataFrame, seed: int) -> KMeansModel:
-        estimator = KMeans(
-            k=self.k,
-            seed=seed,
-            maxIter=self.training.iterations,
-            tol=self.training.tolerance,
-            featuresCol=self.features,
-            predictionCol="cluster",
-            # The block solver fails when there are fewer distinct vectors than clusters.
-            solver="row",
-        )
-        model = estimator.fit(points)
-        if len(model.clusterCenters()) < self.k:
-            # A few far outliers can use up the default two sampling steps. Each further step finds new points.
-            model = estimator.setInitSteps(2 * self.k).fit(points)
-        return model
+    split = [i for i, each in enumerate(found) if np.count_nonzero(each.sizes) > 1]
+    sums = _sum(rows, features, lambda points: np.array([summed(points, found[i]) for i in split]), len(split))
+    scores = {i: float(total / found[i].sizes.sum()) for i, total in zip(split, sums)}
+    return [scores.get(i) for i in range(len(found))]
 
 
-@dataclass(frozen=True)
-class Candidate:
-    """A model for one number of clusters, with its scores."""
+class NearestCentre(Model, HasFeaturesCol, DefaultParamsReadable, DefaultParamsWritable):
+    """A pipeline stage that adds ``cluster``, and can be saved."""
 
-    k: int
-    model: KMeansModel
-    cost: float
-    silhouette: float | None
+    centres = Param(Params._dummy(), "centres", "the coordinates of each centre")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("cluster", nearest(self.getFeaturesCol(), np.array(self.getOrDefault(self.centres))))
+
+
+class SeededKMeans(Estimator):
+    """``fit`` for one k as a pipeline stage."""
+
+    def __init__(self, key: str, k: int, training: Training = Training(), features: str = "features"):
+        super().__init__()
+        self.key, self.k, self.training, self.features = key, k, training, features
+
+    def _fit(self, dataset: DataFrame) -> NearestCentre:
+        (found,) = fit(dataset, self.key, [self.k], self.training, self.features)
+        model = NearestCentre()
+        model.set(model.centres, found.centres.tolist())
+        model.set(model.featuresCol, self.features)
+        return model
 
 
 def fit_scaled_kmeans(
-    rows: DataFrame, features: Sequence[str], k: int, training: Training = Training()
+    rows: DataFrame, key: str, features: Sequence[str], k: int, training: Training = Training()
 ) -> PipelineModel:
     """One model that assembles numeric columns, scales them and clusters the scaled points."""
-    return Pipeline(stages=[*assemble_and_scale(features).getStages(), BestKMeans(k, training, "scaled")]).fit(rows)
+    return Pipeline(stages=[*assemble_and_scale(features).getStages(), SeededKMeans(key, k, training, "scaled")]).fit(rows)
 
 
-def silhouette(model: KMeansModel) -> float | None:
-    """The mean squared-Euclidean silhouette of the training points; ``None`` if they share one cluster."""
-    if np.count_nonzero(model.summary.clusterSizes) < 2:
-        return None
-    evaluator = ClusteringEvaluator(predictionCol="cluster", featuresCol=model.getFeaturesCol())
-    return evaluator.evaluate(model.summary.predictions)
+def _sum(rows: DataFrame, features: str, of_batch: Callable[[Points], np.ndarray], length: int) -> np.ndarray:
+    """The sum of an array over all batches. Tasks send only the cells that are not zero, and Spark adds them up."""
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = sum((of_batch(Points.of(batch[0])) for batch in batches), np.zeros(length))
+        yield pa.record_batch({"cell": np.flatnonzero(own), "value": own[own != 0]})
 
-def cost(model: KMeansModel) -> float:
-    """The summed squared distance of the training points to their nearest centres.
+    total = np.zeros(length)
+    if length:
+        partial = rows.select(F.unwrap_udt(features).alias("vector")).mapInArrow(add_up, "cell bigint, value double")
+        cells, values = partial.groupBy("cell").sum("value").toArrow().columns
+        total[cells.to_numpy()] = values.to_numpy()
+    return total
 
-    The model's own training cost is that of the centres before their last move.
-    """
-    moments = Summarizer.metrics("count", "mean", "variance").summary(F.col(model.getFeaturesCol()))
-    centres = model.clusterCenters()
-    return sum(
-        float((n - 1) * variance.toArray().sum() + n * mean.squared_distance(centres[cluster]))
-        for cluster, (n, mean, variance) in model.summary.predictions.groupBy("cluster").agg(moments).collect()
-    )
 
+def _totals(points: Points, centres: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+    """For each centre a row with the weight, the cost and the sum of its points."""
+    distances = points.squared_distances(centres)
+    own, k = distances.argmin(axis=0), len(centres)
+    costs = distances.min(axis=0) * (1 if weights is None else weights)
+    return np.column_stack([np.bincount(own, weights, k), np.bincount(own, costs, k), points.sums(own, k, weights)])
 
-def compare_cluster_counts(points: DataFrame, ks: Iterable[int], training: Training = Training()) -> list[Candidate]:
-    """Train and score a model for each k: best silhouette first, and the smaller k on ties.
 
-    A k above the number of distinct vectors is left out.
-    """
+def _measure(rows: DataFrame, features: str, models: Sequence[np.ndarray]) -> list[Clustering]:
+    """One pass that assigns all rows under each set of centres."""
+    ends, width = np.cumsum([len(centres) for centres in models]), models[0].shape[1] + 2
 
-    def attempt(rows: DataFrame, k: int) -> Candidate | None:
-        model = BestKMeans(k, training).fit(rows)
-        return Candidate(k, model, cost(model), silhouette(model)) if len(model.clusterCenters()) == k else None
+    def of_batch(points: Points) -> np.ndarray:
+        return np.concatenate([_totals(points, centres) for centres in models]).ravel()
 
-    candidates = filter(None, _for_each(ks, attempt, points))
-    return sorted(candidates, key=lambda found: (found.silhouette is None, -(found.silhouette or 0), found.k))
+    totals = _sum(rows, features, of_batch, ends[-1] * width).reshape(-1, width)
+    return list(map(Clustering.of, models, np.split(totals, ends)))
 
 
-def centre_table(spark: SparkSession, model: KMeansModel, size: int) -> DataFrame:
-    """The model as rows of ``cluster``, ``position`` and ``centre``, for the first ``size`` positions."""
-    centres = np.array(model.clusterCenters())[:, :size]
-    clusters, positions = np.indices(centres.shape, dtype=np.int32)
-    columns = {"cluster": clusters.ravel(), "position": positions.ravel(), "centre": centres.ravel()}
-    return spark.createDataFrame(pa.table(columns))
+def _sample(
+    rows: DataFrame, key: str, features: str, size: int, seed: int, guide: Clustering | None
+) -> tuple[Points, np.ndarray]:
+    """A priority sample (Duffield and others, 2007), and for how many rows each of its points stands.
 
+    Under a ``guide``, a row's importance is its share of the cost plus its share of its cluster.
+    """
 
-def _for_each(choices: Iterable[int], fit: Callable[[DataFrame, int], Any], points: DataFrame) -> list:
-    """Fit once per choice. Small fits run side by side; a large one needs all cores and cache for itself."""
-    if not is_small(points):
-        return [fit(points, choice) for choice in choices]
-    with ThreadPoolExecutor() as pool:
-        fits = [pool.submit(inheritable_thread_target(points.sparkSession)(fit), points, one) for one in choices]
-    return [future.result() for future in fits]
+    @F.arrow_udf("double")
+    def importance(vectors: pa.Array) -> pa.Array:
+        distances = Points.of(vectors).squared_distances(guide.centres)
+        peers = len(guide.centres) * guide.sizes[distances.argmin(axis=0)]
+        return pa.array(distances.min(axis=0) / guide.cost + 1 / peers)
+
+    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) + 1) / 2**53
+    vector = F.unwrap_udt(features).alias("vector")
+    rated = rows.select(vector, (F.lit(1.0) if guide is None else importance(vector)).alias("importance"), key)
+    drawn = rated.withColumn("priority", F.col("importance") / chance).orderBy(F.desc("priority"), key).limit(size + 1)
+    table = drawn.toArrow()
+    threshold = table["priority"][size].as_py() if len(table) > size else 0.0
+    weights = np.maximum(threshold / table["importance"][:size].to_numpy(), 1)
+    return Points.of(table["vector"][:size].combine_chunks()), weights
+
+
+def _cluster_sample(points: Points, weights: np.ndarray, k: int, training: Training) -> np.ndarray:
+    """The best centres that a few attempts find for the weighted sample, in memory."""
+    random, attempts = np.random.default_rng(training.seed), []
+    for _ in range(ATTEMPTS_ON_SAMPLE):
+        centres = _spread_centres(points, weights, k, random)
+        for _ in range(training.iterations + 1):
+            found = Clustering.of(centres, _totals(points, centres, weights))
+            if found.is_settled(training):
+                break
+            centres = found.means
+        attempts.append(found)
+    return min(attempts, key=lambda attempt: attempt.cost).centres
+
+
+def _spread_centres(points: Points, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: each centre is the best of a few points that are drawn by their cost."""
+    centres = [points.row(random.choice(points.count, p=weights / weights.sum()))]
+    costs = weights * points.squared_distances(centres)[0]
+    while len(centres) < k and costs.any():
+        drawn = [points.row(number) for number in random.choice(points.count, 4, p=costs / costs.sum())]
+        lowered = np.minimum(costs, weights * points.squared_distances(drawn))
+        best = lowered.sum(axis=1).argmin()
+        centres.append(drawn[best])
+        costs = lowered[best]
+    return np.array(centres)

@@ -8,12 +8,13 @@ from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flintwork.operators.ml.feature_index import FeatureIndex
+
 BINARY_CLASSES = (0, 1)
 INTERCEPT_POSITION = -1
 
@@ -49,10 +50,10 @@ def score_binary(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def weight_table(spark: SparkSession, weights: np.ndarray, intercept: float) -> DataFrame:
+def weight_table(spark: SparkSession, index: FeatureIndex, weights: np.ndarray, intercept: float) -> DataFrame:
     """A linear model as rows of ``position`` and ``weight``, with the intercept at position -1."""
-    positions = np.arange(INTERCEPT_POSITION, len(weights), dtype=np.int32)
-    return spark.createDataFrame(pa.table({"position": positions, "weight": np.append(intercept, weights)}))
+    rows = index.all_positions(spark, weights[None]).select("position", F.col("values")[0].alias("weight"))
+    return rows.union(spark.range(1).select(F.lit(INTERCEPT_POSITION), F.lit(intercept)))
 
 
 def confusion_matrix(scored: DataFrame, classes: Sequence[int] = BINARY_CLASSES) -> DataFrame:

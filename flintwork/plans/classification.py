@@ -1,4 +1,7 @@
-"""Jobs that train and apply logistic regressions on ``libsvm_lines`` and ``feature_rows``."""
+"""Jobs that train and apply logistic regressions on ``libsvm_lines`` and ``feature_rows``.
+
+With a ``path``, the LIBSVM jobs read the text files there instead of the table.
+"""
 
 from collections.abc import Sequence
 
@@ -7,35 +10,63 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
 from flintwork.operators.ml import logistic
+from flintwork.operators.ml.logistic import Training
 from flintwork.plans.inputs import POINT_FEATURES, LibsvmVectors, usable_points
 from flintwork.sources.literals import empty_table
 
 
-def libsvm_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def libsvm_logistic(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    iterations: int = Training.iterations,
+    penalty: float = Training.penalty,
+) -> DataFrame:
     """Train a logistic regression on the LIBSVM lines labelled 0 or 1, and score those lines."""
-    vectors = LibsvmVectors.load(spark, data_dir)
+    vectors = LibsvmVectors.load(spark, data_dir, path)
     if not vectors.n_binary:
         return empty_table(spark, "line_id bigint, label double, margin double, probability double, prediction int")
     examples = logistic.binary_examples(vectors.rows)
-    return logistic.score_binary(logistic.fit_binary(examples), examples).drop("features")
+    model = logistic.fit_binary(examples, Training(iterations, penalty))
+    return logistic.score_binary(model, examples).drop("features")
 
 
-def libsvm_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def libsvm_logistic_coefficients(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    iterations: int = Training.iterations,
+    penalty: float = Training.penalty,
+) -> DataFrame:
     """The trained regression's weights in the features' own units, with the intercept at position -1."""
-    vectors = LibsvmVectors.load(spark, data_dir)
+    vectors = LibsvmVectors.load(spark, data_dir, path)
     if not vectors.n_binary:
-        return logistic.weight_table(spark, np.zeros(vectors.size), 0.0)
-    model = logistic.fit_binary(vectors.rows)
-    return logistic.weight_table(spark, model.coefficients.toArray()[: vectors.size], model.intercept)
+        return logistic.weight_table(spark, vectors.index, np.zeros(len(vectors.index)), 0.0)
+    model = logistic.fit_binary(vectors.rows, Training(iterations, penalty))
+    return logistic.weight_table(spark, vectors.index, model.coefficients.toArray(), model.intercept)
 
 
-def libsvm_logistic_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def libsvm_logistic_confusion(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    iterations: int = Training.iterations,
+    penalty: float = Training.penalty,
+) -> DataFrame:
     """The training lines counted by true and predicted class."""
-    return logistic.confusion_matrix(libsvm_logistic(spark, data_dir)).withColumnRenamed("n", "n_lines")
+    scored = libsvm_logistic(spark, data_dir, path, iterations, penalty)
+    return logistic.confusion_matrix(scored).withColumnRenamed("n", "n_lines")
 
 
-def multinomial_logistic(spark: SparkSession, data_dir: str, classes: Sequence[int] = (0, 1, 2)) -> DataFrame:
+def multinomial_logistic(
+    spark: SparkSession,
+    data_dir: str,
+    classes: Sequence[int] = (0, 1, 2),
+    iterations: int = Training.iterations,
+    penalty: float = Training.penalty,
+) -> DataFrame:
     """Train a regression with several classes on the labelled points, and classify all points."""
     assembler = VectorAssembler(inputCols=list(POINT_FEATURES), outputCol="features")
     points = assembler.transform(usable_points(spark, data_dir)).select("row_id", "label", "features")
-    return logistic.MultinomialClassifier.fit(points, classes).score(points).drop("features")
+    classifier = logistic.MultinomialClassifier.fit(points, classes, Training(iterations, penalty))
+    return classifier.score(points).drop("features")

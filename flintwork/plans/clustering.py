@@ -1,7 +1,9 @@
-"""Jobs that find or score clusters in ``libsvm_lines``, ``feature_rows`` and ``embeddings``."""
+"""Jobs that find or score clusters in ``libsvm_lines``, ``feature_rows`` and ``embeddings``.
+
+With a ``path``, the LIBSVM jobs read the text files there instead of the table.
+"""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -9,53 +11,55 @@ from pyspark.sql import functions as F
 
 from flintwork.functions.numbers import is_finite
 from flintwork.operators.ml import centres, kmeans
-from flintwork.operators.ml.kmeans import BestKMeans, Training
+from flintwork.operators.ml.kmeans import Training
 from flintwork.operators.ml.scaling import ColumnScaling
 from flintwork.plans.inputs import POINT_FEATURES, LibsvmVectors, usable_points
 from flintwork.sources.literals import empty_table
 from flintwork.sources.tables import read_table
 
 
-def libsvm_kmeans(spark: SparkSession, data_dir: str, k: int = 2, starts: int = Training.starts) -> DataFrame:
+def libsvm_kmeans(spark: SparkSession, data_dir: str, path: str | None = None, k: int = 2, seed: int = 1) -> DataFrame:
     """Cluster the LIBSVM lines by k-means, assign every line, and score the result by its silhouette."""
-    vectors = LibsvmVectors.load(spark, data_dir)
+    vectors = LibsvmVectors.load(spark, data_dir, path)
     if not vectors.n_lines:
         return empty_table(spark, "line_id bigint, label double, cluster int, silhouette double")
-    model = BestKMeans(k, Training(starts=starts)).fit(vectors.rows)
-    score = F.lit(kmeans.silhouette(model)).cast("double").alias("silhouette")
-    return model.transform(vectors.rows).select("line_id", "label", "cluster", score)
+    (found,) = kmeans.fit(vectors.rows, "line_id", [k], Training(seed))
+    score = F.lit(kmeans.silhouettes(vectors.rows, [found])[0]).cast("double").alias("silhouette")
+    return vectors.rows.select("line_id", "label", kmeans.nearest("features", found.centres).alias("cluster"), score)
 
 
-def libsvm_kmeans_centres(spark: SparkSession, data_dir: str, k: int = 2, starts: int = Training.starts) -> DataFrame:
+def libsvm_kmeans_centres(
+    spark: SparkSession, data_dir: str, path: str | None = None, k: int = 2, seed: int = 1
+) -> DataFrame:
     """Cluster the LIBSVM lines by k-means and export the model: its centres and its clusters' sizes."""
-    vectors = LibsvmVectors.load(spark, data_dir)
+    vectors = LibsvmVectors.load(spark, data_dir, path)
     if not vectors.n_lines:
         return empty_table(spark, "cluster int, position int, centre double, n_lines bigint")
-    model = BestKMeans(k, Training(starts=starts)).fit(vectors.rows)
-    sizes = F.lit(model.summary.clusterSizes).cast("array<bigint>")
-    return kmeans.centre_table(spark, model, vectors.size).withColumn("n_lines", sizes[F.col("cluster")])
+    (found,) = kmeans.fit(vectors.rows, "line_id", [k], Training(seed))
+    sizes = F.lit(found.sizes.tolist()).cast("array<bigint>")
+    return _centre_table(vectors, found).withColumn("n_lines", sizes[F.col("cluster")])
 
 
 def libsvm_kmeans_choose_k(
-    spark: SparkSession, data_dir: str, ks: Sequence[int] = (2, 3, 4, 5, 6), starts: int = 2
+    spark: SparkSession, data_dir: str, path: str | None = None, ks: Sequence[int] = (2, 3, 4, 5, 6), seed: int = 1
 ) -> DataFrame:
-    """Train k-means for several numbers of clusters, and mark the one with the best silhouette as chosen."""
-    vectors = LibsvmVectors.load(spark, data_dir)
-    possible = [k for k in ks if k <= vectors.n_lines]
-    candidates = kmeans.compare_cluster_counts(vectors.rows, possible, Training(starts=starts))
-    reports = [
-        kmeans.centre_table(spark, found.model, vectors.size).select(
-            F.lit(found.k), "*", F.lit(found.cost), F.lit(found.silhouette), F.lit(found is candidates[0])
-        )
-        for found in candidates
-    ]
-    schema = "k int, cluster int, position int, centre double, cost double, silhouette double, chosen boolean"
-    return reduce(lambda whole, report: whole.union(report), reports, empty_table(spark, schema))
+    """Train k-means for several numbers of clusters, and mark the one with the best silhouette as chosen.
 
-
-def embedding_kmeans(
-    spark: SparkSession, data_dir: str, k: int = 10, starts: int = Training.starts, dimensions: int = 64
-) -> DataFrame:
+    All share their passes over the data. A k above the number of distinct vectors is left out.
+    """
+    schema = "k int, cluster int, position int, centre double, cost double, silhouette double, chosen boolean"
+    report, vectors = empty_table(spark, schema), LibsvmVectors.load(spark, data_dir, path)
+    fitted = kmeans.fit(vectors.rows, "line_id", ks, Training(seed)) if vectors.n_lines else []
+    possible = {k: found for k, found in zip(ks, fitted) if len(found.centres) == k}
+    scores = dict(zip(possible, kmeans.silhouettes(vectors.rows, list(possible.values()))))
+    chosen = min(scores, key=lambda k: (scores[k] is None, -(scores[k] or 0), k), default=None)
+    for k, found in possible.items():
+        ratings = F.lit(found.cost), F.lit(scores[k]), F.lit(k == chosen)
+        report = report.union(_centre_table(vectors, found).select(F.lit(k), "*", *ratings))
+    return report
+
+
+def embedding_kmeans(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 1, dimensions: int = 64) -> DataFrame:
     """Cluster the dense embeddings that are complete and finite."""
     complete = F.array_size("embedding") == dimensions
     points = (
@@ -65,11 +69,11 @@ def embedding_kmeans(
     )
     if points.isEmpty():
         return empty_table(spark, "vec_id bigint, cluster int")
-    return BestKMeans(k, Training(starts=starts)).fit(points).transform(points).select("vec_id", "cluster")
+    return kmeans.SeededKMeans("vec_id", k, Training(seed)).fit(points).transform(points).select("vec_id", "cluster")
 
 
 def scaled_kmeans(
-    spark: SparkSession, data_dir: str, k: int = 2, starts: int = Training.starts, model_path: str | None = None
+    spark: SparkSession, data_dir: str, k: int = 2, seed: int = 1, model_path: str | None = None
 ) -> DataFrame:
     """Assemble, scale and cluster the measurements in one fit, so that their units do not decide the result.
 
@@ -78,7 +82,7 @@ def scaled_kmeans(
     points = usable_points(spark, data_dir)
     if points.isEmpty():
         return empty_table(spark, "row_id bigint, scaled1 double, scaled2 double, cluster int")
-    model = kmeans.fit_scaled_kmeans(points, POINT_FEATURES, k, Training(starts=starts))
+    model = kmeans.fit_scaled_kmeans(points, "row_id", POINT_FEATURES, k, Training(seed))
     if model_path is not None:
         model.save(model_path)
     scaled = vector_to_array("scaled")
@@ -104,6 +108,12 @@ def silhouette_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return centres.silhouette_by_group(usable_points(spark, data_dir), POINT_FEATURES, "label")
 
 
+def _centre_table(vectors: LibsvmVectors, found: kmeans.Clustering) -> DataFrame:
+    positions = vectors.index.all_positions(vectors.rows.sparkSession, found.centres)
+    coordinates = positions.select("position", F.posexplode("values").alias("cluster", "centre"))
+    return coordinates.select("cluster", "position", "centre")
+
+
 def _scaled_points(spark: SparkSession, data_dir: str) -> DataFrame:
     points = usable_points(spark, data_dir)
     return ColumnScaling.fit(points, POINT_FEATURES).apply(points)

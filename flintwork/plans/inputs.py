@@ -6,41 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintwork.operators.conversion.catalog import build_catalog
+from flintwork.operators.ml.feature_index import FeatureIndex
 from flintwork.operators.ml.logistic import BINARY_CLASSES
 from flintwork.operators.ml.scaling import finite_rows
-from flintwork.sizing import for_many_passes, on_all_cores
+from flintwork.sizing import on_all_cores
 from flintwork.sources import libsvm
 from flintwork.sources.tables import read_table
-from flintwork.storage import materialize
+from flintwork.storage import persisted
 
 POINT_FEATURES = ("feature1", "feature2")
-# Spark ML broadcasts models as dense vectors. At this size, one takes 128 MB.
-MAX_MODEL_FEATURES = 2**24
 
 
 @dataclass(frozen=True)
 class LibsvmVectors:
-    """The valid LIBSVM lines as ``line_id``, ``label`` and ``features``, with what training must know."""
+    """The valid LIBSVM lines as ``line_id``, ``label`` and ``features``, with what training must know.
+
+    The vectors have the positions of ``index``.
+    """
 
     rows: DataFrame
-    size: int
+    index: FeatureIndex
     n_lines: int
     n_binary: int
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "LibsvmVectors":
+    def load(cls, spark: SparkSession, data_dir: str, path: str | None = None) -> "LibsvmVectors":
         """Keep the vectors in shared storage, so that neither training nor a lost executor parses again."""
-        examples = materialize(libsvm_examples(spark, data_dir))
-        binary = F.count_if(F.col("label").isin(*BINARY_CLASSES))
-        size, n_lines, n_binary = examples.agg(libsvm.greatest_index(), F.count("*"), binary).first()
-        if size > MAX_MODEL_FEATURES:
-            raise ValueError(f"index {size} is too great for a model; renumber or hash the features first")
-        return cls(for_many_passes(libsvm.materialize_features(examples, size)), size, n_lines, n_binary)
-
-
-def libsvm_examples(spark: SparkSession, data_dir: str, size: int | None = None) -> DataFrame:
-    """The valid lines of ``libsvm_lines``. Parsing costs far more than reading Parquet, so do it once."""
-    return libsvm.valid_lines(on_all_cores(read_table(spark, data_dir, "libsvm_lines")), size)
+        with persisted(libsvm_examples(spark, data_dir, path=path)) as examples:
+            binary = F.count_if(F.col("label").isin(*BINARY_CLASSES))
+            size, n_lines, n_binary = examples.agg(libsvm.greatest_index(), F.count("*"), binary).first()
+            index = FeatureIndex.of(examples, size)
+            rows = libsvm.materialize_features(index.renumber(examples), len(index))
+        return cls(rows, index, n_lines, n_binary)
+
+
+def libsvm_examples(spark: SparkSession, data_dir: str, size: int | None = None, path: str | None = None) -> DataFrame:
+    """The valid lines of ``libsvm_lines``, or of the text files at ``path``. Parsing is costly, so do it once."""
+    lines = read_table(spark, data_dir, "libsvm_lines") if path is None else libsvm.read_lines(spark, path)
+    return libsvm.valid_lines(on_all_cores(lines), size)
 
 
 def usable_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The streaming jobs run over stored tables, and their batch counterparts.
 
-These functions feed a whole table to a job of ``flintwork.streaming`` and return what that job saved.
+These functions feed a whole table to a job of ``flintwork.streaming`` and return what that job saved. Called
+again with the same ``output``, they add exactly the rows of the files that have reached the table since.
 To run the same job on live data, give its ``run`` method a live stream instead.
 """
 
@@ -11,21 +12,23 @@ from pyspark.sql import functions as F
 
 from flintwork.operators.conversion.catalog import list_catalogs
 from flintwork.operators.ml.centres import group_centres
-from flintwork.operators.ml.logistic import fit_binary
+from flintwork.operators.ml.logistic import Training, fit_binary
 from flintwork.operators.ml.scaling import ColumnScaling
 from flintwork.operators.words import count_words, estimate_vocabulary
 from flintwork.plans.inputs import POINT_FEATURES, LibsvmVectors, read_catalog, usable_points
 from flintwork.sources.literals import empty_table
 from flintwork.sources.parquet import replace_parquet
 from flintwork.sources.tables import read_table, stream_table
-from flintwork.storage import Folder, materialize, output_path
+from flintwork.storage import output_path
 from flintwork.streaming import conversion, scoring, windows
 from flintwork.streaming import word_counts as counting
-from flintwork.streaming.replay import delivery_count, hourly, in_time_order, interleaved, replay, replay_table
+from flintwork.streaming.fixed_table import FixedTable
+from flintwork.streaming.job import StreamJob
+from flintwork.streaming.replay import hourly, replay_in_order, replay_in_parts
 from flintwork.streaming.sources import socket_lines
 
-# Into how many batches a replay cuts a table at least: for jobs that update results, and those that append.
-UPDATING_BATCHES, APPENDING_BATCHES = 3, 2
+# The jobs that publish running results get a table in at least this many batches.
+PARTS = 3
 MESSAGE_COLUMNS = ("run_id", "seq", "content")
 
 Longest = tuple[int, str]
@@ -59,8 +62,7 @@ def stream_batch_word_counts(
 ) -> DataFrame:
     """Count the words of the line stream afresh for every second of arrival time."""
     job = counting.PerBatchWordCounts(spark, _folder(spark, output), preview_rows=preview_rows)
-    job.drain(stream_table(spark, data_dir, "stream_lines").select("arrived_at", "value"))
-    return job.result()
+    return _drain(job, data_dir, "stream_lines", "arrived_at", "value")
 
 
 def stream_running_word_counts(
@@ -68,26 +70,25 @@ def stream_running_word_counts(
 ) -> DataFrame:
     """Keep a running count of every word, and publish the whole table after each batch."""
     job = counting.RunningWordCounts(spark, _folder(spark, output), preview_rows=preview_rows)
-    return replay_table(job, data_dir, "stream_lines", ["value"], UPDATING_BATCHES)
+    return replay_in_parts(_lines(spark, data_dir, "value"), job, PARTS)
 
 
 def stream_word_counts_to_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep running word counts in Parquet across stops and restarts, writing only the words that changed."""
+    """Keep running word counts in Parquet across stops and restarts, writing only the words that changed.
+
+    The job is restarted before its last part. At the end, the counts are published in the subfolder ``current``.
+    """
     job = counting.UpsertedWordCounts(spark, _folder(spark, output))
-    lines = _lines(spark, data_dir, "value")
-    return replay(lines, job, interleaved(delivery_count(lines, UPDATING_BATCHES)))
+    replay_in_parts(_lines(spark, data_dir, "value"), job, PARTS, per_run=PARTS - 1)
+    return job.publish()
 
 
 def stream_sliding_word_counts(
     spark: SparkSession, data_dir: str, output: str | None = None, preview_rows: int = 0
 ) -> DataFrame:
-    """Count each word over the last 30 seconds of arrivals, every 10 seconds.
-
-    Lines are replayed in the order in which they arrived, so none is late and ended windows can be evicted.
-    """
-    job = counting.SlidingWordCounts(spark, _folder(spark, output), lateness="0 seconds", preview_rows=preview_rows)
-    lines = _lines(spark, data_dir, "arrived_at", "value")
-    return replay(lines, job, in_time_order(lines, "arrived_at", delivery_count(lines, UPDATING_BATCHES)))
+    """Count each word over the last 30 seconds of arrivals, every 10 seconds."""
+    job = counting.SlidingWordCounts(spark, _folder(spark, output), preview_rows=preview_rows)
+    return _drain(job, data_dir, "stream_lines", "arrived_at", "value")
 
 
 def stream_socket_word_counts(
@@ -106,26 +107,25 @@ def stream_frequent_words_approx(
 ) -> DataFrame:
     """Track the frequent words approximately, with a state that does not grow with the vocabulary."""
     job = counting.FrequentWords(spark, _folder(spark, output), support)
-    return replay_table(job, data_dir, "stream_lines", ["value"], UPDATING_BATCHES)
+    return replay_in_parts(_lines(spark, data_dir, "value"), job, PARTS)
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count hourly deliveries of lines per five minutes of event time, waiting ten minutes for late ones."""
     job = windows.WindowCounts(spark, _folder(spark, output))
-    return replay(_lines(spark, data_dir, "arrived_at", "event_time"), job, hourly("arrived_at"))
+    return replay_in_order(_lines(spark, data_dir, "arrived_at", "event_time"), job, hourly("arrived_at"))
 
 
 def stream_late_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the lines that the five-minute counts lose, because they come too late or have no event time."""
     job = windows.LateLines(spark, _folder(spark, output))
-    return replay(_lines(spark, data_dir, "line_id", "arrived_at", "event_time"), job, hourly("arrived_at"))
+    return replay_in_order(_lines(spark, data_dir, "line_id", "arrived_at", "event_time"), job, hourly("arrived_at"))
 
 
 def stream_event_sliding_sums(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count events and sum their values by type over the last 30 seconds, every 10 seconds."""
     job = windows.SlidingSums(spark, _folder(spark, output), time="ts", by=["event_type"])
-    job.drain(stream_table(spark, data_dir, "events").select("ts", "event_type", "value"))
-    return job.result()
+    return _drain(job, data_dir, "events", "ts", "event_type", "value")
 
 
 def stream_user_reduce_window(
@@ -137,22 +137,27 @@ def stream_user_reduce_window(
     """Fold each sender's lines over a sliding window; by default, into their number and the longest one."""
     values = {"n_lines": F.lit(1).cast("bigint"), "longest": F.col("value")}
     job = windows.SlidingReduce(spark, _folder(spark, output), function, "arrived_at", ["sender"], values)
-    lines = _lines(spark, data_dir, "arrived_at", "sender", "value")
-    return replay(lines, job, in_time_order(lines, "arrived_at", delivery_count(lines, UPDATING_BATCHES)))
+    return _drain(job, data_dir, "stream_lines", "arrived_at", "sender", "value")
 
 
-def stream_logistic_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_logistic_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    iterations: int = Training.iterations,
+    penalty: float = Training.penalty,
+) -> DataFrame:
     """Train the classifier once and save it, then score LIBSVM lines as they arrive."""
     folder = _folder(spark, output)
     job = scoring.LogisticScoring(spark, folder, f"{folder}/model")
-    if not Folder(spark, job.model_path).exists():
+    if not job.has_model():
         vectors = LibsvmVectors.load(spark, data_dir)
         if not vectors.n_lines:
             return empty_table(spark, job.schema)
         if not vectors.n_binary:
             raise ValueError("no line is labelled 0 or 1, so there is nothing to train on")
-        fit_binary(vectors.rows).save(job.model_path)
-    return replay_table(job, data_dir, "libsvm_lines", ["line_id", "line"], APPENDING_BATCHES)
+        job.save_model(fit_binary(vectors.rows, Training(iterations, penalty)), vectors.index)
+    return _drain(job, data_dir, "libsvm_lines", "line_id", "line")
 
 
 def stream_cluster_sizes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -161,39 +166,46 @@ def stream_cluster_sizes(spark: SparkSession, data_dir: str, output: str | None
     scaling = ColumnScaling.fit(points, POINT_FEATURES)
     centres = group_centres(scaling.apply(points), POINT_FEATURES, "label")
     job = scoring.ClusterSizes(spark, _folder(spark, output), scaling, centres)
-    return replay_table(job, data_dir, "feature_rows", POINT_FEATURES, UPDATING_BATCHES)
+    return _drain(job, data_dir, "feature_rows", *POINT_FEATURES)
 
 
 def stream_selection_prompts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build selection prompts for requests as they arrive, from catalogs that are listed once."""
-    listings = materialize(list_catalogs(read_catalog(spark, data_dir)))
+    listings = FixedTable(list_catalogs(read_catalog(spark, data_dir)), "library_id")
     job = conversion.SelectionPrompts(spark, _folder(spark, output), listings)
-    return replay_table(job, data_dir, "requests", ["request_id", "library_id", "request"], APPENDING_BATCHES)
+    return _drain(job, data_dir, "requests", "request_id", "library_id", "request")
 
 
 def stream_generation_prompts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build each request's generation prompt exactly once, as soon as its selection reply arrives."""
-    requests, catalog = read_table(spark, data_dir, "requests"), materialize(read_catalog(spark, data_dir))
+    requests = FixedTable(read_table(spark, data_dir, "requests"), "request_id")
+    catalog = FixedTable(read_catalog(spark, data_dir), "library_id")
     job = conversion.GenerationPrompts(spark, _folder(spark, output), requests, catalog)
-    return replay_table(job, data_dir, "model_replies", ["request_id", "stage", "seq", "content"], APPENDING_BATCHES)
+    return _drain(job, data_dir, "model_replies", "request_id", "stage", "seq", "content")
 
 
 def stream_message_routing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Route arriving messages by their prefix into one Parquet folder per kind."""
     job = conversion.MessageRouting(spark, _folder(spark, output))
-    return replay_table(job, data_dir, "run_messages", MESSAGE_COLUMNS, APPENDING_BATCHES)
+    return _drain(job, data_dir, "run_messages", *MESSAGE_COLUMNS)
 
 
 def stream_run_code(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each run's code up to date while its chunks arrive out of order, twice or after a restart."""
     job = conversion.RunCode(spark, _folder(spark, output))
-    return replay_table(job, data_dir, "run_messages", MESSAGE_COLUMNS, UPDATING_BATCHES)
+    return replay_in_parts(read_table(spark, data_dir, "run_messages").select(*MESSAGE_COLUMNS), job, PARTS)
 
 
 def stream_run_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each run's phase, prompts and selection size up to date while its messages arrive."""
     job = conversion.RunStatus(spark, _folder(spark, output))
-    return replay_table(job, data_dir, "run_messages", MESSAGE_COLUMNS, UPDATING_BATCHES)
+    return _drain(job, data_dir, "run_messages", *MESSAGE_COLUMNS)
+
+
+def _drain(job: StreamJob, data_dir: str, table: str, *columns: str) -> DataFrame:
+    """Stream the table's own files, of which the job's checkpoint keeps track."""
+    job.drain(stream_table(job.spark, data_dir, table).select(*columns))
+    return job.result()
 
 
 def _lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

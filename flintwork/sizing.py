@@ -6,8 +6,6 @@ from flintwork.storage import materialize
 
 # Below this many stored bytes per core, one more stage costs more than the idle cores would save.
 MIN_BYTES_PER_CORE = 16 * 1024
-# Below this many stored bytes, starting a task costs more than one cheap pass over its rows.
-MIN_BYTES_PER_TASK = 1024 * 1024
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -43,10 +41,5 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if idles_most_cores else rows
 
 
-def for_many_passes(rows: DataFrame) -> DataFrame:
-    """Merge tiny partitions before an algorithm that passes over them again and again."""
-    return rows.coalesce(input_bytes(rows) // MIN_BYTES_PER_TASK + 1) if is_small(rows) else rows
-
-
 def _sql_settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -28,17 +28,27 @@ def read_libsvm(spark: SparkSession, path: str, size: int | None = None) -> Data
     return with_features(examples, vector_size(examples) if size is None else size)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` of text files, with a ``line_id`` that is unique but has gaps."""
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+
+
 def valid_lines(lines: DataFrame, size: int | None = None) -> DataFrame:
     """Replace ``line`` by ``label``, ``indices`` and ``values``, leaving out invalid lines.
 
-    With ``size``, a line with a greater index is invalid too.
+    With ``size``, a valid line with a greater index fails the job, since it can be neither kept nor dropped.
     """
-    return _parse(lines, size).where(F.col("reason").isNull()).drop("line", "reason")
+    valid = _parse(lines).where(F.col("reason").isNull()).drop("line", "reason")
+    if size is None:
+        return valid
+    last = F.array_max("indices")
+    too_great = F.raise_error(F.format_string(f"index %d does not fit the given size {size}", last))
+    return valid.withColumn("indices", F.when(last > size, too_great).otherwise(F.col("indices")))
 
 
-def invalid_lines(lines: DataFrame, size: int | None = None) -> DataFrame:
+def invalid_lines(lines: DataFrame) -> DataFrame:
     """The invalid lines with the first ``reason`` that applies: ``label``, ``pair``, ``index`` or ``order``."""
-    return _parse(lines, size).where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
+    return _parse(lines).where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
 
 
 def greatest_index() -> Column:
@@ -78,7 +88,7 @@ def _with_vector_layout(examples: DataFrame, size: int) -> DataFrame:
     return examples.withColumn("indices", positions).withColumn("features", layout).drop("indices", "values")
 
 
-def _parse(lines: DataFrame, size: int | None) -> DataFrame:
+def _parse(lines: DataFrame) -> DataFrame:
     """All lines but null, empty and comment ones, with their parts and a ``reason`` that is null if valid."""
     text = F.trim("line")
     first = F.substring_index(text, " ", 1)
@@ -90,11 +100,10 @@ def _parse(lines: DataFrame, size: int | None) -> DataFrame:
     )
     indices = F.col("indices")
     overflowed = (F.size(indices) > 0) & F.get(F.sort_array(indices), 0).isNull()
-    out_of_range = (F.array_min(indices) < 1) | (F.array_max(indices) > (MAX_INDEX if size is None else size))
     reason = (
         F.when(F.col("label").isNull() | ~is_finite("label"), "label")
         .when(~F.col("_only_pairs") | ~is_finite(F.array_min("values")) | ~is_finite(F.array_max("values")), "pair")
-        .when(overflowed | out_of_range, "index")
+        .when(overflowed | (F.array_min(indices) < 1), "index")
         .when(indices != F.sort_array(F.array_distinct(indices)), "order")
     )
     parsed = lines.where((text != "") & ~text.startswith("#")).select("*", parts)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_FILES_PER_BATCH = 1000
+# By default a file stream skips a new file whose modification time is a week behind that of the newest.
+EVERY_FILE = {"maxFileAge": "36500d"}
 
 # Timestamps are UTC clock times.
 SCHEMAS = {
@@ -37,6 +39,6 @@ def stream_table(
 ) -> DataFrame:
     """Read a table's own files as a stream, in no particular order. Fails if the table is missing."""
     schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, **EVERY_FILE)
     # A file stream refuses the path of a single file, but takes a glob that matches a file or a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

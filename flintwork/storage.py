@@ -6,7 +6,7 @@ Whatever must outlive an executor goes under the folder named by ``spark.checkpo
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -56,6 +56,15 @@ class Folder:
         writer.options(**options).parquet(self.path)
         self._made_here = True
 
+    def write_text(self, text: str) -> None:
+        """Make this path a small text file."""
+        with closing(self._file_system.create(self._location, True)) as file:
+            file.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._file_system.open(self._location)) as file:
+            return file.readAllBytes().decode()
+
     def is_written(self) -> bool:
         """Whether a write to this folder has finished."""
         return (self / "_SUCCESS").exists()
@@ -75,11 +84,15 @@ class Folder:
     def scratch(cls, spark: SparkSession, purpose: str) -> "Folder":
         """Make a new folder in shared storage. It lasts until its ``scratch_scope`` or the application ends."""
         folder = cls(spark, f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}").create()
-        folder._made_here = True
-        folder._file_system.deleteOnExit(folder._location)
+        folder._remove_on_exit()
         _made_in_scope.get([]).append(folder)
         return folder
 
+    def _remove_on_exit(self) -> None:
+        """For a folder that was just made."""
+        self._made_here = True
+        self._file_system.deleteOnExit(self._location)
+
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
@@ -102,6 +115,7 @@ def shared_root(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="flintwork-")
+        Folder(spark, root)._remove_on_exit()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root

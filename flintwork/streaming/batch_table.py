@@ -1,10 +1,12 @@
 """A Parquet folder that a stream can safely append to, upsert into or replace from ``foreachBatch``.
 
-Each batch writes a folder named after its id, so a batch that is done again replaces only itself. Readers
-use only finished folders: the last of ``snapshots``, and the ``changes`` after it.
+Each batch writes a folder named after its id, so a batch that is done again replaces only itself, and readers
+use only finished folders. To keep their number small, every hundred batches are packed into one folder, every
+hundred of those into one more, and so on. A row is thus copied once per tier, not again with every packing.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,88 +15,101 @@ from pyspark.sql.types import LongType, StructType
 from flintwork.storage import Folder
 
 BATCH_ID = "batch_id"
+TIERS = ("changes", "packed-1", "packed-2", "packed-3")
 
-Merge = Callable[[DataFrame], DataFrame]
+# Makes one table of the rows of consecutive batches, given with their ``BATCH_ID`` and the id of the last batch.
+Merge = Callable[[DataFrame, int], DataFrame]
 
 
-def keep_latest(keys: Sequence[str]) -> Merge:
-    """Changes are upserts: a key's row from the latest batch counts."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        values = rows.drop(*keys, BATCH_ID).columns
-        return rows.groupBy(*keys).agg(*[F.max_by(name, BATCH_ID).alias(name) for name in values])
-
-    return merge
+def keep_all(rows: DataFrame, last: int) -> DataFrame:
+    """Changes are appended rows."""
+    return rows.drop(BATCH_ID)
 
 
-def add_up(keys: Sequence[str]) -> Merge:
-    """Changes are increments: a key's rows from all batches are summed."""
+def keep_latest(keys: Sequence[str]) -> Merge:
+    """Changes are upserts, with each key at most once per batch: a key's row from the latest batch counts."""
 
-    def merge(rows: DataFrame) -> DataFrame:
+    def merge(rows: DataFrame, last: int) -> DataFrame:
         values = rows.drop(*keys, BATCH_ID).columns
-        return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in values])
+        return rows.groupBy(*keys).agg(*[F.max_by(name, BATCH_ID).alias(name) for name in values])
 
     return merge
 
 
 class BatchTable:
-    """A table that grows by batches. ``merge`` makes one current table of them; without it all rows count.
+    """A table whose batches either all ``append`` changes, which ``merge`` combines, or all ``replace`` it.
 
-    With a ``merge``, each batch must hold a key at most once, and every ``compact_every`` batches the merged
-    table is saved as a snapshot, which keeps reading cheap.
+    Superseded folders are removed one generation later, for readers that are under way and in case a batch is done
+    again. Only folders that this object wrote are removed; those of earlier runs are left alone.
     """
 
-    def __init__(self, folder: Folder, merge: Merge | None = None, compact_every: int = 100):
-        self.changes, self.snapshots = folder / "changes", folder / "snapshots"
+    def __init__(self, folder: Folder, merge: Merge = keep_all, pack_every: int = 100):
+        self.tiers, self.snapshots = [folder / name for name in TIERS], folder / "snapshots"
         self.merge = merge
-        self.compact_every = compact_every
+        self.pack_every = pack_every
         self._schema: StructType | None = None
-        self._written: dict[str, tuple[int, Folder]] = {}
+        self._written: dict[str, Folder] = {}
+        self._superseded: list[str] = []
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch's changes, and return them as saved."""
-        saved = self._write(rows, self.changes, batch_id)
-        if self.merge is not None and (batch_id + 1) % self.compact_every == 0:
-            if batch_id not in self._batch_ids(self.snapshots, before=None):
-                self.replace(self.read(), batch_id)
+        saved = self._write(rows, self.tiers[0], batch_id)
+        tier = max(tier for tier in range(len(TIERS)) if (batch_id + 1) % self.pack_every**tier == 0)
+        if tier and (parts := [part for part in self._parts(None) if part[0] in self.tiers[:tier]]):
+            self._write(self._merged(parts), self.tiers[tier], batch_id)
+            self._supersede(parts)
         return saved
 
     def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as saved.
-
-        The previous snapshot stays, for readers that are under way and in case this batch is done again.
-        Older folders are removed if this object wrote them; those of earlier runs are left alone.
-        """
-        previous = max(self._batch_ids(self.snapshots, before=batch_id), default=-1)
+        """Make ``rows`` the whole table, and return them as saved."""
         saved = self._write(rows, self.snapshots, batch_id)
-        for path, (written_in, folder) in list(self._written.items()):
-            if written_in < previous:
-                folder.remove()
-                del self._written[path]
+        self._supersede(self._parts(before=batch_id))
         return saved
 
     def read(self, before: int | None = None) -> DataFrame | None:
-        """The table as it is, or as it was ``before`` a batch; ``None`` if nothing had been written."""
-        snapshot = self._batch_ids(self.snapshots, before)[-1:]
-        changes = [i for i in self._batch_ids(self.changes, before) if not snapshot or i > snapshot[0]]
-        if not changes:
-            return self._read(self.snapshots, snapshot).drop(BATCH_ID) if snapshot else None
-        rows = self._read(self.changes, changes)
-        if snapshot:
-            rows = rows.unionByName(self._read(self.snapshots, snapshot))
-        return self.merge(rows) if self.merge is not None and len(snapshot + changes) > 1 else rows.drop(BATCH_ID)
+        """The table as it is, or as it was ``before`` the latest batch; ``None`` if nothing had been written."""
+        parts = self._parts(before)
+        return self._merged(parts) if parts else None
+
+    def appended(self, batch_id: int) -> DataFrame:
+        """The changes of one recent batch alone."""
+        return self._read(self.tiers[0], [batch_id]).drop(BATCH_ID)
+
+    def _parts(self, before: int | None) -> list[tuple[Folder, list[int]]]:
+        """The folders that hold every batch exactly once, oldest first. A packed one has the id of its last batch."""
+        if snapshots := self._batch_ids(self.snapshots, before):
+            return [(self.snapshots, snapshots[-1:])]
+        parts, covered = [], -1
+        for tier in reversed(self.tiers):
+            if batch_ids := [batch_id for batch_id in self._batch_ids(tier, before) if batch_id > covered]:
+                parts.append((tier, batch_ids))
+                covered = batch_ids[-1]
+        return parts
+
+    def _merged(self, parts: Sequence[tuple[Folder, list[int]]]) -> DataFrame:
+        rows = reduce(lambda whole, part: whole.unionByName(part), [self._read(*part) for part in parts])
+        batch_ids = [batch_id for _, own in parts for batch_id in own]
+        return self.merge(rows, batch_ids[-1]) if len(batch_ids) > 1 else rows.drop(BATCH_ID)
+
+    def _supersede(self, parts: Sequence[tuple[Folder, list[int]]]) -> None:
+        paths = [path for part in parts for path in self._paths(*part)]
+        for path in (self._written.keys() & self._superseded) - set(paths):
+            self._written.pop(path).remove()
+        self._superseded = paths
 
     def _write(self, rows: DataFrame, parent: Folder, batch_id: int) -> DataFrame:
         folder = parent / f"{BATCH_ID}={batch_id}"
         folder.write(rows.write.mode("overwrite"))
-        if self.merge is not None or parent is self.snapshots:
-            self._written[folder.path] = batch_id, folder
+        self._written[folder.path] = folder
         self._schema = StructType(list(rows.schema)).add(BATCH_ID, LongType())
         return self._read(parent, [batch_id]).drop(BATCH_ID)
 
     def _read(self, parent: Folder, batch_ids: Sequence[int]) -> DataFrame:
-        paths = [f"{parent.path}/{BATCH_ID}={batch_id}" for batch_id in batch_ids]
-        return parent.spark.read.load(paths, "parquet", self._schema, basePath=parent.path)
+        return parent.spark.read.load(self._paths(parent, batch_ids), "parquet", self._schema, basePath=parent.path)
+
+    @staticmethod
+    def _paths(parent: Folder, batch_ids: Sequence[int]) -> list[str]:
+        return [f"{parent.path}/{BATCH_ID}={batch_id}" for batch_id in batch_ids]
 
     @staticmethod
     def _batch_ids(parent: Folder, before: int | None) -> list[int]:

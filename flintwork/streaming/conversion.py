@@ -12,21 +12,23 @@ from flintwork.operators.conversion.workflow import Conversion, Wording
 from flintwork.operators.ordering import line_up, text_blocks
 from flintwork.storage import materialize
 from flintwork.streaming.batch_table import BatchTable, Merge, keep_latest
+from flintwork.streaming.fixed_table import FixedTable
 from flintwork.streaming.job import FileSinkJob, TableJob
 
+# Among how many tasks the repeats of one reply are first thinned out.
+REPEAT_LANES = 64
+
 
 @dataclass
 class SelectionPrompts(TableJob):
-    """Appends a selection prompt for each arriving request, from fixed catalog ``listings``."""
+    """Appends a selection prompt for each arriving request, from catalog ``listings`` keyed by library."""
 
-    listings: DataFrame
+    listings: FixedTable
     template: str = prompts.SELECTION_TEMPLATE
 
     def save(self, batch: DataFrame, batch_id: int) -> DataFrame:
         requests = selection.with_text(batch)
-        # A left join would shuffle all listings for every batch, however small.
-        needed = self.listings.join(requests.select("library_id").distinct(), "library_id", "left_semi")
-        prompted = prompts.with_selection_prompt(requests, needed, self.template)
+        prompted = prompts.with_selection_prompt(requests, self.listings.matching(requests), self.template)
         return self.table.append(prompted.select("request_id", "prompt"), batch_id)
 
 
@@ -34,30 +36,22 @@ class SelectionPrompts(TableJob):
 class GenerationPrompts(TableJob):
     """Appends a request's generation prompt when its selection reply arrives for the first time.
 
-    Repeats are recognised by an aggregation, which unlike ``dropDuplicates`` merges them before the shuffle.
+    ``requests`` are keyed by their id and the ``catalog`` by library. The state holds ids only, never a reply's text.
     """
 
-    requests: DataFrame
-    catalog: DataFrame
+    requests: FixedTable
+    catalog: FixedTable
     wording: Wording = Wording()
 
-    output_mode = "update"
-
     def transform(self, stream: DataFrame) -> DataFrame:
-        seen_in_one_batch = F.min("batch_time") == F.max("batch_time")
-        return (
-            selection.selection_replies(stream)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("request_id", "stage", "seq")
-            .agg(F.max("content").alias("content"), seen_in_one_batch.alias("is_new"))
-            .where("is_new")
-        )
+        replies = selection.selection_replies(stream).withColumn("lane", F.spark_partition_id() % REPEAT_LANES)
+        return replies.dropDuplicates(["request_id", "lane"]).drop("lane").dropDuplicates(["request_id"])
 
     def save(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        # The batch is read twice below, and must update the state only once.
+        # The batch is read several times below, and must update the state only once.
         replies = materialize(batch)
-        answered = self.requests.join(replies, "request_id", "left_semi")
-        conversion = Conversion(answered, self.catalog, replies, self.wording)
+        answered = materialize(self.requests.matching(replies))
+        conversion = Conversion(answered, self.catalog.matching(answered), replies, self.wording)
         return self.table.append(conversion.generation_prompts(), batch_id)
 
 

@@ -1,7 +1,8 @@
 """What all streaming jobs share: starting, resuming, printing and the ways to save results."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass
 from functools import cached_property
 from typing import ClassVar
@@ -11,8 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from flintwork.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
+from flintwork.sources.parquet import replace_parquet
 from flintwork.storage import Folder, scratch_scope
-from flintwork.streaming.batch_table import BatchTable, Merge
+from flintwork.streaming.batch_table import BatchTable, Merge, keep_all
 
 # State lives on the executors' disks rather than their heaps, and only its changes are uploaded per batch.
 STATE_SETTINGS = {
@@ -77,6 +79,21 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop."""
         self.run(stream, interval=None)
 
+    @contextmanager
+    def running(self, stream: DataFrame) -> Iterator[Callable[[], None]]:
+        """Run the job for the length of a block, which gets a function that waits until all arrivals are saved."""
+        query = self.start(stream, "0 seconds")
+
+        def catch_up() -> None:
+            # The first wait may be ended by a look at the source that began before the latest arrival.
+            query.processAllAvailable()
+            query.processAllAvailable()
+
+        try:
+            yield catch_up
+        finally:
+            query.stop()
+
     @abstractmethod
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         """Attach the job's sink."""
@@ -112,9 +129,9 @@ class TableJob(StreamJob):
     preview_rows: int = 0
 
     @property
-    def merge(self) -> Merge | None:
-        """How the rows of different batches combine; ``None`` if they simply add up to the table."""
-        return None
+    def merge(self) -> Merge:
+        """How the rows of different batches combine."""
+        return keep_all
 
     @cached_property
     def table(self) -> BatchTable:
@@ -131,6 +148,10 @@ class TableJob(StreamJob):
             raise FileNotFoundError(f"no batch has been saved under {self.folder} yet")
         return saved
 
+    def publish(self) -> DataFrame:
+        """Save the result as plain Parquet in the job's folder ``current``, for readers without this library."""
+        return replace_parquet(self.result(), self._subfolder("current").path)
+
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.foreachBatch(self._handle)
 

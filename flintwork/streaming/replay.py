@@ -1,34 +1,31 @@
-"""Running a streaming job over stored rows, to backfill its output or to see what it would have done."""
+"""Running a streaming job over a stored table whose files do not cut it into the batches that are wanted.
 
-import math
-from collections.abc import Sequence
+Jobs that take any batches stream the table's own files instead. Here, each call copies the files that no earlier
+call has copied into deliveries under the job's folder, and hands those to the job one by one. So an interrupted
+replay carries on, a finished one changes nothing, and rows that reach the table later are read exactly once.
+"""
+
+import re
+from collections.abc import Callable
+from itertools import batched, count
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flintwork.functions.clock import to_instant
-from flintwork.sizing import is_small
-from flintwork.sources.tables import MAX_FILES_PER_BATCH, read_table, stream_table
+from flintwork.sources.tables import EVERY_FILE, MAX_FILES_PER_BATCH
 from flintwork.storage import Folder
 from flintwork.streaming.job import StreamJob
 
 SECONDS_PER_HOUR = 3600
-
-
-def delivery_count(rows: DataFrame, at_least: int) -> int:
-    """Enough deliveries that each holds about ``MAX_FILES_PER_BATCH`` files' worth of ``rows`` at most."""
-    return max(at_least, math.ceil(len(rows.inputFiles()) / MAX_FILES_PER_BATCH))
+# The job lists its inbox for every batch, so after this many deliveries it is stopped and the inbox is cleared.
+DELIVERIES_PER_RUN = 100
 
 
 def hourly(clock_time: str) -> Column:
     """One delivery per clock hour, oldest first."""
-    return F.floor(_seconds(clock_time) / SECONDS_PER_HOUR)
-
-
-def in_time_order(rows: DataFrame, clock_time: str, deliveries: int) -> Column:
-    """Deliveries that cover equal spans of the time of ``rows``, oldest first."""
-    first, last = rows.agg(F.min(_seconds(clock_time)), F.max(_seconds(clock_time))).fillna(0).first()
-    return F.floor((_seconds(clock_time) - first) * deliveries / (last - first + 1))
+    return F.floor(F.unix_seconds(to_instant(F.col(clock_time))) / SECONDS_PER_HOUR)
 
 
 def interleaved(deliveries: int) -> Column:
@@ -36,43 +33,69 @@ def interleaved(deliveries: int) -> Column:
     return F.monotonically_increasing_id() % deliveries
 
 
-def replay_table(job: StreamJob, data_dir: str, name: str, columns: Sequence[str], batches: int) -> DataFrame:
-    """Feed a whole table to a job that takes rows in any order, in ``batches`` or more batches.
+def replay_in_order(table: DataFrame, job: StreamJob, delivery: Column) -> DataFrame:
+    """Feed some columns of a Parquet table to ``job``, one batch for each number in ``delivery``, ascending."""
 
-    A large table is streamed from its own files. Only one that is small, or has too few files to make the
-    batches, is first copied into deliveries.
-    """
-    rows = read_table(job.spark, data_dir, name).select(*columns)
-    files_per_batch = min(len(rows.inputFiles()) // batches, MAX_FILES_PER_BATCH)
-    if is_small(rows) or not files_per_batch:
-        return replay(rows, job, interleaved(batches))
-    job.drain(stream_table(job.spark, data_dir, name, files_per_batch).select(*columns))
-    return job.result()
+    def deal(rows: DataFrame) -> DataFrame:
+        # Otherwise every task would write a file for every delivery. Large deliveries are still split.
+        return rows.withColumn("delivery", delivery).hint("rebalance", "delivery")
+
+    return _replay(table, job, deal, DELIVERIES_PER_RUN)
+
+
+def replay_in_parts(table: DataFrame, job: StreamJob, parts: int, per_run: int = DELIVERIES_PER_RUN) -> DataFrame:
+    """Feed such a table in ``parts`` or more batches of any order, and restart the job after every ``per_run`` parts."""
+
+    def deal(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("delivery", interleaved(parts))
 
+    return _replay(table, job, deal, per_run, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
 
-def replay(rows: DataFrame, job: StreamJob, delivery: Column) -> DataFrame:
-    """Feed all ``rows``, unchanged, to ``job`` and return its result.
 
-    Rows with the same number in ``delivery`` form one batch, of any number of files. The job is stopped
-    after each and resumed from its checkpoint for the next. Deliveries wait under the job's folder, so an
-    interrupted replay carries on when it is called again, and a finished one changes nothing.
-    """
+def _replay(
+    table: DataFrame, job: StreamJob, deal: Callable[[DataFrame], DataFrame], per_run: int, **options: int
+) -> DataFrame:
     root = Folder(job.spark, job.folder) / "replay"
-    waiting, inbox = root / "waiting", (root / "inbox").create()
-    if not waiting.is_written():
-        waiting.write(rows.withColumn("delivery", delivery).write.partitionBy("delivery").mode("overwrite"))
-    pending = sorted(waiting.subfolders(), key=lambda name: int(name.partition("=")[2]))
-    if not pending and not inbox.subfolders():
-        (inbox / "empty").write(rows.write)
-
-    stream = job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.path)
-    if inbox.subfolders():
-        job.drain(stream)
-    for name in pending:
-        (waiting / name).move_to(inbox / name)
-        job.drain(stream)
+    inbox, delivered = (root / "inbox").create(), (root / "delivered").create()
+    pending = [
+        (load / name, inbox / f"{number}-{_delivery_number(name)}")
+        for number, load in enumerate(_stage(table, root, deal))
+        for name in sorted(load.subfolders(), key=_delivery_number)
+    ]
+    if not (pending or inbox.subfolders() or delivered.subfolders()):
+        (inbox / "empty").write(table.limit(0).write)
+
+    reader = job.spark.readStream.schema(table.schema).options(recursiveFileLookup=True, **EVERY_FILE, **options)
+    for deliveries in list(batched(pending, per_run)) or [()]:
+        with job.running(reader.parquet(inbox.path)) as catch_up:
+            if inbox.subfolders():
+                catch_up()
+            for waiting, target in deliveries:
+                waiting.move_to(target)
+                catch_up()
+        for name in inbox.subfolders():
+            (inbox / name).move_to(delivered / name)
     return job.result()
 
 
-def _seconds(clock_time: str) -> Column:
-    return F.unix_seconds(to_instant(F.col(clock_time)))
+def _stage(table: DataFrame, root: Folder, deal: Callable[[DataFrame], DataFrame]) -> list[Folder]:
+    """All loads, oldest first, after making one of the files that are in none. A load counts once it is complete."""
+    loads, fresh = [], set(table.inputFiles())
+    for number in count():
+        load, sources = root / f"load-{number}", root / f"load-{number}.txt"
+        if not load.is_written():
+            break
+        loads.append(load)
+        fresh -= set(sources.read_text().split("\n"))
+    if not fresh:
+        return loads
+    if loads:
+        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(url)) for url in fresh]
+        table = table.sparkSession.read.schema(table.schema).parquet(*literal_paths)
+    sources.write_text("\n".join(sorted(fresh)))
+    load.write(deal(table).write.partitionBy("delivery").mode("overwrite"))
+    return [*loads, load]
+
+
+def _delivery_number(folder_name: str) -> int:
+    return int(folder_name.partition("=")[2])

@@ -1,54 +1,62 @@
 """Aggregates over time windows. Windows are aligned to the epoch, include their start and exclude their end."""
 
 import math
+from abc import abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flintwork.functions.clock import EPOCH, to_clock_time, to_instant
+from flintwork.functions.clock import EPOCH, MICROSECOND, to_clock_time, to_instant
 from flintwork.functions.numbers import is_finite
 from flintwork.operators.user_functions import reduce_within_partitions
-from flintwork.streaming.batch_table import BatchTable, Merge, add_up, keep_latest
+from flintwork.streaming.batch_table import BATCH_ID, BatchTable, Merge
 from flintwork.streaming.job import FileSinkJob, TableJob
 
 BOUNDS = ("window_start", "window_end")
 COUNT_WINDOW = "5 minutes"
 COUNT_LATENESS = "10 minutes"
+# Spark's watermark starts at 1970 and takes earlier times for late. So times are moved this far into the future
+# (some 70,000 years, rounded down to whole windows) while Spark sees them.
+WATERMARK_HEADROOM_MICROS = 2**61
 
 
-def aggregate_windows(
-    rows: DataFrame,
-    time: str,
-    measures: Sequence[Column],
-    window: str,
-    slide: str | None = None,
-    by: Sequence[str] = (),
-    lateness: str | None = None,
+def count_windows(
+    lines: DataFrame, window: str = COUNT_WINDOW, lateness: str | None = None, time: str = "event_time"
 ) -> DataFrame:
-    """Aggregate a table or a stream by windows of the clock time ``time``; rows without one are left out.
+    """``n_lines`` per tumbling window of the clock time ``time``. On a stream, ``lateness`` sets the watermark."""
+    length = f"(INTERVAL '{window}' div {MICROSECOND})"
+    shift = F.expr(f"{WATERMARK_HEADROOM_MICROS} div {length} * {length}")
 
-    On a stream, ``lateness`` sets the watermark. Spark's watermark starts at 1970, so earlier rows are late.
-    """
-    timed = rows.withColumn(time, to_instant(F.col(time)))
+    def moved(instant: Column, micros: Column) -> Column:
+        return F.timestamp_micros(F.unix_micros(instant) + micros)
+
+    timed = lines.select(moved(to_instant(F.col(time)), shift).alias("time"))
     if lateness is not None:
-        timed = timed.withWatermark(time, lateness)
-    grouped = timed.groupBy(F.window(time, window, slide), *by).agg(*measures)
-    bounds = [to_clock_time(F.col("window")[edge]).alias(name) for edge, name in zip(("start", "end"), BOUNDS)]
-    return grouped.select(*bounds, *grouped.columns[1:])
+        timed = timed.withWatermark("time", lateness)
+    counts = timed.groupBy(F.window("time", window)).agg(F.count("*").alias("n_lines"))
+    edges = [to_clock_time(moved(F.col("window")[edge], -shift)) for edge in ("start", "end")]
+    return counts.select(*[edge.alias(name) for edge, name in zip(edges, BOUNDS)], "n_lines")
+
+
+def pane_start(time: str, window_seconds: int, slide_seconds: int) -> Column:
+    """Sliding windows are made of whole panes, so rows are summed per pane and only the sums are repeated."""
+    return F.window(time, f"{math.gcd(window_seconds, slide_seconds)} seconds")["start"]
 
 
-def count_windows(lines: DataFrame, window: str = COUNT_WINDOW, lateness: str | None = None) -> DataFrame:
-    """``n_lines`` per tumbling window of ``event_time``."""
-    return aggregate_windows(lines, "event_time", [F.count("*").alias("n_lines")], window, lateness=lateness)
+def spread_panes(panes: DataFrame, window_seconds: int, slide_seconds: int) -> DataFrame:
+    """Repeat each row for every window that holds its ``pane``, with the ``BOUNDS`` in place of that column."""
+    spread = panes.withColumn("pane", F.window("pane", f"{window_seconds} seconds", f"{slide_seconds} seconds"))
+    bounds = [F.col("pane")[edge].alias(name) for edge, name in zip(("start", "end"), BOUNDS)]
+    return spread.select(*bounds, *panes.drop("pane").columns)
 
 
 @dataclass
 class WindowCounts(FileSinkJob):
-    """Counts lines per window of ``event_time``, and appends each window once, when it has closed.
+    """Counts lines per window of the column ``time``, and appends each window once, when it has closed.
 
     A window closes when the greatest event time of earlier batches is ``lateness`` past its end. Lines that
     come after that are dropped; ``LateLines`` lists them.
@@ -56,13 +64,14 @@ class WindowCounts(FileSinkJob):
 
     window: str = COUNT_WINDOW
     lateness: str = COUNT_LATENESS
+    time: str = "event_time"
 
     schema = "window_start timestamp_ntz, window_end timestamp_ntz, n_lines bigint"
     # By default Spark drops rows by the watermark of the batch before, to allow chains of stateful steps.
     settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return count_windows(stream, self.window, self.lateness)
+        return count_windows(stream, self.window, self.lateness, self.time)
 
 
 @dataclass
@@ -98,40 +107,87 @@ class LateLines(TableJob):
         return self.table.append(lost, batch_id)
 
 
-@dataclass
-class SlidingSums(TableJob):
-    """Counts events and sums their finite ``value`` per key, over sliding windows of ``time``.
+class WindowJob(TableJob):
+    """Aggregates by windows of ``window_seconds`` over the column ``time``, for which no row is ever too late.
 
-    Each batch saves its own sums, which add up when they are read. So no event is ever too late, and yet
-    there is no state that grows.
+    A window is open until a time at or after its end has been seen. Each batch saves its own windows together with
+    the open ones of the batch before, so a closed window is saved for the last time and never read again. Rows that
+    come for it all the same are saved as ``late`` corrections. Only their range of time is combined when reading.
     """
 
     time: str
-    by: Sequence[str]
-    window: str = "30 seconds"
-    slide: str = "10 seconds"
+    window_seconds: int
+    start_column: ClassVar[str] = "window_start"
+
+    @abstractmethod
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """Keep only the rows that add to a window, since no other may close one."""
+
+    @abstractmethod
+    def partial(self, batch: DataFrame) -> DataFrame:
+        """What a batch adds, in any number of rows per window and key."""
+
+    @abstractmethod
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Fold such rows into one per window and key."""
 
     @property
     def merge(self) -> Merge:
-        return add_up([*BOUNDS, *self.by])
+        return lambda rows, last: rows.where(~self._is_open | (F.col(BATCH_ID) == last)).drop(BATCH_ID)
 
     def save(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        rows, closed_before = self.partial(batch), F.lit(None).cast("timestamp_ntz")
+        if batch_id:
+            carried = self.table.appended(batch_id - 1).where(self._is_open)
+            rows, closed_before = rows.union(carried.select(rows.columns)), carried.agg(F.max("closed_to")).scalar()
+        closing = batch.agg(F.max(self.time)).scalar() - F.expr(f"INTERVAL {self.window_seconds} SECONDS")
+        late = F.coalesce(F.col(self.start_column) <= closed_before, F.lit(False))
+        marked = self.combine(rows).withColumns({"closed_to": F.greatest(closing, closed_before), "late": late})
+        return self.table.append(marked, batch_id).drop("closed_to", "late")
+
+    def result(self) -> DataFrame:
+        saved, start = super().result(), F.col(self.start_column)
+        span = saved.where("late").agg(F.min(start).cast("string"), F.max(start).cast("string")).first()
+        rows = saved.drop("closed_to", "late")
+        if span[0] is None:
+            return rows
+        corrected = start.between(*[F.lit(time).cast("timestamp_ntz") for time in span])
+        return rows.where(~corrected).unionByName(self.combine(rows.where(corrected)))
+
+    @property
+    def _is_open(self) -> Column:
+        return F.col(self.start_column) > F.col("closed_to")
+
+
+@dataclass
+class SlidingSums(WindowJob):
+    """Counts events and sums their finite ``value`` per key, over sliding windows of ``time``."""
+
+    time: str
+    by: Sequence[str]
+    window_seconds: int = 30
+    slide_seconds: int = 10
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.where(F.isnotnull(self.time))
+
+    def partial(self, batch: DataFrame) -> DataFrame:
         finite = F.when(is_finite("value"), F.col("value"))
-        measures = [F.count("*").alias("n_events"), F.sum(finite).alias("total_value")]
-        sums = aggregate_windows(batch, self.time, measures, self.window, self.slide, self.by)
-        return self.table.append(sums, batch_id)
+        panes = batch.withColumn("pane", pane_start(self.time, self.window_seconds, self.slide_seconds))
+        sums = panes.groupBy("pane", *self.by).agg(F.count("*").alias("n_events"), F.sum(finite).alias("total_value"))
+        return spread_panes(sums, self.window_seconds, self.slide_seconds)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*BOUNDS, *self.by).agg(*[F.sum(name).alias(name) for name in ("n_events", "total_value")])
 
 
 @dataclass
-class SlidingReduce(TableJob):
+class SlidingReduce(WindowJob):
     """Folds each key's ``values`` over sliding windows of ``time`` with a caller's function.
 
     ``values`` names the expressions to fold; rows in which one is null are skipped. The function is one for
-    ``reduce_by_key``, and needs no inverse.
-
-    Each task first folds its rows per pane, the span that overlapping windows are made of, so a row meets
-    the function once and not once per window. The saved table is the state: a batch reads back just the
-    windows in its own range of time.
+    ``reduce_by_key``, and needs no inverse. Each task first folds its rows per pane, so a row meets the function
+    once and not once per window.
     """
 
     function: Callable[[Any, Any], Any]
@@ -141,25 +197,15 @@ class SlidingReduce(TableJob):
     window_seconds: int = 30
     slide_seconds: int = 10
 
-    @property
-    def merge(self) -> Merge:
-        return keep_latest(["window_start", *self.by])
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.withColumns(dict(self.values)).dropna(subset=[self.time, *self.values])
 
-    def save(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        pane = F.window(self.time, f"{math.gcd(self.window_seconds, self.slide_seconds)} seconds")["start"]
-        rows = batch.withColumns(dict(self.values)).dropna(subset=list(self.values))
-        panes = self._fold(rows.withColumn("_pane", pane), "_pane")
-        window = F.window("_pane", f"{self.window_seconds} seconds", f"{self.slide_seconds} seconds")
-        partial = panes.select(window["start"].alias("window_start"), *self.by, *self.values)
-
-        saved = self.table.read(before=batch_id)
-        if saved is not None:
-            # Plain literals reach the Parquet scan, where they skip the files of older windows.
-            span = batch.agg(F.min(self.time).cast("string"), F.max(self.time).cast("string")).first()
-            first, last = (F.lit(time).cast("timestamp_ntz") for time in span)
-            reach = F.expr(f"INTERVAL {self.window_seconds} SECONDS")
-            partial = partial.unionByName(saved.where(F.col("window_start").between(first - reach, last)))
-        return self.table.append(self._fold(partial.repartition("window_start", *self.by), "window_start"), batch_id)
+    def partial(self, batch: DataFrame) -> DataFrame:
+        panes = batch.withColumn("pane", pane_start(self.time, self.window_seconds, self.slide_seconds))
+        return spread_panes(self._fold(panes, "pane"), self.window_seconds, self.slide_seconds).drop("window_end")
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return self._fold(rows.repartition("window_start", *self.by), "window_start")
 
     def _fold(self, rows: DataFrame, start: str) -> DataFrame:
         return reduce_within_partitions(rows, self.function, [start, *self.by], list(self.values))

@@ -7,27 +7,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flintwork.operators.words import count_words, words
-from flintwork.streaming.batch_table import Merge, add_up, keep_latest
+from flintwork.streaming.batch_table import Merge, keep_latest
 from flintwork.streaming.job import TableJob
-from flintwork.streaming.windows import BOUNDS, aggregate_windows
+from flintwork.streaming.windows import WindowJob, pane_start, spread_panes
 
 
-@dataclass
-class PerBatchWordCounts(TableJob):
-    """Counts words afresh for every ``span`` of ``arrived_at``.
+class _WindowedWordCounts(WindowJob):
+    time = "arrived_at"
 
-    It keeps no state. A span that is cut by a trigger is saved in parts, which add up when they are read.
-    """
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select(self.time, "value").dropna()
 
-    span: str = "1 second"
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.drop("n").columns).agg(F.sum("n").alias("n"))
 
-    @property
-    def merge(self) -> Merge:
-        return add_up(["batch_start", "word"])
 
-    def save(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        timed = batch.withColumn("batch_start", F.window("arrived_at", self.span)["start"])
-        return self.table.append(count_words(timed, ["batch_start"]), batch_id)
+@dataclass
+class PerBatchWordCounts(_WindowedWordCounts):
+    """Counts words afresh for every ``window_seconds`` of ``arrived_at``, wherever the triggers cut the stream."""
+
+    window_seconds: int = 1
+
+    start_column = "batch_start"
+
+    def partial(self, batch: DataFrame) -> DataFrame:
+        timed = batch.withColumn("batch_start", F.window(self.time, f"{self.window_seconds} seconds")["start"])
+        return words(timed, ["batch_start"]).withColumn("n", F.lit(1).cast("bigint"))
 
 
 class RunningWordCounts(TableJob):
@@ -50,35 +55,15 @@ class UpsertedWordCounts(RunningWordCounts):
 
 
 @dataclass
-class SlidingWordCounts(TableJob):
-    """Counts words over sliding windows of ``arrived_at``, and upserts the counts of open windows too.
+class SlidingWordCounts(_WindowedWordCounts):
+    """Counts words over sliding windows of ``arrived_at``. Each word is counted once, in its pane."""
 
-    With a ``lateness``, windows leave the state that long after their end, and lines later than that are
-    dropped. Without one, no line is ever late and no window is ever forgotten.
-    """
-
-    window: str = "30 seconds"
-    slide: str = "10 seconds"
-    lateness: str | None = None
+    window_seconds: int = 30
+    slide_seconds: int = 10
 
-    output_mode = "update"
-    # A batch without lines could only evict state, which the next batch with lines does anyway.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
-    @property
-    def merge(self) -> Merge:
-        return keep_latest([*BOUNDS, "word"])
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return aggregate_windows(
-            words(stream, ["arrived_at"]),
-            "arrived_at",
-            [F.count("*").alias("n")],
-            self.window,
-            self.slide,
-            by=["word"],
-            lateness=self.lateness,
-        )
+    def partial(self, batch: DataFrame) -> DataFrame:
+        panes = batch.withColumn("pane", pane_start(self.time, self.window_seconds, self.slide_seconds))
+        return spread_panes(count_words(panes, ["pane"]), self.window_seconds, self.slide_seconds)
 
 
 @dataclass

@@ -112,9 +112,32 @@ def test_lines_that_are_all_alike_score_the_share_of_their_class(spark, tmp_path
     assert [row.probability for row in scored.collect()] == pytest.approx([0.75] * 4)
 
 
-def test_an_index_too_great_for_a_model_is_reported(spark, tmp_path):
-    with pytest.raises(ValueError, match="2147483647"):
-        classification.libsvm_logistic(spark, write_tables(tmp_path, libsvm_lines=[(1, "1 2147483647:1")]))
+def test_the_greatest_possible_index_scores_like_a_small_one(spark, tmp_path):
+    def tables(index):
+        lines = [f"1 1:1 {index}:2", "0 1:2", f"1 {index}:1", "0 1:1", f"7 {index}:3"]
+        return write_tables(tmp_path / str(index), libsvm_lines=list(enumerate(lines)))
+
+    near, far = tables(2), tables(2**31 - 1)
+    for job in classification.libsvm_logistic, classification.libsvm_logistic_confusion, streams.stream_logistic_scoring:
+        assert_rows(job(spark, far), job(spark, near).collect())
+    expected = dict(classification.libsvm_logistic_coefficients(spark, near).collect())
+    weights = classification.libsvm_logistic_coefficients(spark, tables(2**24 + 1))
+    assert weights.count() == 2**24 + 2
+    assert_rows(weights.where("weight != 0"), [(-1, expected[-1]), (0, expected[0]), (2**24, expected[1])])
+
+
+def test_training_from_a_file_with_another_penalty(spark, tmp_path):
+    (tmp_path / "train.txt").write_text("1 1:3\n0 1:1\nbroken\n1 1:4\n0\n")
+
+    def weight(penalty):
+        return dict(classification.libsvm_logistic_coefficients(spark, "", str(tmp_path), 50, penalty).collect())[0]
+
+    assert weight(0.01) > 5 * weight(1.0) > 0
+
+
+def test_a_half_saved_model_is_trained_again(spark, awkward_dir, tmp_path):
+    (tmp_path / "model" / "regression" / "metadata").mkdir(parents=True)
+    assert streams.stream_logistic_scoring(spark, awkward_dir, str(tmp_path)).count() == len(libsvm_matrix(awkward_dir)[1])
 
 
 def test_three_classes(spark, data_dir):

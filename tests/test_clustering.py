@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 
 from flintwork.operators.ml import centres
 from flintwork.plans import clustering, clustering_sql, features, streams, streams_sql
-from tests.support import assert_matches_sql, assert_rows, frame, stored_rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, frame, settings, stored_rows, write_tables
 from tests.training_data import libsvm_matrix, point_matrix
 
 
@@ -93,6 +93,42 @@ def test_equal_vectors_form_one_cluster_without_a_silhouette(spark, tmp_path, li
     assert clustering.libsvm_kmeans_centres(spark, tables).count() == n_centre_rows
 
 
+def test_the_silhouette_stays_exact_beside_a_huge_feature(spark, tmp_path):
+    points = np.random.default_rng(1).normal(0, 1, (200, 3)).round(3)
+    points[:100, 0] += 8
+    points[::2, 1], points[:, 2] = 0, 1.7e9
+    lines = ["0 " + " ".join(f"{i + 1}:{value}" for i, value in enumerate(point) if value) for point in points]
+    tables = write_tables(tmp_path, libsvm_lines=list(enumerate(lines)))
+    result = clustering.libsvm_kmeans(spark, tables).toPandas().sort_values("line_id")
+    assert sorted(result.cluster.value_counts()) == [100, 100]
+    assert result.silhouette[0] == pytest.approx(pairwise_silhouettes(points, result.cluster.to_numpy()).mean(), abs=1e-9)
+
+
+def test_clusters_do_not_depend_on_how_the_table_is_split(spark, tmp_path):
+    points = np.random.default_rng(2).uniform(0, 1, (6000, 2))
+    tables = write_tables(tmp_path, libsvm_lines=[(i, f"0 1:{x} 2:{y}") for i, (x, y) in enumerate(points)])
+    expected = clustering.libsvm_kmeans(spark, tables, k=5).collect()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.openCostInBytes": "1"}):
+        assert_rows(clustering.libsvm_kmeans(spark, tables, k=5), expected)
+
+
+def test_outliers_that_a_uniform_sample_misses_get_their_own_clusters(spark, tmp_path):
+    values = [*np.random.default_rng(3).normal(0, 1, 30_000), 1e4, 1e8]
+    (tmp_path / "train.txt").write_text("".join(f"0 1:{value}\n" for value in values))
+    found = clustering.libsvm_kmeans_centres(spark, "", str(tmp_path), k=3)
+    assert sorted(row.n_lines for row in found.collect()) == [1, 1, 30_000]
+
+
+def test_any_index_can_be_clustered(spark, tmp_path):
+    def tables(index):
+        return write_tables(tmp_path / str(index), libsvm_lines=[(1, f"0 {index}:8"), (2, f"0 {index}:9"), (3, "0 1:1")])
+
+    first, second, third = clustering.libsvm_kmeans(spark, tables(2**31 - 1)).orderBy("line_id").collect()
+    assert first.cluster == second.cluster != third.cluster
+    exported = clustering.libsvm_kmeans_centres(spark, tables(2**24 + 1))
+    assert_rows(exported.where("centre != 0").drop("cluster"), [(0, 1.0, 1), (2**24, 8.5, 2)])
+
+
 def test_embedding_clusters(spark, data_dir):
     rows = stored_rows(data_dir, "embeddings", "vec_id", "embedding")
     stored = {i: np.array(vector or [], dtype=float) for i, vector in rows}

@@ -46,9 +46,11 @@ def test_libsvm_files_read_as_in_spark_but_survive_bad_lines(spark, tmp_path):
     assert {row.features.size for row in libsvm.read_libsvm(spark, str(tmp_path / "dirty.txt"), 9).collect()} == {9}
 
 
-def test_an_index_beyond_the_given_size_is_invalid(spark):
-    lines = frame(spark, [("1 3:1",), ("1 4:1",)], "line string")
-    assert_rows(libsvm.invalid_lines(lines, size=3), [("1 4:1", "index")])
+def test_an_index_beyond_the_given_size_fails_the_job(spark, tmp_path):
+    tables = write_tables(tmp_path, libsvm_lines=[(1, "1 3:1"), (2, "1 4:1"), (3, "1 9:1 2:1")])
+    assert features.libsvm_scan(spark, tables, size=4).count() == 2
+    with pytest.raises(Exception, match="index 4 does not fit the given size 3"):
+        features.libsvm_scan(spark, tables, size=3).collect()
 
 
 def test_the_greatest_possible_index_stays_sparse(spark, tmp_path):

@@ -14,18 +14,29 @@ from pyspark.sql.streaming import StreamingQuery
 from flintwork.operators.ml.logistic import fit_binary
 from flintwork.plans import streams, streams_sql
 from flintwork.plans.inputs import LibsvmVectors, read_catalog
-from flintwork.sources.tables import read_table, stream_table
-from flintwork.storage import Folder, shared_root
+from flintwork.sources.tables import SCHEMAS, read_table, stream_table
+from flintwork.storage import Folder, materialize, shared_root
 from flintwork.streaming import windows, word_counts
-from flintwork.streaming.batch_table import BatchTable, add_up, keep_latest
+from flintwork.streaming.batch_table import BatchTable, keep_all, keep_latest
 from flintwork.streaming.conversion import GenerationPrompts, RunCode
+from flintwork.streaming.fixed_table import FixedTable
 from flintwork.streaming.job import FileSinkJob, print_stream
 from flintwork.streaming.lines import SavedLines
-from flintwork.streaming.replay import replay
+from flintwork.streaming.replay import hourly, replay_in_order
 from flintwork.streaming.scoring import LogisticScoring
 from flintwork.streaming.sources import directory_lines, socket_lines, with_arrival_time
+from tests import awkward_tables
 from tests.awkward_tables import at
-from tests.support import arrow_table, assert_matches_sql, assert_rows, frame, settings, stored_rows
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    physical_plan,
+    settings,
+    stored_rows,
+    write_tables,
+)
 
 
 class Inbox:
@@ -42,6 +53,15 @@ class Inbox:
         pq.write_table(arrow_table(rows, self.schema), self.folder / f"{time.time_ns()}.parquet")
 
 
+def stored(spark, rows, schema):
+    return materialize(frame(spark, rows, schema))
+
+
+def fixed_tables(spark, data_dir):
+    requests = FixedTable(read_table(spark, data_dir, "requests"), "request_id")
+    return requests, FixedTable(read_catalog(spark, data_dir), "library_id")
+
+
 def failing_once(job_type, after_saving):
     """A job that crashes the first time it handles its second batch."""
 
@@ -109,8 +129,8 @@ def test_a_socket_feeds_the_same_jobs(spark, tmp_path):
     # The stream is planned but never started, so nothing connects.
     lines = socket_lines(spark, "localhost", 9999)
     assert lines.isStreaming and lines.dtypes == [("value", "string"), ("arrived_at", "timestamp_ntz")]
-    counts = word_counts.SlidingWordCounts(spark, str(tmp_path), lateness="0 seconds").transform(lines)
-    assert counts.columns == ["window_start", "window_end", "word", "n"]
+    job = word_counts.SlidingWordCounts(spark, str(tmp_path))
+    assert job.partial(job.transform(lines)).columns == ["window_start", "window_end", "word", "n"]
 
 
 def test_output_without_its_checkpoint_is_left_alone(spark, tmp_path):
@@ -140,8 +160,8 @@ def test_any_stream_can_be_appended_to_plain_parquet(spark, tmp_path):
 
 def test_batches_leave_no_scratch_folders_behind(spark, awkward_dir, tmp_path):
     shared = Folder(spark, shared_root(spark))
+    requests, catalog = fixed_tables(spark, awkward_dir)
     before = shared.subfolders()
-    requests, catalog = read_table(spark, awkward_dir, "requests"), read_catalog(spark, awkward_dir)
     GenerationPrompts(spark, str(tmp_path), requests, catalog).drain(stream_table(spark, awkward_dir, "model_replies"))
     assert shared.subfolders() == before
 
@@ -202,15 +222,70 @@ def test_sliding_windows_take_rows_in_any_order(spark, tmp_path):
         assert_rows(job.result().select("window_start", count), expected)
 
 
-def test_ended_windows_leave_the_state(spark, tmp_path):
+def test_a_closed_window_is_neither_saved_again_nor_shuffled_when_read(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "arrived_at timestamp_ntz, value string")
     for minute in range(4):
-        inbox.drop([(at(minute), "word")])
-    job = word_counts.SlidingWordCounts(spark, str(tmp_path / "job"), lateness="0 seconds")
-    with settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
-        query = job.start(inbox.stream, interval=None)
-    query.awaitTermination()
-    assert [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress] == [3, 6, 6, 6]
+        inbox.drop([(at(minute), "word"), (at(60), None)])
+    job = word_counts.SlidingWordCounts(spark, str(tmp_path / "job"))
+    job.table.pack_every = 3
+    job.drain(inbox.stream)
+    assert [job.table.appended(batch_id).count() for batch_id in range(4)] == [3, 6, 6, 6]
+    assert_rows(job.result().select("n"), [(1,)] * 12)
+    assert "Exchange" not in physical_plan(job.result())
+
+
+def test_lines_before_1970_are_counted_or_listed_as_late(spark, tmp_path):
+    def old(minutes):
+        return datetime(1969, 12, 31, 22) + timedelta(minutes=minutes)
+
+    times = [(0, 1), (1, 30), (61, 2), (62, 29), (125, 124), (126, 200)]
+    rows = [(i, None, old(arrived), old(sent), "a b") for i, (arrived, sent) in enumerate(times)]
+    tables = write_tables(tmp_path, stream_lines=rows)
+    assert streams.stream_sliding_word_counts(spark, tables).agg(F.sum("n")).first()[0] == 3 * 2 * len(rows)
+    counted = streams.stream_window_counts(spark, tables)
+    assert_rows(counted, [(old(start), old(start + 5), 1) for start in (0, 25, 30, 120)])
+    assert_rows(streams.stream_late_lines(spark, tables), [(2, "late", old(5), old(20))])
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("stream_message_routing", "run_messages"),
+        ("stream_run_code", "run_messages"),
+        ("stream_word_counts_to_parquet", "stream_lines"),
+        ("stream_sliding_word_counts", "stream_lines"),
+        ("stream_user_reduce_window", "stream_lines"),
+        ("stream_generation_prompts", "model_replies"),
+    ],
+)
+def test_files_added_between_runs_are_read_once_even_as_the_table_becomes_large(spark, tmp_path, name, table):
+    rows = awkward_tables.ROWS[table]
+    tables = write_tables(tmp_path / "the tables", **{**awkward_tables.ROWS, table: rows[::2]})
+    job, output = getattr(streams, name), str(tmp_path / "job")
+    job(spark, tables, output)
+    pq.write_table(arrow_table(rows[1::2], SCHEMAS[table]), f"{tables}/{table}.parquet/later.parquet")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(job(spark, tables, output), getattr(streams_sql, name.upper()), tables)
+
+
+def test_published_counts_are_plain_parquet(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        streams.stream_word_counts_to_parquet(spark, awkward_dir, str(tmp_path))
+    published = spark.read.parquet(str(tmp_path / "current"), recursiveFileLookup=True)
+    assert_matches_sql(published, streams_sql.WORD_COUNTS, awkward_dir)
+
+
+def test_staged_files_do_not_multiply_tasks_by_deliveries(spark, tmp_path):
+    times = spark.range(0, 600, 1, 12).select((F.lit(at(0)) + F.expr("INTERVAL 1 HOUR") * (F.col("id") % 4)).alias("at"))
+    table = materialize(times.select(F.col("at").cast("timestamp_ntz")))
+    assert replay_in_order(table, SavedLines(spark, str(tmp_path)), hourly("at")).count() == 600
+    assert len(list((tmp_path / "replay").rglob("*.parquet"))) == 4
+
+
+def test_a_batch_reads_only_its_buckets_of_a_fixed_table(spark):
+    found = FixedTable(spark.range(1000), "id").matching(spark.range(7, 8).select(F.col("id").cast("int")))
+    assert_rows(found, [(7,)])
+    assert "PartitionFilters: [isnotnull(key_bucket" in physical_plan(found)
 
 
 @pytest.mark.parametrize("after_saving", [False, True])
@@ -218,18 +293,19 @@ def test_ended_windows_leave_the_state(spark, tmp_path):
     "job_type", [word_counts.RunningWordCounts, word_counts.UpsertedWordCounts, word_counts.FrequentWords]
 )
 def test_a_crashed_replay_carries_on_without_losing_or_doubling(spark, tmp_path, job_type, after_saving):
-    lines = frame(spark, enumerate(["a b", "a c", "a"]), "number int, value string")
+    lines = stored(spark, enumerate(["a b", "a c", "a"]), "number int, value string")
     crashing = failing_once(job_type, after_saving)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        replay(lines, crashing(spark, str(tmp_path)), F.col("number"))
+        replay_in_order(lines, crashing(spark, str(tmp_path)), F.col("number"))
     for _ in range(2):
-        result = replay(lines, crashing(spark, str(tmp_path)), F.col("number"))
+        result = replay_in_order(lines, crashing(spark, str(tmp_path)), F.col("number"))
         assert {row[0]: row[1] for row in result.collect()} == {"a": 3, "b": 1, "c": 1}
 
 
 def test_a_restarted_scorer_scores_alike_and_ignores_unseen_features(spark, awkward_dir, tmp_path):
     inbox, model_path = Inbox(spark, tmp_path, "line_id bigint, line string"), str(tmp_path / "model")
-    fit_binary(LibsvmVectors.load(spark, awkward_dir).rows).save(model_path)
+    vectors = LibsvmVectors.load(spark, awkward_dir)
+    LogisticScoring(spark, str(tmp_path / "job"), model_path).save_model(fit_binary(vectors.rows), vectors.index)
     for lines in [(1, "0 1:2"), (2, "broken")], [(3, "7 1:2 2147483647:9")]:
         inbox.drop(lines)
         job = LogisticScoring(spark, str(tmp_path / "job"), model_path)
@@ -242,30 +318,29 @@ def test_a_long_run_stays_whole_whichever_block_changes(spark, tmp_path):
     # A made-up run whose chunks lie in three blocks. Each delivery changes one of them, or repeats a chunk.
     chunks = [(5000, "c"), (0, "a"), (9000, "e"), (5001, "d"), (5000, "c"), (1, "b")]
     log = [(number, 7, seq, f"code:{text}") for number, (seq, text) in enumerate(chunks)]
-    rows = frame(spark, log, "number int, run_id bigint, seq bigint, content string")
+    rows = stored(spark, log, "number int, run_id bigint, seq bigint, content string")
     crashing = failing_once(RunCode, after_saving=True)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        replay(rows, crashing(spark, str(tmp_path)), F.col("number"))
-    assert_rows(replay(rows, crashing(spark, str(tmp_path)), F.col("number")), [(7, 5, "abcde", "abcde")])
+        replay_in_order(rows, crashing(spark, str(tmp_path)), F.col("number"))
+    assert_rows(replay_in_order(rows, crashing(spark, str(tmp_path)), F.col("number")), [(7, 5, "abcde", "abcde")])
 
 
 def test_a_reply_gives_one_prompt_despite_repeats_and_a_crash(spark, awkward_dir, tmp_path):
     # Made-up replies: request 1 is answered in all three deliveries, and request 2 in the last two.
     replies = [(number, request, "selection", 0, "{}") for request in (1, 2) for number in range(request - 1, 3)]
-    rows = frame(spark, replies, "number int, request_id bigint, stage string, seq bigint, content string")
-    arguments = spark, str(tmp_path), read_table(spark, awkward_dir, "requests"), read_catalog(spark, awkward_dir)
+    rows = stored(spark, replies, "number int, request_id bigint, stage string, seq bigint, content string")
+    arguments = spark, str(tmp_path), *fixed_tables(spark, awkward_dir)
     crashing = failing_once(GenerationPrompts, after_saving=True)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        replay(rows, crashing(*arguments), F.col("number"))
-    assert_rows(replay(rows, crashing(*arguments), F.col("number")).select("request_id"), [(1,), (2,)])
+        replay_in_order(rows, crashing(*arguments), F.col("number"))
+    assert_rows(replay_in_order(rows, crashing(*arguments), F.col("number")).select("request_id"), [(1,), (2,)])
 
 
-def test_a_large_table_is_streamed_from_its_own_files(spark, awkward_dir, as_if_large, tmp_path):
+def test_a_job_that_takes_any_batches_streams_the_tables_own_files(spark, awkward_dir, tmp_path):
     for _ in range(2):
-        result = streams.stream_run_code(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(result, streams_sql.STREAM_RUN_CODE, awkward_dir)
-    assert Folder(spark, tmp_path).subfolders() == ["blocks", "checkpoint", "output"]
-    assert len(Folder(spark, tmp_path / "output" / "changes").subfolders()) == 3
+        result = streams.stream_run_status(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(result, streams_sql.STREAM_RUN_STATUS, awkward_dir)
+    assert Folder(spark, tmp_path).subfolders() == ["checkpoint", "output"]
 
 
 def assert_frequent_words(result, lines, support):
@@ -284,7 +359,7 @@ def test_frequent_words(spark, data_dir):
 def test_frequent_words_keep_a_fixed_state_under_a_flood_of_new_words(spark, tmp_path):
     lines = [" ".join(["steady"] * 25 + [f"{batch}-{i}" for i in range(12) for _ in range(8)]) for batch in range(5)]
     job = word_counts.FrequentWords(spark, str(tmp_path), support=0.2)
-    result = replay(frame(spark, enumerate(lines), "number int, value string"), job, F.col("number"))
+    result = replay_in_order(stored(spark, enumerate(lines), "number int, value string"), job, F.col("number"))
     assert_frequent_words(result, lines, 0.2)
     assert len(job.table.read().first().counters) == 10
 
@@ -306,20 +381,18 @@ def test_a_backfill_replaces_the_saved_counts(spark, sample_dir, awkward_dir, tm
     assert_rows(streams.window_count_backfill(spark, awkward_dir, str(tmp_path)), expected)
 
 
-@pytest.mark.parametrize(
-    "merge, expected", [(keep_latest, [(None, 7), ("odd", 6)]), (add_up, [(None, 16), ("odd", 12)])]
-)
-def test_compaction_keeps_the_table_and_removes_only_this_runs_folders(spark, tmp_path, merge, expected):
+@pytest.mark.parametrize("merge, batch_ids", [(keep_latest(["key"]), (5, 6)), (keep_all, range(7))])
+def test_packing_keeps_the_table_and_removes_only_this_runs_folders(spark, tmp_path, merge, batch_ids):
     def change(batch_id):
-        return frame(spark, [("odd" if batch_id % 2 else None, batch_id + 1)], "key string, n bigint")
+        return "odd" if batch_id % 2 else None, batch_id
 
-    BatchTable(Folder(spark, tmp_path), merge(["key"])).append(change(0), 0)
-    table = BatchTable(Folder(spark, tmp_path), merge(["key"]), compact_every=2)
+    BatchTable(Folder(spark, tmp_path), merge).append(frame(spark, [change(0)], "key string, n bigint"), 0)
+    table = BatchTable(Folder(spark, tmp_path), merge, pack_every=2)
     for batch_id in (1, 2, 3, 3, 4, 5, 6):
-        table.append(change(batch_id), batch_id)
-    assert_rows(table.read(), expected)
-    assert table.changes.subfolders() == [f"batch_id={i}" for i in (0, 3, 4, 5, 6)]
-    assert table.snapshots.subfolders() == [f"batch_id={i}" for i in (3, 5)]
+        table.append(frame(spark, [change(batch_id)], "key string, n bigint"), batch_id)
+    assert_rows(table.read(), map(change, batch_ids))
+    assert [[name[-1] for name in tier.subfolders()] for tier in table.tiers] == [[*"0456"], ["5"], ["3"], []]
+    assert_rows(spark.read.parquet(str(tmp_path / "packed-1")).drop("batch_id"), map(change, (4, 5)))
 
 
 def test_an_unfinished_batch_is_invisible(spark, tmp_path):
