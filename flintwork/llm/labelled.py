@@ -9,6 +9,15 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def choose_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The ``usable_labels`` of at most ``max_examples`` of ``docs``, which is the bound for broadcasting them.
+
+    They are chosen by a hash of the id, so the choice does not depend on how the tables are stored.
+    """
+    present = usable_labels(labels).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    return present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+
+
 def usable_labels(labels: DataFrame) -> DataFrame:
     """One ``label`` per ``doc_id``. Null ids, labels other than 0 and 1, and ids with both of them are left out."""
     valid = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))

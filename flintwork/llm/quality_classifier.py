@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flintwork.functions.evaluation import computed_once
 from flintwork.llm.columns import let, text_of, unused_name
-from flintwork.llm.labelled import usable_labels
+from flintwork.llm.labelled import choose_examples
 from flintwork.llm.rule_ensemble import RuleEnsemble
 from flintwork.llm.text_statistics import share, text_counts
 from flintwork.sizing import on_all_cores
@@ -19,11 +19,10 @@ def train_quality_model(
 ) -> RuleEnsemble:
     """Learn from ``labels`` (``doc_id``, and ``label`` 1 for good or 0) what a good ``text`` of ``docs`` looks like.
 
-    At most ``max_examples`` labelled documents are used. They are chosen by a hash of their id, so the model does
-    not depend on how the tables are stored. Repeated rows count once. Without any label, every score is 0.5.
+    At most ``max_examples`` labelled documents are used, and repeated rows count once. Without any label, every
+    score is 0.5.
     """
-    known = usable_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = choose_examples(docs, labels, max_examples)
     texts = on_all_cores(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     examples = texts.select("doc_id", "label", F.inline(F.array(text_features(text_of())))).distinct()
     # An id may stand for many different texts, so the bound is applied once more.

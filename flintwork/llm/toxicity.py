@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from flintwork.llm import ftrl
 from flintwork.llm.columns import text_of
-from flintwork.llm.labelled import usable_labels
-from flintwork.operators.skew import lookup_join
+from flintwork.llm.labelled import choose_examples
 from flintwork.sizing import on_all_cores
 from flintwork.storage import materialize
 
@@ -51,16 +50,22 @@ FEATURES = ftrl.FeatureSpace(INTERCEPT + 1, feature_slots, feature_values)
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, settings: ftrl.Ftrl = ftrl.Ftrl(), epochs: int = 5, shard_size: int = 8192
+    docs: DataFrame,
+    labels: DataFrame,
+    settings: ftrl.Ftrl = ftrl.Ftrl(),
+    epochs: int = 5,
+    max_examples: int = 1_000_000,
+    shard_size: int = 8192,
 ) -> ftrl.SparseVector:
-    """Learn from every row of ``docs`` that ``labels`` (``doc_id``, and ``label`` 1 for toxic or 0) covers.
+    """Learn from ``labels`` (``doc_id``, and ``label`` 1 for toxic or 0) which ``text`` of ``docs`` is toxic.
 
-    A shard has about ``shard_size`` examples. Repeated rows count once. Without any label, every score is 0.5.
+    At most ``max_examples`` labelled documents are used, in shards of about ``shard_size``; only their texts are
+    shuffled. Repeated rows count once. Without any label, every score is 0.5.
     """
-    known = materialize(usable_labels(labels))
-    texts = docs.select(F.col("doc_id").cast(known.schema["doc_id"].dataType), text_of().alias("text"))
-    examples = lookup_join(texts, known, ["doc_id"]).select("text", "label", F.xxhash64("doc_id", "text").alias("turn"))
-    return ftrl.train(examples, max(1, math.ceil(known.count() / shard_size)), FEATURES, settings, epochs)
+    chosen = materialize(choose_examples(docs, labels, max_examples))
+    texts = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id")
+    examples = texts.select("text", "label", F.xxhash64("doc_id", "text").alias("turn"))
+    return ftrl.train(examples, max(1, math.ceil(chosen.count() / shard_size)), FEATURES, settings, epochs)
 
 
 def score_toxicity(docs: DataFrame, model: ftrl.SparseVector) -> DataFrame:
