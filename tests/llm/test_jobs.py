@@ -4,6 +4,7 @@ import zlib
 
 import pytest
 
+from flintwork.llm import __main__ as command_line
 from flintwork.llm import jobs, jobs_sql
 from tests.support import assert_matches_sql, stored_rows
 
@@ -57,6 +58,9 @@ def test_outliers_are_the_documents_labelled_bad(spark, sample_dir):
     assert sum(right) >= 0.98 * len(right)
 
 
-def test_pages_lose_their_footers_and_scripts(spark, sample_dir):
-    texts = [row.text for row in jobs.page_texts(spark, sample_dir).collect()]
-    assert all(text and "©" not in text and "track(" not in text for text in texts)
+def test_pages_lose_their_footers_and_scripts_when_run_from_a_shell(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["page_texts", "--tables", sample_dir, "--save", str(tmp_path / "texts.parquet")])
+    texts = stored_rows(str(tmp_path), "texts", "text")
+    assert len(texts) == len(stored_rows(sample_dir, "pages", "page_id"))
+    assert all(text and "©" not in text and "track(" not in text for (text,) in texts)
