@@ -1,14 +1,17 @@
 """Asking a hosted language model about every row of a table.
 
 Calls are slow, cost money and do not repeat their answers. So answers are saved before anything reads
-them, under a hash of the prompt: equal prompts are sent once, a lost executor repeats only its own task's
-calls, and a rerun sends only the prompts that have no answer yet.
+them, in slices and under a hash of the model's name and the prompt: equal prompts are sent once, a lost
+executor repeats only its own task's calls, a failed job loses one slice at most, and a rerun sends only the
+prompts that have no answer yet.
 """
 
+import math
 import time
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,13 +50,16 @@ class HostedModel:
     ``ask`` takes a prompt and returns the answer, whole or as an iterable of chunks. It runs on executors,
     in ``calls_per_task`` threads per task. ``tasks`` bounds the load on the service, and defaults to the
     session's shuffle partitions. A failing call is tried ``attempts`` times, with doubling pauses.
+    Saved answers are reused only under the same ``name``, and are committed every ``calls_per_slice``.
     """
 
     ask: Callable[[str], str | Iterable[str | None] | None]
+    name: str = ""
     calls_per_task: int = 4
     tasks: int | None = None
     attempts: int = 3
     first_pause_seconds: float = 1.0
+    calls_per_slice: int = 100_000
 
     def answer(self, prompt: str) -> tuple[list[str | None] | None, str | None]:
         """The chunks of the answer, or else the last error."""
@@ -72,11 +78,11 @@ class HostedModel:
 def ask_all(asked: DataFrame, model: HostedModel, folder: str) -> DataFrame:
     """Replace the column ``prompt`` by the answer's ``chunks``, or by an ``error`` if every attempt failed.
 
-    ``folder`` keeps the answers of one model from run to run.
+    ``folder`` keeps the answers from run to run.
     """
     spark = asked.sparkSession
     reader, path = spark.read.schema(ANSWER_SCHEMA), Folder(spark, folder).create().path
-    hashed = materialize(asked.withColumn("prompt_hash", F.sha2("prompt", 256)))
+    hashed = materialize(asked.withColumn("prompt_hash", F.sha2(F.concat(F.lit(f"{model.name}\0"), "prompt"), 256)))
 
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(model.calls_per_task) as pool:
@@ -85,14 +91,18 @@ def ask_all(asked: DataFrame, model: HostedModel, folder: str) -> DataFrame:
                 columns = [batch["prompt_hash"], pa.array(chunks, pa.list_(pa.string())), pa.array(errors, pa.string())]
                 yield pa.record_batch(columns, ["prompt_hash", "chunks", "error"])
 
-    (
+    missing = materialize(
         hashed.select("prompt_hash", "prompt")
         .dropDuplicates(["prompt_hash"])
         .join(reader.parquet(path).where(F.col("error").isNull()), "prompt_hash", "left_anti")
-        .repartition(model.tasks or shuffle_partitions(spark), "prompt_hash")
-        .mapInArrow(call, ANSWER_SCHEMA)
-        .write.parquet(path, mode="append")
+        .sortWithinPartitions("prompt_hash")
     )
+    # Hashes are spread evenly, so equal ranges of them are equal slices, and the sorted files can skip the others.
+    slices = math.ceil(missing.count() / model.calls_per_slice)
+    for low, high in pairwise([*(f"{2**32 * i // slices:08x}" for i in range(slices)), "g"]):
+        part = missing.where((F.col("prompt_hash") >= low) & (F.col("prompt_hash") < high))
+        spread = part.repartition(model.tasks or shuffle_partitions(spark), "prompt_hash")
+        spread.mapInArrow(call, ANSWER_SCHEMA).write.parquet(path, mode="append")
     best = F.max_by(F.struct("chunks", "error"), F.col("error").isNull())
     answers = reader.parquet(path).groupBy("prompt_hash").agg(best.alias("best")).select("prompt_hash", "best.*")
     return lookup_join(hashed.drop("prompt"), answers, ["prompt_hash"]).drop("prompt_hash")

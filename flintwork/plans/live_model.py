@@ -31,8 +31,13 @@ def model_code_generation(
 
 
 def model_conversion(spark: SparkSession, data_dir: str, model: HostedModel, output: str | None = None) -> DataFrame:
-    """The whole conversion with a hosted model: it chooses snippets for every request, then writes the code."""
+    """The whole conversion with a hosted model: it chooses snippets for every request, then writes the code.
+
+    Code is written without snippets if the choice was not ``parsed``, or its call ended in a ``selection_error``.
+    """
     requests, catalog = read_table(spark, data_dir, "requests"), materialize(read_catalog(spark, data_dir))
     folder = output_path(spark, output, "answers")
     selections = hosted_model.ask_for_selections(requests, catalog, model, folder)
-    return hosted_model.generate_code(requests, catalog, selections, model, folder)
+    outcomes = selection.parse_selections(selections, keep=["error"]).drop("names")
+    written = hosted_model.generate_code(requests, catalog, selections, model, folder)
+    return written.join(outcomes.withColumnRenamed("error", "selection_error"), "request_id")

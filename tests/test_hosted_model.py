@@ -3,6 +3,10 @@
 import io
 import json
 import uuid
+from dataclasses import replace
+
+import pytest
+from pyspark.errors import PythonException
 
 from flintwork.operators.conversion.hosted_model import HostedModel, ask_all
 from flintwork.plans import live_model
@@ -75,7 +79,37 @@ def test_whole_conversion(spark, tmp_path):
     assert_rows(choices, [(1, 0, "Sum", True, None), (2, None, None, False, None)])
     from_recorded_choices = live_model.model_code_generation(spark, tables, hosted)
     assert_rows(from_recorded_choices, [(1, 0, "pass", None), (2, 2, "total()", None)])
-    assert_rows(live_model.model_conversion(spark, tables, hosted), [(1, 1, "total()", None), (2, 0, "pass", None)])
+    converted = live_model.model_conversion(spark, tables, hosted)
+    assert_rows(converted, [(1, 1, "total()", None, True, None), (2, 0, "pass", None, False, None)])
+
+
+def test_a_failed_selection_shows_in_the_result(spark, tmp_path):
+    def model(prompt):
+        if "<available_snippets>" in prompt:
+            raise TimeoutError("busy")
+        return "pass"
+
+    tables = write_tables(tmp_path, snippet_files=[], requests=[(1, 1, at(0), "anything")])
+    converted = live_model.model_conversion(spark, tables, HostedModel(model, attempts=1))
+    assert_rows(converted.select("code", "parsed", "selection_error"), [("pass", False, "TimeoutError: busy")])
+
+
+def test_another_model_does_not_get_the_saved_answers(spark, tmp_path):
+    asked = frame(spark, [("Hi",)], "prompt string")
+    for ask in str.upper, str.lower:
+        assert_rows(ask_all(asked, HostedModel(ask, ask.__name__), str(tmp_path)), [([ask("Hi")], None)])
+
+
+def test_a_job_that_fails_keeps_the_slices_that_it_finished(spark, tmp_path):
+    def breaks_the_task_in_the_end(prompt):
+        return [prompt if len(list((tmp_path / "first").iterdir())) < 30 else object()]
+
+    asked, folder = frame(spark, [(str(i),) for i in range(40)], "prompt string"), str(tmp_path / "answers")
+    failing = replace(recording(tmp_path / "first", breaks_the_task_in_the_end), calls_per_slice=10, tasks=1)
+    with pytest.raises(PythonException):
+        ask_all(asked, failing, folder)
+    assert ask_all(asked, recording(tmp_path / "second", str), folder).count() == 40
+    assert len(calls(tmp_path / "second")) < 30
 
 
 def test_chat_endpoint_request_and_answer(monkeypatch):
