@@ -28,8 +28,10 @@ from flintwork.session import build_session
 from flintwork.sources.chat_endpoint import ChatEndpoint
 from flintwork.sources.parquet import create_parquet, replace_parquet
 from flintwork.storage import output_path
+from flintwork.streaming.job import TableJob
 from flintwork.streaming.lines import SavedLines
 from flintwork.streaming.sources import directory_lines, socket_lines, with_arrival_time
+from flintwork.streaming.windows import WindowCounts
 from flintwork.streaming.word_counts import (
     FrequentWords,
     PerBatchWordCounts,
@@ -56,7 +58,8 @@ LIVE_JOBS = {
     "batch-counts": PerBatchWordCounts,
     "running-counts": RunningWordCounts,
     "upserted-counts": UpsertedWordCounts,
-    "sliding-counts": partial(SlidingWordCounts, lateness="0 seconds"),
+    "sliding-counts": SlidingWordCounts,
+    "window-counts": partial(WindowCounts, time="arrived_at"),
     "frequent-words": FrequentWords,
 }
 
@@ -105,12 +108,18 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         lines = socket_lines(spark, host, int(port))
     else:
         lines = with_arrival_time(directory_lines(spark, options.folder))
-    job = LIVE_JOBS[options.job](spark, output_path(spark, options.output, "stream"), preview_rows=options.show)
+    job = LIVE_JOBS[options.job](spark, output_path(spark, options.output, "stream"), **dict(options.set))
+    prints_batches = isinstance(job, TableJob)
+    if prints_batches:
+        job.preview_rows = options.show
     job.run(lines, None if options.once else options.interval, options.seconds)
+    if not prints_batches:
+        job.result().show(options.show)
 
 
 def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
-    model = HostedModel(ChatEndpoint(options.url, options.model, options.key_variable), tasks=options.tasks)
+    endpoint = ChatEndpoint(options.url, options.model, options.key_variable)
+    model = HostedModel(endpoint, options.model, tasks=options.tasks)
     code = live_model.model_conversion(spark, options.tables, model, f"{options.output}/answers")
     replace_parquet(code, f"{options.output}/code").show()
 
@@ -150,6 +159,9 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--folder", help="a folder to watch for text files")
     source.add_argument("--socket", metavar="HOST:PORT", help="a server to read lines from")
     stream.add_argument("--output", help="where to keep results and checkpoint; give it again to resume")
+    stream.add_argument(
+        "--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a setting of the job"
+    )
     stream.add_argument("--interval", default="1 second", help="the time between batches")
     stream.add_argument("--seconds", type=int, help="stop after this long")
     stream.add_argument("--once", action="store_true", help="stop after the lines that are there now")

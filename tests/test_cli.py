@@ -1,6 +1,9 @@
+import time
+
 import pytest
 
 from flintwork import cli
+from flintwork.streaming.windows import WindowCounts
 from flintwork.streaming.word_counts import UpsertedWordCounts
 from tests.support import assert_rows
 
@@ -23,7 +26,7 @@ def test_a_job_takes_parameters_and_saves_its_result(spark, awkward_dir, tmp_pat
     assert_rows(spark.read.parquet(saved).select("place", "id"), [(0, "e"), (1, "d")])
 
 
-@pytest.mark.parametrize("job", cli.LIVE_JOBS)
+@pytest.mark.parametrize("job", [name for name in cli.LIVE_JOBS if name != "window-counts"])
 def test_live_jobs_print_their_batches(tmp_path, capsys, job):
     (tmp_path / "lines.txt").write_text("kettle kettle\n")
     cli.main(["stream", job, "--folder", str(tmp_path), "--once"])
@@ -39,6 +42,17 @@ def test_a_live_job_resumes_in_its_output_folder(spark, tmp_path):
     assert_rows(UpsertedWordCounts(spark, output).result(), [("first", 1), ("second", 1), ("line", 2)])
 
 
+def test_live_lines_are_counted_by_windows_of_their_arrival(spark, tmp_path):
+    watched, output = tmp_path / "watched", str(tmp_path / "windows")
+    watched.mkdir()
+    short = ["--set", "window=1 second", "--set", "lateness=0 seconds"]
+    for name, text in {"closed": "a\nb\n", "open": "c\n"}.items():
+        (watched / name).write_text(text)
+        time.sleep(1)
+        cli.main(["stream", "window-counts", "--folder", str(watched), "--output", output, "--once", *short])
+    assert_rows(WindowCounts(spark, output).result().select("n_lines"), [(2,)])
+
+
 def test_conversion_saves_code(spark, awkward_dir, tmp_path, monkeypatch):
     # A made-up model that gives one answer to everything.
     monkeypatch.setattr(cli, "ChatEndpoint", lambda *_: lambda prompt: "<code>pass</code>")
