@@ -5,6 +5,7 @@ are therefore joined once, with a count, and the matches are repeated only at th
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ def find(graph: PropertyGraph, motif: Sequence[MotifEdge]) -> DataFrame:
     resolved = matches
     for name in vertex_names:
         vertices = graph.vertices.select(F.col("id").alias(name), F.struct("*").alias("_vertex"))
-        joined = lookup_join(resolved, vertices, [name], heavy=HeavyKeys.find(matches, [name]))
+        joined = lookup_join(resolved, vertices, [name], find_heavy=partial(HeavyKeys.find, matches, [name]))
         resolved = joined.withColumn(name, F.col("_vertex")).drop("_vertex")
     return repeat_rows(resolved, COPIES).select(*dict.fromkeys(name for edge in motif for name in edge))
 
@@ -80,7 +81,9 @@ def three_cycles(graph: PropertyGraph) -> DataFrame:
     rising = links.where("rises").drop("rises").toDF("a_id", "b_id", "ab")
     falling = links.where(~F.col("rises")).drop("rises").toDF("c_id", "a_id", "ca")
     closing = links.drop("rises").toDF("b_id", "c_id", "bc")
-    cycles = lookup_join(rising.join(falling, "a_id"), closing, ["b_id", "c_id"])
+    # A pair has at most as many wedges as the lower of its degrees, and since both sides come straight from a
+    # shuffle, adaptive execution splits the heavy pairs. So the wedges are formed once, and never sampled.
+    cycles = materialize(rising.join(falling, "a_id").join(closing, ["b_id", "c_id"]))
 
     a, b, c = F.col("a_id"), F.col("b_id"), F.col("c_id")
     rotations = F.array(_triple(a, b, c), _triple(b, c, a), _triple(c, a, b))

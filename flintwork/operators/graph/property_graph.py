@@ -1,7 +1,7 @@
 """A directed graph with attributes on vertices and edges."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +58,7 @@ class PropertyGraph:
 
     def attach(self, edges: DataFrame, end: str, per_vertex: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table with one row per ``id`` to one end of some of the graph's edges, splitting hubs."""
-        return lookup_join(edges, per_vertex.withColumnRenamed("id", end), [end], how, self.hubs(end))
+        return lookup_join(edges, per_vertex.withColumnRenamed("id", end), [end], how, partial(self.hubs, end))
 
     def with_known(self, edges: DataFrame, *ends: str) -> DataFrame:
         """Those of ``edges`` that have a vertex at each of the given ends."""

@@ -6,7 +6,7 @@ here. The sample decides only where rows are processed, never which rows are ret
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -99,19 +99,23 @@ class HeavyKeys:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", heavy: HeavyKeys | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    find_heavy: Callable[[], HeavyKeys] | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
     A table within Spark's size limit is broadcast. Otherwise the heavy keys of ``rows`` are salted; pass
-    ``heavy`` if they are already known.
+    ``find_heavy`` if there is a cheaper way to them than sampling ``rows``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return replicated rows of the table")
     _require_same_types(rows, table, on)
     if is_small(rows) or will_broadcast(table):
         return rows.join(table, list(on), how)
-    heavy = HeavyKeys.find(rows, on) if heavy is None else heavy
+    heavy = HeavyKeys.find(rows, on) if find_heavy is None else find_heavy()
     return heavy.scatter(rows, on).join(heavy.replicate(table, on), heavy.join_keys(on), how).drop(SHARD)
 
 
@@ -163,8 +167,6 @@ def _grids(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[HeavyK
     keys = sides[0].union(sides[1]).groupBy("hash")
     keys = keys.agg(((n_left + 1) / (n_right + 1)).alias("ratio"), (n_left * n_right + n_left + n_right).alias("work"))
     large = keys.where(F.col("work") > ROWS_PER_TASK)
-    if large.isEmpty():
-        return HeavyKeys({}), HeavyKeys({})
     share = F.col("work") / keys.agg(F.sum("work")).scalar()
     cells = F.ceil(share * SHARDS_PER_PARTITION * shuffle_partitions(left.sparkSession))
     down, across = {}, {}
