@@ -132,7 +132,8 @@ def candidates(text: str) -> Iterator[Candidate]:
             value = text[start:end]
             words = [WORD.findall(part.lower()) for part in (value, text[before], text[after])]
             opens_sentence = text[before].rstrip(" ")[-1:] in ".!?\n"
-            yield Candidate(kind, start, end, base, value, *words, opens_sentence, 1 in covered[before] + covered[after])
+            near_base_span = 1 in covered[before] + covered[after]
+            yield Candidate(kind, start, end, base, value, *words, opens_sentence, near_base_span)
 
 
 def _addresses(text: str, domain: re.Pattern, mailbox: re.Pattern) -> Iterator[tuple[int, int]]:

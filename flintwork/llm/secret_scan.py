@@ -169,8 +169,8 @@ def _entropy_findings(text: Column, characters: CharacterClass, allow_list: Sequ
     runs = spans.matches(text, characters.pattern)
     if allow_list:
         runs = F.filter(runs, lambda run: ~run.value.rlike("|".join(f"(?:{allowed})" for allowed in allow_list)))
-    findings = F.transform(runs, lambda run: _finding(ENTROPY_KIND, run, run.start, peak_entropy(run.value, characters)))
-    return F.filter(findings, lambda found: found.bits >= characters.min_bits)
+    rated = F.transform(runs, lambda run: _finding(ENTROPY_KIND, run, run.start, peak_entropy(run.value, characters)))
+    return F.filter(rated, lambda found: found.bits >= characters.min_bits)
 
 
 def _finding(kind: str, match: Column, secret_start: Column, bits: Column) -> Column:

@@ -24,12 +24,13 @@ def test_matches_are_located_and_masked_by_code_points(spark):
     texts = ["", "none", "12", "\N{GRINNING FACE}1 é22\n333", "\N{GRINNING FACE}" * 700 + "4" + "x 56" * 30_000 + "."]
     located = evaluate(spark, lambda text: spans.matches(text, "[0-9]+"), texts)
     assert located == [[(*match.span(), match[0]) for match in re.finditer("[0-9]+", text)] for text in texts]
-    masked = evaluate(spark, lambda text: spans.redact(text, spans.matches(text, "[0-9]+"), lambda _: F.lit("#")), texts)
+    masked = evaluate(spark, lambda t: spans.redact(t, spans.matches(t, "[0-9]+"), lambda _: F.lit("#")), texts)
     assert masked == [re.sub("[0-9]+", "#", text) for text in texts]
 
 
 def test_overlapping_spans_share_one_mask(spark):
-    rows = frame(spark, [("abcdefghij", [(6, 7), (1, 4), (2, 3), (3, 5)])], "t string, s array<struct<start int, end int>>")
+    found = [(6, 7), (1, 4), (2, 3), (3, 5)]
+    rows = frame(spark, [("abcdefghij", found)], "t string, s array<struct<start int, end int>>")
     assert rows.select(spans.redact(F.col("t"), F.col("s"), lambda _: F.lit("#"))).first()[0] == "a#f#hij"
 
 

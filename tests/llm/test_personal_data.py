@@ -20,7 +20,7 @@ from flintwork.llm.personal_data_labelers import BASE_KINDS, candidates
 from tests.llm.corpus import ODD_ROWS, document_rows, documents, prose
 from tests.support import assert_rows
 
-PARTS = ["a", "é", "@", "@", ".", ".", "b.c", "-", " ", "+", "(", "1", "25", "256", "0", "1.2.", "4242 ", "424242424242"]
+PARTS = [*"aé@@..", "b.c", "-", " ", "+", "(", "1", "25", "256", "0", "1.2.", "4242 ", "424242424242"]
 SCRAMBLED = ["".join(random.Random(seed).choices(PARTS, k=30)) for seed in range(3000)]
 PERSONAL = {
     "Please call (212) 555-0147 after six.": [("phone", "(212) 555-0147")],
@@ -100,7 +100,8 @@ def test_reliabilities_are_recovered_without_any_label():
 def test_masking_keeps_all_other_columns_and_rows(spark):
     docs = documents(spark, ["Mail é a@example.com or call 212-555-0147."], ODD_ROWS)
     expected = documents(spark, ["Mail é [EMAIL] or call [PHONE]."], ODD_ROWS)
-    assert_rows(mask_personal_data(docs, train_span_classifier(docs)).drop("n_chars"), expected.drop("n_chars").collect())
+    masked = mask_personal_data(docs, train_span_classifier(docs))
+    assert_rows(masked.drop("n_chars"), expected.drop("n_chars").collect())
 
 
 def test_no_documents_and_no_candidates(spark):

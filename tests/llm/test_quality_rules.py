@@ -38,7 +38,8 @@ def test_the_estimate_ignores_a_fifth_of_far_points_and_survives_ties(spark, as_
     clean = chance.multivariate_normal([1, -2, 3], covariance, 4000)
     groups = {"clean": clean, "tainted": [*clean, *chance.normal(30, 0.1, (1000, 3))], "equal": np.ones((9, 3))}
     rows = [(scope, list(point)) for scope, points in groups.items() for point in points]
-    found = {row.scope: row for row in fit_mcd(frame(spark, rows, "scope string, x array<double>"), [0.01] * 3).collect()}
+    estimates = fit_mcd(frame(spark, rows, "scope string, x array<double>"), [0.01] * 3)
+    found = {row.scope: row for row in estimates.collect()}
     assert np.linalg.inv(np.reshape(found["clean"].precision, (3, 3))) == pytest.approx(covariance, rel=0.1, abs=0.06)
     assert found["tainted"].centre == pytest.approx([1, -2, 3], abs=0.1)
     assert found["equal"].centre == pytest.approx([1, 1, 1])

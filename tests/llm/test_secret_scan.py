@@ -54,7 +54,8 @@ def test_incremental_entropy_equals_that_of_recounted_windows(spark, characters)
 
 
 def test_random_keys_are_found_even_amid_padding(spark):
-    keys = [*map(made_up_key, range(100)), "A" * 300 + made_up_key(1) + "A" * 300, made_up_key(2, 32, "0123456789ABCDEF")]
+    padded = "A" * 300 + made_up_key(1) + "A" * 300
+    keys = [*map(made_up_key, range(100)), padded, made_up_key(2, 32, "0123456789ABCDEF")]
     found = scan_secrets(documents(spark, [f"é {key}." for key in keys])).collect()
     assert [[span[:3] for span in row.spans] for row in found] == [[("entropy", 2, 2 + len(key))] for key in keys]
 

@@ -68,7 +68,7 @@ def test_components_of_a_chain_and_of_a_hub(spark, as_if_large):
 def test_groups_of_odd_rows(spark):
     members = [(row[0], brute_force_fingerprint(row[1])) for row in document_rows(TEXTS, ODD_ROWS)]
     roots = brute_force_roots([fingerprint for _, fingerprint in members], 2)
-    smallest = {root: min((i for i, f in members if roots[f] == root and i is not None), default=None) for root in roots}
+    smallest = {r: min((i for i, f in members if roots[f] == r and i is not None), default=None) for r in roots}
     expected = [(doc_id, fingerprint, smallest[roots[fingerprint]]) for doc_id, fingerprint in members]
     assert [row[2] for row in expected[:5]] == [0, 0, 0, 3, 3]
     assert_rows(near_duplicate_groups(documents(spark, TEXTS, ODD_ROWS)), expected)

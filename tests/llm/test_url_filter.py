@@ -10,7 +10,8 @@ from tests.llm.corpus import with_clashes
 from tests.support import assert_rows, frame, largest_partition_share, physical_plan
 
 PAGES, RULES = "page_id bigint, url string", "host string, path string, verdict string"
-ODD_URLS = [None, "", "a.b/x", "://", "x://?q", "x://A.É.b#/x", "x://a?r=y://b/x", "x://.a/x\ny", "x://a./", "x://a/" + "x" * 99_999]
+ODD_URLS = [None, "", "a.b/x", "://", "x://?q", "x://A.É.b#/x", "x://a?r=y://b/x", "x://.a/x\ny", "x://a./"]
+ODD_URLS.append("x://a/" + "x" * 99_999)
 
 
 def brute_force(url, rules):
