@@ -144,7 +144,8 @@ def fit_scaled_kmeans(
     rows: DataFrame, key: str, features: Sequence[str], k: int, training: Training = Training()
 ) -> PipelineModel:
     """One model that assembles numeric columns, scales them and clusters the scaled points."""
-    return Pipeline(stages=[*assemble_and_scale(features).getStages(), SeededKMeans(key, k, training, "scaled")]).fit(rows)
+    stages = [*assemble_and_scale(features).getStages(), SeededKMeans(key, k, training, "scaled")]
+    return Pipeline(stages=stages).fit(rows)
 
 
 def _sum(rows: DataFrame, features: str, of_batch: Callable[[Points], np.ndarray], length: int) -> np.ndarray:

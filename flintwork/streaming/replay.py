@@ -44,7 +44,7 @@ def replay_in_order(table: DataFrame, job: StreamJob, delivery: Column) -> DataF
 
 
 def replay_in_parts(table: DataFrame, job: StreamJob, parts: int, per_run: int = DELIVERIES_PER_RUN) -> DataFrame:
-    """Feed such a table in ``parts`` or more batches of any order, and restart the job after every ``per_run`` parts."""
+    """Feed such a table in ``parts`` or more batches of any order, with a restart after every ``per_run`` parts."""
 
     def deal(rows: DataFrame) -> DataFrame:
         return rows.withColumn("delivery", interleaved(parts))

@@ -118,7 +118,8 @@ def test_the_greatest_possible_index_scores_like_a_small_one(spark, tmp_path):
         return write_tables(tmp_path / str(index), libsvm_lines=list(enumerate(lines)))
 
     near, far = tables(2), tables(2**31 - 1)
-    for job in classification.libsvm_logistic, classification.libsvm_logistic_confusion, streams.stream_logistic_scoring:
+    jobs = classification.libsvm_logistic, classification.libsvm_logistic_confusion, streams.stream_logistic_scoring
+    for job in jobs:
         assert_rows(job(spark, far), job(spark, near).collect())
     expected = dict(classification.libsvm_logistic_coefficients(spark, near).collect())
     weights = classification.libsvm_logistic_coefficients(spark, tables(2**24 + 1))
@@ -137,7 +138,8 @@ def test_training_from_a_file_with_another_penalty(spark, tmp_path):
 
 def test_a_half_saved_model_is_trained_again(spark, awkward_dir, tmp_path):
     (tmp_path / "model" / "regression" / "metadata").mkdir(parents=True)
-    assert streams.stream_logistic_scoring(spark, awkward_dir, str(tmp_path)).count() == len(libsvm_matrix(awkward_dir)[1])
+    scored = streams.stream_logistic_scoring(spark, awkward_dir, str(tmp_path))
+    assert scored.count() == len(libsvm_matrix(awkward_dir)[1])
 
 
 def test_three_classes(spark, data_dir):

@@ -101,7 +101,8 @@ def test_the_silhouette_stays_exact_beside_a_huge_feature(spark, tmp_path):
     tables = write_tables(tmp_path, libsvm_lines=list(enumerate(lines)))
     result = clustering.libsvm_kmeans(spark, tables).toPandas().sort_values("line_id")
     assert sorted(result.cluster.value_counts()) == [100, 100]
-    assert result.silhouette[0] == pytest.approx(pairwise_silhouettes(points, result.cluster.to_numpy()).mean(), abs=1e-9)
+    expected = pairwise_silhouettes(points, result.cluster.to_numpy()).mean()
+    assert result.silhouette[0] == pytest.approx(expected, abs=1e-9)
 
 
 def test_clusters_do_not_depend_on_how_the_table_is_split(spark, tmp_path):
@@ -121,7 +122,8 @@ def test_outliers_that_a_uniform_sample_misses_get_their_own_clusters(spark, tmp
 
 def test_any_index_can_be_clustered(spark, tmp_path):
     def tables(index):
-        return write_tables(tmp_path / str(index), libsvm_lines=[(1, f"0 {index}:8"), (2, f"0 {index}:9"), (3, "0 1:1")])
+        lines = [(1, f"0 {index}:8"), (2, f"0 {index}:9"), (3, "0 1:1")]
+        return write_tables(tmp_path / str(index), libsvm_lines=lines)
 
     first, second, third = clustering.libsvm_kmeans(spark, tables(2**31 - 1)).orderBy("line_id").collect()
     assert first.cluster == second.cluster != third.cluster

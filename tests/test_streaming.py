@@ -276,8 +276,8 @@ def test_published_counts_are_plain_parquet(spark, awkward_dir, tmp_path):
 
 
 def test_staged_files_do_not_multiply_tasks_by_deliveries(spark, tmp_path):
-    times = spark.range(0, 600, 1, 12).select((F.lit(at(0)) + F.expr("INTERVAL 1 HOUR") * (F.col("id") % 4)).alias("at"))
-    table = materialize(times.select(F.col("at").cast("timestamp_ntz")))
+    clock_time = F.expr("TIMESTAMP_NTZ '2025-01-01 00:00:00' + INTERVAL 1 HOUR * (id % 4)")
+    table = materialize(spark.range(0, 600, 1, 12).select(clock_time.alias("at")))
     assert replay_in_order(table, SavedLines(spark, str(tmp_path)), hourly("at")).count() == 600
     assert len(list((tmp_path / "replay").rglob("*.parquet"))) == 4
 
