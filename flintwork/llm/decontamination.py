@@ -118,7 +118,7 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> tuple[DataFrame, li
     stretches = F.coalesce(*[F.when(F.col("own_span") == span, winnow(F.col("words"), span)) for span in spans])
     starts = items.select("*", F.inline(stretches)).withColumn("start", F.explode(F.sequence("first", "last")))
     whole = starts.where(F.col("start") + F.col("length") <= F.size("words"))
-    passage = _passage(F.col("start"), F.col("length")).alias("passage")
+    passage = _passage("words", F.col("start"), F.col("length")).alias("passage")
     return materialize(whole.select("fingerprint", passage, "length", "item_id").distinct()), spans
 
 
@@ -148,22 +148,29 @@ def _scan(docs: DataFrame, sieve: DataFrame, spans: list[int], window: int) -> D
     joined = selected.join(F.broadcast(sieve), (slot == F.col("slot")) & (F.getbit("marks", mark) == 1), "left")
 
     def windows(length: Column) -> Column:
-        def candidate(start: Column) -> Column:
-            fields = {"fingerprint": stretch.fingerprint, "start": start, "passage": _passage(start, length)}
-            return F.struct(*[value.alias(name) for name, value in fields.items()])
+        def candidate(offset: Column) -> Column:
+            start, passage = stretch["first"] + offset, _passage("nearby", offset, length)
+            return F.struct(stretch.fingerprint.alias("fingerprint"), start.alias("start"), passage.alias("passage"))
 
-        starts = F.sequence(stretch["first"], stretch["last"])
-        return F.transform(F.filter(starts, lambda start: start + length <= F.size("words")), candidate)
+        return F.transform(positions(F.least(width, F.size("nearby") - length) + 1), candidate)
 
-    lengths = F.filter(F.sequence(stretch.span, F.lit(window)), lambda length: F.getbit("lengths", length) == 1)
-    leading, is_hit = F.coalesce("number", F.lit(0)) == 0, F.isnotnull("slot")
-    return joined.where(leading | is_hit).select(
+    # A hit takes along only the words under its windows. The whole text would be copied once for every hit.
+    width = stretch["last"] - stretch["first"]
+    leading, is_hit = F.coalesce("number", F.lit(0)) == 0, F.isnotnull("lengths")
+    hits = joined.where(leading | is_hit).select(
         "document",
-        leading.alias("leading"),
-        F.size("words").cast("bigint").alias("n_words"),
-        F.when(is_hit, F.flatten(F.transform(lengths, windows))).alias("candidates"),
+        "stretch",
+        "lengths",
+        computed_once(
+            leading=leading,
+            n_words=F.size("words").cast("bigint"),
+            nearby=F.slice("words", stretch["first"] + 1, width + window),
+        ),
     )
+    lengths = F.filter(F.sequence(stretch.span, F.lit(window)), lambda length: F.getbit("lengths", length) == 1)
+    candidates = F.when(is_hit, F.flatten(F.transform(lengths, windows)))
+    return hits.select("document", "leading", "n_words", candidates.alias("candidates"))
 
 
-def _passage(start: Column, length: Column) -> Column:
-    return F.array_join(F.slice("words", start + 1, length), " ")
+def _passage(words: str, start: Column, length: Column) -> Column:
+    return F.array_join(F.slice(words, start + 1, length), " ")

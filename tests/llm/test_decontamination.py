@@ -54,6 +54,12 @@ def test_a_full_sieve_and_a_passage_in_most_documents_change_nothing(spark, as_i
     assert_rows(measured, brute_force(document_rows(texts), items))
 
 
+def test_a_very_long_text_that_is_all_hits(spark):
+    item = prose(1, 40)
+    measured = measure_contamination(documents(spark, [f"{item} " * 10_000]), benchmark(spark, [(7, item)]))
+    assert_rows(measured, [(0, 400_000, 400_000, [7], True)])
+
+
 def test_winnowing_keeps_a_quarter_of_the_hashes(spark):
     (kept,) = evaluate(spark, lambda words: F.size(winnow(words, 13)), [prose(1, 8000).split()], "array<string>")
     assert kept == pytest.approx(2000, rel=0.1)
