@@ -9,7 +9,7 @@ each. All segments of a batch take their next merge together, as array operation
 """
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -53,6 +53,18 @@ class MergeTable:
         found = keys.get_indexer(pair_key(left, right))
         return merged[found], found >= 0
 
+    def cuts(self, text: str, length: int) -> Iterator[int]:
+        """The ends of a text and, about ``length`` characters apart, places between them that no merge can cross."""
+        place = length
+        yield 0
+        while place < len(text):
+            if pair_key(*[self.characters.get(ord(c), NO_PIECE) for c in text[place - 1 : place + 1]]) in self.pairs:
+                place += 1
+            else:
+                yield place
+                place += length
+        yield len(text)
+
 
 def pair_key(left, right):
     return left * 0x9E3779B1 + right

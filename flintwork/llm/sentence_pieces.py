@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flintwork.llm.columns import text_of
-from flintwork.llm.piece_merging import NEVER, NO_PIECE, MergeTable, encode_batch, pair_key
+from flintwork.llm.piece_merging import NEVER, NO_PIECE, MergeTable, encode_batch, pair_key, place_salt
 from flintwork.sizing import on_all_cores
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -64,7 +64,16 @@ class PieceModel:
         return cls(merges, pa.array([surfaces.get(i, b"") for i in ids]), prefix)
 
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.ListArray:
-        return encode_batch(self.merges, [text and self.prefix + text for text in texts.to_pylist()], keys, dropout)
+        """The tokens of each text under its key. A text that comes alone may be long, and is merged part by part."""
+        prefixed = [text and self.prefix + text for text in texts.to_pylist()]
+        if len(prefixed) != 1:
+            return encode_batch(self.merges, prefixed, keys, dropout)
+        parts = [
+            encode_batch(self.merges, [prefixed[0][start:end]], np.uint64([place_salt(int(keys[0]), start)]), dropout)
+            for start, end in pairwise(self.merges.cuts(prefixed[0], PORTION_BYTES))
+        ]
+        ids = pa.concat_arrays([part.values for part in parts])
+        return pa.ListArray.from_arrays([0, len(ids)], ids)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         ids = token_ids.flatten()
@@ -125,8 +134,10 @@ def _pairs(pieces: dict[str, int]) -> dict[int, int]:
 
 
 def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    filled = pc.binary_length(batch["text"]).to_numpy().cumsum() // PORTION_BYTES
-    for start, end in pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1), len(batch)]):
+    """Consecutive rows of about ``PORTION_BYTES``. A longer text gets a portion of its own."""
+    sizes = pc.binary_length(batch["text"]).to_numpy()
+    ends_portion = (np.diff(sizes.cumsum() // PORTION_BYTES) > 0) | (sizes[:-1] > PORTION_BYTES)
+    for start, end in pairwise([0, *(np.flatnonzero(ends_portion) + 1), len(batch)]):
         yield batch.slice(start, end - start)
 
 

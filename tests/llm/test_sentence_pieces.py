@@ -64,6 +64,11 @@ def test_dropout_follows_the_agenda_and_loses_nothing(model, library, dropout):
     assert model.decode(tokens).to_pylist() == [library.decode(ids) for ids in tokens.to_pylist()] == TEXTS
 
 
+def test_a_long_text_gives_the_same_tokens_in_parts_as_whole(model):
+    text = prose(1, 1000) * 120
+    assert encode_locally(model, [text], 0.2)[0] == encode_locally(model, [text, "another"], 0.2)[0]
+
+
 def test_merges_are_skipped_at_the_given_rate(model):
     # Each word has exactly one candidate, and costs one more token if that is skipped.
     assert len(encode_locally(model, [" ".join("a" * 20_000)], 0.1)[0]) == pytest.approx(22_000, abs=150)
