@@ -23,7 +23,7 @@ def train_quality_model(
     score is 0.5.
     """
     chosen = choose_examples(docs, labels, max_examples)
-    texts = on_all_cores(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    texts = on_all_cores(docs.select("doc_id", "text")).join(F.broadcast(chosen), "doc_id")
     examples = texts.select("doc_id", "label", F.inline(F.array(text_features(text_of())))).distinct()
     # An id may stand for many different texts, so the bound is applied once more.
     sample = examples.orderBy(F.xxhash64(*examples.columns)).limit(max_examples).drop("doc_id").toArrow()

@@ -1,6 +1,6 @@
 """Near-duplicate detection with 64-bit SimHash fingerprints, searched through pivot distance tables.
 
-A pivot table holds each fingerprint's Hamming distances to fixed reference fingerprints. By the triangle
+A pivot table holds each fingerprint's Hamming distances to many fixed ones, the pivots. By the triangle
 inequality, two fingerprints are at least as far apart as the largest difference between their rows. Pairs with a
 larger difference than allowed are discarded, and only the survivors are verified bit by bit.
 
@@ -73,19 +73,19 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     return fingerprints(text.cast("binary"))
 
 
-def near_links(fingerprints: DataFrame, max_distance: int = 2, pivots: int = 24, max_cell: int = 256) -> DataFrame:
+def near_links(fingerprints: DataFrame, max_distance: int = 2, n_pivots: int = 24, max_cell: int = 256) -> DataFrame:
     """Links ``low`` < ``high`` that connect the same values of ``fingerprint`` as all near pairs would.
 
     Each cell reports a spanning forest of its near pairs, so a dense group costs one link per member and cell.
-    ``pivots`` and ``max_cell`` trade the steps' costs against each other and never change what is connected.
+    ``n_pivots`` and ``max_cell`` trade the steps' costs against each other and never change what is connected.
     """
-    if not 0 <= max_distance < BITS or pivots < 1:
+    if not 0 <= max_distance < BITS or n_pivots < 1:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}, and there must be a pivot")
-    references = np.random.default_rng(PIVOT_SEED).integers(0, 2**BITS, pivots, np.uint64)
+    pivots = np.random.default_rng(PIVOT_SEED).integers(0, 2**BITS, n_pivots, np.uint64)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cells, values in _whole_cells(batches):
-            first, second = near_pairs(cells, values.view(np.uint64), references, max_distance)
+            first, second = near_pairs(cells, values.view(np.uint64), pivots, max_distance)
             least = _least_connected(values, first, second)
             yield pa.record_batch({"low": least[least != values], "high": values[least != values]})
 
@@ -95,10 +95,10 @@ def near_links(fingerprints: DataFrame, max_distance: int = 2, pivots: int = 24,
 
 
 def near_pairs(
-    cells: np.ndarray, values: np.ndarray, references: np.ndarray, max_distance: int
+    cells: np.ndarray, values: np.ndarray, pivots: np.ndarray, max_distance: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The positions of all pairs of unsigned ``values`` that share a cell number and lie within ``max_distance``."""
-    table = np.bitwise_count(references[:, None] ^ values).astype(np.int8)
+    table = np.bitwise_count(pivots[:, None] ^ values).astype(np.int8)
     # In the order of cell and first coordinate, a row's candidates follow it directly.
     rank = cells * 4 * BITS + table[0]
     order = np.argsort(rank, kind="stable")

@@ -44,9 +44,9 @@ def cloud(size):
 
 def test_the_pivot_table_discards_no_near_pair():
     values, cells = np.array(cloud(600), np.uint64), np.arange(600) // 250
-    references = np.random.default_rng(1).integers(0, 2**64, 16, np.uint64)
+    pivots = np.random.default_rng(1).integers(0, 2**64, 16, np.uint64)
     near = (np.bitwise_count(values[:, None] ^ values) <= 3) & (cells[:, None] == cells)
-    found = np.sort(near_pairs(cells, values, references, 3), axis=0)
+    found = np.sort(near_pairs(cells, values, pivots, 3), axis=0)
     assert sorted(found.T.tolist()) == np.argwhere(np.triu(near, 1)).tolist()
 
 
