@@ -17,6 +17,7 @@ from flintwork.streaming.job import FileSinkJob, TableJob
 
 # Among how many tasks the repeats of one reply are first thinned out.
 REPEAT_LANES = 64
+RUN_BUCKETS = 1024
 
 
 @dataclass
@@ -80,12 +81,12 @@ class RunCode(_PerRun):
 
     The state holds chunks in blocks of bounded size, so a very long run is spread over many tasks. Most runs
     fit their first block. Only the further blocks of the others are also kept in a table, from which a batch
-    reads those that it did not change itself.
+    reads only the hash buckets of the runs that it touched.
     """
 
     @cached_property
     def further_blocks(self) -> BatchTable:
-        return BatchTable(self._subfolder("blocks"), keep_latest(["run_id", "block"]))
+        return BatchTable(self._subfolder("blocks"), keep_latest(["bucket", "run_id", "block"]))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # A second row without a position makes every changed run pass on its first block.
@@ -94,8 +95,11 @@ class RunCode(_PerRun):
 
     def save(self, batch: DataFrame, batch_id: int) -> DataFrame:
         changed, is_first = materialize(batch), F.col("block") == 0
-        self.further_blocks.append(changed.where(~is_first), batch_id)
-        further = self.further_blocks.read().join(changed.where(is_first), "run_id", "left_semi")
+        bucketed = changed.withColumn("bucket", F.pmod(F.hash("run_id"), F.lit(RUN_BUCKETS)))
+        self.further_blocks.append(bucketed.where(~is_first).sortWithinPartitions("bucket"), batch_id)
+        touched = F.col("bucket").isin([bucket for (bucket,) in bucketed.select("bucket").distinct().collect()])
+        nearby = self.further_blocks.read().where(touched).drop("bucket")
+        further = nearby.join(changed.where(is_first), "run_id", "left_semi")
         runs = line_up(changed.where(is_first).unionByName(further), ["run_id"]).select(
             "run_id", F.col("n_pieces").alias("n_chunks"), F.col("text").alias("raw")
         )
