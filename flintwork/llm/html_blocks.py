@@ -47,14 +47,18 @@ LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Element(NamedTuple):
-    """An open element, with what it inherits. ``block`` and ``parent`` are the nearest block's tag and container."""
+    """An open element, with what it inherits.
+
+    ``block`` is the tag of the nearest block element, ``number`` its place and ``parent`` that of the block around
+    it. ``furniture`` is the number of the innermost piece of page furniture, or 0 outside all of them.
+    """
 
     tag: str = ""
     number: int = -1
     block: str = ""
     parent: int = -1
     mark: int = UNMARKED
-    furniture: bool = False
+    furniture: int = 0
     header: bool = False
     unseen: bool = False
     link: bool = False
@@ -142,8 +146,7 @@ def _child(outer: Element, tag: str, attributes: str, number: int) -> Element:
 
     is_main = tag == "main" or given.get("role") == "main"
     mark = ARTICLE if tag == "article" else MAIN if is_main else NAMED_CONTENT if CONTENT_WORDS & words else UNMARKED
-    # Some sites wrap the whole page in a form or an unclosed header. The main element is never furniture.
-    furniture = not is_main and (outer.furniture or tag in FURNITURE_TAGS or named_furniture)
+    furniture = 0 if is_main else number if tag in FURNITURE_TAGS or named_furniture else outer.furniture
     header = mark < MAIN and (outer.header or tag == "header" or not HEADER_WORDS.isdisjoint(words))
     inherited = outer.mark if header else max(mark, outer.mark)
     return Element(tag, number, tag, outer.number, inherited, furniture, header, unseen, outer.link)

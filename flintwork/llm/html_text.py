@@ -8,10 +8,12 @@ Markup adds what it knows. Menus, forms, adverts, comments and the like are bad
 page marks its article, only that is searched and its two edges count as good neighbours.
 """
 
+import re
 import string
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +28,12 @@ GOOD, BAD, NEARLY_GOOD, UNDECIDED = "good", "bad", "nearly good", "undecided"
 PROSE_TAGS = HEADINGS | {"p", "blockquote", "pre"}
 # A marked part without the page's title is believed to be the article if it has this share of the plain text.
 MIN_ARTICLE_SHARE = 0.25
+# Headings under which only readers' comments follow.
+COMMENTS_HEADING = re.compile(
+    r"(\d+|readers?'?) (comments?|replies|responses|kommentare|commentaires|comentarios)"
+    r"|comments \(\d+\)|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 
 
 @dataclass(frozen=True)
@@ -74,34 +82,54 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of a page, one per line, with character references decoded and white space collapsed."""
-    blocks = split_blocks(html)
+    blocks = _unwrapped(split_blocks(html))
     article = _marked_article(blocks)
     blocks = article or blocks
+    blocks[1:] = takewhile(_precedes_comments, blocks[1:])
     labels = [rules.label(block, bool(article)) for block in blocks]
     if GOOD not in labels and not article:
-        # A page of short paragraphs has no sure block for the others to inherit from.
-        labels = [GOOD if label == NEARLY_GOOD else label for label in labels]
+        # A page of short or foreign paragraphs has no sure block to inherit from, so the next best stand in.
+        stand_ins = [label == NEARLY_GOOD or block.element.block == "h1" for label, block in zip(labels, blocks)]
+        labels = [GOOD if stands_in and label != BAD else label for label, stands_in in zip(labels, stand_ins)]
     kept = _inherit(blocks, labels, bool(article))
     return "\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 
+def _precedes_comments(block: Block) -> bool:
+    return not (block.element.block in HEADINGS and block.link_density == 0 and COMMENTS_HEADING.fullmatch(block.text))
+
+
+def _plain_length(*blocks: Block) -> float:
+    return sum(len(block.text) * (1 - block.link_density) for block in blocks)
+
+
+def _unwrapped(blocks: list[Block]) -> list[Block]:
+    """What looks like furniture but holds the title and the most text is a wrapper, such as a page-wide form."""
+    lengths = Counter()
+    for block in blocks:
+        lengths[block.element.furniture] += _plain_length(block)
+    wrapper = max(lengths, key=lengths.get, default=0)
+    if not wrapper or not any(block.element.furniture == wrapper and block.element.block == "h1" for block in blocks):
+        return blocks
+    return [
+        block._replace(element=block.element._replace(furniture=0)) if block.element.furniture == wrapper else block
+        for block in blocks
+    ]
+
+
 def _is_furniture(block: Block) -> bool:
     """Of a header, only the headings inside the marked content are text."""
     element = block.element
-    return element.furniture or (element.header and not (element.mark and element.block in HEADINGS))
+    return bool(element.furniture) or (element.header and not (element.mark and element.block in HEADINGS))
 
 
 def _marked_article(blocks: Sequence[Block]) -> list[Block]:
     """The blocks under the strongest mark that is plausible, without furniture; none if there is no such mark."""
-
-    def plain_length(some: Sequence[Block]) -> float:
-        return sum(len(block.text) * (1 - block.link_density) for block in some)
-
     content = [block for block in blocks if not _is_furniture(block)]
     for mark in (ARTICLE, MAIN, NAMED_CONTENT):
         inside = [block for block in content if block.element.mark >= mark]
         has_title = any(block.element.block == "h1" for block in inside) and (mark > NAMED_CONTENT or len(inside) > 1)
-        if inside and (has_title or plain_length(inside) >= MIN_ARTICLE_SHARE * plain_length(content)):
+        if inside and (has_title or _plain_length(*inside) >= MIN_ARTICLE_SHARE * _plain_length(*content)):
             return inside
     return []
 
@@ -133,6 +161,7 @@ def _inherit(blocks: Sequence[Block], labels: Sequence[str], in_article: bool) -
         if element.block in HEADINGS:
             return after[0] == GOOD or (in_article and element.block == "h1")
         good_neighbour = before[1] if before[0] == GOOD else after[1]
-        return in_article or (element.block in PROSE_TAGS and element.parent == good_neighbour.parent)
+        is_sibling = element.block in PROSE_TAGS and element.parent == good_neighbour.parent
+        return in_article or is_sibling or element.number == good_neighbour.number
 
     return list(map(is_kept, settled, *nearest_decided(settled)))

@@ -42,6 +42,25 @@ def test_furniture_goes_however_much_it_reads_like_prose(furniture):
     assert main_text(f"{extra}<div><p>{FIRST}</p>{extra}<p>{SECOND}</p></div>{extra}") == f"{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize("wrapper", ["<form>", "<div class='page sidebar-left'>", "<article class='comments-open'>"])
+def test_a_wrapper_around_the_article_is_not_furniture(wrapper):
+    page = f"{wrapper}<nav>{LINKS}</nav><h1>Title</h1><p>{FIRST}<p>{SECOND}<div class='ad'>{OTHER}</div>"
+    assert main_text(page).split("\n") == ["Title", FIRST, SECOND]
+
+
+@pytest.mark.parametrize(
+    "page, blocks",
+    [
+        (f"{LINKS}<div><h1>Title</h1><p>A few words.</div>{LINKS}", ["Title", "A few words."]),
+        (f"<table><tr><td>{LINKS}<td>{FIRST}<br><br>End.<td>Aside</table>", [FIRST, "End."]),
+        (f"<main><p>{FIRST}<h2>3 Comments</h2><p>{OTHER}</main>", [FIRST]),
+    ],
+    ids=["short article", "table layout", "unmarked comments"],
+)
+def test_plain_layouts(page, blocks):
+    assert main_text(page).split("\n") == blocks
+
+
 def test_a_marked_article_keeps_short_and_foreign_blocks_but_not_link_lists():
     page = (
         f"<body class='sidebar'><div class='has-sidebar'><header><h1>Site</h1></header><p>{OTHER}<article><header>"
