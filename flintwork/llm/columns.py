@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flintwork.functions.evaluation import computed_once
+
 
 def text_of(name: str = "text") -> Column:
     """A text column with null read as empty, and bytes that are no UTF-8 as U+FFFD."""
@@ -30,6 +32,16 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def with_new_text(docs: DataFrame, text: Column) -> DataFrame:
+    """``docs`` with another ``text``. Where that changes a row, ``n_chars`` follows, if there is such a column."""
+    name = unused_name(docs, "new_text")
+    changes = {"text": F.col(name)}
+    if "n_chars" in docs.columns:
+        length = F.length(name).cast(docs.schema["n_chars"].dataType)
+        changes["n_chars"] = F.when(F.col(name) != F.col("text"), length).otherwise(F.col("n_chars"))
+    return docs.select("*", computed_once(**{name: text})).withColumns(changes).drop(name)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once. Spark would repeat it for every element of a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -116,7 +116,8 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> tuple[DataFrame, li
     spans = sorted({window, *(row.own_span for row in items.select("own_span").distinct().collect())})
 
     stretches = F.coalesce(*[F.when(F.col("own_span") == span, winnow(F.col("words"), span)) for span in spans])
-    starts = items.select("*", F.inline(stretches)).withColumn("start", F.explode(F.sequence("first", "last")))
+    selected = items.withColumn("stretches", stretches).select(*items.columns, F.inline_outer("stretches"))
+    starts = selected.withColumn("start", F.explode(F.sequence("first", "last")))
     whole = starts.where(F.col("start") + F.col("length") <= F.size("words"))
     passage = _passage("words", F.col("start"), F.col("length")).alias("passage")
     return materialize(whole.select("fingerprint", passage, "length", "item_id").distinct()), spans

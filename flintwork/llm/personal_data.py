@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from flintwork.llm import spans
-from flintwork.llm.columns import text_of, unused_name
+from flintwork.llm.columns import text_of, unused_name, with_new_text
 from flintwork.llm.personal_data_labelers import KINDS, LABELERS, Candidate, candidates
 from flintwork.sizing import on_all_cores
 from flintwork.storage import materialize
@@ -30,6 +30,7 @@ from flintwork.storage import materialize
 CANDIDATES = "array<struct<kind string, start int, end int, base boolean, votes array<tinyint>, features array<int>>>"
 PATTERN = ["kind", "base", "votes"]
 FEATURE_SLOTS = 2**16
+MAX_EXAMPLES = 50_000
 
 # What is believed before any vote is seen, and how many spans that belief is worth.
 PRIOR_RELIABILITY, PRIOR_SHARE, PRIOR_WEIGHT = 0.9, 0.2, 30
@@ -78,17 +79,20 @@ def find_personal_data(docs: DataFrame, model: SpanClassifier | None = None, thr
     return proposals.select("doc_id", model.accepted(F.col("candidates"), threshold).alias("spans"))
 
 
-def train_span_classifier(docs: DataFrame, max_examples: int = 50_000) -> SpanClassifier:
+def train_span_classifier(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> SpanClassifier:
     """Estimate reliabilities from all candidates of ``docs``, and fit the classifier to ``max_examples`` of them."""
     return _train(materialize(_proposals(docs)), max_examples)
 
 
 def mask_personal_data(docs: DataFrame, model: SpanClassifier, threshold: float = 0.5) -> DataFrame:
-    """All rows of ``docs`` with each span in ``text`` replaced by its kind, as in ``[EMAIL]``."""
+    """All rows of ``docs`` with each span in ``text`` replaced by its kind, as in ``[EMAIL]``.
+
+    ``n_chars``, if there is such a column, follows a changed text. Rows without a span are not touched.
+    """
     name = unused_name(docs, "candidates")
     found = model.accepted(F.col(name), threshold)
     masked = spans.redact(F.col("text"), found, lambda span: F.concat(F.lit("["), F.upper(span.kind), F.lit("]")))
-    return docs.withColumn(name, _propose(text_of())).withColumn("text", masked).drop(name)
+    return with_new_text(docs.withColumn(name, _propose(text_of())), masked).drop(name)
 
 
 def estimate_reliabilities(
@@ -147,7 +151,7 @@ def _slot(kind: str, feature: str) -> int:
     return zlib.crc32(f"{kind} {feature}".encode()) % FEATURE_SLOTS
 
 
-def _train(proposals: DataFrame, max_examples: int = 50_000) -> SpanClassifier:
+def _train(proposals: DataFrame, max_examples: int = MAX_EXAMPLES) -> SpanClassifier:
     each = proposals.select("doc_id", F.inline("candidates"))
     patterns = sorted(each.groupBy(*PATTERN).count().collect())
     # The classifier starts as the vote of the labelers, which thus holds for whatever the corpus does not show.

@@ -89,5 +89,5 @@ def _narrowest_scopes(rows: DataFrame, min_peers: int) -> DataFrame:
     groups = rows.groupBy("group", "scopes").agg(F.count_if(~F.col("base_failed")).alias("n"))
     members = groups.select("group", "n", F.posexplode("scopes").alias("width", "scope"))
     large = members.groupBy("scope").agg(F.sum("n").alias("n")).where(F.col("n") >= min_peers).select("scope")
-    usable = members.join(large, "scope", "left_semi")
+    usable = lookup_join(members, large, ["scope"], "left_semi")
     return usable.groupBy("group").agg(F.min_by("scope", "width").alias("scope"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flintwork.functions.evaluation import computed_once
 from flintwork.llm import spans
-from flintwork.llm.columns import let, positions, text_of, unused_name
+from flintwork.llm.columns import let, positions, text_of, with_new_text
 from flintwork.sizing import on_all_cores
 
 
@@ -94,13 +94,7 @@ def mask_secrets(
     """
     found = find_secrets(text_of(), classes, allow_list)
     secrets = F.transform(found, lambda span: span.withField("start", span.secret_start))
-    name = unused_name(docs, "masked")
-    masked = spans.redact(F.col("text"), secrets, lambda _: F.lit(mask))
-    changes = {"text": F.col(name)}
-    if "n_chars" in docs.columns:
-        length = F.length(name).cast(docs.schema["n_chars"].dataType)
-        changes["n_chars"] = F.when(F.col(name) != F.col("text"), length).otherwise(F.col("n_chars"))
-    return on_all_cores(docs).select("*", computed_once(**{name: masked})).withColumns(changes).drop(name)
+    return with_new_text(on_all_cores(docs), spans.redact(F.col("text"), secrets, lambda _: F.lit(mask)))
 
 
 def find_secrets(

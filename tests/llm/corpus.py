@@ -10,7 +10,7 @@ from tests.support import frame
 
 # Names that the operators use for their results or while they work.
 CLASHING_NAMES = (
-    "candidates component_id counts document fingerprint group host key label masked member n_words path rule "
+    "candidates component_id counts document fingerprint group host key label member n_words new_text path rule "
     "scope score spans statistics token_ids verdict words x"
 ).split()
 

@@ -101,7 +101,7 @@ def test_masking_keeps_all_other_columns_and_rows(spark):
     docs = documents(spark, ["Mail é a@example.com or call 212-555-0147."], ODD_ROWS)
     expected = documents(spark, ["Mail é [EMAIL] or call [PHONE]."], ODD_ROWS)
     masked = mask_personal_data(docs, train_span_classifier(docs))
-    assert_rows(masked.drop("n_chars"), expected.drop("n_chars").collect())
+    assert_rows(masked, expected.collect())
 
 
 def test_no_documents_and_no_candidates(spark):
