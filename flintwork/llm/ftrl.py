@@ -15,7 +15,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,15 +88,16 @@ def train(
 ) -> SparseVector:
     """The weights learned from distinct rows of ``text``, ``label``, and a hash ``turn`` that decides shard and order.
 
-    Tasks stream their examples. They, and the application, hold no more than the state of ``space.size`` slots.
+    A task streams one shard's features from disk, where they are computed again if lost. Tasks and the application
+    hold no more than the state of ``space.size`` slots.
     """
-    dealt = examples.distinct().withColumn("shard", F.pmod("turn", F.lit(shards))).repartition(shards, "shard")
-    ordered = dealt.sortWithinPartitions("shard", "turn").select("shard", "label", _slots(F.col("text"), space))
+    dealt = examples.withColumn("shard", F.pmod("turn", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
+    ordered = dealt.sortWithinPartitions("turn").select("turn", "label", _slots(F.col("text"), space))
     z, n = np.zeros((2, space.size), np.float32)
-    with persisted(ordered) as featured:
+    with persisted(ordered, StorageLevel.DISK_ONLY) as featured:
         for _ in range(epochs):
             state = examples.sparkSession.sparkContext.broadcast([astuple(SparseVector.of(part)) for part in (z, n)])
-            run = partial(_run_shards, state, space, settings)
+            run = partial(_run_shard, state, space, settings)
             updates = featured.mapInArrow(run, "slot int, position float, added float")
             pull = F.sum(F.col("position").cast("double") * F.col("added")).alias("pull")
             merged = updates.groupBy("slot").agg(pull, F.sum("added").alias("added")).toArrow()
@@ -115,18 +116,18 @@ def _slots(text: Column, space: FeatureSpace) -> Column:
     return packed(text).alias("slots")
 
 
-def _run_shards(
+def _run_shard(
     state: Broadcast, space: FeatureSpace, settings: Ftrl, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One epoch of each shard in a task: where it moved each coordinate, and the squared gradients that it added."""
+    """One epoch of one shard: where it moved each coordinate, and the squared gradients that it added."""
+    z, before = (SparseVector(*part).dense(space.size) for part in state.value)
+    n = before.copy()
     rows = ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns))
-    for _, shard in groupby(rows, itemgetter(0)):
-        z, before = (SparseVector(*part).dense(space.size) for part in state.value)
-        n = before.copy()
-        for _, label, packed in shard:
-            slots = np.frombuffer(packed, np.int32)
-            settings.learn(z, n, slots, space.values(slots), label)
-        seen = np.flatnonzero(n > before).astype(np.int32)
-        kept = seen[(before[seen] > 0) | (np.abs(z[seen]) >= ADMISSION * settings.l1)]
-        position = z[kept] / settings.stiffness(n[kept])
-        yield pa.record_batch({"slot": kept, "position": position, "added": n[kept] - before[kept]})
+    for _, copies in groupby(rows, itemgetter(0)):
+        _, label, packed = next(copies)
+        slots = np.frombuffer(packed, np.int32)
+        settings.learn(z, n, slots, space.values(slots), label)
+    seen = np.flatnonzero(n > before).astype(np.int32)
+    kept = seen[(before[seen] > 0) | (np.abs(z[seen]) >= ADMISSION * settings.l1)]
+    position = z[kept] / settings.stiffness(n[kept])
+    yield pa.record_batch({"slot": kept, "position": position, "added": n[kept] - before[kept]})

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flintwork.llm.batching import use_small_batches
 from flintwork.llm.columns import text_of
 from flintwork.llm.html_blocks import ARTICLE, HEADINGS, MAIN, NAMED_CONTENT, Block, Element, split_blocks
 from flintwork.llm.stop_words import STOP_WORDS
@@ -75,6 +76,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     def extract(documents: pa.Array) -> pa.Array:
         return pa.array((main_text(html.as_py(), rules) for html in documents), pa.string(), size=len(documents))
 
+    use_small_batches(pages.sparkSession)
     spread = on_all_cores(pages.select("page_id", "url", "html"))
     texts = spread.select("page_id", "url", extract(text_of("html")).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))

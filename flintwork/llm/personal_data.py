@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from flintwork.llm import spans
+from flintwork.llm.batching import use_small_batches
 from flintwork.llm.columns import text_of, unused_name, with_new_text
 from flintwork.llm.personal_data_labelers import KINDS, LABELERS, Candidate, candidates
 from flintwork.sizing import on_all_cores
@@ -89,6 +90,7 @@ def mask_personal_data(docs: DataFrame, model: SpanClassifier, threshold: float
 
     ``n_chars``, if there is such a column, follows a changed text. Rows without a span are not touched.
     """
+    use_small_batches(docs.sparkSession)
     name = unused_name(docs, "candidates")
     found = model.accepted(F.col(name), threshold)
     masked = spans.redact(F.col("text"), found, lambda span: F.concat(F.lit("["), F.upper(span.kind), F.lit("]")))
@@ -114,6 +116,7 @@ def estimate_reliabilities(
 
 
 def _proposals(docs: DataFrame) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     return on_all_cores(docs.select("doc_id", "text")).select("doc_id", _propose(text_of()).alias("candidates"))
 
 

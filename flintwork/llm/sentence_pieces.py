@@ -17,6 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flintwork.llm.batching import use_small_batches
 from flintwork.llm.columns import text_of
 from flintwork.llm.piece_merging import NEVER, NO_PIECE, MergeTable, encode_batch, pair_key, place_salt
 from flintwork.sizing import on_all_cores
@@ -103,6 +104,7 @@ def encode(docs: DataFrame, model: PieceModel, dropout: float = 0.1, seed: int =
                 columns = {"token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64()), "lossless": lossless}
                 yield pa.record_batch({"doc_id": portion["doc_id"], **columns})
 
+    use_small_batches(docs.sparkSession)
     texts = on_all_cores(docs.select("doc_id", text_of().alias("text")))
     keyed = texts.withColumn("key", F.xxhash64(F.lit(seed).cast("bigint"), "doc_id"))
     return keyed.mapInArrow(encode_all, f"{_id_field(docs)}, token_ids array<int>, n_tokens bigint, lossless boolean")
@@ -119,6 +121,7 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
         for batch in batches:
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": model.decode(batch["token_ids"])})
 
+    use_small_batches(encoded.sparkSession)
     tokens = encoded.select("doc_id", F.col("token_ids").cast("array<int>"))
     return tokens.mapInArrow(decode_all, f"{_id_field(encoded)}, text string")
 

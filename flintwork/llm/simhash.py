@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flintwork.llm.batching import use_small_batches
 from flintwork.llm.columns import document_key, let, text_of, unused_name
 from flintwork.llm.components import component_roots
 from flintwork.operators.skew import lookup_join
@@ -116,6 +117,7 @@ def near_pairs(
 
 def _with_roots(docs: DataFrame, member: Column, shingle_words: int, max_distance: int) -> DataFrame:
     """Per row: ``member``, ``fingerprint``, and the ``root`` fingerprint that stands for its group."""
+    use_small_batches(docs.sparkSession)
     texts = on_all_cores(docs.select("doc_id", "text"))
     members = materialize(texts.select(member.alias("member"), simhash(text_of(), shingle_words).alias("fingerprint")))
     roots = component_roots(near_links(members, max_distance)).withColumnRenamed("node", "fingerprint")

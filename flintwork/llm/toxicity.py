@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flintwork.llm import ftrl
+from flintwork.llm.batching import use_small_batches
 from flintwork.llm.columns import text_of
 from flintwork.llm.labelled import choose_examples
 from flintwork.sizing import on_all_cores
@@ -62,6 +63,7 @@ def train_toxicity_model(
     At most ``max_examples`` labelled documents are used, in shards of about ``shard_size``; only their texts are
     shuffled. Repeated rows count once. Without any label, every score is 0.5.
     """
+    use_small_batches(docs.sparkSession)
     chosen = materialize(choose_examples(docs, labels, max_examples))
     texts = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = texts.select("text", "label", F.xxhash64("doc_id", "text").alias("turn"))
@@ -70,6 +72,7 @@ def train_toxicity_model(
 
 def score_toxicity(docs: DataFrame, model: ftrl.SparseVector) -> DataFrame:
     """``doc_id`` and ``score``, the probability of being toxic, for each row. Empty texts get the intercept's."""
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((model.slots, model.values))
 
     @F.arrow_udf("double")
