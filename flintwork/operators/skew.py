@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which is not the
-case for a side that was just aggregated on the join key. So heavy keys are found from a sample and salted
-here. The sample decides only where rows are processed, never which rows are returned.
+case for a side that was just aggregated on the join key. So heavy keys are found, from a sample or by
+counting, and salted here. That decides only where rows are processed, never which rows are returned.
 """
 
 import math
@@ -44,10 +44,9 @@ class HeavyKeys:
         return cls.count(rows.select(*keys).sample(SAMPLE_FRACTION, seed=1), keys)
 
     @classmethod
-    def count(cls, rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> "HeavyKeys":
-        """Find the heavy keys of all ``rows``, each of which stands for one row or for ``weight`` of them."""
-        size = F.count("*") if weight is None else F.sum(weight)
-        counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(size.alias("count"))
+    def count(cls, rows: DataFrame, keys: Sequence[str]) -> "HeavyKeys":
+        """Find the heavy keys by counting all ``rows``, which is cheap where there are few keys."""
+        counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
         all_shards = SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
         heavy = (
