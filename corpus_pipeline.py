@@ -18,9 +18,13 @@ from flintwork.storage import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. It learns from the labelled ``docs``; with none, all stay."""
-    labels = read_table(spark, sf_dir, "labels").where(~in_fold(3, 1))
-    model = train_quality_model(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    """Drop what the quality classifier rejects.
+
+    It learns from the stored documents, which the labels describe, without their held-out third. If there are no
+    labels, all rows stay.
+    """
+    labels = read_table(spark, sf_dir, "labels").where(~in_fold(3, 1)).select("doc_id", F.col("quality").alias("label"))
+    model = train_quality_model(read_table(spark, sf_dir, "documents"), labels)
     return keep_good_documents(docs, model)
 
 
