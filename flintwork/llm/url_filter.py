@@ -16,6 +16,8 @@ from flintwork.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+# Several groups of domains for each shuffle partition fill them evenly, and leave only large domains to be split.
+GROUPS_PER_PARTITION = 8
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, bare_hosts: bool = False) -> DataFrame:
@@ -67,7 +69,7 @@ def _distinct_rules(rules: DataFrame) -> DataFrame:
 
 def _with_listed_hosts(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Hosts are grouped by their last two labels, which they share with every parent but a top-level domain."""
-    groups = shuffle_partitions(urls.sparkSession)
+    groups = GROUPS_PER_PARTITION * shuffle_partitions(urls.sparkSession)
 
     def group_of(host: Column) -> Column:
         return F.pmod(F.hash(F.substring_index(host, ".", -2)), F.lit(groups))
