@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flintwork.storage import materialize
+
 
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of a row's ``doc_id``, written as text, leaves the remainder ``fold``. False for null."""
@@ -14,8 +16,10 @@ def choose_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
 
     They are chosen by a hash of the id, so the choice does not depend on how the tables are stored.
     """
-    present = usable_labels(labels).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    return present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    present = materialize(usable_labels(labels).join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    # Tasks pass on only the lowest hashes, with a wide margin, or each would send its own top to one task.
+    draw = F.abs(F.xxhash64("doc_id") / float(2**63)) * present.count()
+    return present.where(draw <= 1.2 * max_examples + 100).orderBy(draw, "doc_id").limit(max_examples)
 
 
 def usable_labels(labels: DataFrame) -> DataFrame:
