@@ -198,8 +198,11 @@ def _sample(
 
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) + 1) / 2**53
     vector = F.unwrap_udt(features).alias("vector")
-    rated = rows.select(vector, (F.lit(1.0) if guide is None else importance(vector)).alias("importance"), key)
-    drawn = rated.withColumn("priority", F.col("importance") / chance).orderBy(F.desc("priority"), key).limit(size + 1)
+    rating = F.lit(1 / rows.count()) if guide is None else importance.asNondeterministic()(vector)
+    rated = rows.select(vector, rating.alias("importance"), key).withColumn("priority", F.col("importance") / chance)
+    # Each cluster alone has twice the sample above this priority, or all its rows. Tasks keep the rest to themselves.
+    floor = 1 / (2 * size * (1 if guide is None else len(guide.centres)))
+    drawn = rated.where(F.col("priority") >= floor).orderBy(F.desc("priority"), key).limit(size + 1)
     table = drawn.toArrow()
     threshold = table["priority"][size].as_py() if len(table) > size else 0.0
     weights = np.maximum(threshold / table["importance"][:size].to_numpy(), 1)
