@@ -55,7 +55,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     name = unused_name(docs, "member")
     first = F.min_by("member", F.struct(F.isnull("member.doc_id"), "member"))
     staying = members.groupBy("root").agg(first.alias("first")).select(F.col("first").alias(name))
-    return docs.withColumn(name, document_key()).dropDuplicates([name]).join(staying, name, "left_semi").drop(name)
+    # One shuffle of the texts serves both steps, provided that the join is inner and need not cast its key.
+    keyed = docs.withColumn(name, document_key().cast(staying.schema[name].dataType))
+    return keyed.dropDuplicates([name]).join(staying, name).drop(name)
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:

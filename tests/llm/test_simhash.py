@@ -9,7 +9,7 @@ import xxhash
 from flintwork.llm.components import component_roots
 from flintwork.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links, near_pairs
 from tests.llm.corpus import ODD_ROWS, document_rows, documents, prose
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame, physical_plan, settings
 
 LONG = prose(1, 4000)
 TEXTS = [LONG, LONG.upper(), f"{LONG} appendix", prose(2), prose(2), "One", "one two", "É two", "é two", "a b a b"]
@@ -82,5 +82,11 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_rows(kept, [row for i, row in enumerate(rows) if i not in copies])
 
 
+def test_dropping_shuffles_the_texts_once(spark, as_if_large):
+    plan = physical_plan(drop_near_duplicates(documents(spark, TEXTS[3:5])))
+    above_the_texts = plan[: plan.index("LocalTableScan")]
+    assert above_the_texts.count("Exchange") == 1
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark)).count() == 0
