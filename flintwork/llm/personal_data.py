@@ -11,6 +11,7 @@ Texts are read once and never shuffled. The patterns are bounded by the labelers
 
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -169,10 +170,10 @@ def _train(proposals: DataFrame, max_examples: int = MAX_EXAMPLES) -> SpanClassi
         start[_slot(kind, "kind")] = _logit(PRIOR_SHARE)
         for labeler, weight in enumerate(_logit(reliability)):
             start[[_slot(kind, f"vote {labeler} {vote}") for vote in (1, -1)]] = weight, -weight
-    if not patterns:
-        return SpanClassifier(start, reliabilities)
 
-    sample = _even_sample(each, patterns, max_examples)
+    sample = _even_sample(each, patterns, max_examples) if patterns else []
+    if not sample:
+        return SpanClassifier(start, reliabilities)
     targets = np.array([chances[row.kind, row.base, *row.votes] for row in sample])
     return SpanClassifier(_fit_logistic([row.features for row in sample], targets, start), reliabilities)
 
@@ -183,9 +184,11 @@ def _even_sample(each: DataFrame, patterns: list, size: int) -> list:
         pa.Table.from_pylist([row.asDict() for row in patterns]),
         "kind string, base boolean, votes array<tinyint>, count bigint",
     )
-    draw = F.abs(F.xxhash64("doc_id", "start", "features").cast("double")) * F.col("count")
+    # A draw is about a candidate's rank within its pattern, so the quota thins out each task before anything moves.
+    draw = F.abs(F.xxhash64("doc_id", "start", "features") / float(2**63)) * F.col("count")
+    quota = bisect_right(range(1, size + 1), size, key=lambda most: sum(min(row["count"], most) for row in patterns))
     drawn = each.join(F.broadcast(counts), PATTERN).select(draw.alias("draw"), *PATTERN, "features")
-    return drawn.orderBy("draw").limit(size).collect()
+    return drawn.where(F.col("draw") <= quota + 1).distinct().orderBy("draw").limit(size).collect()
 
 
 def _fit_logistic(
