@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintwork.operators.graph import motifs
+from flintwork.operators.graph.components import connected_components
 from flintwork.operators.graph.pagerank import converged_pagerank, edge_weights, pagerank
 from flintwork.operators.graph.property_graph import ENDS, PropertyGraph
 from flintwork.operators.skew import lookup_join
@@ -35,6 +36,11 @@ def graph_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _graph(spark, data_dir).degrees(source_means=["age"])
 
 
+def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's connected group, named by its smallest id, and the number of people in it."""
+    return connected_components(_graph(spark, data_dir)).withColumnRenamed("size", "n_people")
+
+
 def graph_pagerank(spark: SparkSession, data_dir: str, reset: float = 0.15, iterations: int = 10) -> DataFrame:
     """Rank every person by a fixed number of PageRank iterations."""
     return pagerank(_graph(spark, data_dir), reset, iterations)
