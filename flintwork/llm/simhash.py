@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from flintwork.llm.batching import use_small_batches
 from flintwork.llm.columns import document_key, let, text_of, unused_name
-from flintwork.llm.components import component_roots
+from flintwork.operators.graph.components import component_roots
 from flintwork.operators.skew import lookup_join
 from flintwork.sizing import on_all_cores
 from flintwork.storage import materialize

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from flintwork.llm.components import component_roots
 from flintwork.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links, near_pairs
+from flintwork.operators.graph.components import component_roots
 from tests.llm.corpus import ODD_ROWS, document_rows, documents, prose
 from tests.support import assert_rows, frame, physical_plan, settings
 
