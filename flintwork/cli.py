@@ -11,6 +11,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from flintwork.operators.conversion.hosted_model import HostedModel
+from flintwork.operators.ml.libsvm_classifier import score_files, train_from_files
+from flintwork.operators.ml.logistic import Training
 from flintwork.plans import (
     classification,
     clustering,
@@ -117,6 +119,14 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         job.result().show(options.show)
 
 
+def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+    train_from_files(spark, options.path, options.model, options.penalties, options.iterations).show()
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    create_parquet(score_files(spark, options.path, options.model), options.save).show()
+
+
 def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
     endpoint = ChatEndpoint(options.url, options.model, options.key_variable)
     model = HostedModel(endpoint, options.model, tasks=options.tasks)
@@ -167,6 +177,19 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--once", action="store_true", help="stop after the lines that are there now")
     stream.add_argument("--show", type=int, default=10, help="rows to print per batch")
 
+    train = commands.add_parser("train", help="cross-validate, train and save a classifier of LIBSVM text")
+    train.set_defaults(action=_train)
+    train.add_argument("path", help="a LIBSVM file or folder")
+    train.add_argument("--model", required=True, help="the folder to save the classifier in")
+    train.add_argument("--penalties", type=float, nargs="+", default=[Training.penalty], help="those to compare")
+    train.add_argument("--iterations", type=int, default=Training.iterations, help="the most rounds of one fit")
+
+    score = commands.add_parser("score", help="score LIBSVM text with a saved classifier")
+    score.set_defaults(action=_score)
+    score.add_argument("path", help="a LIBSVM file or folder")
+    score.add_argument("--model", required=True, help="the folder that the train command saved to")
+    score.add_argument("--save", required=True, help="a new folder to save the scores in")
+
     convert = commands.add_parser("convert", help="turn every request into code with a hosted model")
     convert.set_defaults(action=_convert)
     convert.add_argument("--tables", required=True, help="the folder that holds requests and snippet_files")

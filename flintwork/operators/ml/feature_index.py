@@ -31,7 +31,7 @@ class FeatureIndex:
         return cls(np.sort(folder.spark.read.schema("index int").parquet(folder.path).toArrow()[0].to_numpy()))
 
     def save(self, folder: Folder) -> None:
-        folder.write(folder.spark.createDataFrame(pa.table({"index": self.indices})).write.mode("overwrite"))
+        folder.write(folder.spark.createDataFrame(pa.table({"index": self.indices})).write)
 
     def __len__(self) -> int:
         return len(self.indices)
@@ -51,7 +51,8 @@ class FeatureIndex:
 
         values = F.filter("values", lambda _, i: F.col("indices")[i].isNotNull())
         numbered = examples.withColumn("indices", numbers("indices"))
-        return numbered.withColumns({"values": values, "indices": F.array_compact("indices")})
+        # In a single projection, the lambda would see the compacted indices.
+        return numbered.withColumn("values", values).withColumn("indices", F.array_compact("indices"))
 
     def all_positions(self, spark: SparkSession, vectors: np.ndarray) -> DataFrame:
         """Every ``position`` from 0 up to the last index, with the ``values`` of a model's vectors there, or zeros.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flintwork.operators.conversion.catalog import list_catalogs
 from flintwork.operators.ml.centres import group_centres
+from flintwork.operators.ml.libsvm_classifier import LibsvmClassifier
 from flintwork.operators.ml.logistic import Training, fit_binary
 from flintwork.operators.ml.scaling import ColumnScaling
 from flintwork.operators.words import count_words, estimate_vocabulary
@@ -19,7 +20,7 @@ from flintwork.plans.inputs import POINT_FEATURES, LibsvmVectors, read_catalog,
 from flintwork.sources.literals import empty_table
 from flintwork.sources.parquet import replace_parquet
 from flintwork.sources.tables import read_table, stream_table
-from flintwork.storage import output_path
+from flintwork.storage import Folder, output_path
 from flintwork.streaming import conversion, scoring, windows
 from flintwork.streaming import word_counts as counting
 from flintwork.streaming.fixed_table import FixedTable
@@ -149,14 +150,15 @@ def stream_logistic_scoring(
 ) -> DataFrame:
     """Train the classifier once and save it, then score LIBSVM lines as they arrive."""
     folder = _folder(spark, output)
-    job = scoring.LogisticScoring(spark, folder, f"{folder}/model")
-    if not job.has_model():
+    model = Folder(spark, folder) / "model"
+    job = scoring.LogisticScoring(spark, folder, model.path)
+    if not LibsvmClassifier.is_saved(model):
         vectors = LibsvmVectors.load(spark, data_dir)
         if not vectors.n_lines:
             return empty_table(spark, job.schema)
         if not vectors.n_binary:
             raise ValueError("no line is labelled 0 or 1, so there is nothing to train on")
-        job.save_model(fit_binary(vectors.rows, Training(iterations, penalty)), vectors.index)
+        LibsvmClassifier(fit_binary(vectors.rows, Training(iterations, penalty)), vectors.index).save(model)
     return _drain(job, data_dir, "libsvm_lines", "line_id", "line")
 
 

@@ -2,43 +2,27 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flintwork.operators.ml.centres import Centres, assign
-from flintwork.operators.ml.feature_index import FeatureIndex
-from flintwork.operators.ml.logistic import score_binary
+from flintwork.operators.ml.libsvm_classifier import LibsvmClassifier
 from flintwork.operators.ml.scaling import ColumnScaling, finite_rows
-from flintwork.sources import libsvm
 from flintwork.storage import Folder
 from flintwork.streaming.job import FileSinkJob, TableJob
 
 
 @dataclass
 class LogisticScoring(FileSinkJob):
-    """Scores valid LIBSVM lines with the model saved at ``model_path``, the same one after every restart.
-
-    Features that the model never saw have no weight.
-    """
+    """Scores valid LIBSVM lines with the classifier that was last saved at ``model_path`` when the job starts."""
 
     model_path: str
 
     schema = "line_id bigint, probability double, prediction int"
 
-    def has_model(self) -> bool:
-        """Whether ``save_model`` ran to its end. The feature index is written last."""
-        return Folder(self.spark, f"{self.model_path}/index").is_written()
-
-    def save_model(self, model: LogisticRegressionModel, index: FeatureIndex) -> None:
-        model.write().overwrite().save(f"{self.model_path}/regression")
-        index.save(Folder(self.spark, f"{self.model_path}/index"))
-
     def transform(self, stream: DataFrame) -> DataFrame:
-        model = LogisticRegressionModel.load(f"{self.model_path}/regression")
-        index = FeatureIndex.load(Folder(self.spark, f"{self.model_path}/index"))
-        vectors = libsvm.with_features(index.renumber(libsvm.valid_lines(stream)), len(index))
-        return score_binary(model, vectors).select("line_id", "probability", "prediction")
+        classifier = LibsvmClassifier.load(Folder(self.spark, self.model_path))
+        return classifier.score(stream).select("line_id", "probability", "prediction")
 
 
 @dataclass

@@ -28,11 +28,11 @@ def objective(weights, vectors, labels):
     return loss.mean() + PENALTY / 2 * ((weights[1:] * vectors.std(axis=0, ddof=1)) ** 2).sum()
 
 
-def exact_weights(vectors, labels):
+def exact_weights(vectors, labels, penalty=PENALTY):
     """The intercept and weights at the objective's minimum, by Newton's method."""
     free = np.append(True, np.ptp(vectors, axis=0) > 0)
     design = np.c_[np.ones(len(vectors)), vectors][:, free]
-    ridge, weights = PENALTY * design.var(axis=0, ddof=1), np.zeros(len(free))
+    ridge, weights = penalty * design.var(axis=0, ddof=1), np.zeros(len(free))
     for _ in range(30):
         chances = sigmoid(design @ weights[free])
         gradient = design.T @ (chances - labels) / len(design) + ridge * weights[free]
@@ -137,7 +137,7 @@ def test_training_from_a_file_with_another_penalty(spark, tmp_path):
 
 
 def test_a_half_saved_model_is_trained_again(spark, awkward_dir, tmp_path):
-    (tmp_path / "model" / "regression" / "metadata").mkdir(parents=True)
+    (tmp_path / "model" / "version-0" / "regression" / "metadata").mkdir(parents=True)
     scored = streams.stream_logistic_scoring(spark, awkward_dir, str(tmp_path))
     assert scored.count() == len(libsvm_matrix(awkward_dir)[1])
 

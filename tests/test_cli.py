@@ -53,6 +53,14 @@ def test_live_lines_are_counted_by_windows_of_their_arrival(spark, tmp_path):
     assert_rows(WindowCounts(spark, output).result().select("n_lines"), [(2,)])
 
 
+def test_a_classifier_is_trained_and_then_scores(spark, tmp_path):
+    lines, model, scores = (str(tmp_path / name) for name in ("lines.txt", "model", "scores"))
+    (tmp_path / "lines.txt").write_text("0 1:-1\n1 1:1\n")
+    cli.main(["train", lines, "--model", model, "--penalties", "0.1", "1"])
+    cli.main(["score", lines, "--model", model, "--save", scores])
+    assert_rows(spark.read.parquet(scores).select("text", "prediction"), [("0 1:-1", 0), ("1 1:1", 1)])
+
+
 def test_conversion_saves_code(spark, awkward_dir, tmp_path, monkeypatch):
     # A made-up model that gives one answer to everything.
     monkeypatch.setattr(cli, "ChatEndpoint", lambda *_: lambda prompt: "<code>pass</code>")

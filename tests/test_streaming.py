@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flintwork.operators.ml.libsvm_classifier import LibsvmClassifier
 from flintwork.operators.ml.logistic import fit_binary
 from flintwork.plans import streams, streams_sql
 from flintwork.plans.inputs import LibsvmVectors, read_catalog
@@ -305,7 +306,7 @@ def test_a_crashed_replay_carries_on_without_losing_or_doubling(spark, tmp_path,
 def test_a_restarted_scorer_scores_alike_and_ignores_unseen_features(spark, awkward_dir, tmp_path):
     inbox, model_path = Inbox(spark, tmp_path, "line_id bigint, line string"), str(tmp_path / "model")
     vectors = LibsvmVectors.load(spark, awkward_dir)
-    LogisticScoring(spark, str(tmp_path / "job"), model_path).save_model(fit_binary(vectors.rows), vectors.index)
+    LibsvmClassifier(fit_binary(vectors.rows), vectors.index).save(Folder(spark, model_path))
     for lines in [(1, "0 1:2"), (2, "broken")], [(3, "7 1:2 2147483647:9")]:
         inbox.drop(lines)
         job = LogisticScoring(spark, str(tmp_path / "job"), model_path)
