@@ -1,14 +1,24 @@
-"""Streams of text lines, each line in a column ``value``."""
+"""Live streams: of text lines, each in a column ``value``, and of the rows of Parquet files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from flintwork.functions.clock import to_clock_time
+from flintwork.sources.tables import EVERY_FILE, MAX_FILES_PER_BATCH
 
 
-def directory_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def directory_lines(spark: SparkSession, folder: str, files_per_batch: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """The lines of the text files that are in ``folder`` or are moved there later. No file is read twice."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
+    return _file_reader(spark, files_per_batch).text(folder)
+
+
+def directory_rows(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """The same for Parquet files, of which only the columns in ``schema`` are read."""
+    return _file_reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -21,6 +31,12 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return lines.select("value", to_clock_time(F.col("timestamp")).alias("arrived_at"))
 
 
-def with_arrival_time(stream: DataFrame) -> DataFrame:
-    """Stamp rows with the time of their batch as ``arrived_at``. A batch that is done again keeps its time."""
-    return stream.withColumn("arrived_at", to_clock_time(F.current_timestamp()))
+def with_arrival_time(stream: DataFrame, name: str = "arrived_at") -> DataFrame:
+    """Stamp rows with the UTC clock time of their batch. A batch that is done again keeps its time."""
+    return stream.withColumn(name, to_clock_time(F.current_timestamp()))
+
+
+def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """Without ``files_per_batch``, a batch takes all files that are waiting."""
+    reader = spark.readStream.options(**EVERY_FILE)
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
