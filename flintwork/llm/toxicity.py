@@ -2,12 +2,13 @@
 
 Features say only whether something occurs, and are not divided by the length of the text, so one insult weighs as
 much in a long document as in a short one. There is no word list: all is learned from labels, in any language.
+A long word also counts as its stem, so what is learned about an insult carries over to its rarer forms.
 The L1 term leaves a few hundred or thousand weights, and scoring with them is a map without a shuffle.
 """
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from flintwork.sizing import on_all_cores
 from flintwork.storage import materialize
 
 WORD = re.compile(r"\w+")
+# Cutting words to a fixed length stems any language that inflects at the end, without knowing which it is.
+STEM_LETTERS = 6
 # Words and pairs of words hash into a range of 2^22 slots each, and one more slot holds the intercept.
 RANGE_BITS = 22
 PAIRS_START, INTERCEPT = 1 << RANGE_BITS, 2 << RANGE_BITS
@@ -34,8 +37,9 @@ VALUES = np.array([1.0, 0.25, 3.0], np.float32)
 
 def feature_slots(text: str) -> np.ndarray:
     """The sorted distinct slots of a whole text, case ignored. An empty text has only the intercept."""
-    words = np.fromiter(map(xxhash.xxh64_intdigest, map(str.encode, WORD.findall(text.lower()))), np.uint64)
-    parts = [words >> (64 - RANGE_BITS), np.array([INTERCEPT], np.uint64)]
+    spelled = WORD.findall(text.lower())
+    words, stems = _hashes(spelled), _hashes({word[:STEM_LETTERS] for word in spelled if len(word) > STEM_LETTERS})
+    parts = [np.append(words, stems) >> (64 - RANGE_BITS), np.array([INTERCEPT], np.uint64)]
     for distance in PAIR_DISTANCES:
         pairs = (words[:-distance] * (2 * distance + 1) + words[distance:]) * 0x9E3779B97F4A7C15
         parts.append((pairs >> (64 - RANGE_BITS)) + PAIRS_START)
@@ -47,6 +51,10 @@ def feature_values(slots: np.ndarray) -> np.ndarray:
     return VALUES[slots >> RANGE_BITS]
 
 
+def _hashes(words: Iterable[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, map(str.encode, words)), np.uint64)
+
+
 FEATURES = ftrl.FeatureSpace(INTERCEPT + 1, feature_slots, feature_values)
 
 

@@ -55,6 +55,13 @@ def test_words_and_phrases_are_learned_by_several_shards(spark):
     assert "Exchange" not in physical_plan(scores)
 
 
+def test_an_unseen_form_of_a_known_insult_is_found(spark):
+    texts = [f"{prose(i, 9)} {f'zorpel{i}' * (i % 2)}" for i in range(200)]
+    model = train_toxicity_model(documents(spark, texts), frame(spark, [(i, i % 2) for i in range(200)], LABELS))
+    scores = score_toxicity(documents(spark, ["the Zorpelling", "the zorbling"]), model)
+    assert_rows(scores.selectExpr("doc_id", "score >= 0.5"), [(0, True), (1, False)])
+
+
 def test_the_model_depends_neither_on_partitions_nor_on_repeated_rows(spark):
     docs = documents(spark, [f"{prose(i, 9)} {'zorp' * (i % 2)}" for i in range(200)])
     labels = frame(spark, [(i, i % 2) for i in range(200)], LABELS)
