@@ -1,30 +1,34 @@
-"""PageRank by repeated joins.
+"""PageRank by repeatedly passing ranks along the edges.
 
 Every rank starts at 1. An iteration sets it to ``reset + (1 - reset) * inflow``, where the inflow is the sum
 of ``rank / out_degree`` over the incoming edges. Vertices without outgoing edges pass nothing on. At the
 end, ranks are scaled to add up to the number of vertices.
 
-Vertices are numbered first, because integers sort, hash and shuffle much faster than arbitrary ids. The edges
-are then weighted, partitioned by source and sorted once, and never move again. An iteration shuffles only the
-partial sums per target, which then lie exactly where the next iteration needs them. If some sources have too many
-edges for one partition, those edges are sharded and the sums are routed to them in a second step.
+Vertices are numbered first, so that ranks can be kept in arrays, one per block of vertices. The edges are placed
+once and never move again. An iteration shuffles only the partial sums per target, packed into arrays as well,
+which then lie exactly where the next iteration needs them.
 """
 
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flintwork.operators.graph.property_graph import ENDS, PropertyGraph
-from flintwork.operators.skew import HeavyKeys
-from flintwork.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
-from flintwork.storage import checkpoint, materialize, persisted
+from flintwork.operators.graph.transitions import Transitions, cached_transitions
+from flintwork.storage import checkpoint, materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
+# Ranks that are wanted within a tolerance travel with eight more digits than it needs.
+RESOLUTION_PER_TOLERANCE = 1e-8
 NUMBER = "_number"
+# Spark's increasing ids count the rows of a partition in this many low bits.
+ROW_BITS = 33
 
 
 def edge_weights(graph: PropertyGraph) -> DataFrame:
@@ -50,94 +54,97 @@ def converged_pagerank(graph: PropertyGraph, reset: float = 0.15, tolerance: flo
         raise ValueError("tolerance must lie between 0 and 1")
     # A rank and the total that scales it may err in opposite directions.
     allowed = tolerance / (2 + tolerance)
-    with _walk(graph, reset) as walk:
+    with _walk(graph, reset, resolution=reset * tolerance * RESOLUTION_PER_TOLERANCE) as walk:
         ranks = walk.advance(None, ITERATIONS_PER_CHECKPOINT)
         while True:
-            earlier, ranks = ranks, walk.advance(ranks, ITERATIONS_PER_CHECKPOINT)
-            if _error_bound(earlier, ranks, reset, allowed) <= allowed:
+            ranks, relative, total = walk.refine(ranks, ITERATIONS_PER_CHECKPOINT)
+            if _error_bound(relative, total, reset, allowed) <= allowed:
                 break
     return walk.ranked_vertices(ranks)
 
 
 @dataclass(frozen=True)
 class _Walk:
-    """Numbered vertices, and cached edges between those numbers that carry ranks forward.
-
-    Rank tables omit the vertices without inflow, whose rank is ``reset``.
-    """
+    """Numbered vertices, and cached edges between those numbers that carry vectors of ranks forward."""
 
     vertices: DataFrame
-    edges: DataFrame
-    hubs: HeavyKeys
+    n_vertices: int
+    edges: Transitions
     reset: float
 
     def advance(self, ranks: DataFrame | None, iterations: int) -> DataFrame:
+        blocks = self.edges.blocks
+        if ranks is None:
+            ranks = blocks.constant(self.vertices.sparkSession, 1.0)
         for _ in range(iterations):
-            inflow = F.sum(F.col("weight") * F.coalesce("rank", F.lit(self.reset)))
-            ranks = (
-                self._with_source_rank(ranks)
-                .groupBy(F.col("dst").alias("id"))
-                .agg((self.reset + (1 - self.reset) * inflow).alias("rank"))
-            )
-        return checkpoint(ranks)
+            ranks = self._iterate(ranks)
+        return checkpoint(blocks.combine(lambda values: {"values": values}, ranks))
+
+    def refine(self, ranks: DataFrame, iterations: int) -> tuple[DataFrame, float, float]:
+        """Like ``advance``, for ranks that are settling. Also gives their largest relative and their total change.
+
+        Only the first iteration sends whole ranks. Iterations are linear, so the others send the change since
+        ``ranks``, which takes ever fewer bytes as it shrinks.
+        """
+        blocks = self.edges.blocks
+        first = change = checkpoint(blocks.combine(_change, ranks, self._iterate(ranks)))
+        for _ in range(iterations - 1):
+            change = first.union(self.edges.carry(change, 1 - self.reset))
+        later = checkpoint(blocks.combine(_changed, ranks, change, figures=("relative", "total")))
+        return later.drop("relative", "total"), *later.agg(F.max("relative"), F.sum("total")).first()
 
     def ranked_vertices(self, ranks: DataFrame) -> DataFrame:
-        n_vertices = self.vertices.agg(F.count("*")).scalar()
-        above_reset = ranks.agg(F.zeroifnull(F.sum(F.col("rank") - self.reset))).scalar()
-        scaled = F.coalesce("_rank", F.lit(self.reset)) * n_vertices / (self.reset * n_vertices + above_reset)
-        joined = self.vertices.join(ranks.toDF(NUMBER, "_rank"), NUMBER, "left")
+        entries = self.edges.blocks.entries(ranks).toDF(NUMBER, "_rank").where(F.col(NUMBER) < self.n_vertices)
+        scaled = F.col("_rank") / entries.agg(F.avg("_rank")).scalar()
+        # Spark would take the few rows of a vector for a small table, and broadcast all their entries.
+        joined = self.vertices.join(entries.hint("merge"), NUMBER, "left")
         return joined.withColumn("pagerank", scaled).drop(NUMBER, "_rank")
 
-    def _with_source_rank(self, ranks: DataFrame | None) -> DataFrame:
-        if ranks is None:
-            return self.edges.withColumn("rank", F.lit(1.0))
-        sources = self.hubs.replicate(ranks.withColumnRenamed("id", "src"), ["src"])
-        return self.edges.join(sources.hint("merge"), self.hubs.join_keys(["src"]), "left")
+    def _iterate(self, ranks: DataFrame) -> DataFrame:
+        return self.edges.carry(ranks, 1 - self.reset, base=self.reset)
 
 
 @contextmanager
-def _walk(graph: PropertyGraph, reset: float) -> Iterator[_Walk]:
+def _walk(graph: PropertyGraph, reset: float, resolution: float = 0.0) -> Iterator[_Walk]:
     if not 0 < reset < 1:
         raise ValueError("the reset probability must lie between 0 and 1")
-    spark = graph.vertices.sparkSession
-    partitions = shuffle_partitions(spark)
-    vertices, edges = _numbered(graph)
-    hubs = HeavyKeys.find(edges, ["src"])
-    keys = hubs.join_keys(["src"])
-    placed = hubs.scatter(edges, ["src"]).repartition(partitions, *keys)
-    weights = hubs.replicate(edges.groupBy("src").agg((1 / F.count("*")).alias("weight")), ["src"])
-    weighted = placed.join(weights.hint("merge"), keys)
-    with default_settings(spark, {SHUFFLE_PARTITIONS: partitions}), persisted(weighted) as cached:
-        # Spark relies on the layout of a cached table only once it is filled.
-        cached.count()
-        yield _Walk(vertices, cached, hubs, reset)
-
-
-def _numbered(graph: PropertyGraph) -> tuple[DataFrame, DataFrame]:
-    """The vertices with a number each, and the edges between the numbers.
-
-    Both are saved, so that a lost executor neither changes the numbering nor repeats the joins.
+    vertices, edges, n_vertices = _numbered(graph)
+    with cached_transitions(edges, n_vertices, resolution) as transitions:
+        yield _Walk(vertices, n_vertices, transitions, reset)
+
+
+def _numbered(graph: PropertyGraph) -> tuple[DataFrame, DataFrame, int]:
+    """The vertices numbered from 0 without gaps, the edges between the numbers, and the count of vertices.
+
+    Both tables are saved, so that a lost executor neither changes the numbering nor repeats the joins.
     """
-    vertices = materialize(graph.vertices.withColumn(NUMBER, F.monotonically_increasing_id()))
+    saved = materialize(graph.vertices.withColumn(NUMBER, F.monotonically_increasing_id()))
+    partition, row = F.shiftright(NUMBER, ROW_BITS), F.col(NUMBER) % 2**ROW_BITS
+    sizes = dict(saved.groupBy(partition).count().collect())
+    starts = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0))
+    vertices = saved.withColumn(NUMBER, F.lit(starts)[partition] + row)
     edges = graph.raw_edges.select(*ENDS)
     for end in ENDS:
         edges = graph.attach(edges, end, vertices.select("id", NUMBER)).drop(end).withColumnRenamed(NUMBER, end)
-    return vertices, materialize(edges)
+    return vertices, materialize(edges), sum(sizes.values())
+
+
+def _change(earlier: np.ndarray, later: np.ndarray) -> dict:
+    return {"values": later - earlier}
+
+
+def _changed(ranks: np.ndarray, change: np.ndarray) -> dict:
+    later, size = ranks + change, np.abs(change)
+    return {"values": later, "relative": (size / later).max(initial=0), "total": size.sum()}
 
 
-def _error_bound(earlier: DataFrame, later: DataFrame, reset: float, allowed: float) -> float:
-    """An upper bound on the relative distance of every rank in ``later`` from its limit.
+def _error_bound(relative: float, total: float, reset: float, allowed: float) -> float:
+    """An upper bound on the relative distance of every rank from its limit, given their last change.
 
     What remains to the limit is the last change carried forward again and again. Each of the first
     ``steps`` carries adds at most the largest relative change to any rank. All further ones together are
     bounded by the total change, which shrinks by the factor ``decay`` every time.
     """
-    change = F.abs(F.col("rank") - F.col("earlier"))
-    relative, total = (
-        later.join(earlier.withColumnRenamed("rank", "earlier"), "id")
-        .agg(F.max(change / F.col("rank")), F.sum(change))
-        .first()
-    )
     if not total:
         return 0.0
     decay = (1 - reset) ** ITERATIONS_PER_CHECKPOINT
