graph_components: join the links once per iteration

Symptom: graph_components read 28.8 million rows to group 0.4 million people by 2.4 million edges.
Evidence: Each iteration ran its large-star join three times: to sample it for hubs, to find each node's smallest neighbour, and to rewire the links. The plans held 55 scans and 80 exchanges.
Fix: The full join now has one reader. Hubs come from the neighbour counts, and minima from a window in the shuffle that rewires the links. Only the links of hubs are joined a second time. Near-duplicate grouping shares this loop.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1406 -> 1146 s, shuffle 5.80 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.42 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 6842 -> 4779 s, shuffle 35.63 -> 23.64 GB, spill 2.84 -> 2.68 GB, read 19.90 -> 14.45 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 1443 -> 1342 MB; with hot keys, at 1 GB of input CPU 1477 -> 926 s, shuffle 5.06 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.06 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 445 -> 445 MB.

@@ -5,11 +5,13 @@ node. The number of links never grows, and the rounds grow about with the logari
 are combined inside tasks and hubs are salted, so one component may hold most of the graph.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flintwork.operators.graph.property_graph import ENDS, PropertyGraph
-from flintwork.operators.skew import lookup_join
+from flintwork.operators.skew import HeavyKeys, lookup_join
 from flintwork.storage import materialize
 
 
@@ -34,23 +36,44 @@ def component_roots(links: DataFrame) -> DataFrame:
     links = materialize(links.select("low", "high").distinct())
     while True:
         nodes = materialize(_neighbourhoods(links))
-        if nodes.where(~F.col("settled")).isEmpty():
+        n_links, n_unsettled = nodes.agg(F.sum("n_smaller"), F.count_if(~F.col("settled"))).first()
+        if not n_unsettled:
             return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+        # A large star leaves every ``high`` as it is, so these counts name the hubs of both steps.
+        hubs = partial(HeavyKeys.from_counts, nodes, ["node"], total=n_links)
         # Large star: a node's larger neighbours move to the smallest node that it knows.
-        known = nodes.select(F.col("node").alias("low"), "least")
-        moved = lookup_join(links, known, ["low"]).select(F.col("least").alias("low"), "high")
-        links = materialize(_small_star(moved))
+        known = nodes.where("n_larger > 0").select(F.col("node").alias("low"), "least")
+        moved = lookup_join(links, known, ["low"], find_heavy=partial(hubs, "n_larger"))
+        links = materialize(_small_star(moved.select(F.col("least").alias("low"), "high"), hubs("n_smaller")))
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:
-    """Per ``node``: the ``least`` of it and its neighbours, and whether it is ``settled`` as a centre or a leaf."""
+    """Per ``node``: the ``least`` of it and its neighbours, and whether it is ``settled`` as a centre or a leaf.
+
+    ``n_smaller`` and ``n_larger`` count its neighbours on either side.
+    """
     ends = links.select(F.explode(F.array("low", "high")).alias("node"), "low")
-    settled = (F.min("low") == F.col("node")) | (F.count("*") == 1)
-    return ends.groupBy("node").agg(F.min("low").alias("least"), settled.alias("settled"))
+    n_links, n_smaller = F.count("*"), F.count("smaller")
+    return (
+        ends.select("node", F.nullif("low", "node").alias("smaller"))
+        .groupBy("node")
+        .agg(
+            F.coalesce(F.min("smaller"), "node").alias("least"),
+            ((n_smaller == 0) | (n_links == 1)).alias("settled"),
+            n_smaller.alias("n_smaller"),
+            (n_links - n_smaller).alias("n_larger"),
+        )
+    )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """A node and its smaller neighbours move to the smallest of those."""
-    smallest = links.groupBy("high").agg(F.min("low").alias("least"))
+def _small_star(links: DataFrame, hubs: HeavyKeys) -> DataFrame:
+    """A node and its smaller neighbours move to the smallest of those.
+
+    No task sees all links of one of the few ``hubs``, so their minima are found apart and broadcast, without salt.
+    """
+    of_hubs = links.where(hubs.holds(["high"])).groupBy("high").agg(F.min("low").alias("least"))
+    links = lookup_join(links, F.broadcast(of_hubs), ["high"], "left", find_heavy=lambda: HeavyKeys({}))
+    least = F.coalesce("least", F.min("low").over(Window.partitionBy(*hubs.join_keys(["high"]))))
+    links = hubs.scatter(links, ["high"]).withColumn("least", least)
     mover = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return lookup_join(links, smallest, ["high"]).select(F.col("least").alias("low"), mover.alias("high")).distinct()
+    return links.select(F.col("least").alias("low"), mover.alias("high")).distinct()

@@ -56,6 +56,14 @@ class HeavyKeys:
         )
         return cls({key: math.ceil(shards) for shards, key in sorted(heavy.collect(), reverse=True)})
 
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str, total: int) -> "HeavyKeys":
+        """Pick the heavy keys from a table whose column ``count`` says how many of ``total`` rows each key has."""
+        per_shard = math.ceil(total / (SHARDS_PER_PARTITION * shuffle_partitions(counts.sparkSession)))
+        too_few_to_split = round(MIN_SAMPLED_ROWS / SAMPLE_FRACTION)
+        heavy = counts.where(F.col(count) > max(per_shard, too_few_to_split)).select(count, F.xxhash64(*keys))
+        return cls({key: math.ceil(rows / per_shard) for rows, key in sorted(heavy.collect(), reverse=True)})
+
     def __bool__(self) -> bool:
         return bool(self.shards)
 

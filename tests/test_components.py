@@ -1,10 +1,14 @@
 import random
 from collections import Counter
 
-from flintwork.operators.graph.components import connected_components
+import pytest
+
+from flintwork.operators.graph import components
+from flintwork.operators.graph.components import component_roots, connected_components
 from flintwork.operators.graph.property_graph import PropertyGraph
+from flintwork.operators.skew import SHARD, HeavyKeys
 from flintwork.plans.social_graph import graph_components
-from tests.support import assert_rows, frame, largest_partition_share, stored_rows
+from tests.support import assert_rows, frame, largest_partition_share, physical_plan, stored_rows
 
 
 def union_find(ids, edges):
@@ -28,6 +32,19 @@ def components_of(spark, ids, edges, kind):
     return connected_components(PropertyGraph(vertices, frame(spark, edges, f"src {kind}, dst {kind}")))
 
 
+@pytest.fixture
+def plans(monkeypatch):
+    """The plans of all that the rounds save or search for heavy keys."""
+    recorded = []
+
+    def recording(function):
+        return lambda rows, *arguments: recorded.append(physical_plan(rows)) or function(rows, *arguments)
+
+    monkeypatch.setattr(components, "materialize", recording(components.materialize))
+    monkeypatch.setattr(HeavyKeys, "count", recording(HeavyKeys.count))
+    return recorded
+
+
 def test_groups_of_people_match_union_find(spark, data_dir):
     ids = [vertex for (vertex,) in stored_rows(data_dir, "people", "id")]
     result = graph_components(spark, data_dir)
@@ -48,3 +65,31 @@ def test_a_long_path_and_a_hub_are_found_and_spread_over_tasks(spark, as_if_larg
     result = components_of(spark, range(3000), edges, "bigint")
     assert_rows(result, union_find(range(3000), edges))
     assert largest_partition_share(result) < 0.9
+
+
+def test_a_round_joins_its_links_once_and_samples_nothing(spark, as_if_large, plans):
+    links = [(first + step, first + step + 1) for first in range(0, 90, 3) for step in (0, 1)]
+    roots = component_roots(frame(spark, links, "low bigint, high bigint"))
+    assert_rows(roots, [(node, node - node % 3) for node in range(90) if node % 3])
+    assert sum(plan.count("Join [") for plan in plans) == 1
+    assert not [plan for plan in plans if "Sample" in plan]
+
+
+def test_a_hub_that_is_split_over_tasks_settles_in_one_round(spark, as_if_large, plans):
+    links = [sorted((leaf, 300)) for leaf in range(400) if leaf != 300]
+    assert_rows(component_roots(frame(spark, links, "low bigint, high bigint")), [(node, 0) for node in range(1, 400)])
+    (window,) = [line for plan in plans for line in plan.splitlines() if "Window [" in line]
+    assert SHARD in window
+
+
+@pytest.mark.parametrize(
+    "ids, edges, expected",
+    [
+        ([1, 1, 2, 3, None], [(2, 1), (2, 1), (3, None), (None, None)], [(1, 1, 3), (1, 1, 3), (2, 1, 3), (3, 3, 1)]),
+        ([1], [], [(1, 1, 1)]),
+        ([], [(1, 2)], []),
+    ],
+    ids=["repeated and null ids", "no edges", "no vertices"],
+)
+def test_components_of_odd_tables(spark, as_if_large, ids, edges, expected):
+    assert_rows(components_of(spark, ids, edges, "bigint"), expected)

@@ -26,6 +26,12 @@ def test_heavy_keys_are_found_from_a_sample(spark):
     assert not HeavyKeys.find(spark.range(3_000_000), ["id"])
 
 
+def test_heavy_keys_are_picked_from_given_counts(spark):
+    rows = skewed(spark, 0)
+    heavy = HeavyKeys.from_counts(rows.groupBy("key").count(), ["key"], "count", rows.count())
+    assert heavy and heavy == HeavyKeys.count(rows, ["key"])
+
+
 def test_small_tables_are_joined_without_salt(spark):
     assert is_small(keys(spark)) and not is_small(spark.range(3_000_000).limit(5))
     plan = physical_plan(lookup_join(skewed(spark, 0, 3_000_000), keys(spark), ["key"]))
