graph_one_way_edges: find returned edges in one shuffle

Symptom: graph_one_way_edges shuffled 295 MB for 32 MB of input, moving every edge six times.
Evidence: The anti-join sampled its input for heavy keys, which ran both vertex joins a second time, and it shuffled a reversed copy of all edges. The plans held 7 sort-merge joins and 27 exchanges.
Fix: The edges between two ids meet in one window, and only those that stay are joined to the vertices. Heavy pairs skip the window and look up their way back in a broadcast of at most two rows each.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 611 -> 381 s, shuffle 3.00 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.53 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 570 -> 277 MB; at 6 GB of input CPU 2560 -> 1192 s, shuffle 17.98 -> 8.19 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 3.19 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 638 -> 520 MB; with hot keys, at 1 GB of input CPU 645 -> 362 s, shuffle 2.81 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.51 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 570 -> 310 MB.

@@ -7,7 +7,7 @@ are therefore joined once, with a count, and the matches are repeated only at th
 from collections.abc import Iterator, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flintwork.operators.graph.property_graph import COPIES, ENDS, PropertyGraph, count_copies
@@ -50,9 +50,22 @@ def find(graph: PropertyGraph, motif: Sequence[MotifEdge]) -> DataFrame:
 
 
 def one_way_edges(graph: PropertyGraph) -> DataFrame:
-    """The edges for which no edge leads back."""
-    way_back = graph.raw_edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")).distinct()
-    return lookup_join(graph.edges, way_back, ENDS, "left_anti")
+    """The edges for which no edge leads back.
+
+    The edges between two ids meet in one shuffle, and stay if they all point the same way. Those of the few heavy
+    pairs would overload a task, so their ways back are broadcast instead. An edge has the same ends as its way
+    back, so only the edges that stay are looked up among the vertices.
+    """
+    edges, swapped = _smaller_end_first(graph.raw_edges), F.col("_swapped")
+    # A heavy pair makes a hub of either end, so without those there is nothing to sample for.
+    is_heavy = HeavyKeys.find(edges, ENDS).holds(ENDS) if all(map(graph.hubs, ENDS)) else F.lit(False)
+    light, heavy = edges.where(~is_heavy), edges.where(is_heavy)
+
+    pair = Window.partitionBy(*ENDS)
+    light = light.withColumn("_one_way", F.min(swapped).over(pair) == F.max(swapped).over(pair)).where("_one_way")
+    way_back = heavy.select(*ENDS, (~swapped).alias("_swapped")).distinct()
+    heavy = lookup_join(heavy, F.broadcast(way_back), way_back.columns, "left_anti", find_heavy=lambda: HeavyKeys({}))
+    return graph.subgraph(_swap_ends(heavy.unionByName(light.drop("_one_way"))).drop("_swapped")).edges
 
 
 def count_chains(graph: PropertyGraph) -> DataFrame:
@@ -93,6 +106,17 @@ def three_cycles(graph: PropertyGraph) -> DataFrame:
     return repeat_rows(rotated.union(loops), COPIES)
 
 
+def _smaller_end_first(edges: DataFrame) -> DataFrame:
+    """The edges between different ids, with the smaller one as ``src`` and whether they were ``_swapped`` for it."""
+    return _swap_ends(edges.where(F.col("src") != F.col("dst")).withColumn("_swapped", F.col("src") > F.col("dst")))
+
+
+def _swap_ends(edges: DataFrame) -> DataFrame:
+    """Exchange ``src`` and ``dst`` in the rows that are marked as ``_swapped``."""
+    swapped, src, dst = F.col("_swapped"), F.col("src"), F.col("dst")
+    return edges.withColumns({"src": F.when(swapped, dst).otherwise(src), "dst": F.when(swapped, src).otherwise(dst)})
+
+
 def _with_direction(graph: PropertyGraph) -> DataFrame:
     """The links, with whether each ``rises`` in the order of vertices by degree and id. Loops rise.
 

@@ -50,6 +50,12 @@ class PropertyGraph:
         """The graph with the same vertices and only the edges that meet ``condition``."""
         return PropertyGraph(self.vertices, self.raw_edges.where(condition))
 
+    def subgraph(self, edges: DataFrame) -> "PropertyGraph":
+        """The graph with only these of the raw edges. It shares this one's hubs, so ``edges`` are never sampled."""
+        part = PropertyGraph(self.vertices, edges)
+        part.hubs = self.hubs
+        return part
+
     def hubs(self, end: str) -> HeavyKeys:
         """The vertices that hold too many edges at ``end`` for one task. Found once per graph."""
         if end not in self._hubs:
