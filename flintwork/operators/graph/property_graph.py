graph_integrity_report: count each source's edges in one shuffle

Symptom: graph_integrity_report shuffled 181 MB for 32 MB of input, moving an edge up to four times.
Evidence: Counting copies had a 50 MB shuffle of its own, and the tally sent edges back to their sources: 2.0 million rows for 0.4 million people. Those rows combine less as partitions are added, so that shuffle outgrew the data.
Fix: A source's edges and their copies are counted in the shuffle that joins it to the vertices, so only its total and its dropped edges travel back. Hubs are still counted by pair, from a scan of their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 488 -> 412 s, shuffle 1.87 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 579 -> 411 MB; at 6 GB of input CPU 1772 -> 1328 s, shuffle 11.34 -> 7.35 GB, spill 0.28 -> 0.00 GB, read 3.33 -> 3.33 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1124 -> 654 MB; with hot keys, at 1 GB of input CPU 478 -> 400 s, shuffle 1.73 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 579 -> 394 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flintwork.operators.skew import HeavyKeys, lookup_join
@@ -18,6 +18,27 @@ def count_copies(edges: DataFrame) -> DataFrame:
     return edges.groupBy(*edges.columns).agg(F.count("*").alias(COPIES))
 
 
+def _count_by_source(ends: DataFrame) -> DataFrame:
+    """Each distinct ``src`` and ``dst`` with its ``COPIES``, from a shuffle by ``src`` that a join can share.
+
+    A source's first row has the number of all its edges in ``_sent``, and its other rows have 0.
+    """
+    by_target = Window.partitionBy("src").orderBy("dst")
+    whole_source = by_target.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = ends.select(
+        *ENDS,
+        F.row_number().over(by_target).alias("position"),
+        F.rank().over(by_target).alias("first_copy"),
+        F.count("*").over(by_target).alias("last_copy"),
+        F.count("*").over(whole_source).alias("total"),
+    )
+    return numbered.where("position = first_copy").select(
+        *ENDS,
+        (F.col("last_copy") - F.col("first_copy") + 1).alias(COPIES),
+        F.when(F.col("position") == 1, F.col("total")).otherwise(0).alias("_sent"),
+    )
+
+
 class PropertyGraph:
     """Vertices with a unique ``id``, and edges from ``src`` to ``dst``. Other columns are attributes.
 
@@ -110,12 +131,10 @@ class PropertyGraph:
     def integrity_report(self) -> DataFrame:
         """One row of counts: why raw edges were dropped, and the loops, parallels, sinks and isolates left.
 
-        Edge counts ride along with their source vertex, so that edges and vertices are tallied in one pass.
+        Edge counts ride along with their target vertex, where the last join leaves them, so that edges and vertices
+        are tallied in one pass. A source keeps the edges that it sent less those that were dropped, so the kept
+        ones need not be shuffled back to it.
         """
-        pairs = count_copies(self.raw_edges.select(*ENDS))
-        for end in ENDS:
-            pairs = self.attach(pairs, end, self.vertices.select("id", F.lit(True).alias(f"{end}_known")), "left")
-
         copies = F.col(COPIES)
         has_null = F.col("src").isNull() | F.col("dst").isNull()
         kept = F.col("src_known").isNotNull() & F.col("dst_known").isNotNull()
@@ -127,21 +146,36 @@ class PropertyGraph:
             "n_self_loops": F.when(kept & (F.col("src") == F.col("dst")), copies),
             "n_parallel": F.when(kept, copies - 1),
         }
-        at_source = F.col("_end") == ENDS.index("src")
+        at_target = F.col("_end") == ENDS.index("dst")
+        sent_less_dropped = F.col("_sent") - F.when(kept, 0).otherwise(copies)
         per_vertex = (
-            pairs.select("*", F.posexplode(F.array(*ENDS)).alias("_end", "id"))
+            self._checked_pairs()
+            .select("*", F.posexplode(F.array(*ENDS)).alias("_end", "id"))
+            .where(at_target | (F.col("src_known") & (sent_less_dropped != 0)))
             .unionByName(self.vertices.select("id"), allowMissingColumns=True)
             .groupBy("id")
             .agg(
                 F.bool_or(F.col("_end").isNull()).alias("is_vertex"),
-                F.bool_or(kept & ~at_source).alias("has_incoming"),
-                *[F.sum(F.when(at_source, count)).alias(name) for name, count in edge_counts.items()],
+                F.sum(F.when(~at_target, sent_less_dropped).otherwise(0)).alias("n_outgoing"),
+                *[F.sum(F.when(at_target, count)).alias(name) for name, count in edge_counts.items()],
             )
         )
-        no_way_out = F.col("is_vertex") & F.col("n_kept").isNull()
+        no_way_out = F.col("is_vertex") & (F.col("n_outgoing") == 0)
+        has_incoming = F.col("n_kept").isNotNull()
         return per_vertex.agg(
             F.count_if("is_vertex").alias("n_vertices"),
             *[F.zeroifnull(F.sum(name)).alias(name) for name in edge_counts],
-            F.count_if(no_way_out & ~F.col("has_incoming")).alias("n_isolated"),
-            F.count_if(no_way_out & F.col("has_incoming")).alias("n_sinks"),
+            F.count_if(no_way_out & ~has_incoming).alias("n_isolated"),
+            F.count_if(no_way_out & has_incoming).alias("n_sinks"),
         )
+
+    def _checked_pairs(self) -> DataFrame:
+        """The distinct raw ``src`` and ``dst`` with their ``COPIES``, and ``src_known`` and ``dst_known`` true or null.
+
+        ``_sent`` adds up to each source's number of edges. Hubs do not fit in one task, and are counted by pair.
+        """
+        sources, targets = (self.vertices.select("id", F.lit(True).alias(f"{end}_known")) for end in ENDS)
+        ends, from_hub = self.raw_edges.select(*ENDS), self.hubs("src").holds(["src"])
+        light = _count_by_source(ends.where(~from_hub)).join(sources.withColumnRenamed("id", "src"), "src", "left")
+        heavy = count_copies(ends.where(from_hub)).withColumn("_sent", F.col(COPIES))
+        return self.attach(light.unionByName(self.attach(heavy, "src", sources, "left")), "dst", targets, "left")
